@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.cleaning.arrivals import final_arrivals
 from kerbside.cleaning.bikes import hourly_counts
 from kerbside.cleaning.notices import incidents
-from kerbside.functions.times import HOUR, from_seconds, period_no
+from kerbside.functions.times import HOUR, from_seconds, period_no, to_seconds
 from kerbside.sources.feeds import ARRIVALS, BIKES, STATUS
 from kerbside.sources.tables import read_feed
 from kerbside.star.hours import with_calendar
@@ -46,7 +46,8 @@ def register_bike_views(feed: DataFrame) -> None:
     """``bike_facts`` has each station's counts per ``hour_start``; ``bike_hours`` describes those hours."""
     facts = hourly_counts(feed)
     facts.createOrReplaceTempView("bike_facts")
-    with_calendar(facts.select("hour_start").distinct()).createOrReplaceTempView("bike_hours")
+    hours = facts.select("hour_start").distinct().withColumn("second", to_seconds("hour_start"))
+    with_calendar(hours).drop("second").createOrReplaceTempView("bike_hours")
 
 
 def register_arrival_view(feed: DataFrame) -> None:

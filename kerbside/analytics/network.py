@@ -11,7 +11,7 @@ from kerbside.frames import local_frame
 from kerbside.functions.times import from_seconds
 from kerbside.operators.graphs import connected_components, pagerank
 from kerbside.operators.reshape import union_all
-from kerbside.scratch import materialize
+from kerbside.scratch import materialize, materialize_counted
 from kerbside.sources.feeds import ARRIVALS
 from kerbside.sources.tables import read_feed
 
@@ -55,8 +55,8 @@ def fewest_rides(served: DataFrame, origin: str = HUB) -> DataFrame:
         lines = served.join(layers[-1], "station_id", "left_semi").select("line_id").distinct()
         reached = served.join(lines, "line_id", "left_semi").select("station_id").distinct()
         new = reached.join(union_all(layers[-2:]), "station_id", "left_anti").withColumn("rides", F.lit(rides))
-        layer = materialize(new)
-        if layer.isEmpty():
+        layer, found = materialize_counted(new)
+        if not found:
             break
         layers.append(layer)
     return stops.join(union_all(layers), "station_id", "left")
@@ -75,18 +75,20 @@ def earliest_arrivals(arrivals: DataFrame, origin: str = HUB, start: datetime =
     best = local_frame(
         arrivals.sparkSession, "station_id string, reached bigint, improved boolean", [(origin, start_second, True)]
     )
-    while not best.where("improved").isEmpty():
+    improved = 1
+    while improved:
         waiting = best.where("improved").select(F.col("station_id").alias("from_station_id"), "reached")
         catchable = moves.join(waiting, "from_station_id").where(F.col("departs") >= F.col("reached"))
         boardings = catchable.groupBy(*trip).agg(F.min("departs").alias("boarded"))
         ridden = moves.join(boardings, trip).where(F.col("departs") >= F.col("boarded"))
         offers = ridden.select(F.col("to_station_id").alias("station_id"), "arrives")
         known, offered = F.min("reached"), F.min("arrives")
-        best = materialize(
+        merged = (
             union_all([best, offers])
             .groupBy("station_id")
             .agg(F.least(known, offered).alias("reached"), (known.isNull() | (offered < known)).alias("improved"))
         )
+        best, improved = materialize_counted(merged, "improved")
     return best.select(
         "station_id",
         from_seconds("reached").alias("reached_at"),

@@ -23,7 +23,7 @@ def field_profile(feed: DataFrame) -> DataFrame:
 
     field, value = F.col("field_name"), F.col("value")
     is_bad = F.when(field == "time_to_station", value.startswith("-")).when(
-        field == "expected_arrival", value.isNotNull() & parse_seconds(value).isNull()
+        field == "expected_arrival", value.isNotNull() & parse_seconds("value").isNull()
     )
     kinds = {"null_rows": value.isNull(), "blank_rows": F.trim(value) == "", "bad_rows": is_bad}
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.text import parse_int
 from kerbside.functions.times import HOUR, parse_instant, period_start
 from kerbside.operators.quality import any_negative, any_null, first_that_applies, out_of_balance
-from kerbside.operators.ranking import latest_per_key
+from kerbside.operators.ranking import group_for_sorting, latest_per_key
 from kerbside.operators.reshape import pivot_attributes, with_costly_columns
 from kerbside.sources.feeds import BIKES
 from kerbside.sources.tables import read_feed
@@ -48,7 +48,8 @@ def merge_rule() -> dict[str, Column]:
 
 def merge_parts(parts: DataFrame) -> DataFrame:
     """One row per reading."""
-    return parts.groupBy(*READING_KEY).agg(*(merged.alias(name) for name, merged in merge_rule().items()))
+    values = (merged.alias(name) for name, merged in merge_rule().items())
+    return group_for_sorting(parts, READING_KEY).agg(*values).drop("_hash")
 
 
 def judge(readings: DataFrame) -> DataFrame:
@@ -64,11 +65,11 @@ def judge(readings: DataFrame) -> DataFrame:
     )
     broken_rule = first_that_applies(
         {
-            "no_identity": any_null(F.col(name) for name in READING_KEY),
-            "missing_value": any_null(F.col("raw_values")[name] for name in ATTRIBUTES.values()),
-            "not_integer": any_null(F.col(name) for name in COUNTS),
-            "negative": any_negative(F.col(name) for name in COUNTS if name != "bikes"),
-            "unbalanced": out_of_balance([F.col("bikes"), F.col("empty_docks")], F.col("total_docks")),
+            "no_identity": any_null(READING_KEY),
+            "missing_value": any_null(f"raw_values.{name}" for name in ATTRIBUTES.values()),
+            "not_integer": any_null(COUNTS),
+            "negative": any_negative(name for name in COUNTS if name != "bikes"),
+            "unbalanced": out_of_balance(["bikes", "empty_docks"], "total_docks"),
         }
     )
     return typed.withColumn("broken_rule", broken_rule)

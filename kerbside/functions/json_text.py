@@ -55,8 +55,10 @@ def count_entries(text: Column) -> Column:
     Null for a text that is not, as a whole, one of these.
     """
     holds_nothing = text.rlike(rf"^{_SPACE}(?:null|\{{{_SPACE}\}}){_SPACE}\z")
-    members = _members(text, StringType(), '"%s"', lambda member: member)
-    return F.when(holds_nothing, 0).otherwise(F.array_size(members)).cast("long")
+    # Records can be skipped over, while members of any type must be copied, so that is tried second.
+    any_members = _members(text, StringType(), '"%s"', lambda member: member)
+    count = F.coalesce(F.array_size(parse_records(text)), F.array_size(any_members))
+    return F.when(holds_nothing, 0).otherwise(count).cast("long")
 
 
 def is_blank(text: Column) -> Column:

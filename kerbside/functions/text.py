@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 def parse_int(name: str) -> Column:
     """An optional sign and digits, blanks around them allowed, as a 32-bit integer; otherwise null."""
-    text = F.col(name)
-    return F.when(text.rlike(r"^ *[+-]?\d+ *\z"), text.try_cast("int"))
+    return F.expr(rf"CASE WHEN {name} RLIKE r'^ *[+-]?\d+ *\z' THEN try_cast({name} AS INT) END")
 
 
 def all_filled(*names: str) -> Column:

@@ -2,7 +2,7 @@
 
 Every instant in the library is a ``timestamp_ntz`` that means UTC. Spark's ``date_trunc``, ``date_format``
 and ``timestampdiff`` pass such values through the session's time zone, which shifts them around clock
-changes; the functions here do not.
+changes; the functions here do not. Arguments given as text are column names.
 """
 
 from datetime import datetime
@@ -18,7 +18,7 @@ DAY = 86400
 LAST_KEYED_YEAR = 2147
 
 _TIME_TEXT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?\z"
-_EPOCH = datetime(1970, 1, 1)
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def _column(value: Column | str) -> Column:
@@ -27,41 +27,38 @@ def _column(value: Column | str) -> Column:
 
 def instant(moment: datetime) -> Column:
     """A naive UTC ``datetime`` as a literal."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
-def _parse_zoned(text: Column | str) -> Column:
-    text = _column(text)
-    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(_TIME_TEXT), zoned.try_cast("timestamp_ltz"))
+def _zoned(text: str) -> str:
+    with_zone = f"if(endswith({text}, 'Z') OR substring({text}, -6, 1) IN ('+', '-'), {text}, {text} || 'Z')"
+    return f"CASE WHEN {text} RLIKE r'{_TIME_TEXT}' THEN try_cast({with_zone} AS TIMESTAMP_LTZ) END"
 
 
-def parse_instant(text: Column | str) -> Column:
+def parse_instant(text: str) -> Column:
     """ISO 8601 time text as a UTC instant. Text without an offset is UTC; anything unreadable is null."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_parse_zoned(text)), instant(_EPOCH))
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({_zoned(text)}), {_EPOCH})")
 
 
-def parse_seconds(text: Column | str) -> Column:
+def parse_seconds(text: str) -> Column:
     """Like ``parse_instant``, but as whole seconds since 1970."""
-    return F.unix_seconds(_parse_zoned(text))
+    return F.expr(f"unix_seconds({_zoned(text)})")
 
 
 def from_seconds(seconds: Column | str) -> Column:
     """The instant that lies ``seconds`` after the start of 1970."""
-    return F.timestamp_add("SECOND", _column(seconds), instant(_EPOCH))
+    return F.timestamp_add("SECOND", seconds, F.expr(_EPOCH))
 
 
-def to_seconds(moment: Column | str) -> Column:
+def to_seconds(moment: str) -> Column:
     """Whole seconds since 1970, any fraction dropped."""
-    day = _column(moment).cast("date")
-    into_day = (_column(moment) - day.cast("timestamp_ntz")).cast("long")
-    return F.unix_date(day).cast("long") * DAY + into_day
+    midnight = f"CAST(date({moment}) AS TIMESTAMP_NTZ)"
+    return F.expr(f"unix_date(date({moment})) * {DAY}L + CAST({moment} - {midnight} AS BIGINT)")
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
+def seconds_between(start: str, end: str) -> Column:
     """Seconds from ``start`` to ``end``, fraction kept."""
-    return (_column(end) - _column(start)).cast("decimal(20,6)").cast("double")
+    return (F.col(end) - F.col(start)).cast("decimal(20,6)").cast("double")
 
 
 def period_no(seconds: Column | str, length: int) -> Column:
@@ -69,7 +66,7 @@ def period_no(seconds: Column | str, length: int) -> Column:
     return F.floor(_column(seconds) / length)
 
 
-def period_start(moment: Column | str, length: int) -> Column:
+def period_start(moment: str, length: int) -> Column:
     """The start of the clock period of ``length`` seconds that holds an instant."""
     return from_seconds(period_no(to_seconds(moment), length) * length)
 
@@ -79,11 +76,11 @@ def date_of(seconds: Column | str) -> Column:
     return F.date_from_unix_date(period_no(seconds, DAY).cast("int"))
 
 
-def hour_key(moment: Column | str) -> Column:
-    """The hour of an instant as the integer yyyyMMddHH; null after ``LAST_KEYED_YEAR``."""
-    year = F.year(moment)
-    key = year * 1_000_000 + F.month(moment) * 10_000 + F.dayofmonth(moment) * 100 + F.hour(moment)
-    return F.when(year <= LAST_KEYED_YEAR, key)
+def hour_key(seconds: str) -> Column:
+    """The UTC hour of a second counted from 1970, as the integer yyyyMMddHH; null after ``LAST_KEYED_YEAR``."""
+    day, hour = f"date_from_unix_date(int(floor({seconds} / {DAY})))", f"int(pmod({seconds}, {DAY}) DIV {HOUR})"
+    key = f"year({day}) * 1000000 + month({day}) * 10000 + day({day}) * 100 + {hour}"
+    return F.expr(f"CASE WHEN year({day}) <= {LAST_KEYED_YEAR} THEN {key} END")
 
 
 def is_weekend(moment: Column | str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.reshape import union_all
-from kerbside.scratch import materialize
+from kerbside.scratch import materialize, materialize_counted, materialize_with
 
 _WALK_STEPS_PER_WRITE = 8
 
@@ -45,8 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         crossing = moved.where(F.col("source") != F.col("target")).select(
             F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
         )
-        edges = materialize(crossing.distinct())
-        if edges.isEmpty():
+        edges, remaining = materialize_counted(crossing.distinct())
+        if not remaining:
             break
 
     labels = moves.pop()
@@ -70,20 +70,20 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
         )
     )
     nodes = materialize(shares.select(F.explode(F.array("node", "target")).alias("node")).distinct())
+    jumps = nodes.selectExpr("node", "1D AS visits")
 
-    def step(visits: DataFrame) -> DataFrame:
-        inflow = shares.join(visits, "node").select(
-            F.col("target").alias("node"), (F.col("share") * F.col("visits")).alias("visits")
-        )
-        jumps = nodes.withColumn("visits", F.lit(1.0))
-        return union_all([jumps, inflow]).groupBy("node").agg(F.sum("visits").alias("visits"))
+    def arriving(visits: DataFrame) -> DataFrame:
+        # The visits are already partitioned by node, and the steps share one shuffle of the edges.
+        walks = shares.join(visits.hint("shuffle_hash"), "node").selectExpr("target", "share * visits")
+        return jumps.union(walks)
 
+    summed = F.sum("visits").alias("visits")
+    progress = [F.max(F.abs(F.col("visits") - F.col("before"))).alias("change"), F.sum("visits").alias("total")]
     visits = nodes.withColumn("visits", F.lit(1 / (1 - damping)))
     while True:
-        for _ in range(_WALK_STEPS_PER_WRITE):
-            visits = step(visits)
-        visits = materialize(visits)
-        both = visits.join(step(visits).withColumnRenamed("visits", "next"), "node")
-        change, total = both.agg(F.max(F.abs(F.col("next") - F.col("visits"))), F.sum("visits")).first()
-        if change is None or change <= tolerance / (2 + tolerance):
-            return visits.select("node", (F.col("visits") / F.lit(total)).alias("score"))
+        for _ in range(_WALK_STEPS_PER_WRITE - 1):
+            visits = arriving(visits).groupBy("node").agg(summed)
+        last_step = union_all([arriving(visits), visits.withColumnRenamed("visits", "before")]).groupBy("node")
+        visits, reached = materialize_with(last_step.agg(summed, F.sum("before").alias("before")), *progress)
+        if (reached["change"] or 0) <= tolerance / (2 + tolerance):
+            return visits.select("node", (F.col("visits") / F.lit(reached["total"])).alias("score"))

@@ -1,24 +1,22 @@
 """Validation rules that say why a row is rejected."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def any_null(values: Iterable[Column]) -> Column:
-    return reduce(or_, (value.isNull() for value in values))
+def any_null(names: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in names))
 
 
-def any_negative(values: Iterable[Column]) -> Column:
-    return reduce(or_, (value < 0 for value in values))
+def any_negative(names: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(f"{name} < 0" for name in names))
 
 
-def out_of_balance(parts: Iterable[Column], total: Column) -> Column:
+def out_of_balance(parts: Iterable[str], total: str) -> Column:
     """Whether 32-bit parts fail to add up to their total. The sum is taken in 64 bits and cannot overflow."""
-    return sum(part.cast("long") for part in parts) != total
+    return F.expr(" + ".join(f"bigint({part})" for part in parts)) != F.col(total)
 
 
 def first_that_applies(cases: Mapping[str, Column]) -> Column:

@@ -1,18 +1,27 @@
-"""Picking the best rows of each group. Both operators reduce a hot group before it is shuffled."""
+"""Picking the best rows of each group. A hot group is always reduced before it is shuffled."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 
+def group_for_sorting(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """``groupBy`` for aggregates of text or structs, which Spark computes by sorting. Adds the key ``_hash``.
+
+    The sort is fast only if its first key tells groups apart within eight bytes, which ids with a common
+    prefix and composite keys do not. Their hash does.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key, with the ``order`` columns of the row that is greatest by them.
 
     Nulls are lowest, and null is a key like any other. Since the order covers every returned column, the
     result does not depend on the order of the input, as that of ``dropDuplicates`` would.
     """
-    return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_latest")).select(*keys, "_latest.*")
+    return group_for_sorting(rows, keys).agg(F.max(F.struct(*order)).alias("_latest")).select(*keys, "_latest.*")
 
 
 def latest_landed(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

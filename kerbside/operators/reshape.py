@@ -29,18 +29,27 @@ def pivot_attributes(rows: DataFrame, attributes: str, names: Mapping[str, str],
     ``names`` maps the wanted keys to column names. A repeated key takes its greatest value; an absent one is
     null. Null elements, empty lists and null lists give nothing.
     """
-    # Sorted in descending order, the first attribute with a given key holds that key's greatest value.
-    ranked = F.col("_ranked")
-    labels = F.arrays_zip(ranked["key"].alias("key"), ranked[per].alias(per))
+    others = [name for name in rows.columns if name != attributes]
+    # Nearly every list is plain: it has one value of ``per`` and no key twice, and is searched by key alone.
+    is_plain = f"""
+        array_size(array_remove({attributes}.{per}, get({attributes}, 0).{per})) = 0
+        AND array_size(array_distinct({attributes}.key)) = array_size({attributes})
+    """
+    # Any other list is sorted, so that the first attribute to match holds the greatest value.
+    ranked = f"if(_plain, {attributes}, sort_array(array_except({attributes}, array(NULL)), false))"
 
-    def value_of(key: str) -> Column:
-        position = F.array_position("_labels", F.struct(F.lit(key).alias("key"), F.col(per)))
-        return F.get(ranked, position.cast("int") - 1)["value"]
+    def value_of(key: str) -> str:
+        in_any_list = f"array_position(_labels, struct('{key}' AS key, {per}))"
+        return f"get(_ranked, int(if(_plain, array_position(_keys, '{key}'), {in_any_list})) - 1).value"
 
-    others = [name for name in rows.columns if name != attributes]
     return (
-        rows.select(*others, F.sort_array(F.array_compact(attributes), asc=False).alias("_ranked"))
-        .withColumn("_labels", labels)
-        .withColumn(per, F.explode(F.array_distinct(ranked[per])))
-        .select(*others, per, *(value_of(key).alias(name) for key, name in names.items()))
+        rows.selectExpr("*", f"{is_plain} AS _plain")
+        .selectExpr(*others, "_plain", f"{ranked} AS _ranked")
+        .selectExpr(
+            "*",
+            f"explode(if(_plain, array(_ranked[0].{per}), array_distinct(_ranked.{per}))) AS {per}",
+            "_ranked.key AS _keys",
+            f"if(_plain, NULL, arrays_zip(_ranked.key, _ranked.{per})) AS _labels",
+        )
+        .selectExpr(*others, per, *(f"{value_of(key)} AS {name}" for key, name in names.items()))
     )

@@ -28,10 +28,9 @@ def archive_files(files: DataFrame, lake: str) -> None:
     spark, located = files.sparkSession, raw_layer.locate(files)
 
     def archive_feed(feed: Feed) -> None:
-        with scratch.cached(raw_layer.parse_feed(located, feed)) as parsed:
-            raw_layer.count_states(parsed, feed.name)
-            records = raw_layer.records_of(parsed, feed).withColumn("landing_date", F.to_date("landed_at"))
-            archive_table(spark, lake, feed).append_new(records)
+        with raw_layer.cached_records(located, feed) as records:
+            if records is not None:
+                archive_table(spark, lake, feed).append_new(records.withColumn("landing_date", F.to_date("landed_at")))
 
     for_each(spark, FEEDS, archive_feed)
 

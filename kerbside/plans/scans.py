@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside import scratch
 from kerbside.plans.replays import restore_raw_layer
 from kerbside.sources import raw_layer
 from kerbside.sources.feeds import ARRIVALS, BIKES, STATUS, Feed
@@ -11,10 +10,7 @@ from kerbside.sources.feeds import ARRIVALS, BIKES, STATUS, Feed
 
 def scan_records(spark: SparkSession, lake: str, feed: Feed) -> DataFrame:
     """The records of a feed's raw files. The files are read once; corrupt ones are counted and skipped."""
-    located = raw_layer.locate(raw_layer.read_files(spark, lake, feed))
-    parsed = scratch.materialize(raw_layer.parse_feed(located, feed))
-    raw_layer.count_states(parsed, feed.name)
-    return raw_layer.records_of(parsed, feed)
+    return raw_layer.staged_records(raw_layer.locate(raw_layer.read_files(spark, lake, feed)), feed)
 
 
 def _unnest(rows: DataFrame, elements: str, name: str) -> DataFrame:

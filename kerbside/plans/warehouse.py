@@ -62,40 +62,48 @@ class Warehouse:
             return AppendTable(self.spark, path, schema)
         return AppendTable(self.spark, path, f"{schema}, date date", partition="date")
 
-    def run(self, responses: DataFrame, run_no: int) -> list[TableLoad]:
+    def run(self, responses: DataFrame, run_no: int, landed_since: datetime | None = None) -> list[TableLoad]:
         """The whole job: land the responses, then transform and load the raw layer."""
         with stage("extract"):
             land(responses, self.lake)
-        return self.refine(run_no, any_stop_folder=True)
+        return self.refine(run_no, landed_since, any_stop_folder=True)
 
     def refine(
-        self, run_no: int, landed_before: datetime | None = None, any_stop_folder: bool = False
+        self,
+        run_no: int,
+        landed_since: datetime | None = None,
+        landed_before: datetime | None = None,
+        any_stop_folder: bool = False,
     ) -> list[TableLoad]:
-        """Transform and load the raw files, or those that landed before a given time.
+        """Transform and load all raw files, or those that landed within a span.
 
-        Each file is parsed once for all tables of its feed.
+        Each file is parsed once for all tables of its feed, and files outside the span are not opened.
         """
 
         def refine_feed(star: Star) -> list[TableLoad]:
-            files = raw_layer.locate(raw_layer.read_files(self.spark, self.lake, star.feed), any_stop_folder)
+            files = raw_layer.read_files(self.spark, self.lake, star.feed)
+            if landed_since:
+                files = files.where(raw_layer.landing_time() >= instant(landed_since))
             if landed_before:
-                files = files.where(F.col("landed_at") < instant(landed_before))
-            with cached(raw_layer.parse_feed(files, star.feed)) as parsed:
-                raw_layer.count_states(parsed, star.feed.name)
-                return self._load_star(star, raw_layer.records_of(parsed, star.feed), run_no)
+                files = files.where(raw_layer.landing_time() < instant(landed_before))
+            with raw_layer.cached_records(raw_layer.locate(files, any_stop_folder), star.feed) as records:
+                return self._load_star(star, records, run_no)
 
         with stage("transform and load"):
             return [load for loads in for_each(self.spark, STARS.values(), refine_feed) for load in loads]
 
     def load(self, records: Mapping[str, DataFrame], run_no: int) -> list[TableLoad]:
         """Transform and load records that are already parsed, given by feed name."""
+
+        def load_feed(feed: str) -> list[TableLoad]:
+            return self._load_star(STARS[feed], None if records[feed].isEmpty() else records[feed], run_no)
+
         with stage("transform and load"):
-            by_feed = for_each(self.spark, records, lambda feed: self._load_star(STARS[feed], records[feed], run_no))
-        return [load for loads in by_feed for load in loads]
+            return [load for loads in for_each(self.spark, records, load_feed) for load in loads]
 
-    def _load_star(self, star: Star, records: DataFrame, run_no: int) -> list[TableLoad]:
+    def _load_star(self, star: Star, records: DataFrame | None, run_no: int) -> list[TableLoad]:
         feed = star.feed.name
-        if records.isEmpty():
+        if records is None:
             log.warning("Feed %s has no records and is skipped", feed)
             return []
         with (cached if star.cache_clean else nullcontext)(star.clean(records)) as clean:

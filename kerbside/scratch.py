@@ -11,8 +11,9 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from kerbside import folders
 
@@ -65,6 +66,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, also returning named aggregates that were computed while the rows were written."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *aggregates)), observation.get
+
+
+def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """``materialize``, also returning how many rows meet a condition. Loops use it to tell when to stop."""
+    table, totals = materialize_with(rows, F.expr(f"count_if({condition})").alias("rows"))
+    return table, totals["rows"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost partitions are recomputed."""

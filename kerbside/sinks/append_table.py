@@ -1,7 +1,6 @@
 """A Parquet table that only ever gains rows it does not have yet."""
 
 import logging
-import secrets
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
@@ -49,32 +48,41 @@ class AppendTable:
 
     def read(self, dates: Collection[str | None] | None = None) -> DataFrame:
         """The stored rows, or only those of some partitions. A table that does not exist yet has none."""
-        stored = self._read_if_any(dates)
-        return local_frame(self.spark, self.schema) if stored is None else stored
-
-    def append_new(self, batch: DataFrame) -> AppendCounts:
-        """Store the rows whose key the table lacks. Of several rows with one key, any one is taken."""
-        with cached(batch.select(*self.schema.names).dropDuplicates(self.keys)) as distinct:
-            day = F.col(self.partition) if self.partition else F.lit(None)
-            rows_by_date = dict(distinct.groupBy(day.cast("string")).count().collect())
-            batch_rows = sum(rows_by_date.values())
-            stored = self._read_if_any(rows_by_date.keys() if self.partition else None)
-            if stored is None:
-                new_rows = self._write(distinct, batch_rows)
-            else:
-                with cached(distinct.join(self._keys_of(stored), self.keys, "left_anti")) as new:
-                    new_rows = self._write(new, new.count())
-        log.info("%s: %d rows in the batch, %d new", self.path, batch_rows, new_rows)
-        return AppendCounts(batch_rows, new_rows)
-
-    def _read_if_any(self, dates: Collection[str | None] | None) -> DataFrame | None:
-        if not folders.exists(self.spark, self.path):
-            return None
         paths = [self.path] if dates is None else self._partition_folders(dates)
-        if not paths:
-            return None
+        if not paths or not folders.exists(self.spark, self.path):
+            return local_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).options(basePath=self.path, ignoreCorruptFiles=False)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return reader.parquet(*paths).selectExpr(*self.schema.names)
+
+    def append_new(self, batch: DataFrame) -> AppendCounts:
+        """Store the rows whose key the table lacks. Of several rows with one key, any one is taken.
+
+        Only a missing folder means a first load. A table that cannot be read fails the load.
+        """
+        distinct = batch.selectExpr(*self.schema.names).dropDuplicates(self.keys)
+        if folders.exists(self.spark, self.path):
+            with cached(distinct):
+                counts = self._add_to_partitions(distinct) if self.partition else self._add_to_folder(distinct)
+        else:
+            written = parquet.append(distinct, self.path, self.partition)
+            counts = AppendCounts(written, written)
+        log.info("%s: %d rows in the batch, %d new", self.path, *counts)
+        return counts
+
+    def _add_to_partitions(self, batch: DataFrame) -> AppendCounts:
+        by_date = batch.groupBy(self.partition).count()
+        rows_by_date = dict(by_date.select(F.col(self.partition).cast("string"), "count").collect())
+        new = self._not_among(batch, self.read(rows_by_date.keys()))
+        return AppendCounts(sum(rows_by_date.values()), parquet.append(new, self.path, self.partition))
+
+    def _add_to_folder(self, batch: DataFrame) -> AppendCounts:
+        # Without partitions Spark writes a file even for no rows, so the new ones are counted beforehand.
+        new = self._not_among(batch, self.read())
+        both = batch.selectExpr("false AS is_new").union(new.selectExpr("true AS is_new"))
+        counts = AppendCounts(*both.selectExpr("count_if(NOT is_new)", "count_if(is_new)").first())
+        if counts.new_rows:
+            parquet.append(new, self.path)
+        return counts
 
     def _partition_folders(self, dates: Collection[str | None]) -> list[str]:
         entries = {path.rpartition("/")[2]: path for path in folders.matching(self.spark, f"{self.path}/[!_.]*")}
@@ -83,15 +91,8 @@ class AppendTable:
         wanted = {f"{self.partition}={day or _NO_DATE}" for day in dates}
         return [path for name, path in entries.items() if name in wanted]
 
-    def _keys_of(self, stored: DataFrame) -> DataFrame:
-        """The stored keys. A file without them would silently match nothing, so it fails the load."""
+    def _not_among(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
+        # A stored file without the key columns would silently match nothing, so it fails the load.
         missing = F.raise_error(f"{self.path} has stored rows without {', '.join(self.keys)}")
-        return stored.select(*(F.coalesce(key, missing).alias(key) for key in self.keys))
-
-    def _write(self, rows: DataFrame, count: int) -> int:
-        # Hadoop's committer publishes every finished task it finds under _temporary/<attempt>, including
-        # those left by a writer that died. An attempt number of its own keeps a write from adopting them.
-        if count:
-            output = parquet.writer(rows.select(*self.schema.names), self.partition).mode("append")
-            output.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30)).save(self.path)
-        return count
+        keys = stored.select(*(F.coalesce(key, missing).alias(key) for key in self.keys))
+        return batch.join(keys, self.keys, "left_anti").selectExpr(*self.schema.names)

@@ -20,8 +20,8 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from kerbside import folders
 from kerbside.frames import as_struct, local_frame
-from kerbside.operators.matching import change_type, differences, possibly_having_keys
-from kerbside.operators.ranking import latest_per_key
+from kerbside.operators.matching import change_type, differences, join_null_safe, possibly_having_keys
+from kerbside.operators.ranking import group_for_sorting, latest_per_key
 from kerbside.scratch import cached
 from kerbside.sinks import parquet
 
@@ -78,21 +78,29 @@ class KeyedTable:
         self.compact_after = compact_after
 
     def current(self) -> DataFrame:
-        """The rows as they are now; later writes do not change this DataFrame. Key filters reach the scan."""
+        """The rows as they are now; later writes do not change this DataFrame.
+
+        Only the changes are ranked. The snapshot is merely checked against their keys, so filters reach its
+        scan, and it is not shuffled while the changes are small.
+        """
         live = self._live_folders()
-        rows = self._read(live)
+        rows = self._read(live[:1])
         if len(live) > 1:
-            newest = latest_per_key(rows, self.keys, [_WRITE_NO.name, _WITHDRAWN.name, *self.values])
-            rows = newest.where(~F.col(_WITHDRAWN.name))
-        return rows.select(*self.schema.names)
+            changes = self._read(live[1:])
+            newest = latest_per_key(changes, self.keys, [_WRITE_NO.name, _WITHDRAWN.name, *self.values])
+            unchanged = join_null_safe(rows, changes, self.keys, "left_anti")
+            rows = unchanged.unionByName(newest.where(~F.col(_WITHDRAWN.name)))
+        return rows.selectExpr(*self.schema.names)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write("snapshot", rows.select(*self.schema.names, F.lit(False).alias(_WITHDRAWN.name)))
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` the whole table, and return their number."""
+        return self._write("snapshot", rows.selectExpr(*self.schema.names, f"false AS {_WITHDRAWN.name}"))
 
     def revise(self, old: DataFrame, new: DataFrame) -> ChangeCounts:
         """Replace ``old``, a part of the current rows, with ``new``. Only the differences are written."""
-        return self._apply(differences(old.select(*self.schema.names), new, self.keys))
+        if not self._live_folders():
+            return self._logged(self.replace(new))
+        return self._apply(differences(old.selectExpr(*self.schema.names), new, self.keys))
 
     def upsert(self, batch: DataFrame, rule: Mapping[str, Column]) -> ChangeCounts:
         """Merge a batch, which may hold any number of rows per key, into the table.
@@ -101,33 +109,34 @@ class KeyedTable:
         Built from ``min`` and ``max``, it makes the order of batches and their replays irrelevant. Do not
         upsert into a table from which ``revise`` withdraws rows.
         """
-        batch = batch.select(*self.schema.names)
+        batch = batch.selectExpr(*self.schema.names)
+        merged = [rule[name].alias(name) for name in self.values]
         live = self._live_folders()
+        if not live:
+            rows = group_for_sorting(batch, self.keys).agg(*merged) if merged else batch.distinct()
+            return self._logged(self.replace(rows))
+
         stored = self._read(live)
-        if live and self.partition:
+        if self.partition:
             stored = stored.where(parquet.on_dates(self.partition, parquet.dates_in(batch, self.partition)))
-        if live:
-            stored = possibly_having_keys(stored, batch, self.keys)
-        merged = (
-            stored.unionByName(batch, allowMissingColumns=True)
-            .groupBy(*self.keys)
-            .agg(
-                F.max_by(F.struct(*self.values), _WRITE_NO.name).alias("old"),
-                F.struct(*(rule[name].alias(name) for name in self.values)).alias("new"),
-            )
+        versions = possibly_having_keys(stored, batch, self.keys).unionByName(batch, allowMissingColumns=True)
+        compared = group_for_sorting(versions, self.keys).agg(
+            F.max_by(F.struct(*self.values), _WRITE_NO.name).alias("old"), F.struct(*merged).alias("new")
         )
-        return self._apply(merged.where(~F.col("old").eqNullSafe(F.col("new"))))
+        return self._apply(compared.where("old IS DISTINCT FROM new"))
 
     def _apply(self, changed: DataFrame) -> ChangeCounts:
         with cached(changed.select(*self.keys, "new.*", change_type().alias("_change"))) as changes:
-            by_type = dict(changes.groupBy("_change").count().collect())
-            if by_type:
-                rows = changes.select(*self.schema.names, (F.col("_change") == "delete").alias(_WITHDRAWN.name))
-                self._write("changes" if self._live_folders() else "snapshot", rows)
-                self._compact_if_due()
-        counts = ChangeCounts(*(by_type.get(kind, 0) for kind in ("insert", "update", "delete")))
-        log.info("%s: %d inserted, %d updated, %d deleted", self.path, *counts)
-        return counts
+            tallies = (f"count_if(_change = '{kind}')" for kind in ("insert", "update", "delete"))
+            counts = changes.selectExpr(*tallies).first()
+            if any(counts):
+                self._write("changes", changes.selectExpr(*self.schema.names, f"_change = 'delete' AS {_WITHDRAWN.name}"))
+        self._compact_if_due()
+        return self._logged(*counts)
+
+    def _logged(self, inserted: int, updated: int = 0, deleted: int = 0) -> ChangeCounts:
+        log.info("%s: %d inserted, %d updated, %d deleted", self.path, inserted, updated, deleted)
+        return ChangeCounts(inserted, updated, deleted)
 
     def _compact_if_due(self) -> None:
         live = self._live_folders()
@@ -147,13 +156,12 @@ class KeyedTable:
         schema = StructType([*self.schema, _WRITE_NO, _WITHDRAWN])
         if not live:
             return local_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*live).select(*schema.names)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*live)
 
-    def _write(self, kind: str, rows: DataFrame) -> None:
+    def _write(self, kind: str, rows: DataFrame) -> int:
         taken = folders.matching(self.spark, f"{self.path}/*/write_no=*")
         folder = f"{self.path}/write_kind={kind}/write_no={1 + max(map(_write_no, taken), default=0)}"
-        output = parquet.writer(rows, self.partition)
-        output.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
+        return parquet.append(rows, folder, self.partition)
 
 
 def publish(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:

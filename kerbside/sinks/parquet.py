@@ -3,17 +3,31 @@
 Dates are handled as yyyy-MM-dd text, as in folder names; ``None`` stands for the rows without a date.
 """
 
+import secrets
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def writer(rows: DataFrame, partition: str | None) -> DataFrameWriter:
-    """A snappy Parquet writer that makes few, evenly sized files and splits a crowded date over many tasks."""
+def append(rows: DataFrame, path: str, partition: str | None = None) -> int:
+    """Add ``rows`` to a folder as snappy Parquet, and return their number.
+
+    The files are few and evenly sized, and a crowded date is split over many tasks. The rows are counted in
+    the stage that writes them, where Spark counts a repeated task only once.
+    """
     columns = [partition] if partition else []
-    sized = rows.hint("rebalance", *columns)
-    return sized.write.format("parquet").option("compression", "snappy").partitionBy(*columns)
+    options = {
+        "compression": "snappy",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+        # Hadoop's committer publishes every finished task it finds under _temporary/<attempt>, including
+        # those left by a writer that died. An attempt number of its own keeps a write from adopting them.
+        "mapreduce.job.application.attempt.id": 1 + secrets.randbits(30),
+    }
+    written = Observation()
+    sized = rows.hint("rebalance", *columns).observe(written, F.count("*").alias("rows"))
+    sized.write.mode("append").options(**options).partitionBy(*columns).parquet(path)
+    return written.get["rows"]
 
 
 def dates_in(rows: DataFrame, column: str) -> set[str | None]:
@@ -23,5 +37,6 @@ def dates_in(rows: DataFrame, column: str) -> set[str | None]:
 
 def on_dates(column: str, dates: Collection[str | None]) -> Column:
     """A filter for the given dates that prunes partitions."""
-    dated = F.col(column).isin([F.lit(day).cast("date") for day in dates if day is not None])
+    literals = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, dates)))
+    dated = F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
     return dated | F.col(column).isNull() if None in dates else dated

@@ -12,12 +12,13 @@ folder, a stream of new files and a table of packed files.
 
 import logging
 import re
-from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside import folders
+from kerbside import folders, scratch
 from kerbside.frames import local_frame
 from kerbside.functions.json_text import is_blank, parse_records
 from kerbside.operators.quality import first_that_applies
@@ -33,7 +34,7 @@ RAW = "raw"
 _PATH = rf"(?s)^{RAW}/({'|'.join(feed.name for feed in FEEDS)})/(.*/)?\1_(\d{{8}}_\d{{6}})\.json\z"
 _STAMP = r"(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)"
 _SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
-_WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def landing_key(feed: Column, stop_id: Column, polled_at: Column) -> Column:
@@ -51,7 +52,7 @@ def _as_file_rows(texts: DataFrame, lake: str) -> DataFrame:
     absolute = _unescape(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""))
     # The second decoding undoes the escaping of unsafe names by kerbside.sinks.raw_layer.
     relative = _unescape(F.substr(absolute, F.lit(len(root) + 2)))
-    return texts.select(relative.alias("file_path"), F.col("value").alias("file_text"))
+    return texts.select(relative.alias("file_path"), F.col("content").cast("string").alias("file_text"))
 
 
 def read_files(spark: SparkSession, lake: str, feed: Feed | None = None) -> DataFrame:
@@ -63,30 +64,36 @@ def read_files(spark: SparkSession, lake: str, feed: Feed | None = None) -> Data
     if not folders.exists(spark, folder):
         log.warning("Raw folder %s is missing", folder)
         return local_frame(spark, RAW_FILE_SCHEMA)
-    return _as_file_rows(spark.read.format("text").options(**_WHOLE_FILES).load(folder), lake)
+    return _as_file_rows(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), lake)
 
 
 def stream_files(spark: SparkSession, lake: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of the raw layer as a stream, which delivers each path once."""
-    reader = spark.readStream.format("text").options(**_WHOLE_FILES)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a glob, the folder may still be missing when the stream starts.
     return _as_file_rows(reader.load(f"{lake}/{{{RAW}}}"), lake)
 
 
+def landing_time() -> Column:
+    """The time in each ``file_path``. A filter on it skips the files of a folder without opening them."""
+    stamp = F.regexp_extract("file_path", _PATH, 3)
+    return F.regexp_replace(stamp, _STAMP, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
+
+
 def locate(files: DataFrame, any_stop_folder: bool = False) -> DataFrame:
     """Add ``feed``, ``stop_id`` and ``landed_at`` from each path; all are null off the layout.
 
     The layout gives arrivals, and only arrivals, one stop folder. ``any_stop_folder`` lifts that rule, and so
     admits every key that landing can produce, such as that of an arrivals response logged without its stop.
     """
-    feed, folder, stamp = (F.regexp_extract("file_path", _PATH, group) for group in (1, 2, 3))
-    landed_at = F.regexp_replace(stamp, _STAMP, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
+    parts = {name: F.regexp_extract("file_path", _PATH, group) for name, group in (("feed", 1), ("stop_id", 2))}
+    feed, folder, landed_at = map(F.col, ("feed", "stop_id", "landed_at"))
     on_layout = landed_at.isNotNull()
     if not any_stop_folder:
         on_layout &= F.when(feed == ARRIVALS.name, folder.rlike(r"^[^/]+/\z")).otherwise(folder == "")
-    return files.withColumns(
+    return with_costly_columns(files, {**parts, "landed_at": landing_time()}).withColumns(
         {
             "feed": F.when(on_layout, feed),
             "stop_id": F.when(on_layout & (folder != ""), F.regexp_replace(folder, r"/\z", "")),
@@ -119,23 +126,48 @@ def in_folder_of(feed: Feed) -> Column:
     return F.col("file_path").startswith(f"{RAW}/{feed.name}/")
 
 
-def parse_feed(located: DataFrame, feed: Feed) -> DataFrame:
-    """``inspect`` the files in one feed's folder, and drop their text."""
-    return inspect(located.where(in_folder_of(feed)), feed).drop("file_text")
-
+def _entries(located: DataFrame, feed: Feed) -> DataFrame:
+    """One row per record of a feed's files, and one without ``record_no`` for each file that has none.
 
-def records_of(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """One row per record of parsed files: where it came from, and the feed's fields under their table names."""
-    fields = (F.col("record")[json_name(field.name)].cast(field.dataType).alias(field.name) for field in feed.schema)
-    return parsed.select("*", F.posexplode("records").alias("position", "record")).select(
-        "file_path", (F.col("position") + 1).alias("record_no"), "stop_id", "landed_at", *fields
+    A task reads only a few dozen small files, so the rows are gathered into partitions of a useful size.
+    """
+    fields = (F.col(f"record.{json_name(field.name)}").cast(field.dataType).alias(field.name) for field in feed.schema)
+    return (
+        inspect(located.where(in_folder_of(feed)), feed)
+        .selectExpr("file_path", "stop_id", "landed_at", "state", "posexplode_outer(records) AS (position, record)")
+        .select("state", "file_path", (F.col("position") + 1).alias("record_no"), "stop_id", "landed_at", *fields)
+        .hint("rebalance", "file_path")
     )
 
 
-def count_states(inspected: DataFrame, label: str) -> Counter[str]:
-    """Count files by state and log the counts, as a warning if files had to be skipped."""
-    counts = Counter(dict(inspected.groupBy("state").count().collect()))
+def _file_counts() -> list[Column]:
+    states = ("ok", "empty", "corrupt", "stray")
+    return [F.expr(f"count_if(state = '{state}' AND coalesce(record_no, 1) = 1)").alias(state) for state in states]
+
+
+def _log_file_counts(feed: Feed, counts: Mapping[str, int]) -> None:
     level = logging.WARNING if counts["corrupt"] or counts["stray"] else logging.INFO
-    summary = ", ".join(f"{counts[state]} {state}" for state in ("ok", "empty", "corrupt", "stray"))
-    log.log(level, "Raw files of %s: %s", label, summary)
-    return counts
+    log.log(level, "Raw files of %s: %s", feed.name, ", ".join(f"{count} {state}" for state, count in counts.items()))
+
+
+def _records(entries: DataFrame) -> DataFrame:
+    return entries.where(F.col("record_no").isNotNull()).drop("state")
+
+
+def staged_records(located: DataFrame, feed: Feed) -> DataFrame:
+    """Parse a feed's files into a scratch table, logging how many had to be skipped.
+
+    There is one row per record: where it came from, and the feed's fields under their table names.
+    """
+    entries, counts = scratch.materialize_with(_entries(located, feed), *_file_counts())
+    _log_file_counts(feed, counts)
+    return _records(entries)
+
+
+@contextmanager
+def cached_records(located: DataFrame, feed: Feed) -> Iterator[DataFrame | None]:
+    """Like ``staged_records``, but kept on the executors for one block. None if there are no records."""
+    with scratch.cached(_entries(located, feed)) as entries:
+        counts = entries.agg(*_file_counts()).first().asDict()
+        _log_file_counts(feed, counts)
+        yield _records(entries) if counts["ok"] else None

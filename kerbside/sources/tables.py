@@ -45,6 +45,11 @@ def stream_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return _stream_table(spark, data_dir, feed.table, record_schema(feed))
 
 
+def stream_raw_file_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of raw files as a stream, which delivers each of its Parquet files once."""
+    return _stream_table(spark, data_dir, "raw_files", RAW_FILE_SCHEMA)
+
+
 def stream_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of responses as a stream, which delivers each of its files once."""
     return _stream_table(spark, data_dir, "poll_responses", RESPONSE_SCHEMA)

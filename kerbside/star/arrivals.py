@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.cleaning.arrivals import predictions
-from kerbside.functions.times import hour_key, parse_instant, parse_seconds
+from kerbside.functions.times import hour_key, parse_seconds
 from kerbside.operators.ranking import latest_landed, latest_per_key
 from kerbside.sources.feeds import ARRIVALS
 from kerbside.sources.tables import read_feed
@@ -16,8 +16,7 @@ FACT_VALUES = ("station_id", "vehicle_id", "time_to_station", "line_id", "time_i
 
 def with_time_id(clean: DataFrame) -> DataFrame:
     """Add the key of the hour for which each arrival is predicted."""
-    expected = clean.withColumn("expected_at", parse_instant("expected_arrival"))
-    return expected.withColumn("time_id", hour_key("expected_at"))
+    return clean.withColumn("second", parse_seconds("expected_arrival")).withColumn("time_id", hour_key("second"))
 
 
 DIM_VEHICLE = StarTable(

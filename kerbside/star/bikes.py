@@ -11,9 +11,13 @@ from kerbside.star import hours
 from kerbside.star.model import Star, StarTable
 
 
+def with_time_id(readings: DataFrame) -> DataFrame:
+    """Add the key of the hour in which each reading was observed."""
+    return readings.withColumn("second", to_seconds("observed_at")).withColumn("time_id", hour_key("second"))
+
+
 def _hourly_facts(valid: DataFrame) -> DataFrame:
-    keyed = valid.withColumn("time_id", hour_key("observed_at"))
-    return latest_per_key(keyed, ["station_id", "time_id"], ["observed_at", *COUNTS])
+    return latest_per_key(with_time_id(valid), ["station_id", "time_id"], ["observed_at", *COUNTS])
 
 
 DIM_STATION = StarTable(

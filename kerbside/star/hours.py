@@ -3,29 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import HOUR, LAST_KEYED_YEAR, from_seconds, hour_key, period_no
+from kerbside.functions.times import HOUR, from_seconds, hour_key, period_no
 from kerbside.operators.reshape import with_costly_columns
 
 COLUMNS = {"time_id": "int", "year": "int", "month": "int", "day": "int", "hour": "int", "date": "date"}
 
 
-def with_calendar(hours: DataFrame) -> DataFrame:
-    """Add the ``COLUMNS`` that describe each row's ``hour_start``."""
-    start = F.col("hour_start")
-    return hours.withColumns(
-        {
-            "time_id": hour_key(start),
-            "year": F.year(start),
-            "month": F.month(start),
-            "day": F.dayofmonth(start),
-            "hour": F.hour(start),
-            "date": start.cast("date"),
-        }
-    )
+def with_calendar(rows: DataFrame) -> DataFrame:
+    """Add the ``COLUMNS`` that describe the hour of each row's ``second``, counted from 1970."""
+    moment = from_seconds("second")
+    parts = {"year": F.year, "month": F.month, "day": F.day, "hour": F.hour, "date": F.to_date}
+    return rows.withColumns({"time_id": hour_key("second"), **{name: part(moment) for name, part in parts.items()}})
 
 
 def time_dimension(rows: DataFrame, second: Column) -> DataFrame:
     """Every hour that holds some row's ``second`` and has an hour key."""
     hours = rows.select(period_no(second, HOUR).alias("hour_no")).distinct()
-    starts = with_costly_columns(hours, {"hour_start": from_seconds(F.col("hour_no") * HOUR)})
-    return with_calendar(starts.where(F.year("hour_start") <= LAST_KEYED_YEAR)).select(*COLUMNS)
+    starts = with_costly_columns(hours, {"second": F.col("hour_no") * HOUR})
+    return with_calendar(starts).dropna(subset="time_id").selectExpr(*COLUMNS)

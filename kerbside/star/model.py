@@ -11,6 +11,8 @@ from kerbside.sources.feeds import Feed
 
 RowHash = Callable[..., Column]
 
+_HOUR_KEY_OR_OTHER_TEXT = r"(?s)^(?:(\d{4})(\d\d)(\d\d)\d\d|.*)\z"
+
 
 @dataclass(frozen=True)
 class StarTable:
@@ -46,8 +48,7 @@ class StarTable:
         are share an id; this way they also share a partition, where a load is sure to find the id.
         """
         key = F.split_part(joined_text(*self.columns), F.lit(SEPARATOR), F.lit(self.hour_at))
-        day = F.concat_ws("-", F.substring(key, 1, 4), F.substring(key, 5, 2), F.substring(key, 7, 2))
-        return F.when(F.length(key) == 10, day.try_cast("date"))
+        return F.regexp_replace(key, _HOUR_KEY_OR_OTHER_TEXT, "$1-$2-$3").try_cast("date")
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.cleaning.notices import periods
 from kerbside.functions.hashing import content_hash
-from kerbside.functions.times import hour_key, parse_instant, parse_seconds
+from kerbside.functions.times import hour_key, parse_seconds
 from kerbside.operators.ranking import latest_per_key
 from kerbside.sources.feeds import STATUS
 from kerbside.sources.tables import read_feed
@@ -24,8 +24,8 @@ def notice_versions(feed: DataFrame) -> DataFrame:
 
 def with_time_ids(notices: DataFrame) -> DataFrame:
     """Add the keys of the hours in which each period starts and ends."""
-    timed = notices.withColumns({"from_at": parse_instant("from_date"), "to_at": parse_instant("to_date")})
-    return timed.withColumns({"start_time_id": hour_key("from_at"), "end_time_id": hour_key("to_at")})
+    timed = notices.withColumns({"start": parse_seconds("from_date"), "end": parse_seconds("to_date")})
+    return timed.withColumns({"start_time_id": hour_key("start"), "end_time_id": hour_key("end")})
 
 
 def with_business_key(facts: DataFrame) -> DataFrame:

@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 
 from kerbside import scratch
 from kerbside.cleaning.bikes import ATTRIBUTES, READING_KEY, judge, keep_valid, merge_parts, merge_rule, reading_parts
-from kerbside.functions.times import hour_key, parse_instant, to_seconds
+from kerbside.functions.times import parse_instant, to_seconds
 from kerbside.operators.matching import having_keys
 from kerbside.operators.reshape import union_all
 from kerbside.plans.warehouse import STARS
 from kerbside.scratch import cached
 from kerbside.sinks import parquet
 from kerbside.sinks.keyed_table import KeyedTable, greatest_by
-from kerbside.sinks.raw_layer import write_files
 from kerbside.sources import raw_layer
-from kerbside.sources.tables import read_raw_file_table
+from kerbside.sources.tables import read_raw_file_table, stream_raw_file_table
 from kerbside.star import bikes
 from kerbside.star.model import Star, StarTable
 from kerbside.steps import for_each
@@ -35,8 +34,7 @@ def live_table(spark: SparkSession, path: str, table: StarTable) -> KeyedTable:
 def upsert_newest(storage: KeyedTable, table: StarTable, clean: DataFrame) -> None:
     """Merge a batch's rows of a star table into its storage, by the rule that the batch build uses."""
     ties = [name for name in table.columns if name not in table.keys]
-    with cached(table.select(clean)) as rows:
-        storage.upsert(rows, greatest_by(*table.recency, *ties))
+    storage.upsert(table.select(clean), greatest_by(*table.recency, *ties))
 
 
 def _date_of_hour() -> Column:
@@ -61,7 +59,7 @@ class LiveBikeStar:
 
     def absorb(self, records: DataFrame) -> None:
         merged = merge_parts(reading_parts(records).dropna(subset=READING_KEY))
-        timed = merged.withColumn("observed_at", parse_instant("modified")).withColumn("time_id", hour_key("observed_at"))
+        timed = bikes.with_time_id(merged.withColumn("observed_at", parse_instant("modified")))
         with cached(timed.withColumn("date", _date_of_hour())) as batch:
             self.readings.upsert(batch, merge_rule())
             on_dates = parquet.on_dates("date", parquet.dates_in(batch, "date"))
@@ -83,7 +81,7 @@ class LiveBikeStar:
         columns = self.stations.schema.names
         rank = F.struct(*bikes.DIM_STATION.recency, "station_name")
         stored, fresh = self.stations.current(), bikes.DIM_STATION.select(valid)
-        rejudged = having_keys(stored.withColumn("time_id", hour_key("observed_at")), batch, ["time_id"])
+        rejudged = having_keys(bikes.with_time_id(stored), batch, ["time_id"])
         confirmed = (F.col("station_id") == F.col("fresh_id")) & (rank <= F.col("fresh_rank"))
         fresh_ranks = fresh.select(F.col("station_id").alias("fresh_id"), rank.alias("fresh_rank"))
         spoilt = rejudged.join(fresh_ranks, confirmed, "left_anti").select("station_id")
@@ -114,10 +112,9 @@ class LiveWarehouse(StreamJob):
 
     def _absorb_feed(self, star: Star, files: DataFrame) -> None:
         feed = star.feed.name
-        with cached(raw_layer.parse_feed(files, star.feed)) as parsed:
-            if not raw_layer.count_states(parsed, feed)["ok"]:
+        with raw_layer.cached_records(files, star.feed) as records:
+            if records is None:
                 return
-            records = raw_layer.records_of(parsed, star.feed)
             if star is bikes.STAR:
                 LiveBikeStar(self.spark, f"{self.folder}/{feed}").absorb(records)
             else:
@@ -134,16 +131,17 @@ class LiveWarehouse(StreamJob):
 
 
 def stream_files_to_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Unpack a table of raw files into a lake in two halves, and run the live warehouse after each.
+    """Deliver a table of raw files to a lake's inbox in two halves, and run the live warehouse after each.
 
     The second run resumes from the first one's checkpoint. Returns the ids of the current rows.
     """
     lake = output or scratch.new_folder(spark, "lake")
-    files = raw_layer.locate(read_raw_file_table(spark, data_dir)).withColumn("second", to_seconds("landed_at"))
-    middle = files.agg((F.min("second") + F.max("second")) / 2).first()[0]
-    is_early = F.coalesce(F.col("second") <= F.lit(middle), F.lit(False))
+    files = read_raw_file_table(spark, data_dir).withColumn("landed_at", raw_layer.landing_time())
+    second = to_seconds("landed_at")
+    middle = files.agg((F.min(second) + F.max(second)) / 2).first()[0]
+    is_early = F.coalesce(second <= F.lit(middle), F.lit(False))
     warehouse = LiveWarehouse(spark, f"{lake}/live")
     for in_half in (is_early, ~is_early):
-        write_files(files.where(in_half), lake)
-        warehouse.start(raw_layer.stream_files(spark, lake)).awaitTermination()
+        parquet.append(files.where(in_half).drop("landed_at"), f"{lake}/inbox/raw_files.parquet")
+        warehouse.start(stream_raw_file_table(spark, f"{lake}/inbox")).awaitTermination()
     return warehouse.current()
