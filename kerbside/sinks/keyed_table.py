@@ -156,7 +156,7 @@ class KeyedTable:
         schema = StructType([*self.schema, _WRITE_NO, _WITHDRAWN])
         if not live:
             return local_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*live)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*live).drop("write_kind")
 
     def _write(self, kind: str, rows: DataFrame) -> int:
         taken = folders.matching(self.spark, f"{self.path}/*/write_no=*")
