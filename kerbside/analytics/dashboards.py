@@ -1,12 +1,14 @@
-"""Hourly dashboard tables. The facts behind them are registered as SQL views, so readers can ask further."""
+"""Dashboard tables. The facts behind them are registered as SQL views, so readers can ask further."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside import scratch
 from kerbside.cleaning.arrivals import final_arrivals
 from kerbside.cleaning.bikes import hourly_counts
 from kerbside.cleaning.notices import incidents
 from kerbside.functions.times import HOUR, from_seconds, period_no, to_seconds
-from kerbside.sources.feeds import ARRIVALS, BIKES, STATUS
+from kerbside.plans.warehouse import Warehouse, run_no_from_clock
+from kerbside.sources.feeds import ARRIVALS, BIKES, FEEDS, STATUS
 from kerbside.sources.tables import read_feed
 from kerbside.star.hours import with_calendar
 
@@ -37,6 +39,28 @@ _NETWORK_BY_HOUR = """
     GROUP BY hour_start
 """
 
+# Facts are counted per hour and line before they meet a dimension, so a busy line is no hot join key.
+_ACTIVITY_BY_DAY = """
+    WITH arrivals AS (SELECT time_id, line_id, count(*) AS facts FROM arrivals_fact_arrival_newest GROUP BY ALL),
+    notices AS (
+        SELECT start_time_id AS time_id, line_id, count(*) AS facts FROM tubestatus_fact_status_newest GROUP BY ALL
+    ),
+    docks AS (SELECT time_id, count(*) AS facts FROM bikepoint_fact_bike_newest GROUP BY ALL),
+    measures (date, mode, arrivals, notices, station_hours) AS (
+        SELECT date, mode, facts, 0, 0
+        FROM arrivals JOIN arrivals_dim_time USING (time_id) LEFT JOIN arrivals_dim_line_newest USING (line_id)
+        UNION ALL
+        SELECT date, mode, 0, facts, 0
+        FROM notices JOIN tubestatus_dim_time USING (time_id) LEFT JOIN tubestatus_dim_line_newest USING (line_id)
+        UNION ALL
+        SELECT date, 'bike', 0, 0, facts FROM docks JOIN bikepoint_dim_time USING (time_id)
+    )
+    SELECT date, lower(mode) AS mode, sum(arrivals) AS arrivals, sum(notices) AS notices,
+           sum(station_hours) AS station_hours
+    FROM measures
+    GROUP BY date, lower(mode)
+"""
+
 
 def _with_hour_start(rows: DataFrame, second: str) -> DataFrame:
     return rows.withColumn("hour_start", from_seconds(period_no(second, HOUR) * HOUR))
@@ -63,6 +87,12 @@ def register_incident_view(feed: DataFrame) -> None:
     facts.drop("start", "end").createOrReplaceTempView("incident_facts")
 
 
+def daily_activity(warehouse: Warehouse) -> DataFrame:
+    """Per date and mode, a lake's newest arrivals, notices that start, and reported hours of docking stations."""
+    warehouse.register_views()
+    return warehouse.spark.sql(_ACTIVITY_BY_DAY)
+
+
 def bike_network_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Docked bikes and free docks in the whole network, for every hour."""
     register_bike_views(read_feed(spark, data_dir, BIKES))
@@ -75,3 +105,10 @@ def network_hourly_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     register_arrival_view(read_feed(spark, data_dir, ARRIVALS))
     register_incident_view(read_feed(spark, data_dir, STATUS))
     return spark.sql(_NETWORK_BY_HOUR)
+
+
+def warehouse_daily_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the three feeds into the lake at ``output``, and sum up its stored star by day and mode in SQL."""
+    warehouse = Warehouse(spark, output or scratch.new_folder(spark, "lake"))
+    warehouse.load({feed.name: read_feed(spark, data_dir, feed) for feed in FEEDS}, run_no_from_clock())
+    return daily_activity(warehouse)

@@ -34,6 +34,23 @@ def incident_log(feed: DataFrame) -> DataFrame:
     )
 
 
+def end_revisions(feed: DataFrame) -> DataFrame:
+    """Per line and status, how the end that incidents were first announced with compares with their last one."""
+    overrun = F.col("end") - F.col("first_end")
+    return (
+        incidents(feed)
+        .where(~F.col("open_ended") & F.col("first_end").isNotNull())
+        .groupBy("line_id", "status")
+        .agg(
+            F.count("*").alias("incidents"),
+            F.count_if(overrun > 0).alias("extended"),
+            F.count_if(overrun < 0).alias("shortened"),
+            F.avg(overrun).alias("mean_overrun_seconds"),
+            F.max(overrun).alias("max_overrun_seconds"),
+        )
+    )
+
+
 def daily_availability(spans: DataFrame) -> DataFrame:
     """For each line and day with an incident, the time under any notice, with overlaps counted once."""
     length = F.col("end") - F.col("start")
@@ -104,6 +121,11 @@ def disruption_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return incident_log(read_feed(spark, data_dir, STATUS))
 
 
+def disruption_end_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far passengers can rely on the end that a notice first announces."""
+    return end_revisions(read_feed(spark, data_dir, STATUS))
+
+
 def line_disruption_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each day in which a line ran without a notice."""
     return daily_availability(lasting_incidents(read_feed(spark, data_dir, STATUS)))

@@ -15,6 +15,7 @@ from kerbside.scratch import materialize, materialize_counted
 from kerbside.sources.feeds import ARRIVALS
 from kerbside.sources.tables import read_feed
 
+# Where and when journeys start, unless a job is told otherwise.
 HUB = "ST00000000H"
 JOURNEY_START = datetime(2026, 3, 31, 7)
 
@@ -43,7 +44,7 @@ def stop_components(served: DataFrame) -> DataFrame:
     return members.where(F.col("station_id").isNotNull()).join(materialize(components), "label").drop("label")
 
 
-def fewest_rides(served: DataFrame, origin: str = HUB) -> DataFrame:
+def fewest_rides(served: DataFrame, origin: str) -> DataFrame:
     """Each stop with the least number of lines that lead to it from ``origin``; null if none do.
 
     A breadth-first search. One ride from a stop at distance n leads to distance n - 1, n or n + 1, so new stops
@@ -62,7 +63,7 @@ def fewest_rides(served: DataFrame, origin: str = HUB) -> DataFrame:
     return stops.join(union_all(layers), "station_id", "left")
 
 
-def earliest_arrivals(arrivals: DataFrame, origin: str = HUB, start: datetime = JOURNEY_START) -> DataFrame:
+def earliest_arrivals(arrivals: DataFrame, origin: str, start: datetime) -> DataFrame:
     """The earliest time at which each stop can be reached by someone who stands at ``origin`` at ``start``.
 
     Each pass boards the trips that can be caught at the stops improved in the pass before, and rides them to
@@ -116,14 +117,16 @@ def stop_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return stop_components(served_stops(read_feed(spark, data_dir, ARRIVALS)))
 
 
-def fewest_rides_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+def fewest_rides_from_hub(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFrame:
     """The number of rides between the hub and every stop."""
-    return fewest_rides(served_stops(read_feed(spark, data_dir, ARRIVALS)))
+    return fewest_rides(served_stops(read_feed(spark, data_dir, ARRIVALS)), hub)
 
 
-def earliest_arrival_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+def earliest_arrival_from_hub(
+    spark: SparkSession, data_dir: str, hub: str = HUB, start: datetime = JOURNEY_START
+) -> DataFrame:
     """Journey times from the hub to every reachable stop, on the service as it really ran."""
-    return earliest_arrivals(final_arrivals(read_feed(spark, data_dir, ARRIVALS)))
+    return earliest_arrivals(final_arrivals(read_feed(spark, data_dir, ARRIVALS)), hub, start)
 
 
 def stop_importance(spark: SparkSession, data_dir: str) -> DataFrame:

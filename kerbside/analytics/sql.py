@@ -4,6 +4,7 @@ from kerbside.cleaning.sql import (
     FINAL_ARRIVALS,
     HOPS,
     HOURLY_COUNTS,
+    INCIDENTS,
     LASTING_INCIDENTS,
     PERIODS,
     STATUSES,
@@ -11,7 +12,7 @@ from kerbside.cleaning.sql import (
     VALID_READINGS,
     VEHICLE_CALLS,
 )
-from kerbside.star.sql import ARRIVAL_LINES, ARRIVAL_STOPS
+from kerbside.star.sql import ARRIVAL_FACTS, ARRIVAL_LINES, ARRIVAL_STOPS, BIKE_FACTS, STATUS_FACTS, STATUS_LINES
 
 # Dashboards
 
@@ -34,6 +35,17 @@ NETWORK_BY_HOUR = f"""
     FROM b FULL JOIN a USING (hour_start) FULL JOIN s USING (hour_start)
 """
 
+ACTIVITY_BY_DAY = f"""
+    SELECT strptime(lpad(time_id::VARCHAR, 10, '0'), '%Y%m%d%H')::DATE AS date, lower(mode) AS mode,
+           count(*) FILTER (kind = 'arrival') AS arrivals, count(*) FILTER (kind = 'notice') AS notices,
+           count(*) FILTER (kind = 'dock') AS station_hours
+    FROM (
+        SELECT 'arrival' AS kind, time_id, mode FROM ({ARRIVAL_FACTS}) LEFT JOIN ({ARRIVAL_LINES}) USING (line_id)
+        UNION ALL SELECT 'notice', start_time_id, mode FROM ({STATUS_FACTS}) LEFT JOIN ({STATUS_LINES}) USING (line_id)
+        UNION ALL SELECT 'dock', time_id, 'bike' FROM ({BIKE_FACTS})
+    ) WHERE time_id IS NOT NULL GROUP BY ALL
+"""
+
 # Bikes
 
 TYPICAL_DAYS = f"""
@@ -90,6 +102,22 @@ REBALANCING_PRIORITIES = f"""
 
 # Disruptions
 
+END_REVISIONS = f"""
+    WITH announced AS (
+        SELECT line_id, status, date_trunc('second', from_at) AS starts_at,
+               max(date_trunc('second', to_at)) FILTER (year(to_at) < 9999) AS first_end, landed_at AS first_seen_at
+        FROM ({PERIODS}) GROUP BY ALL
+    )
+    SELECT line_id, status, count(*) AS incidents, count(*) FILTER (overrun > 0) AS extended,
+           count(*) FILTER (overrun < 0) AS shortened, avg(overrun) AS mean_overrun_seconds,
+           max(overrun) AS max_overrun_seconds
+    FROM (
+        SELECT i.line_id, i.status, date_diff('second', first_end, ends_at) AS overrun
+        FROM ({INCIDENTS}) AS i JOIN announced AS a USING (line_id, starts_at, first_seen_at)
+        WHERE i.status IS NOT DISTINCT FROM a.status AND NOT open_ended AND first_end IS NOT NULL
+    ) GROUP BY ALL
+"""
+
 DAILY_AVAILABILITY = f"""
     WITH parts AS (
         SELECT line_id, day::DATE AS date, greatest(starts_at, day) AS starts_at,

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.cleaning.arrivals import predictions
+from kerbside.cleaning.arrivals import plausible_predictions, predictions
 from kerbside.functions.hashing import content_hash, joined_text
-from kerbside.functions.times import parse_seconds
+from kerbside.functions.times import DAY, HOUR, QUARTER_HOUR, parse_seconds, to_seconds
 from kerbside.operators.reshape import union_all
 from kerbside.sources.feeds import ARRIVALS
 from kerbside.sources.tables import read_feed
@@ -72,6 +72,25 @@ def hash_collisions(feed: DataFrame) -> DataFrame:
     )
 
 
+def landing_delays(feed: DataFrame) -> DataFrame:
+    """Per landing date, how long after they were made its predictions were stored.
+
+    A prediction was made ``time_to_station`` seconds before the arrival that it announces.
+    """
+    delay = to_seconds("landed_at") - (F.col("second") - F.col("time_to_station"))
+    limits = {"over_one_poll": QUARTER_HOUR, "over_one_hour": HOUR, "over_one_day": DAY}
+    return (
+        plausible_predictions(feed)
+        .withColumn("delay", delay)
+        .groupBy(F.to_date("landed_at").alias("landing_date"))
+        .agg(
+            F.count("*").alias("predictions"),
+            *(F.count_if(F.col("delay") > limit).alias(name) for name, limit in limits.items()),
+            F.max("delay").alias("max_delay_seconds"),
+        )
+    )
+
+
 def arrival_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete and how varied each field of the arrivals feed was on each day."""
     return field_profile(read_feed(spark, data_dir, ARRIVALS))
@@ -82,6 +101,11 @@ def arrival_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reused_ids(read_feed(spark, data_dir, ARRIVALS))
 
 
+def arrival_landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late predictions reach the lake, which tells how long a day's reports can still change."""
+    return landing_delays(read_feed(spark, data_dir, ARRIVALS))
+
+
 def content_hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different rows that a load would take for the same row, because their hashed text is equal."""
     return hash_collisions(read_feed(spark, data_dir, ARRIVALS))

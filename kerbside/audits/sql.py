@@ -1,10 +1,10 @@
 """The audits in plain SQL (DuckDB)."""
 
-from kerbside.cleaning.sql import CHECKED_RESPONSES, JUDGED_READINGS
+from kerbside.cleaning.sql import CHECKED_RESPONSES, JUDGED_READINGS, TIMED_PREDICTIONS
 from kerbside.functions.sql import instant, quarter_hour
 from kerbside.sources.feeds import ARRIVALS
 from kerbside.sources.sql import FILE_RECORDS, INSPECTED_FILES
-from kerbside.star.sql import ARRIVAL_FACT_COLUMNS, KEYED_PREDICTIONS
+from kerbside.star.sql import ARRIVAL_FACT_COLUMNS, KEYED_PREDICTIONS, TABLES
 
 FILE_STATES = f"""
     SELECT file_path, feed, stop_id, landed_at, state,
@@ -114,3 +114,42 @@ HASH_COLLISIONS = " UNION ALL ".join(
     """
     for table, columns in _HASHED_COLUMNS.items()
 )
+
+LANDING_DELAYS = f"""
+    SELECT landed_at::DATE AS landing_date, count(*) AS predictions, count(*) FILTER (delay > 900) AS over_one_poll,
+           count(*) FILTER (delay > 3600) AS over_one_hour, count(*) FILTER (delay > 86400) AS over_one_day,
+           max(delay) AS max_delay_seconds
+    FROM (
+        SELECT landed_at, date_diff('second', arrives_at, landed_at) + time_to_station AS delay
+        FROM ({TIMED_PREDICTIONS})
+        WHERE fact_arrival_id || station_id || line_id IS NOT NULL
+          AND arrives_at IS NOT NULL AND time_to_station BETWEEN 0 AND 3599
+    ) GROUP BY ALL
+"""
+
+_REFERENCES = (
+    ("arrivals", "fact_arrival", "station_id", "dim_station", "station_id"),
+    ("arrivals", "fact_arrival", "vehicle_id", "dim_vehicle", "vehicle_id"),
+    ("arrivals", "fact_arrival", "line_id", "dim_line", "line_id"),
+    ("arrivals", "fact_arrival", "time_id", "dim_time", "time_id"),
+    ("bikepoint", "fact_bike", "station_id", "dim_station", "station_id"),
+    ("bikepoint", "fact_bike", "time_id", "dim_time", "time_id"),
+    ("tubestatus", "fact_status", "line_id", "dim_line", "line_id"),
+    ("tubestatus", "fact_status", "start_time_id", "dim_time", "time_id"),
+    ("tubestatus", "fact_status", "end_time_id", "dim_time", "time_id"),
+)
+
+REFERENCE_CHECKS = " UNION ALL ".join(
+    f"""
+    SELECT '{feed}' AS feed, '{column}' AS fact_column, count(f.id) AS fact_rows,
+           count(f.id) FILTER (f.{column} IS NULL) AS null_rows,
+           count(f.{column}) FILTER (d.versions IS NULL) AS orphan_rows,
+           count(f.id) FILTER (d.versions > 1) AS ambiguous_rows,
+           count(DISTINCT d.{key}) AS dimension_keys, count(d.{key}) FILTER (f.id IS NULL) AS unused_keys
+    FROM ({TABLES[feed, fact]}) AS f
+    FULL JOIN (SELECT {key}, count(*) AS versions FROM ({TABLES[feed, dimension]}) GROUP BY ALL) AS d
+      ON f.{column} = d.{key}
+    HAVING count(*) > 0
+    """
+    for feed, fact, column, dimension, key in _REFERENCES
+)

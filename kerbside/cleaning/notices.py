@@ -35,7 +35,7 @@ def incidents(feed: DataFrame) -> DataFrame:
     """One row per line, status and start, with what the latest poll that showed it said about its end.
 
     ``start`` and ``end`` are seconds from 1970. An incident without a readable end is ``open_ended``, and is
-    taken to last until it was last seen.
+    taken to last until it was last seen. ``first_end`` and ``first_reason`` are as its first poll gave them.
     """
     timed = with_costly_columns(periods(feed), {"start": parse_seconds("from_date"), "end": parse_seconds("to_date")})
     sightings = (
@@ -44,6 +44,7 @@ def incidents(feed: DataFrame) -> DataFrame:
         .agg(F.max(F.when(F.col("end") < OPEN_END, F.col("end"))).alias("end"), F.max("reason").alias("reason"))
     )
     folded = sightings.groupBy(*INCIDENT_KEY).agg(
+        F.min_by("end", "landed_at").alias("first_end"),
         F.max_by("end", "landed_at").alias("end"),
         F.min("landed_at").alias("first_seen_at"),
         F.max("landed_at").alias("last_seen_at"),

@@ -48,7 +48,7 @@ def fit_drift(calls: DataFrame) -> AdditiveModel:
     return AdditiveModel.fit(calls.withColumn("clipped", clipped), "clipped", _TERMS, intercept=median)
 
 
-def predict_drift(feed: DataFrame, holdout_start: datetime = HOLDOUT_START) -> DataFrame:
+def predict_drift(feed: DataFrame, holdout_start: datetime) -> DataFrame:
     """Learn from the calls that ended before ``holdout_start``, and predict those that began after it."""
     calls = scratch.materialize(call_drifts(feed))
     model = fit_drift(calls.where(F.col("last_landed_at") < instant(holdout_start)))
@@ -56,6 +56,6 @@ def predict_drift(feed: DataFrame, holdout_start: datetime = HOLDOUT_START) -> D
     return model.predict(new_calls, "predicted_drift").select(*CALL, "drift_seconds", "predicted_drift")
 
 
-def arrival_drift_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_drift_model(spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START) -> DataFrame:
     """The predicted and the actual drift of calls that the model has not seen."""
-    return predict_drift(read_feed(spark, data_dir, ARRIVALS))
+    return predict_drift(read_feed(spark, data_dir, ARRIVALS), holdout_start)

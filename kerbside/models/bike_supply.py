@@ -26,7 +26,7 @@ def _with_slot(hourly: DataFrame) -> DataFrame:
     return hourly.withColumns({"weekend": is_weekend("hour_start"), "hour": F.hour("hour_start")})
 
 
-def forecast_bikes(hourly: DataFrame, holdout_start: datetime = HOLDOUT_START) -> DataFrame:
+def forecast_bikes(hourly: DataFrame, holdout_start: datetime) -> DataFrame:
     """Learn each station's weekday and weekend rhythm, and predict its hours from ``holdout_start`` on.
 
     Hours in which a station was closed say nothing about its rhythm, and are not learned from.
@@ -80,7 +80,7 @@ def _fit_risk(examples: DataFrame) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def score_empty_risk(hourly: DataFrame, holdout_start: datetime = HOLDOUT_START) -> DataFrame:
+def score_empty_risk(hourly: DataFrame, holdout_start: datetime) -> DataFrame:
     """The probability that a station is empty an hour later, for its hours from ``holdout_start`` on.
 
     A logistic regression weighs the bikes that it has now, those it would have after its usual change at this
@@ -101,11 +101,11 @@ def score_empty_risk(hourly: DataFrame, holdout_start: datetime = HOLDOUT_START)
     return scored.select("station_id", "hour_start", "empty_next_hour", risk.alias("risk"))
 
 
-def bike_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def bike_forecast(spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START) -> DataFrame:
     """Predicted and actual bikes per station and hour, on days that the model has not seen."""
-    return forecast_bikes(read_hourly_counts(spark, data_dir))
+    return forecast_bikes(read_hourly_counts(spark, data_dir), holdout_start)
 
 
-def bike_empty_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def bike_empty_risk(spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START) -> DataFrame:
     """The risk of each station running out of bikes within the hour, next to what really happened."""
-    return score_empty_risk(read_hourly_counts(spark, data_dir))
+    return score_empty_risk(read_hourly_counts(spark, data_dir), holdout_start)

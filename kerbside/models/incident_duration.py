@@ -49,7 +49,7 @@ def _fit(examples: DataFrame, count: int) -> PipelineModel:
     return Pipeline(stages=[words_present, regression]).fit(examples)
 
 
-def predict_durations(feed: DataFrame, holdout_start: datetime = HOLDOUT_START) -> DataFrame:
+def predict_durations(feed: DataFrame, holdout_start: datetime) -> DataFrame:
     """Learn from the incidents that were over before ``holdout_start``, and predict those that start after it."""
     examples = scratch.materialize(_examples(feed))
     past = examples.where(F.greatest("starts_at", "last_seen_at") < instant(holdout_start))
@@ -64,6 +64,6 @@ def predict_durations(feed: DataFrame, holdout_start: datetime = HOLDOUT_START)
     return new.select("line_id", "status", "starts_at", "duration_seconds", F.exp(log_seconds).alias("predicted_seconds"))
 
 
-def disruption_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def disruption_duration_model(spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START) -> DataFrame:
     """The predicted and the actual duration of incidents that the model has not seen."""
-    return predict_durations(read_feed(spark, data_dir, STATUS))
+    return predict_durations(read_feed(spark, data_dir, STATUS), holdout_start)

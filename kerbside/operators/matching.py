@@ -5,9 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The Bloom filter has at most this many rows of two longs (64 MB), however many keys go into it.
-_FILTER_WORDS = 1 << 22
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, left semi or left anti equi-join in which null equals null."""
@@ -21,29 +18,6 @@ def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     return join_null_safe(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
-def _filter_position(keys: Sequence[str]) -> tuple[Column, Column]:
-    """The word of the Bloom filter that a key falls into, and the three bits that it sets there."""
-    digest = F.xxhash64(*keys)
-    first, second, third = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(digest, at).bitwiseAND(63).cast("int"))
-        for at in (40, 48, 56)
-    )
-    return F.pmod(digest, F.lit(_FILTER_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
-
-
-def possibly_having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose key occurs in ``wanted``, and a few others, found without shuffling ``rows``.
-
-    This keeps a long history out of the shuffle when a batch is too large to broadcast. What is broadcast is
-    a Bloom filter of fixed greatest size; a very large ``wanted`` only lets more other rows through. The key
-    columns must have the same types on both sides.
-    """
-    word, bits = _filter_position(keys)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    all_bits_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), all_bits_set, "left_semi")
-
-
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose row differs between two tables that each have at most one row per key.
 

@@ -1,8 +1,8 @@
-"""Stored tables that keep what the arrival star forgets: earlier estimates and earlier stop names."""
+"""Stored tables that keep what the arrival star forgets: the earlier estimates of each call."""
 
 import logging
 from collections import Counter
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from kerbside import scratch
 from kerbside.cleaning.arrivals import predictions
 from kerbside.functions.hashing import content_hash
-from kerbside.functions.times import parse_instant
+from kerbside.functions.times import instant, parse_instant
 from kerbside.operators.ranking import latest_per_key
 from kerbside.operators.reshape import with_costly_columns
-from kerbside.operators.sequences import Timeline
 from kerbside.sinks.append_table import AppendCounts, AppendTable
-from kerbside.sinks.keyed_table import ChangeCounts, KeyedTable, greatest_by, least_by, publish
+from kerbside.sinks.keyed_table import ChangeCounts
+from kerbside.sinks.upsert_table import UpsertTable, greatest_by, least_by
 from kerbside.sources.feeds import ARRIVALS
 from kerbside.sources.tables import read_feed
 from kerbside.star.arrivals import FACT, FACT_VALUES, with_time_id
@@ -54,47 +54,26 @@ def catch_up_daily(table: AppendTable, feed: DataFrame) -> AppendCounts:
     return counts
 
 
-def estimates_table(spark: SparkSession, path: str) -> KeyedTable:
+def estimates_table(spark: SparkSession, path: str) -> UpsertTable:
     schema = """
         fact_arrival_id string, station_id string, vehicle_id string, line_id string,
         first_landed_at timestamp_ntz, first_expected_at timestamp_ntz,
         last_landed_at timestamp_ntz, last_expected_at timestamp_ntz
     """
-    return KeyedTable(spark, path, schema, ["fact_arrival_id"])
-
-
-def merge_estimates(table: KeyedTable, feed: DataFrame) -> ChangeCounts:
-    """Merge feed rows into each prediction id's first and latest estimate, in whatever order batches come."""
-    expected = with_costly_columns(predictions(feed), {"expected_at": parse_instant("expected_arrival")})
-    estimates = expected.dropna(subset=["fact_arrival_id", "expected_at"]).withColumns(
-        {f"{end}_{name}": F.col(name) for end in ("first", "last") for name in ("landed_at", "expected_at")}
-    )
     rule = {
         **least_by("first_landed_at", "first_expected_at"),
         **greatest_by("last_landed_at", "last_expected_at", "station_id", "vehicle_id", "line_id"),
     }
-    return table.upsert(estimates, rule)
+    return UpsertTable(spark, path, schema, ["fact_arrival_id"], rule)
 
 
-def name_versions(feed: DataFrame) -> DataFrame:
-    """One row for each spell in which a stop bore a name. A name that comes back starts a new version."""
-    names = (
-        predictions(feed)
-        .dropna(subset=["station_id", "station_name"])
-        .groupBy("station_id", F.col("landed_at").alias("valid_from"))
-        .agg(F.max("station_name").alias("station_name"))
-    )
-    timeline = Timeline(["station_id"], ["valid_from"], F.to_date("valid_from"))
-    renamed = ~F.col("station_name").eqNullSafe(F.col("previous.station_name"))
-    versions = scratch.checkpoint(timeline.with_previous(names, "station_name").where(renamed).drop("previous"))
-    return timeline.with_next(timeline.with_running_sum(versions, "version_no", F.lit(1))).select(
-        "station_id",
-        F.col("version_no").cast("int"),
-        "station_name",
-        "valid_from",
-        F.col("next.valid_from").alias("valid_to"),
-        F.col("next").isNull().alias("is_current"),
+def merge_estimates(table: UpsertTable, feed: DataFrame) -> ChangeCounts:
+    """Merge feed rows into each prediction id's first and latest estimate, in whatever order batches come."""
+    expected = with_costly_columns(predictions(feed), {"expected_at": parse_instant("expected_arrival")})
+    estimates = expected.dropna(subset=["fact_arrival_id", "expected_at"]).withColumns(
+        {f"{end}_{name}": F.col(name) for end in ("first", "last") for name in ("landed_at", "expected_at")}
     )
+    return table.upsert_changed(estimates)
 
 
 def arrival_fact_daily_appends(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -104,17 +83,15 @@ def arrival_fact_daily_appends(spark: SparkSession, data_dir: str, output: str |
     return table.read().drop("date")
 
 
-def arrival_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def arrival_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, first_date: date = FIRST_MERGED_DATE
+) -> DataFrame:
     """Merge the feed in four batches, out of order and one of them twice, into one stored row per prediction."""
     table = estimates_table(spark, output or scratch.new_folder(spark, "estimates"))
-    feed, day = read_feed(spark, data_dir, ARRIVALS), F.to_date("landed_at")
-    first = day == FIRST_MERGED_DATE
-    for in_batch in (first, day > FIRST_MERGED_DATE, day < FIRST_MERGED_DATE, first):
+    feed, landed_at = read_feed(spark, data_dir, ARRIVALS), F.col("landed_at")
+    midnight = datetime.combine(first_date, time())
+    earlier, later = landed_at < instant(midnight), landed_at >= instant(midnight + timedelta(days=1))
+    first = ~earlier & ~later
+    for in_batch in (first, later, earlier, first):
         merge_estimates(table, feed.where(in_batch))
     return table.current()
-
-
-def stop_name_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write and return the stop dimension with every name and the span in which it was valid."""
-    versions = name_versions(read_feed(spark, data_dir, ARRIVALS))
-    return publish(versions, output or scratch.new_folder(spark, "stop_names"), ["station_id", "version_no"])

@@ -9,7 +9,7 @@ from kerbside import scratch
 from kerbside.cleaning.bikes import COUNTS, judge, keep_valid, latest_per_hour, merge_parts, reading_parts
 from kerbside.functions.times import instant, parse_instant
 from kerbside.operators.matching import change_type, differences
-from kerbside.plans.replays import RUN_CUTOFFS
+from kerbside.plans.replays import FIRST_CUTOFF
 from kerbside.sinks import parquet
 from kerbside.sinks.keyed_table import KeyedTable
 from kerbside.sources.feeds import BIKES
@@ -44,9 +44,10 @@ def backfill(table: KeyedTable, feed: DataFrame, landed_since: datetime) -> Data
     dates = parquet.dates_in(new_reports.withColumn("date", reported), "date")
     touched = parquet.on_dates("date", dates - {None})
 
-    before = table.current().where(touched)
-    table.revise(before, _facts(reading_parts(feed).withColumn("date", reported).where(touched)))
-    return differences(before, table.current().where(touched), table.keys).select(
+    corrected = _facts(reading_parts(feed).withColumn("date", reported).where(touched))
+    changes = scratch.materialize(differences(table.current().where(touched), corrected, table.keys))
+    table.apply(changes)
+    return changes.select(
         "station_id",
         "hour_start",
         change_type().alias("change_type"),
@@ -56,7 +57,7 @@ def backfill(table: KeyedTable, feed: DataFrame, landed_since: datetime) -> Data
 
 
 def bike_fact_backfill(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = RUN_CUTOFFS[0]
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = FIRST_CUTOFF
 ) -> DataFrame:
     """Store the hourly counts as they stood at ``cutoff``, backfill them, and list what was corrected."""
     feed = read_feed(spark, data_dir, BIKES)

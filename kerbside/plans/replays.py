@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 from kerbside import scratch
 from kerbside.frames import local_frame
 from kerbside.functions.times import instant
-from kerbside.plans.warehouse import STARS, TableLoad, Warehouse
+from kerbside.plans.warehouse import LOAD_SCHEMA, TableLoad, Warehouse
 from kerbside.sinks.raw_layer import write_files
 from kerbside.sources import raw_layer
 from kerbside.sources.feeds import ARRIVALS, BIKES, STATUS, Feed
 from kerbside.sources.tables import read_feed, read_raw_file_table, read_responses
+from kerbside.star.registry import STARS
 from kerbside.steps import for_each
 
-# Up to which landing time each replayed run reads; None means everything.
-RUN_CUTOFFS = (datetime(2026, 3, 31, 8, 20), None, None)
+# The landing time up to which a replay's first run reads, unless another is given.
+FIRST_CUTOFF = datetime(2026, 3, 31, 8, 20)
 
-_ACCOUNT = "run_no int, feed string, table_name string, batch_rows bigint, new_rows bigint, stored_rows bigint"
+_ACCOUNT = f"{LOAD_SCHEMA}, stored_rows bigint"
 
 
 def _with_stored_rows(warehouse: Warehouse, loads: Sequence[TableLoad]) -> list[tuple]:
@@ -30,7 +31,7 @@ def _with_stored_rows(warehouse: Warehouse, loads: Sequence[TableLoad]) -> list[
 
     def count(load: TableLoad) -> tuple:
         table = STARS[load.feed].table(load.table_name)
-        return *load, warehouse.storage(load.feed, table).read().count()
+        return *load, warehouse.read(load.feed, table).count()
 
     return for_each(warehouse.spark, loads, count)
 
@@ -43,10 +44,8 @@ def replay_runs(warehouse: Warehouse, responses: DataFrame, runs: int) -> DataFr
     return local_frame(warehouse.spark, _ACCOUNT, account)
 
 
-def replay_loads(
-    warehouse: Warehouse, feed: Feed, records: DataFrame, cutoffs: Sequence[datetime | None] = RUN_CUTOFFS
-) -> DataFrame:
-    """Load one feed as it stood at each cutoff. One row per run and table, also for a run without records."""
+def replay_loads(warehouse: Warehouse, feed: Feed, records: DataFrame, cutoffs: Sequence[datetime | None]) -> DataFrame:
+    """Load one feed as it stood at each cutoff, or in full for None. One row per run and table, zeros included."""
     account = []
     for run_no, cutoff in enumerate(cutoffs, start=1):
         known = records.where(F.col("landed_at") < instant(cutoff)) if cutoff else records
@@ -67,29 +66,41 @@ def _warehouse(spark: SparkSession, output: str | None) -> Warehouse:
     return Warehouse(spark, output or scratch.new_folder(spark, "lake"))
 
 
-def warehouse_full_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Extract, transform and load all three feeds twice, with the row counts of every table and run."""
-    return replay_runs(_warehouse(spark, output), read_responses(spark, data_dir), runs=2)
+def _three_loads(spark: SparkSession, data_dir: str, output: str | None, feed: Feed, cutoff: datetime) -> DataFrame:
+    return replay_loads(_warehouse(spark, output), feed, read_feed(spark, data_dir, feed), [cutoff, None, None])
+
 
+def warehouse_full_run(spark: SparkSession, data_dir: str, output: str | None = None, runs: int = 2) -> DataFrame:
+    """Extract, transform and load all three feeds, and then again, with the row counts of every table and run."""
+    return replay_runs(_warehouse(spark, output), read_responses(spark, data_dir), runs)
 
-def refine_raw_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Refine the raw layer as it stood at the first cutoff and then in full, and list which run stored each row."""
+
+def refine_raw_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = FIRST_CUTOFF
+) -> DataFrame:
+    """Refine the raw layer as it stood at ``cutoff`` and then in full, and list which run stored each row."""
     warehouse = Warehouse(spark, restore_raw_layer(spark, data_dir, output))
-    warehouse.refine(run_no=1, landed_before=RUN_CUTOFFS[0])
+    warehouse.refine(run_no=1, landed_before=cutoff)
     warehouse.refine(run_no=2)
     return warehouse.stored_ids()
 
 
-def arrival_star_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the five arrivals tables in three runs, with the row counts of every table and run."""
-    return replay_loads(_warehouse(spark, output), ARRIVALS, read_feed(spark, data_dir, ARRIVALS))
+def arrival_star_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = FIRST_CUTOFF
+) -> DataFrame:
+    """Load the five arrivals tables up to ``cutoff``, in full, and again, with the row counts of each run."""
+    return _three_loads(spark, data_dir, output, ARRIVALS, cutoff)
 
 
-def bike_star_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the three bike tables in three runs, with the row counts of every table and run."""
-    return replay_loads(_warehouse(spark, output), BIKES, read_feed(spark, data_dir, BIKES))
+def bike_star_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = FIRST_CUTOFF
+) -> DataFrame:
+    """Load the three bike tables up to ``cutoff``, in full, and again, with the row counts of each run."""
+    return _three_loads(spark, data_dir, output, BIKES, cutoff)
 
 
-def status_star_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the three line status tables in three runs, with the row counts of every table and run."""
-    return replay_loads(_warehouse(spark, output), STATUS, read_feed(spark, data_dir, STATUS))
+def status_star_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = FIRST_CUTOFF
+) -> DataFrame:
+    """Load the three line status tables up to ``cutoff``, in full, and again, with the row counts of each run."""
+    return _three_loads(spark, data_dir, output, STATUS, cutoff)

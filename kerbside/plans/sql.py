@@ -1,6 +1,6 @@
 """What the batch jobs store and report, in plain SQL (DuckDB)."""
 
-from kerbside.cleaning.sql import CHECKED_RESPONSES, HOURLY_COUNTS
+from kerbside.cleaning.sql import CHECKED_RESPONSES, HOURLY_COUNTS, VALID_READINGS
 from kerbside.functions.sql import content_hash, instant
 from kerbside.sources.sql import FILE_RECORDS, elements, over_records
 from kerbside.star.sql import (
@@ -163,6 +163,22 @@ STOP_NAME_VERSIONS = """
     FROM renamings WINDOW in_order AS (PARTITION BY station_id ORDER BY landed_at)
 """
 
+DOCKING_STATION_VERSIONS = f"""
+    WITH reports AS (
+        FROM ({VALID_READINGS}) WHERE observed_at IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY station_id, observed_at ORDER BY station_name DESC, total_docks DESC) = 1
+    ),
+    changes AS (
+        FROM reports QUALIFY (station_name, total_docks)
+            IS DISTINCT FROM lag((station_name, total_docks)) OVER (PARTITION BY station_id ORDER BY observed_at)
+    )
+    SELECT station_id, (row_number() OVER in_order)::INT AS version_no, station_name, total_docks,
+           observed_at AS valid_from, lead(observed_at) OVER in_order AS valid_to,
+           lead(observed_at) OVER in_order IS NULL AS is_current
+    FROM changes WINDOW in_order AS (PARTITION BY station_id ORDER BY observed_at)
+"""
+
 CURRENT_STATUS_VERSIONS = f"""
     WITH loads AS (
         SELECT line_id, status, start_time_id, end_time_id, landed_at, max(reason) AS reason

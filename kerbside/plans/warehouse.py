@@ -6,7 +6,8 @@ changed keeps its earlier version too.
 """
 
 import logging
-from collections.abc import Mapping
+import time
+from collections.abc import Iterable, Mapping
 from contextlib import nullcontext
 from datetime import datetime
 from typing import NamedTuple
@@ -14,22 +15,22 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside import folders
 from kerbside.frames import local_frame
 from kerbside.functions.hashing import content_hash
-from kerbside.functions.times import instant
 from kerbside.operators.ranking import latest_per_key
 from kerbside.operators.reshape import union_all
 from kerbside.plans.landing import land
 from kerbside.scratch import cached
 from kerbside.sinks.append_table import AppendTable
 from kerbside.sources import raw_layer
-from kerbside.star import arrivals, bikes, status
 from kerbside.star.model import RowHash, Star, StarTable
+from kerbside.star.registry import STARS, TABLES
 from kerbside.steps import for_each, stage
 
 log = logging.getLogger(__name__)
 
-STARS = {star.feed.name: star for star in (arrivals.STAR, bikes.STAR, status.STAR)}
+LOAD_SCHEMA = "run_no int, feed string, table_name string, batch_rows bigint, new_rows bigint"
 
 
 class TableLoad(NamedTuple):
@@ -42,6 +43,15 @@ class TableLoad(NamedTuple):
     new_rows: int
 
 
+def run_no_from_clock() -> int:
+    """A run number that rises without being stored anywhere: the minutes since 1970."""
+    return int(time.time() // 60)
+
+
+def load_report(spark: SparkSession, loads: Iterable[TableLoad]) -> DataFrame:
+    return local_frame(spark, LOAD_SCHEMA, loads)
+
+
 class Warehouse:
     """The raw and refined layers of one lake.
 
@@ -58,9 +68,13 @@ class Warehouse:
     def storage(self, feed: str, table: StarTable) -> AppendTable:
         path = f"{self.lake}/refined/{feed}/{table.name}"
         schema = f"{table.ddl}, id string, run_no int"
-        if table.hour_at is None:
-            return AppendTable(self.spark, path, schema)
-        return AppendTable(self.spark, path, f"{schema}, date date", partition="date")
+        if table.is_fact:
+            return AppendTable(self.spark, path, f"{schema}, date date", partition="date")
+        return AppendTable(self.spark, path, schema)
+
+    def read(self, feed: str, table: StarTable) -> DataFrame:
+        """Every stored version of a table's rows."""
+        return self.storage(feed, table).read()
 
     def run(self, responses: DataFrame, run_no: int, landed_since: datetime | None = None) -> list[TableLoad]:
         """The whole job: land the responses, then transform and load the raw layer."""
@@ -82,10 +96,7 @@ class Warehouse:
 
         def refine_feed(star: Star) -> list[TableLoad]:
             files = raw_layer.read_files(self.spark, self.lake, star.feed)
-            if landed_since:
-                files = files.where(raw_layer.landing_time() >= instant(landed_since))
-            if landed_before:
-                files = files.where(raw_layer.landing_time() < instant(landed_before))
+            files = raw_layer.landed_within(files, landed_since, landed_before)
             with raw_layer.cached_records(raw_layer.locate(files, any_stop_folder), star.feed) as records:
                 return self._load_star(star, records, run_no)
 
@@ -101,33 +112,48 @@ class Warehouse:
         with stage("transform and load"):
             return [load for loads in for_each(self.spark, records, load_feed) for load in loads]
 
+    def adopt(self, source: str, run_no: int = 0) -> list[TableLoad]:
+        """Copy in the tables that another loader left as plain Parquet under ``<source>/<feed>/<table>``.
+
+        Rows that the lake already holds are skipped, and later runs do not append the adopted ones again.
+        """
+
+        def adopt_table(entry: tuple[str, StarTable]) -> TableLoad:
+            feed, table = entry
+            stored = self.spark.read.parquet(f"{source}/{feed}/{table.name}")
+            typed = stored.select(*(F.col(name).cast(data_type) for name, data_type in table.columns.items()))
+            return self._append(feed, table, typed, run_no)
+
+        present = [(feed, table) for feed, table in TABLES if folders.exists(self.spark, f"{source}/{feed}/{table.name}")]
+        if not present:
+            raise FileNotFoundError(f"No star table under {source}")
+        with stage("adopt"):
+            return for_each(self.spark, present, adopt_table)
+
     def _load_star(self, star: Star, records: DataFrame | None, run_no: int) -> list[TableLoad]:
         feed = star.feed.name
         if records is None:
             log.warning("Feed %s has no records and is skipped", feed)
             return []
         with (cached if star.cache_clean else nullcontext)(star.clean(records)) as clean:
-            return for_each(self.spark, star.tables, lambda table: self._load_table(feed, table, clean, run_no))
+            return for_each(self.spark, star.tables, lambda table: self._append(feed, table, table.select(clean), run_no))
 
-    def _load_table(self, feed: str, table: StarTable, clean: DataFrame, run_no: int) -> TableLoad:
-        rows = table.build(clean, self.row_hash).withColumn("run_no", F.lit(run_no).cast("int"))
-        if table.hour_at is not None:
-            rows = rows.withColumn("date", table.storage_date())
-        return TableLoad(run_no, feed, table.name, *self.storage(feed, table).append_new(rows))
+    def _append(self, feed: str, table: StarTable, rows: DataFrame, run_no: int) -> TableLoad:
+        batch = table.identified(rows, self.row_hash).withColumn("run_no", F.lit(run_no).cast("int"))
+        if table.is_fact:
+            batch = batch.withColumn("date", table.storage_date())
+        return TableLoad(run_no, feed, table.name, *self.storage(feed, table).append_new(batch))
 
     def stored_ids(self) -> DataFrame:
         """``feed``, ``table_name``, ``id`` and ``run_no`` of every stored row."""
         return union_all(
-            self.storage(feed, table)
-            .read()
-            .select(F.lit(feed).alias("feed"), F.lit(table.name).alias("table_name"), "id", "run_no")
-            for feed, star in STARS.items()
-            for table in star.tables
+            self.read(feed, table).selectExpr(f"'{feed}' AS feed", f"'{table.name}' AS table_name", "id", "run_no")
+            for feed, table in TABLES
         )
 
     def inventory(self) -> DataFrame:
         """Each table's number of stored rows and its least and greatest id, for comparing two lakes."""
-        names = [(feed, table.name) for feed, star in STARS.items() for table in star.tables]
+        names = [(feed, table.name) for feed, table in TABLES]
         every_table = local_frame(self.spark, "feed string, table_name string", names)
         return (
             union_all([every_table, self.stored_ids()])
@@ -142,10 +168,9 @@ class Warehouse:
         appended last. A key that returns to an earlier content is not appended again, so where that matters,
         use the live warehouse or the status history instead.
         """
-        for feed, star in STARS.items():
-            for table in star.tables:
-                stored = self.storage(feed, table).read()
-                others = [name for name in stored.columns if name not in (*table.keys, "run_no")]
-                newest = latest_per_key(stored, table.keys, ["run_no", *others]).select(*stored.columns)
-                stored.createOrReplaceTempView(f"{feed}_{table.name}")
-                newest.createOrReplaceTempView(f"{feed}_{table.name}_newest")
+        for feed, table in TABLES:
+            stored = self.read(feed, table)
+            others = [name for name in stored.columns if name not in (*table.keys, "run_no")]
+            newest = latest_per_key(stored, table.keys, ["run_no", *others]).select(*stored.columns)
+            stored.createOrReplaceTempView(f"{feed}_{table.name}")
+            newest.createOrReplaceTempView(f"{feed}_{table.name}_newest")

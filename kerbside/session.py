@@ -20,6 +20,9 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down planning of micro-batches.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load runs several hundred generated classes, and every later batch runs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,167 +1,61 @@
-"""A Parquet table with one current row per key, for results that are updated and withdrawn.
-
-Parquet files cannot be changed in place, so every write adds a numbered folder::
-
-    <table>/write_kind=snapshot/write_no=1/    all rows
-    <table>/write_kind=changes/write_no=2/     the rows that changed, and a marker for each withdrawn key
-
-A folder counts once Spark has put ``_SUCCESS`` into it, which makes each write all-or-nothing. The current
-rows are those of the newest snapshot with the later changes applied. Older folders are no longer read, and
-are left for the storage's retention rules. A table takes one writer at a time.
-"""
+"""A stored table for results that are replaced, corrected and withdrawn."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import StringType, StructField
 
-from kerbside import folders
-from kerbside.frames import as_struct, local_frame
-from kerbside.operators.matching import change_type, differences, join_null_safe, possibly_having_keys
-from kerbside.operators.ranking import group_for_sorting, latest_per_key
-from kerbside.scratch import cached
-from kerbside.sinks import parquet
+from kerbside.operators.matching import change_type, differences, join_null_safe
+from kerbside.operators.ranking import latest_per_key
+from kerbside.sinks.snapshots import WRITE_NO, SnapshotTable
 
 log = logging.getLogger(__name__)
 
-_WRITE_NO = StructField("write_no", IntegerType())
-_WITHDRAWN = StructField("withdrawn", BooleanType())
+CHANGE = StructField("change_type", StringType())
 
 
 class ChangeCounts(NamedTuple):
     inserted: int
-    updated: int
-    deleted: int
-
-
-def greatest_by(*order: str) -> dict[str, Column]:
-    """The ``upsert`` rule that takes these columns together from the row that is greatest by them."""
-    greatest = F.max(F.struct(*order))
-    return {name: greatest[name] for name in order}
-
-
-def least_by(*order: str) -> dict[str, Column]:
-    """The ``upsert`` rule that takes these columns together from the row that is least by them."""
-    least = F.min(F.struct(*order))
-    return {name: least[name] for name in order}
-
-
-def _write_no(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
-
-
-class KeyedTable:
-    """A table whose ``keys``, null included, identify a row. ``partition`` may name a date among the keys.
-
-    Changes are folded into a new snapshot once there are ``compact_after`` of them and they outweigh the last
-    snapshot, so the work of rewriting stays in proportion to the rows that changed.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        partition: str | None = None,
-        compact_after: int = 16,
-    ):
-        self.spark = spark
-        self.path = path
-        self.schema = as_struct(schema)
-        self.keys = list(keys)
-        self.values = [name for name in self.schema.names if name not in keys]
-        self.partition = partition
-        self.compact_after = compact_after
-
-    def current(self) -> DataFrame:
-        """The rows as they are now; later writes do not change this DataFrame.
-
-        Only the changes are ranked. The snapshot is merely checked against their keys, so filters reach its
-        scan, and it is not shuffled while the changes are small.
-        """
-        live = self._live_folders()
-        rows = self._read(live[:1])
-        if len(live) > 1:
-            changes = self._read(live[1:])
-            newest = latest_per_key(changes, self.keys, [_WRITE_NO.name, _WITHDRAWN.name, *self.values])
-            unchanged = join_null_safe(rows, changes, self.keys, "left_anti")
-            rows = unchanged.unionByName(newest.where(~F.col(_WITHDRAWN.name)))
-        return rows.selectExpr(*self.schema.names)
-
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table, and return their number."""
-        return self._write("snapshot", rows.selectExpr(*self.schema.names, f"false AS {_WITHDRAWN.name}"))
+    updated: int = 0
+    deleted: int = 0
+
+    @classmethod
+    def tallies(cls) -> list[Column]:
+        """The aggregates that give these counts for rows with a ``CHANGE`` column."""
+        kinds = zip(cls._fields, ("insert", "update", "delete"), strict=True)
+        return [F.count_if(F.col(CHANGE.name) == kind).alias(name) for name, kind in kinds]
+
+
+class KeyedTable(SnapshotTable):
+    """A table in which the last write of a key counts. A withdrawn key is written as a 'delete'."""
 
     def revise(self, old: DataFrame, new: DataFrame) -> ChangeCounts:
         """Replace ``old``, a part of the current rows, with ``new``. Only the differences are written."""
-        if not self._live_folders():
-            return self._logged(self.replace(new))
-        return self._apply(differences(old.selectExpr(*self.schema.names), new, self.keys))
-
-    def upsert(self, batch: DataFrame, rule: Mapping[str, Column]) -> ChangeCounts:
-        """Merge a batch, which may hold any number of rows per key, into the table.
-
-        ``rule`` gives each value column as an aggregate over all stored versions and batch rows of a key.
-        Built from ``min`` and ``max``, it makes the order of batches and their replays irrelevant. Do not
-        upsert into a table from which ``revise`` withdraws rows.
-        """
-        batch = batch.selectExpr(*self.schema.names)
-        merged = [rule[name].alias(name) for name in self.values]
-        live = self._live_folders()
-        if not live:
-            rows = group_for_sorting(batch, self.keys).agg(*merged) if merged else batch.distinct()
-            return self._logged(self.replace(rows))
-
-        stored = self._read(live)
-        if self.partition:
-            stored = stored.where(parquet.on_dates(self.partition, parquet.dates_in(batch, self.partition)))
-        versions = possibly_having_keys(stored, batch, self.keys).unionByName(batch, allowMissingColumns=True)
-        compared = group_for_sorting(versions, self.keys).agg(
-            F.max_by(F.struct(*self.values), _WRITE_NO.name).alias("old"), F.struct(*merged).alias("new")
-        )
-        return self._apply(compared.where("old IS DISTINCT FROM new"))
-
-    def _apply(self, changed: DataFrame) -> ChangeCounts:
-        with cached(changed.select(*self.keys, "new.*", change_type().alias("_change"))) as changes:
-            tallies = (f"count_if(_change = '{kind}')" for kind in ("insert", "update", "delete"))
-            counts = changes.selectExpr(*tallies).first()
-            if any(counts):
-                self._write("changes", changes.selectExpr(*self.schema.names, f"_change = 'delete' AS {_WITHDRAWN.name}"))
-        self._compact_if_due()
-        return self._logged(*counts)
-
-    def _logged(self, inserted: int, updated: int = 0, deleted: int = 0) -> ChangeCounts:
-        log.info("%s: %d inserted, %d updated, %d deleted", self.path, inserted, updated, deleted)
-        return ChangeCounts(inserted, updated, deleted)
-
-    def _compact_if_due(self) -> None:
-        live = self._live_folders()
-        if len(live) > self.compact_after:
-            snapshot_size, *change_sizes = (folders.size_in_bytes(self.spark, folder) for folder in live)
-            if sum(change_sizes) >= snapshot_size:
-                self.replace(self.current())
-
-    def _live_folders(self) -> list[str]:
-        """The newest finished snapshot and the finished changes after it, oldest first."""
-        markers = folders.matching(self.spark, f"{self.path}/*/*/_SUCCESS")
-        finished = sorted((marker.removesuffix("/_SUCCESS") for marker in markers), key=_write_no)
-        snapshots = [index for index, folder in enumerate(finished) if "/write_kind=snapshot/" in folder]
-        return finished[snapshots[-1] :] if snapshots else []
-
-    def _read(self, live: Sequence[str]) -> DataFrame:
-        schema = StructType([*self.schema, _WRITE_NO, _WITHDRAWN])
-        if not live:
-            return local_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*live).drop("write_kind")
-
-    def _write(self, kind: str, rows: DataFrame) -> int:
-        taken = folders.matching(self.spark, f"{self.path}/*/write_no=*")
-        folder = f"{self.path}/write_kind={kind}/write_no={1 + max(map(_write_no, taken), default=0)}"
-        return parquet.append(rows, folder, self.partition)
+        if self._live_generation():
+            return self.apply(differences(old.selectExpr(*self.schema.names), new, self.keys))
+        return self._logged(ChangeCounts(self.replace(new)))
+
+    def apply(self, changed: DataFrame) -> ChangeCounts:
+        """Write the ``differences`` between a part of the current rows and what it should be."""
+        changes = changed.select(*self.keys, "new.*", change_type().alias(CHANGE.name))
+        if generation := self._live_generation():
+            return self._logged(ChangeCounts(**self._add_changes(generation, changes, *ChangeCounts.tallies())))
+        return self._logged(ChangeCounts(self.replace(changes)))
+
+    def _logged(self, counts: ChangeCounts) -> ChangeCounts:
+        log.info("%s: %d inserted, %d updated, %d deleted", self.path, *counts)
+        return counts
+
+    def _with_changes(self, snapshot: str, changes: Sequence[str]) -> DataFrame:
+        # Only the changes are ranked. The snapshot is merely checked against their keys, so filters reach its
+        # scan, and it is not shuffled while the changes are small.
+        changed = self._read(changes, CHANGE)
+        newest = latest_per_key(changed, self.keys, [WRITE_NO.name, CHANGE.name, *self.values])
+        unchanged = join_null_safe(self._read([snapshot], CHANGE), changed, self.keys, "left_anti")
+        return unchanged.unionByName(newest.where(F.col(CHANGE.name) != "delete"))
 
 
 def publish(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:

@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 def append(rows: DataFrame, path: str, partition: str | None = None) -> int:
     """Add ``rows`` to a folder as snappy Parquet, and return their number.
 
-    The files are few and evenly sized, and a crowded date is split over many tasks. The rows are counted in
-    the stage that writes them, where Spark counts a repeated task only once.
+    The files are few and evenly sized, and a crowded date is split over many tasks.
     """
+    return append_tallied(rows, path, partition, F.count("*").alias("rows"))["rows"]
+
+
+def append_tallied(rows: DataFrame, path: str, partition: str | None, *tallies: Column) -> dict[str, int]:
+    """``append``, returning named counts. They are taken in the stage that writes, where no task counts twice."""
     columns = [partition] if partition else []
     options = {
         "compression": "snappy",
@@ -25,9 +29,9 @@ def append(rows: DataFrame, path: str, partition: str | None = None) -> int:
         "mapreduce.job.application.attempt.id": 1 + secrets.randbits(30),
     }
     written = Observation()
-    sized = rows.hint("rebalance", *columns).observe(written, F.count("*").alias("rows"))
+    sized = rows.hint("rebalance", *columns).observe(written, *tallies)
     sized.write.mode("append").options(**options).partitionBy(*columns).parquet(path)
-    return written.get["rows"]
+    return written.get
 
 
 def dates_in(rows: DataFrame, column: str) -> set[str | None]:

@@ -14,6 +14,7 @@ import logging
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 from kerbside import folders, scratch
 from kerbside.frames import local_frame
 from kerbside.functions.json_text import is_blank, parse_records
+from kerbside.functions.times import instant
 from kerbside.operators.quality import first_that_applies
 from kerbside.operators.reshape import with_costly_columns
 from kerbside.sources.feeds import ARRIVALS, FEEDS, Feed, json_name
-from kerbside.sources.tables import RAW_FILE_SCHEMA
+from kerbside.sources.tables import ANY_FILE_AGE, RAW_FILE_SCHEMA
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +71,8 @@ def read_files(spark: SparkSession, lake: str, feed: Feed | None = None) -> Data
 
 def stream_files(spark: SparkSession, lake: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of the raw layer as a stream, which delivers each path once."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a glob, the folder may still be missing when the stream starts.
@@ -82,6 +85,13 @@ def landing_time() -> Column:
     return F.regexp_replace(stamp, _STAMP, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
 
 
+def landed_within(files: DataFrame, since: datetime | None, before: datetime | None) -> DataFrame:
+    """The files that landed from ``since`` up to ``before``. Either end may be left open."""
+    if since:
+        files = files.where(landing_time() >= instant(since))
+    return files.where(landing_time() < instant(before)) if before else files
+
+
 def locate(files: DataFrame, any_stop_folder: bool = False) -> DataFrame:
     """Add ``feed``, ``stop_id`` and ``landed_at`` from each path; all are null off the layout.
 

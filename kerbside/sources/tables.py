@@ -12,6 +12,8 @@ RESPONSE_SCHEMA = (
 
 # A stream works through a backlog in micro-batches of about this many bytes of input.
 BATCH_BYTES = 64 << 30
+# By default a stream would skip a file that is moved in more than a week after it was written.
+ANY_FILE_AGE = "36500d"
 
 
 def record_schema(feed: Feed) -> StructType:
@@ -36,7 +38,7 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
     # A stream refuses the path of a single file, but takes a glob that matches it.
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge=ANY_FILE_AGE)
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 

@@ -62,6 +62,7 @@ FACT = StarTable(
     keys=("fact_arrival_id",),
     select=lambda clean: latest_per_key(with_time_id(clean), ["fact_arrival_id"], ["landed_at", *FACT_VALUES]),
     recency=("landed_at",),
+    references={"station_id": DIM_STATION, "vehicle_id": DIM_VEHICLE, "line_id": DIM_LINE, "time_id": DIM_TIME},
     hour_at=-1,
 )
 

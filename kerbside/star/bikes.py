@@ -42,6 +42,7 @@ FACT = StarTable(
     keys=("station_id", "time_id"),
     select=_hourly_facts,
     recency=("observed_at",),
+    references={"station_id": DIM_STATION, "time_id": DIM_TIME},
     hour_at=-1,
 )
 

@@ -1,7 +1,7 @@
 """How a star and its tables are declared. Batch loads and streams work from the same declarations."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ class StarTable:
 
     ``columns`` maps names to types, in the order in which they are hashed into ``id``. ``select`` turns the
     feed's clean rows into one row per ``keys``, keeping the ``recency`` timestamps by which it chose among a
-    key's versions. ``hour_at`` is the position of a fact's last hour key, counted from the end of ``columns``.
+    key's versions. A fact also has ``references``, the dimension that each of its key columns points to, and
+    ``hour_at``, the position of its last hour key counted from the end of ``columns``.
     """
 
     name: str
@@ -28,8 +29,13 @@ class StarTable:
     keys: tuple[str, ...]
     select: Callable[[DataFrame], DataFrame]
     recency: tuple[str, ...] = ()
+    references: Mapping[str, "StarTable"] = field(default_factory=dict)
     hour_at: int | None = None
 
+    @property
+    def is_fact(self) -> bool:
+        return bool(self.references)
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
@@ -38,8 +44,8 @@ class StarTable:
         """The table's columns of ``rows``, and their ``id``."""
         return rows.select(*self.columns, row_hash(*self.columns).alias("id"))
 
-    def build(self, clean: DataFrame, row_hash: RowHash = content_hash) -> DataFrame:
-        return self.identified(self.select(clean), row_hash)
+    def build(self, clean: DataFrame) -> DataFrame:
+        return self.identified(self.select(clean))
 
     def storage_date(self) -> Column:
         """The date under which a fact is stored: that of its last hour key.
@@ -60,5 +66,9 @@ class Star:
     tables: tuple[StarTable, ...]
     cache_clean: bool
 
+    @property
+    def fact(self) -> StarTable:
+        return next(table for table in self.tables if table.is_fact)
+
     def table(self, name: str) -> StarTable:
         return next(table for table in self.tables if table.name == name)

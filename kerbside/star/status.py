@@ -65,6 +65,7 @@ FACT = StarTable(
     keys=FACT_KEY,
     select=_facts,
     recency=("landed_at",),
+    references={"line_id": DIM_LINE, "start_time_id": DIM_TIME, "end_time_id": DIM_TIME},
     hour_at=-2,
 )
 

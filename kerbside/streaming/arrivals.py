@@ -9,13 +9,15 @@ from kerbside.functions.hashing import strict_hash
 from kerbside.functions.times import HOUR, QUARTER_HOUR, date_of, from_seconds, parse_instant, period_no, to_seconds
 from kerbside.operators.matching import having_keys
 from kerbside.operators.ranking import top_per_group
+from kerbside.sinks import parquet
 from kerbside.sinks.append_table import AppendTable
-from kerbside.sinks.keyed_table import KeyedTable, greatest_by
+from kerbside.sinks.keyed_table import KeyedTable
+from kerbside.sinks.upsert_table import UpsertTable, greatest_by
 from kerbside.sources.feeds import ARRIVALS
 from kerbside.sources.tables import record_schema, stream_feed
-from kerbside.star.arrivals import FACT, FACT_VALUES, with_time_id
+from kerbside.star.arrivals import FACT, with_time_id
 from kerbside.streaming.job import StreamJob
-from kerbside.streaming.warehouse import live_table
+from kerbside.streaming.warehouse import newest_wins_table
 
 BOARD_LENGTH = 3
 SLOTS_PER_WINDOW = HOUR // QUARTER_HOUR
@@ -26,13 +28,13 @@ class LiveArrivalFacts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.facts = live_table(spark, f"{folder}/{FACT.name}", FACT)
+        self.facts = newest_wins_table(spark, f"{folder}/{FACT.name}", FACT)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return with_time_id(predictions(feed)).select(*self.facts.schema.names)
 
     def absorb(self, batch: DataFrame) -> None:
-        self.facts.upsert(batch, greatest_by("landed_at", *FACT_VALUES))
+        self.facts.upsert(batch)
 
     def current(self) -> DataFrame:
         return FACT.identified(self.facts.current())
@@ -93,7 +95,10 @@ class LineWindows(StreamJob):
             predictions bigint, without_vehicle bigint, mean_time_to_station double, date date
         """
         self.seen = AppendTable(spark, f"{folder}/seen", seen, partition="date")
-        self.windows = KeyedTable(spark, f"{folder}/windows", windows, ["line_id", "window_start", "date"], "date")
+        # A window only ever gains rows, so its newest version is the one with the most predictions.
+        fullest = greatest_by("predictions", "without_vehicle", "mean_time_to_station")
+        keys = ["line_id", "window_start", "date"]
+        self.windows = UpsertTable(spark, f"{folder}/windows", windows, keys, fullest, partition="date")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         wait = F.col("time_to_station")
@@ -108,13 +113,12 @@ class LineWindows(StreamJob):
 
     def absorb(self, batch: DataFrame) -> None:
         self.seen.append_new(batch)
-        reach = SLOTS_PER_WINDOW - 1
-        first_window, last_window = batch.agg(F.min("slot_no") - reach, F.max("slot_no")).first()
-        first_slot, last_slot = (F.lit(slot_no).cast("long") for slot_no in (first_window, last_window + reach))
+        slot_no, reach = F.col("slot_no"), SLOTS_PER_WINDOW - 1
+        window_no = F.explode(F.sequence(slot_no - reach, slot_no))
+        new_slots = batch.select("line_id", "slot_no").distinct()
+        dates_in_reach = F.array(*(date_of((slot_no + step) * QUARTER_HOUR) for step in (-reach, reach)))
         slots = (
-            self.seen.read()
-            .where(F.col("date").between(date_of(first_slot * QUARTER_HOUR), date_of(last_slot * QUARTER_HOUR)))
-            .where(F.col("slot_no").between(first_slot, last_slot))
+            self.seen.read(parquet.dates_in(new_slots.select(F.explode(dates_in_reach).alias("date")), "date"))
             .groupBy("line_id", "slot_no")
             .agg(
                 F.count("*").alias("predictions"),
@@ -124,8 +128,8 @@ class LineWindows(StreamJob):
             )
         )
         windows = (
-            slots.withColumn("window_no", F.explode(F.sequence(F.col("slot_no") - reach, "slot_no")))
-            .where(F.col("window_no").between(first_window, last_window))
+            slots.withColumn("window_no", window_no)
+            .join(new_slots.withColumn("window_no", window_no), ["line_id", "window_no"], "left_semi")
             .groupBy("line_id", from_seconds(F.col("window_no") * QUARTER_HOUR).alias("window_start"))
             .agg(
                 F.sum("predictions").alias("predictions"),
@@ -134,9 +138,7 @@ class LineWindows(StreamJob):
             )
             .withColumn("date", F.to_date("window_start"))
         )
-        # A window only ever gains rows, so its newest version is the one with the most predictions.
-        with scratch.cached(windows):
-            self.windows.upsert(windows, greatest_by("predictions", "without_vehicle", "mean_time_to_station"))
+        self.windows.upsert(windows)
 
     def current(self) -> DataFrame:
         return self.windows.current().drop("date")

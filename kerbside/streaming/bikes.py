@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside import scratch
 from kerbside.cleaning.bikes import COUNTS, judge, reading_parts
-from kerbside.sinks.keyed_table import KeyedTable, greatest_by
+from kerbside.sinks.upsert_table import UpsertTable, greatest_by
 from kerbside.sources.feeds import BIKES
 from kerbside.sources.tables import stream_feed
 from kerbside.streaming.job import StreamJob
@@ -15,6 +15,7 @@ from kerbside.streaming.job import StreamJob
 log = logging.getLogger(__name__)
 
 _RANKED = ("observed_at", "last_landed_at", *COUNTS, "station_name")
+_TOTALS = ("accepted", "rejected")
 
 
 class BikeAvailability(StreamJob):
@@ -33,7 +34,8 @@ class BikeAvailability(StreamJob):
             station_id string, station_name string, observed_at timestamp_ntz, {counts},
             last_landed_at timestamp_ntz, accepted bigint, rejected bigint
         """
-        self.stations = KeyedTable(spark, f"{folder}/stations", schema, ["station_id"])
+        rule = {**greatest_by(*_RANKED), **{name: F.max(name) for name in _TOTALS}}
+        self.stations = UpsertTable(spark, f"{folder}/stations", schema, ["station_id"], rule)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         usable = F.col("broken_rule").isNull() & F.col("observed_at").isNotNull()
@@ -49,9 +51,8 @@ class BikeAvailability(StreamJob):
         )
 
     def absorb(self, batch: DataFrame) -> None:
-        totals = {name: F.max(name) for name in ("accepted", "rejected")}
-        self.stations.upsert(batch, {**greatest_by(*_RANKED), **totals})
-        accepted, rejected = self.stations.current().agg(*map(F.sum, totals)).first()
+        self.stations.upsert(batch)
+        accepted, rejected = self.stations.current().agg(*map(F.sum, _TOTALS)).first()
         log.info("Bike readings so far: %d accepted, %d rejected", accepted, rejected)
 
     def current(self) -> DataFrame:

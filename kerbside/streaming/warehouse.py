@@ -11,30 +11,42 @@ from kerbside.cleaning.bikes import ATTRIBUTES, READING_KEY, judge, keep_valid,
 from kerbside.functions.times import parse_instant, to_seconds
 from kerbside.operators.matching import having_keys
 from kerbside.operators.reshape import union_all
-from kerbside.plans.warehouse import STARS
 from kerbside.scratch import cached
 from kerbside.sinks import parquet
-from kerbside.sinks.keyed_table import KeyedTable, greatest_by
+from kerbside.sinks.keyed_table import KeyedTable
+from kerbside.sinks.upsert_table import UpsertTable, greatest_by
 from kerbside.sources import raw_layer
+from kerbside.sources.feeds import ARRIVALS, BIKES, STATUS
 from kerbside.sources.tables import read_raw_file_table, stream_raw_file_table
 from kerbside.star import bikes
 from kerbside.star.model import Star, StarTable
+from kerbside.star.registry import STARS, TABLES
 from kerbside.steps import for_each
 from kerbside.streaming.job import StreamJob
 
 
-def live_table(spark: SparkSession, path: str, table: StarTable) -> KeyedTable:
-    """Storage for a star table that also keeps the timestamps by which its versions are ranked."""
-    schema = ", ".join([table.ddl, *(f"{name} timestamp_ntz" for name in table.recency)])
-    if table is bikes.FACT:
-        return KeyedTable(spark, path, f"{schema}, date date", [*table.keys, "date"], partition="date")
-    return KeyedTable(spark, path, schema, table.keys)
+def _ranked_schema(table: StarTable) -> str:
+    """A star table's columns, and the timestamps by which its versions are ranked."""
+    return ", ".join([table.ddl, *(f"{name} timestamp_ntz" for name in table.recency)])
 
 
-def upsert_newest(storage: KeyedTable, table: StarTable, clean: DataFrame) -> None:
-    """Merge a batch's rows of a star table into its storage, by the rule that the batch build uses."""
+def newest_wins_table(spark: SparkSession, path: str, table: StarTable) -> UpsertTable:
+    """Storage that picks among the versions of a star table's key by the same rule as the batch build."""
     ties = [name for name in table.columns if name not in table.keys]
-    storage.upsert(table.select(clean), greatest_by(*table.recency, *ties))
+    return UpsertTable(spark, path, _ranked_schema(table), table.keys, greatest_by(*table.recency, *ties))
+
+
+class LiveStar:
+    """Keeps the tables of a feed current in which a record can be superseded, but never becomes invalid."""
+
+    def __init__(self, spark: SparkSession, folder: str, star: Star):
+        self.spark = spark
+        self.star = star
+        self.tables = {table.name: newest_wins_table(spark, f"{folder}/{table.name}", table) for table in star.tables}
+
+    def absorb(self, records: DataFrame) -> None:
+        clean = self.star.clean(records)
+        for_each(self.spark, self.star.tables, lambda table: self.tables[table.name].upsert(table.select(clean)))
 
 
 def _date_of_hour() -> Column:
@@ -52,16 +64,25 @@ class LiveBikeStar:
         self.spark = spark
         texts = ", ".join(f"{name} string" for name in (*READING_KEY, *ATTRIBUTES.values()))
         schema = f"{texts}, first_landed_at timestamp_ntz, last_landed_at timestamp_ntz, time_id int, date date"
-        self.readings = KeyedTable(spark, f"{folder}/readings", schema, [*READING_KEY, "time_id", "date"], "date")
-        self.stations, self.hours, self.facts = (
-            live_table(spark, f"{folder}/{table.name}", table) for table in bikes.STAR.tables
+        keys = [*READING_KEY, "time_id", "date"]
+        self.readings = UpsertTable(spark, f"{folder}/readings", schema, keys, merge_rule(), partition="date")
+        self.stations, self.hours = (
+            KeyedTable(spark, f"{folder}/{table.name}", _ranked_schema(table), table.keys)
+            for table in (bikes.DIM_STATION, bikes.DIM_TIME)
         )
+        dated = f"{_ranked_schema(bikes.FACT)}, date date"
+        self.facts = KeyedTable(spark, f"{folder}/{bikes.FACT.name}", dated, [*bikes.FACT.keys, "date"], "date")
+        self.tables = {
+            bikes.DIM_STATION.name: self.stations,
+            bikes.DIM_TIME.name: self.hours,
+            bikes.FACT.name: self.facts,
+        }
 
     def absorb(self, records: DataFrame) -> None:
         merged = merge_parts(reading_parts(records).dropna(subset=READING_KEY))
         timed = bikes.with_time_id(merged.withColumn("observed_at", parse_instant("modified")))
         with cached(timed.withColumn("date", _date_of_hour())) as batch:
-            self.readings.upsert(batch, merge_rule())
+            self.readings.upsert(batch)
             on_dates = parquet.on_dates("date", parquet.dates_in(batch, "date"))
 
             def touched(table: KeyedTable) -> DataFrame:
@@ -96,37 +117,40 @@ class LiveBikeStar:
 class LiveWarehouse(StreamJob):
     """Takes a stream of raw files, and keeps the tables under ``<folder>/<feed>/<table>`` current."""
 
-    def storage(self, feed: str, table: StarTable) -> KeyedTable:
-        return live_table(self.spark, f"{self.folder}/{feed}/{table.name}", table)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._stars = {feed: LiveStar(spark, f"{folder}/{feed}", STARS[feed]) for feed in (ARRIVALS.name, STATUS.name)}
+        self._stars[BIKES.name] = LiveBikeStar(spark, f"{folder}/{BIKES.name}")
+
+    @classmethod
+    def of_lake(cls, spark: SparkSession, lake: str) -> "LiveWarehouse":
+        return cls(spark, f"{lake}/live")
 
-    def read(self, feed: str, table_name: str) -> DataFrame:
+    def read(self, feed: str, table: StarTable) -> DataFrame:
         """The current rows of one table, with their ``id``."""
-        table = STARS[feed].table(table_name)
-        return table.identified(self.storage(feed, table).current())
+        return table.identified(self._stars[feed].tables[table.name].current())
+
+    def register_views(self) -> None:
+        """Offer the current rows, as they are now, to SQL as ``live_<feed>_<table>``."""
+        for feed, table in TABLES:
+            self.read(feed, table).createOrReplaceTempView(f"live_{feed}_{table.name}")
 
     def prepare(self, files: DataFrame) -> DataFrame:
         return raw_layer.locate(files)
 
     def absorb(self, batch: DataFrame) -> None:
-        for_each(self.spark, STARS.values(), lambda star: self._absorb_feed(star, batch))
-
-    def _absorb_feed(self, star: Star, files: DataFrame) -> None:
-        feed = star.feed.name
-        with raw_layer.cached_records(files, star.feed) as records:
-            if records is None:
-                return
-            if star is bikes.STAR:
-                LiveBikeStar(self.spark, f"{self.folder}/{feed}").absorb(records)
-            else:
-                clean = star.clean(records)
-                for_each(self.spark, star.tables, lambda table: upsert_newest(self.storage(feed, table), table, clean))
+        def absorb_feed(feed: str) -> None:
+            with raw_layer.cached_records(batch, STARS[feed].feed) as records:
+                if records is not None:
+                    self._stars[feed].absorb(records)
+
+        for_each(self.spark, STARS, absorb_feed)
 
     def current(self) -> DataFrame:
         """``feed``, ``table_name`` and ``id`` of every current row."""
         return union_all(
-            self.read(feed, table.name).select(F.lit(feed).alias("feed"), F.lit(table.name).alias("table_name"), "id")
-            for feed, star in STARS.items()
-            for table in star.tables
+            self.read(feed, table).selectExpr(f"'{feed}' AS feed", f"'{table.name}' AS table_name", "id")
+            for feed, table in TABLES
         )
 
 
@@ -140,7 +164,7 @@ def stream_files_to_warehouse(spark: SparkSession, data_dir: str, output: str |
     second = to_seconds("landed_at")
     middle = files.agg((F.min(second) + F.max(second)) / 2).first()[0]
     is_early = F.coalesce(second <= F.lit(middle), F.lit(False))
-    warehouse = LiveWarehouse(spark, f"{lake}/live")
+    warehouse = LiveWarehouse.of_lake(spark, lake)
     for in_half in (is_early, ~is_early):
         parquet.append(files.where(in_half).drop("landed_at"), f"{lake}/inbox/raw_files.parquet")
         warehouse.start(stream_raw_file_table(spark, f"{lake}/inbox")).awaitTermination()
