@@ -12,7 +12,17 @@ from kerbside.cleaning.sql import (
     VALID_READINGS,
     VEHICLE_CALLS,
 )
-from kerbside.star.sql import ARRIVAL_FACTS, ARRIVAL_LINES, ARRIVAL_STOPS, BIKE_FACTS, STATUS_FACTS, STATUS_LINES
+from kerbside.star.sql import (
+    ARRIVAL_FACT_COLUMNS,
+    ARRIVAL_FACTS,
+    ARRIVAL_LINES,
+    ARRIVAL_STOPS,
+    BIKE_FACTS,
+    STATUS_FACT_COLUMNS,
+    STATUS_FACTS,
+    STATUS_LINES,
+    as_stored,
+)
 
 # Dashboards
 
@@ -40,8 +50,10 @@ ACTIVITY_BY_DAY = f"""
            count(*) FILTER (kind = 'arrival') AS arrivals, count(*) FILTER (kind = 'notice') AS notices,
            count(*) FILTER (kind = 'dock') AS station_hours
     FROM (
-        SELECT 'arrival' AS kind, time_id, mode FROM ({ARRIVAL_FACTS}) LEFT JOIN ({ARRIVAL_LINES}) USING (line_id)
-        UNION ALL SELECT 'notice', start_time_id, mode FROM ({STATUS_FACTS}) LEFT JOIN ({STATUS_LINES}) USING (line_id)
+        SELECT 'arrival' AS kind, time_id, mode
+        FROM ({as_stored(ARRIVAL_FACTS, ARRIVAL_FACT_COLUMNS)}) LEFT JOIN ({ARRIVAL_LINES}) USING (line_id)
+        UNION ALL SELECT 'notice', start_time_id, mode
+        FROM ({as_stored(STATUS_FACTS, STATUS_FACT_COLUMNS)}) LEFT JOIN ({STATUS_LINES}) USING (line_id)
         UNION ALL SELECT 'dock', time_id, 'bike' FROM ({BIKE_FACTS})
     ) WHERE time_id IS NOT NULL GROUP BY ALL
 """

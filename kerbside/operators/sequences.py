@@ -81,13 +81,17 @@ class Timeline:
         )
 
 
-def balanced_timeline(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Timeline]:
+def balanced_timeline(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None
+) -> tuple[DataFrame, Timeline]:
     """Slice rows by size rather than by time, for data in which even one second may be crowded.
 
-    The slices are the partitions of a range shuffle. Its bounds are sampled, so the rows are checkpointed:
-    a recomputation could otherwise cut them elsewhere. Use the timeline on the returned rows.
+    The slices are the partitions of a range shuffle, by default as many as the size calls for. Its bounds are
+    sampled, so the rows are checkpointed: a recomputation could otherwise cut them elsewhere. Use the timeline
+    on the returned rows.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
+    count = [slices] if slices else []
+    ranged = rows.repartitionByRange(*count, *keys, *order).withColumn(SLICE, F.spark_partition_id())
     return scratch.checkpoint(ranged), Timeline(keys, order, F.col(SLICE))
 
 

@@ -55,11 +55,11 @@ class AppendTable:
         return reader.parquet(*paths).selectExpr(*self.schema.names)
 
     def append_new(self, batch: DataFrame) -> AppendCounts:
-        """Store the rows whose key the table lacks. Of several rows with one key, any one is taken.
+        """Store the rows whose key the table lacks. Of several rows with one key, the greatest is taken.
 
         Only a missing folder means a first load. A table that cannot be read fails the load.
         """
-        distinct = batch.selectExpr(*self.schema.names).dropDuplicates(self.keys)
+        distinct = self._one_per_key(batch)
         if folders.exists(self.spark, self.path):
             with cached(distinct):
                 counts = self._add_to_partitions(distinct) if self.partition else self._add_to_folder(distinct)
@@ -69,6 +69,14 @@ class AppendTable:
         log.info("%s: %d rows in the batch, %d new", self.path, *counts)
         return counts
 
+    def _one_per_key(self, batch: DataFrame) -> DataFrame:
+        grouping = [*self.keys, self.partition] if self.partition else self.keys
+        values = [name for name in self.schema.names if name not in grouping]
+        if not values:
+            return batch.selectExpr(*self.schema.names).distinct()
+        greatest = batch.groupBy(*grouping).agg(F.max(F.struct(*values)).alias("_values"))
+        return greatest.select(*grouping, "_values.*").selectExpr(*self.schema.names)
+
     def _add_to_partitions(self, batch: DataFrame) -> AppendCounts:
         by_date = batch.groupBy(self.partition).count()
         rows_by_date = dict(by_date.select(F.col(self.partition).cast("string"), "count").collect())

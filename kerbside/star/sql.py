@@ -92,6 +92,12 @@ TABLES = {
     ("tubestatus", "fact_status"): STATUS_FACTS,
 }
 
+
+def as_stored(rows: str, columns: str) -> str:
+    """Of different rows that share an id, a load keeps the greatest."""
+    return _first_per_key(rows, "id", ", ".join(f"{name} DESC" for name in columns.split(", ")))
+
+
 TABLE_NAMES = " UNION ALL ".join(f"SELECT '{feed}' AS feed, '{name}' AS table_name" for feed, name in TABLES)
 
 STAR_IDS = " UNION ".join(

@@ -3,13 +3,14 @@
 from kerbside.cleaning.sql import CHECKED_RESPONSES, GREATEST_COUNTS_FIRST, PERIODS, STATUSES, VALID_READINGS
 from kerbside.functions.sql import content_hash, instant, quarter_hour
 from kerbside.sources.sql import FILE_RECORDS, over_records
-from kerbside.star.sql import KEYED_PERIODS, STAR_IDS, STATUS_FACT_COLUMNS
+from kerbside.star.sql import KEYED_PERIODS, STAR_IDS, STATUS_FACT_COLUMNS, as_stored
 
 CURRENT_STAR_IDS = over_records(FILE_RECORDS, STAR_IDS)
 
-STATUS_VERSIONS = f"""
-    SELECT DISTINCT ON (id) {STATUS_FACT_COLUMNS}, {content_hash(STATUS_FACT_COLUMNS)} AS id FROM ({KEYED_PERIODS})
-"""
+STATUS_VERSIONS = as_stored(
+    f"SELECT {STATUS_FACT_COLUMNS}, {content_hash(STATUS_FACT_COLUMNS)} AS id FROM ({KEYED_PERIODS})",
+    STATUS_FACT_COLUMNS,
+)
 
 # Pairing each station id with a row number keeps the readings of different rows apart.
 BIKE_AVAILABILITY = f"""
