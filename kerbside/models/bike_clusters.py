@@ -31,8 +31,10 @@ def daily_rhythms(hourly: DataFrame) -> DataFrame:
 
 def cluster_stations(hourly: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Group stations by k-means on their daily rhythms. Clusters are numbered from the emptiest at midnight up."""
-    rhythms = scratch.materialize(daily_rhythms(hourly).sortWithinPartitions("station_id"))
-    if rhythms.isEmpty():
+    vary = (F.min("profile") < F.max("profile")).alias("vary")
+    rhythms, profiles = scratch.materialize_with(daily_rhythms(hourly).sortWithinPartitions("station_id"), vary)
+    # Spark's k-means fails unless there are two different points.
+    if not profiles["vary"]:
         return rhythms.select("station_id", "mean_fill", F.lit(0).alias("cluster_no"))
     points = rhythms.withColumn("features", array_to_vector(F.col("profile")))
     models = for_each(hourly.sparkSession, range(_STARTS), lambda seed: KMeans(k=clusters, seed=seed).fit(points))
