@@ -103,7 +103,8 @@ FILLED_HOURS = f"""
 """
 
 REBALANCING_PRIORITIES = f"""
-    SELECT date, row_number() OVER (PARTITION BY date ORDER BY empty_hours + full_hours DESC, station_id)::INT AS rank_no,
+    SELECT date,
+           row_number() OVER (PARTITION BY date ORDER BY empty_hours + full_hours DESC, station_id)::INT AS rank_no,
            station_id, empty_hours, full_hours
     FROM (
         SELECT hour_start::DATE AS date, station_id, count(*) FILTER (bikes <= 0) AS empty_hours,
@@ -352,7 +353,8 @@ FEWEST_RIDES = f"""
     WITH RECURSIVE links AS MATERIALIZED ({_LINKS}),
     journeys (station_id, rides, lines_left) AS (
         SELECT 'ST00000000H', 0, count(DISTINCT line_id) FROM arrival_feed
-        UNION SELECT neighbour, rides + 1, lines_left - 1 FROM journeys JOIN links USING (station_id) WHERE lines_left > 0
+        UNION
+        SELECT neighbour, rides + 1, lines_left - 1 FROM journeys JOIN links USING (station_id) WHERE lines_left > 0
     )
     SELECT station_id, min(rides) AS rides FROM ({_STOPS}) LEFT JOIN journeys USING (station_id) GROUP BY ALL
 """

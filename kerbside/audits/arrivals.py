@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside import scratch
 from kerbside.cleaning.arrivals import plausible_predictions, predictions
 from kerbside.functions.hashing import content_hash, joined_text
 from kerbside.functions.times import DAY, HOUR, QUARTER_HOUR, parse_seconds, to_seconds
+from kerbside.operators.ranking import group_for_sorting
 from kerbside.operators.reshape import union_all
 from kerbside.sources.feeds import ARRIVALS
 from kerbside.sources.tables import read_feed
@@ -39,19 +41,24 @@ def field_profile(feed: DataFrame) -> DataFrame:
 
 
 def reused_ids(feed: DataFrame) -> DataFrame:
-    """The prediction ids seen with more than one stop, line or vehicle."""
+    """The prediction ids seen with more than one stop, line or vehicle.
+
+    Four distinct counts make five copies of every row. So the few reused ids are found first, as those whose least
+    and greatest value differ, and only their rows are counted.
+    """
     counted = {"stop_count": "station_id", "line_count": "line_id", "vehicle_count": "vehicle_id"}
+    rows = predictions(feed).dropna(subset="fact_arrival_id").replace("", None, list(counted.values()))
+    varies = F.greatest(*(F.min(column) < F.max(column) for column in counted.values()))
+    reused = group_for_sorting(rows, ["fact_arrival_id"]).agg(varies.alias("varies")).where("varies")
     return (
-        predictions(feed)
-        .where(F.col("fact_arrival_id").isNotNull())
+        rows.join(scratch.materialize(reused.select("fact_arrival_id")), "fact_arrival_id", "left_semi")
         .groupBy("fact_arrival_id")
         .agg(
-            *(F.count_distinct(F.nullif(column, F.lit(""))).alias(name) for name, column in counted.items()),
+            *(F.count_distinct(column).alias(name) for name, column in counted.items()),
             F.count_distinct("landed_at").alias("landings"),
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("last_landed_at"),
         )
-        .where(F.greatest(*counted) > 1)
     )
 
 

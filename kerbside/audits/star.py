@@ -37,7 +37,11 @@ def check_references(read: TableReader) -> DataFrame:
     uses = union_all(part for star in STARS.values() for part in _key_uses(star, read))
     in_fact, facts, versions = F.col("in_fact"), F.col("facts"), F.col("versions")
     has_key = F.col("key").isNotNull()
-    kinds = {"null_rows": ~has_key, "orphan_rows": has_key & (versions == 0), "ambiguous_rows": has_key & (versions > 1)}
+    kinds = {
+        "null_rows": ~has_key,
+        "orphan_rows": has_key & (versions == 0),
+        "ambiguous_rows": has_key & (versions > 1),
+    }
     return (
         uses.groupBy("feed", "fact_column", "key")
         .agg(F.count_if(in_fact).alias("facts"), F.count_if(~in_fact).alias("versions"))

@@ -73,7 +73,8 @@ FINAL_ARRIVALS = f"""
 """
 
 VEHICLE_CALLS = f"""
-    SELECT *, coalesce(next_station_id <> station_id AND epoch(next_at - arrives_at) BETWEEN 1 AND 1200, false) AS hops_on
+    SELECT *,
+           coalesce(next_station_id <> station_id AND epoch(next_at - arrives_at) BETWEEN 1 AND 1200, false) AS hops_on
     FROM (
         SELECT *, lead(station_id) OVER run AS next_station_id, lead(arrives_at) OVER run AS next_at
         FROM ({FINAL_ARRIVALS})

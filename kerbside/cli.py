@@ -12,9 +12,9 @@ from kerbside import scratch
 from kerbside.audits.star import check_references
 from kerbside.catalog import JOBS, JOBS_BY_SUBJECT
 from kerbside.plans.archive import archive_files, archive_summary
+from kerbside.plans.raw_store import raw_store
 from kerbside.plans.warehouse import Warehouse, load_report, run_no_from_clock
 from kerbside.session import build_session
-from kerbside.sources import raw_layer
 from kerbside.sources.tables import read_responses
 from kerbside.streaming.warehouse import LiveWarehouse
 
@@ -26,13 +26,14 @@ def _utc(text: str) -> datetime:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land logged responses in the lake, then transform and load its raw layer."""
-    loads = Warehouse(spark, args.lake).run(read_responses(spark, args.data), args.run_no, args.since)
-    return load_report(spark, loads)
+    warehouse = Warehouse(spark, args.lake, packed=args.packed)
+    return load_report(spark, warehouse.run(read_responses(spark, args.data), args.run_no, args.since))
 
 
 def _refine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Transform and load the raw files that are already in the lake."""
-    return load_report(spark, Warehouse(spark, args.lake).refine(args.run_no, args.since, args.before))
+    warehouse = Warehouse(spark, args.lake, packed=args.packed)
+    return load_report(spark, warehouse.refine(args.run_no, args.since, args.before))
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -43,13 +44,13 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep the live star tables current, reading each raw file once."""
     live = LiveWarehouse.of_lake(spark, args.lake)
-    live.start(raw_layer.stream_files(spark, args.lake, args.files_per_batch), every=args.every).awaitTermination()
+    live.start(raw_store(spark, args.lake, args.packed).stream(), every=args.every).awaitTermination()
     return live.current().groupBy("feed", "table_name").count()
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy the records of the raw files into typed Parquet, by feed and landing date."""
-    archive_files(raw_layer.landed_within(raw_layer.read_files(spark, args.lake), args.since, args.before), args.lake)
+    archive_files(raw_store(spark, args.lake, args.packed).read(since=args.since, before=args.before), args.lake)
     return archive_summary(spark, args.lake)
 
 
@@ -103,14 +104,14 @@ def _parser() -> argparse.ArgumentParser:
         "--since": {"type": _utc, "help": "skip raw files that landed before this time (ISO 8601, UTC)"},
         "--before": {"type": _utc, "help": "skip raw files that landed at or after this time"},
         "--every": {"help": "keep running at this interval, such as '15 minutes'; by default, catch up and stop"},
-        "--files-per-batch": {"type": int, "help": "work through a backlog in batches of this many files"},
+        "--packed": {"action": "store_true", "help": "the raw layer is a Parquet table, not one file per poll"},
         "statement": {"help": "SQL on the views <feed>_<table>, <feed>_<table>_newest and live_<feed>_<table>"},
     }
     lake_commands = {
-        "run": (_run, "--data", "--run-no", "--since"),
-        "refine": (_refine, "--run-no", "--since", "--before"),
-        "stream": (_stream, "--every", "--files-per-batch"),
-        "archive": (_archive, "--since", "--before"),
+        "run": (_run, "--packed", "--data", "--run-no", "--since"),
+        "refine": (_refine, "--packed", "--run-no", "--since", "--before"),
+        "stream": (_stream, "--packed", "--every"),
+        "archive": (_archive, "--packed", "--since", "--before"),
         "adopt": (_adopt, "--source"),
         "check": (_check,),
         "sql": (_sql, "statement"),
@@ -134,8 +135,9 @@ def _parser() -> argparse.ArgumentParser:
         equip(command, _job, "--data")
         for option in _job_options(job):
             read = {datetime: _utc, date: date.fromisoformat, int: int}.get(option.annotation, str)
+            kind = {"action": "store_true"} if option.annotation is bool else {"type": read}
             flag = "--" + option.name.replace("_", "-")
-            command.add_argument(flag, type=read, default=option.default, help="default: %(default)s")
+            command.add_argument(flag, default=option.default, help="default: %(default)s", **kind)
     return parser
 
 

@@ -1,10 +1,15 @@
 """Row identities."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEPARATOR = "||"
 
+# Takes column names, like ``content_hash`` and ``strict_hash``.
+RowHash = Callable[..., Column]
+
 
 def joined_text(*names: str) -> Column:
     """The non-null values of the columns as text, joined by ``SEPARATOR``."""

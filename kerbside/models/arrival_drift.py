@@ -26,7 +26,8 @@ _TERMS = (
 def call_drifts(feed: DataFrame) -> DataFrame:
     """Each call seen in several polls: how far its time moved, and what was known when it first appeared."""
     sighting = F.struct("landed_at", "second", "time_to_station")
-    calls = plausible_predictions(feed).groupBy(*CALL).agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
+    ends = F.min(sighting).alias("first"), F.max(sighting).alias("last")
+    calls = plausible_predictions(feed).groupBy(*CALL).agg(*ends)
     first_expected = from_seconds("first.second")
     return calls.where(F.col("first.landed_at") < F.col("last.landed_at")).select(
         *CALL,

@@ -50,7 +50,8 @@ def score_days(hourly: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
 
     A day with too few hours to judge is listed without a symptom or score.
     """
-    by_symptom = daily_symptoms(hourly).unpivot(["station_id", "date", "hours"], list(_LEAST_SPREAD), "symptom", "level")
+    day = ["station_id", "date", "hours"]
+    by_symptom = daily_symptoms(hourly).unpivot(day, list(_LEAST_SPREAD), "symptom", "level")
     observed = F.when(F.col("hours") >= FEWEST_HOURS_PER_DAY, F.col("level"))
     quartiles = F.percentile(observed, [0.25, 0.5, 0.75]).over(Window.partitionBy("station_id", "symptom"))
     lower, usual, upper = (F.col("quartiles")[index] for index in range(3))
@@ -63,7 +64,7 @@ def score_days(hourly: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
             F.struct(score.alias("score"), "symptom", observed.alias("observed"), usual.alias("usual")),
         ),
     )
-    return latest_per_key(scored, ["station_id", "date", "hours"], ["finding"]).select(
+    return latest_per_key(scored, day, ["finding"]).select(
         "station_id",
         "date",
         "hours",

@@ -61,7 +61,8 @@ def predict_durations(feed: DataFrame, holdout_start: datetime) -> DataFrame:
         log_seconds = F.greatest(F.least("prediction", F.lit(longest)), F.lit(shortest))
     else:
         log_seconds = F.lit(typical if count else math.log(HOUR))
-    return new.select("line_id", "status", "starts_at", "duration_seconds", F.exp(log_seconds).alias("predicted_seconds"))
+    predicted = F.exp(log_seconds).alias("predicted_seconds")
+    return new.select("line_id", "status", "starts_at", "duration_seconds", predicted)
 
 
 def disruption_duration_model(spark: SparkSession, data_dir: str, holdout_start: datetime = HOLDOUT_START) -> DataFrame:

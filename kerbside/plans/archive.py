@@ -20,7 +20,8 @@ _ORIGIN = "file_path string, record_no int, stop_id string, landed_at timestamp_
 def archive_table(spark: SparkSession, lake: str, feed: Feed) -> AppendTable:
     """A feed's archived records. They can be passed to any function that takes the feed's table."""
     schema = StructType([*feed.schema, *as_struct(_ORIGIN)])
-    return AppendTable(spark, f"{lake}/archive/{feed.name}", schema, ["file_path", "record_no"], "landing_date")
+    keys = ["file_path", "record_no"]
+    return AppendTable(spark, f"{lake}/archive/{feed.name}", schema, keys, partition="landing_date", time="landed_at")
 
 
 def archive_files(files: DataFrame, lake: str) -> None:

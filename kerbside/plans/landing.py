@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside import scratch
 from kerbside.cleaning.responses import with_verdict
-from kerbside.sinks.raw_layer import write_files
+from kerbside.plans.raw_store import RawStore, raw_store
 from kerbside.sources.feeds import FEEDS
 from kerbside.sources.raw_layer import landing_key
 from kerbside.sources.tables import read_responses
@@ -44,7 +44,7 @@ def _log_totals(outcomes: DataFrame) -> None:
             log.warning("%s: stored nothing for %d %s responses", name, responses, outcome)
 
 
-def land(responses: DataFrame, lake: str) -> DataFrame:
+def land(responses: DataFrame, raw: RawStore) -> DataFrame:
     """Write each usable payload unchanged to its landing key, and return every response's outcome.
 
     The outcome is 'failed', 'invalid' or 'empty' for a response that has nothing to store. Requests repeated
@@ -55,12 +55,14 @@ def land(responses: DataFrame, lake: str) -> DataFrame:
     files = responses.join(landed, "response_id").select(
         F.col("landing_key").alias("file_path"), F.col("payload").alias("file_text")
     )
-    written = write_files(files, lake)
-    log.info("%s: %d raw files written", lake, written)
+    written = raw.write(files)
+    log.info("%s: %d raw files written", raw.lake, written)
     _log_totals(outcomes)
     return outcomes
 
 
-def land_poll_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def land_poll_responses(
+    spark: SparkSession, data_dir: str, output: str | None = None, packed: bool = False
+) -> DataFrame:
     """Land the logged responses in the lake at ``output``, and tell what became of each."""
-    return land(read_responses(spark, data_dir), output or scratch.new_folder(spark, "lake"))
+    return land(read_responses(spark, data_dir), raw_store(spark, output or scratch.new_folder(spark, "lake"), packed))

@@ -18,7 +18,6 @@ from kerbside.sources import raw_layer
 from kerbside.sources.feeds import ARRIVALS, BIKES, STATUS, Feed
 from kerbside.sources.tables import read_feed, read_raw_file_table, read_responses
 from kerbside.star.registry import STARS
-from kerbside.steps import for_each
 
 # The landing time up to which a replay's first run reads, unless another is given.
 FIRST_CUTOFF = datetime(2026, 3, 31, 8, 20)
@@ -28,12 +27,9 @@ _ACCOUNT = f"{LOAD_SCHEMA}, stored_rows bigint"
 
 def _with_stored_rows(warehouse: Warehouse, loads: Sequence[TableLoad]) -> list[tuple]:
     """Each load, followed by the number of rows that its table holds now."""
-
-    def count(load: TableLoad) -> tuple:
-        table = STARS[load.feed].table(load.table_name)
-        return *load, warehouse.read(load.feed, table).count()
-
-    return for_each(warehouse.spark, loads, count)
+    tables = warehouse.stored_ids().groupBy("feed", "table_name").count().collect()
+    stored = {(feed, table_name): rows for feed, table_name, rows in tables}
+    return [(*load, stored.get((load.feed, load.table_name), 0)) for load in loads]
 
 
 def replay_runs(warehouse: Warehouse, responses: DataFrame, runs: int) -> DataFrame:
@@ -62,17 +58,19 @@ def restore_raw_layer(spark: SparkSession, data_dir: str, lake: str | None = Non
     return lake
 
 
-def _warehouse(spark: SparkSession, output: str | None) -> Warehouse:
-    return Warehouse(spark, output or scratch.new_folder(spark, "lake"))
+def _warehouse(spark: SparkSession, output: str | None, packed: bool = False) -> Warehouse:
+    return Warehouse(spark, output or scratch.new_folder(spark, "lake"), packed=packed)
 
 
 def _three_loads(spark: SparkSession, data_dir: str, output: str | None, feed: Feed, cutoff: datetime) -> DataFrame:
     return replay_loads(_warehouse(spark, output), feed, read_feed(spark, data_dir, feed), [cutoff, None, None])
 
 
-def warehouse_full_run(spark: SparkSession, data_dir: str, output: str | None = None, runs: int = 2) -> DataFrame:
+def warehouse_full_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, runs: int = 2, packed: bool = False
+) -> DataFrame:
     """Extract, transform and load all three feeds, and then again, with the row counts of every table and run."""
-    return replay_runs(_warehouse(spark, output), read_responses(spark, data_dir), runs)
+    return replay_runs(_warehouse(spark, output, packed), read_responses(spark, data_dir), runs)
 
 
 def refine_raw_files(

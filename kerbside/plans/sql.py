@@ -16,7 +16,8 @@ _FEED_TABLES = ("arrival_feed", "bike_feed", "status_feed")
 
 
 def _at_first_cutoff(query: str) -> str:
-    early = ", ".join(f"early_{table} AS (FROM {table} WHERE landed_at < '2026-03-31 08:20:00')" for table in _FEED_TABLES)
+    is_early = "landed_at < '2026-03-31 08:20:00'"
+    early = ", ".join(f"early_{table} AS (FROM {table} WHERE {is_early})" for table in _FEED_TABLES)
     renamed = ", ".join(f"{table} AS (FROM early_{table})" for table in _FEED_TABLES)
     return f"WITH {early} FROM (WITH {renamed} FROM ({query}))"
 

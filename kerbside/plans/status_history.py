@@ -26,7 +26,7 @@ def history_table(spark: SparkSession, path: str) -> AppendTable:
         line_id string, status string, start_time_id int, end_time_id int, reason string,
         landed_at timestamp_ntz, id string, landing_date date
     """
-    return AppendTable(spark, path, schema, partition="landing_date")
+    return AppendTable(spark, path, schema, partition="landing_date", time="landed_at")
 
 
 def record_loads(table: AppendTable, feed: DataFrame) -> AppendCounts:

@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 
 from kerbside import folders
 from kerbside.frames import local_frame
-from kerbside.functions.hashing import content_hash
+from kerbside.functions.hashing import RowHash, content_hash
 from kerbside.operators.ranking import latest_per_key
-from kerbside.operators.reshape import union_all
+from kerbside.operators.reshape import union_all, with_costly_columns
 from kerbside.plans.landing import land
+from kerbside.plans.raw_store import raw_store
 from kerbside.scratch import cached
 from kerbside.sinks.append_table import AppendTable
 from kerbside.sources import raw_layer
-from kerbside.star.model import RowHash, Star, StarTable
+from kerbside.star.model import Star, StarTable
 from kerbside.star.registry import STARS, TABLES
 from kerbside.steps import for_each, stage
 
@@ -56,14 +57,15 @@ class Warehouse:
     """The raw and refined layers of one lake.
 
     Besides its columns and ``id``, a stored row has the ``run_no`` that appended it, and a fact has the ``date``
-    by which its table is partitioned. Run numbers should rise. ``row_hash`` may be ``strict_hash`` for a new
-    lake, but must never change afterwards.
+    by which its table is partitioned. Run numbers should rise. A new lake may choose ``strict_hash`` as its
+    ``row_hash``, and a ``packed`` raw layer; neither choice can be changed afterwards.
     """
 
-    def __init__(self, spark: SparkSession, lake: str, row_hash: RowHash = content_hash):
+    def __init__(self, spark: SparkSession, lake: str, row_hash: RowHash = content_hash, packed: bool = False):
         self.spark = spark
         self.lake = lake
         self.row_hash = row_hash
+        self.raw = raw_store(spark, lake, packed)
 
     def storage(self, feed: str, table: StarTable) -> AppendTable:
         path = f"{self.lake}/refined/{feed}/{table.name}"
@@ -79,7 +81,7 @@ class Warehouse:
     def run(self, responses: DataFrame, run_no: int, landed_since: datetime | None = None) -> list[TableLoad]:
         """The whole job: land the responses, then transform and load the raw layer."""
         with stage("extract"):
-            land(responses, self.lake)
+            land(responses, self.raw)
         return self.refine(run_no, landed_since, any_stop_folder=True)
 
     def refine(
@@ -95,8 +97,7 @@ class Warehouse:
         """
 
         def refine_feed(star: Star) -> list[TableLoad]:
-            files = raw_layer.read_files(self.spark, self.lake, star.feed)
-            files = raw_layer.landed_within(files, landed_since, landed_before)
+            files = self.raw.read(star.feed, landed_since, landed_before)
             with raw_layer.cached_records(raw_layer.locate(files, any_stop_folder), star.feed) as records:
                 return self._load_star(star, records, run_no)
 
@@ -124,7 +125,9 @@ class Warehouse:
             typed = stored.select(*(F.col(name).cast(data_type) for name, data_type in table.columns.items()))
             return self._append(feed, table, typed, run_no)
 
-        present = [(feed, table) for feed, table in TABLES if folders.exists(self.spark, f"{source}/{feed}/{table.name}")]
+        present = [
+            (feed, table) for feed, table in TABLES if folders.exists(self.spark, f"{source}/{feed}/{table.name}")
+        ]
         if not present:
             raise FileNotFoundError(f"No star table under {source}")
         with stage("adopt"):
@@ -136,10 +139,13 @@ class Warehouse:
             log.warning("Feed %s has no records and is skipped", feed)
             return []
         with (cached if star.cache_clean else nullcontext)(star.clean(records)) as clean:
-            return for_each(self.spark, star.tables, lambda table: self._append(feed, table, table.select(clean), run_no))
+            return for_each(
+                self.spark, star.tables, lambda table: self._append(feed, table, table.select(clean), run_no)
+            )
 
     def _append(self, feed: str, table: StarTable, rows: DataFrame, run_no: int) -> TableLoad:
-        batch = table.identified(rows, self.row_hash).withColumn("run_no", F.lit(run_no).cast("int"))
+        identified = with_costly_columns(rows.select(*table.columns), {"id": self.row_hash(*table.columns)})
+        batch = identified.withColumn("run_no", F.lit(run_no).cast("int"))
         if table.is_fact:
             batch = batch.withColumn("date", table.storage_date())
         return TableLoad(run_no, feed, table.name, *self.storage(feed, table).append_new(batch))

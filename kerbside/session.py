@@ -3,6 +3,7 @@
 No result depends on these settings, so the library also works in a session built elsewhere.
 """
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -13,8 +14,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth the extra shuffle that it can cause.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Cached batches are often small; this lets their partitions be coalesced too.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Raw files are a few kilobytes each. The default of 4 MB would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -30,7 +29,9 @@ DEFAULT_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Leave ``master`` unset under ``spark-submit``; ``settings`` override the defaults."""
-    builder = SparkSession.builder.appName("kerbside").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("kerbside").config(map=DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    if master and master.startswith("local"):
+        builder = builder.config("spark.sql.shuffle.partitions", os.cpu_count() or 1)
+    return builder.config(map=dict(settings or {})).getOrCreate()

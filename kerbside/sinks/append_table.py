@@ -1,15 +1,17 @@
 """A Parquet table that only ever gains rows it does not have yet."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
+from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside import folders
 from kerbside.frames import as_struct, local_frame
+from kerbside.functions.times import instant
 from kerbside.scratch import cached
 from kerbside.sinks import parquet
 
@@ -28,8 +30,11 @@ class AppendTable:
     """A plain Parquet folder in which no key is stored twice.
 
     Appending is idempotent, so a failed load is repaired by running it again. A table takes one writer at a
-    time. Keys are never null. ``partition`` names a date column that must follow from the key; a batch is
-    then compared only with the stored rows of its own dates, however long the history is.
+    time. Keys are never null.
+
+    ``partition`` may name a date column that follows from the key. A batch is then compared only with the stored
+    rows of its own dates, however long the history is. ``time`` may name the non-null timestamp of which
+    it is the date, if that follows from the key too; this narrows the comparison to the batch's span of time.
     """
 
     def __init__(
@@ -39,20 +44,27 @@ class AppendTable:
         schema: StructType | str,
         keys: Sequence[str] = ("id",),
         partition: str | None = None,
+        time: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = as_struct(schema)
         self.keys = list(keys)
         self.partition = partition
+        self.time = time
 
-    def read(self, dates: Collection[str | None] | None = None) -> DataFrame:
-        """The stored rows, or only those of some partitions. A table that does not exist yet has none."""
-        paths = [self.path] if dates is None else self._partition_folders(dates)
-        if not paths or not folders.exists(self.spark, self.path):
-            return local_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).options(basePath=self.path, ignoreCorruptFiles=False)
-        return reader.parquet(*paths).selectExpr(*self.schema.names)
+    def read(self) -> DataFrame:
+        """The stored rows. A table that does not exist yet has none."""
+        return self._read([self.path] if folders.exists(self.spark, self.path) else [])
+
+    def read_since(self, start: datetime) -> DataFrame:
+        """The stored rows whose ``time`` is at or after ``start``."""
+        recent_dates = self.read().where(F.col(self.partition) >= F.to_date(instant(start)))
+        return recent_dates.where(F.col(self.time) >= instant(start))
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows on the dates of ``rows`` and within their span of time. No other partition is listed."""
+        return self._read_days(self._days_of(rows))
 
     def append_new(self, batch: DataFrame) -> AppendCounts:
         """Store the rows whose key the table lacks. Of several rows with one key, the greatest is taken.
@@ -70,18 +82,16 @@ class AppendTable:
         return counts
 
     def _one_per_key(self, batch: DataFrame) -> DataFrame:
-        grouping = [*self.keys, self.partition] if self.partition else self.keys
-        values = [name for name in self.schema.names if name not in grouping]
-        if not values:
-            return batch.selectExpr(*self.schema.names).distinct()
-        greatest = batch.groupBy(*grouping).agg(F.max(F.struct(*values)).alias("_values"))
-        return greatest.select(*grouping, "_values.*").selectExpr(*self.schema.names)
+        values = [name for name in self.schema.names if name not in self.keys]
+        if set(values) <= {self.partition}:
+            return batch.selectExpr(*self.schema.names).dropDuplicates(self.keys)
+        greatest = batch.groupBy(*self.keys).agg(F.max(F.struct(*values)).alias("_values"))
+        return greatest.select(*self.keys, "_values.*").selectExpr(*self.schema.names)
 
     def _add_to_partitions(self, batch: DataFrame) -> AppendCounts:
-        by_date = batch.groupBy(self.partition).count()
-        rows_by_date = dict(by_date.select(F.col(self.partition).cast("string"), "count").collect())
-        new = self._not_among(batch, self.read(rows_by_date.keys()))
-        return AppendCounts(sum(rows_by_date.values()), parquet.append(new, self.path, self.partition))
+        days = self._days_of(batch)
+        new = self._not_among(batch, self._read_days(days))
+        return AppendCounts(sum(day.rows for day in days), parquet.append(new, self.path, self.partition))
 
     def _add_to_folder(self, batch: DataFrame) -> AppendCounts:
         # Without partitions Spark writes a file even for no rows, so the new ones are counted beforehand.
@@ -92,15 +102,31 @@ class AppendTable:
             parquet.append(new, self.path)
         return counts
 
-    def _partition_folders(self, dates: Collection[str | None]) -> list[str]:
-        entries = {path.rpartition("/")[2]: path for path in folders.matching(self.spark, f"{self.path}/[!_.]*")}
-        if not all(name.startswith(f"{self.partition}=") for name in entries):
-            raise ValueError(f"{self.path} holds files outside its {self.partition} partitions")
-        wanted = {f"{self.partition}={day or _NO_DATE}" for day in dates}
-        return [path for name, path in entries.items() if name in wanted]
-
     def _not_among(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
         # A stored file without the key columns would silently match nothing, so it fails the load.
         missing = F.raise_error(f"{self.path} has stored rows without {', '.join(self.keys)}")
         keys = stored.select(*(F.coalesce(key, missing).alias(key) for key in self.keys))
         return batch.join(keys, self.keys, "left_anti").selectExpr(*self.schema.names)
+
+    def _days_of(self, rows: DataFrame) -> list[Row]:
+        """One small row per date, so the calendar bounds their number."""
+        span = [F.min(self.time).alias("first"), F.max(self.time).alias("last")] if self.time else []
+        days = rows.groupBy(F.col(self.partition).alias("date")).agg(F.count("*").alias("rows"), *span)
+        return days.withColumn("date", F.col("date").cast("string")).collect()
+
+    def _read_days(self, days: Sequence[Row]) -> DataFrame:
+        entries = {path.rpartition("/")[2]: path for path in folders.matching(self.spark, f"{self.path}/[!_.]*")}
+        if not all(name.startswith(f"{self.partition}=") for name in entries):
+            raise ValueError(f"{self.path} holds files outside its {self.partition} partitions")
+        wanted = {f"{self.partition}={day.date or _NO_DATE}" for day in days}
+        stored = self._read([path for name, path in entries.items() if name in wanted])
+        if self.time and days:
+            first, last = min(day.first for day in days), max(day.last for day in days)
+            stored = stored.where(F.col(self.time).between(instant(first), instant(last)))
+        return stored
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return local_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).options(basePath=self.path, ignoreCorruptFiles=False)
+        return reader.parquet(*paths).selectExpr(*self.schema.names)

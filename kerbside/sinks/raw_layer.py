@@ -8,6 +8,8 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,6 +24,8 @@ from kerbside import folders
 _UNSAFE = r"^[._]|[\x00-\x1f%:\\]"
 # File systems on which a file is visible while it is still being written.
 _NEEDS_RENAME = ("local", "hdfs")
+# Remote writes are bound by the latency of each request, not by bytes, so a task keeps this many under way.
+_REMOTE_REQUESTS = 16
 
 
 def write_files(files: DataFrame, lake: str) -> int:
@@ -55,14 +59,12 @@ def write_files(files: DataFrame, lake: str) -> int:
     def store_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(lake_uri)
         changed = 0
-        for batch in batches:
-            for path, content in zip(*batch.columns, strict=True):
-                target = posixpath.join(root, *map(escape, path.as_py().split("/")))
-                changed += store(filesystem, target, content.as_py())
+        with ThreadPoolExecutor(1 if filesystem.type_name == "local" else _REMOTE_REQUESTS) as requests:
+            for batch in batches:
+                paths, contents = (column.to_pylist() for column in batch.columns)
+                targets = [posixpath.join(root, *map(escape, path.split("/"))) for path in paths]
+                changed += sum(requests.map(partial(store, filesystem), targets, contents))
         yield pa.record_batch({"changed": [changed]})
 
-    # Writing is bound by the latency of each request, not by bytes, so every core gets a share of the files.
-    spread = files.select("file_path", F.col("file_text").cast("binary")).repartition(
-        spark.sparkContext.defaultParallelism, "file_path"
-    )
+    spread = files.select("file_path", F.col("file_text").cast("binary")).hint("rebalance", "file_path")
     return spread.mapInArrow(store_all, "changed bigint").agg(F.sum("changed")).first()[0] or 0

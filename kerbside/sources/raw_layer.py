@@ -26,7 +26,7 @@ from kerbside.functions.times import instant
 from kerbside.operators.quality import first_that_applies
 from kerbside.operators.reshape import with_costly_columns
 from kerbside.sources.feeds import ARRIVALS, FEEDS, Feed, json_name
-from kerbside.sources.tables import ANY_FILE_AGE, RAW_FILE_SCHEMA
+from kerbside.sources.tables import RAW_FILE_SCHEMA, STREAM_OPTIONS
 
 log = logging.getLogger(__name__)
 
@@ -69,12 +69,9 @@ def read_files(spark: SparkSession, lake: str, feed: Feed | None = None) -> Data
     return _as_file_rows(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), lake)
 
 
-def stream_files(spark: SparkSession, lake: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_files(spark: SparkSession, lake: str) -> DataFrame:
     """The files of the raw layer as a stream, which delivers each path once."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**STREAM_OPTIONS)
     # As a glob, the folder may still be missing when the stream starts.
     return _as_file_rows(reader.load(f"{lake}/{{{RAW}}}"), lake)
 

@@ -7,7 +7,8 @@ _LAYOUT = r"raw/(bikepoint/bikepoint|tubestatus/tubestatus|arrivals/[^/]+/arriva
 
 def elements(text: str) -> str:
     """The members of a JSON array, or a lone object, as a list."""
-    return f"CASE {json_kind(text)} WHEN 'ARRAY' THEN json_extract({text}, '$[*]') WHEN 'OBJECT' THEN [{text}::JSON] END"
+    members = f"json_extract({text}, '$[*]')"
+    return f"CASE {json_kind(text)} WHEN 'ARRAY' THEN {members} WHEN 'OBJECT' THEN [{text}::JSON] END"
 
 
 INSPECTED_FILES = rf"""
@@ -27,7 +28,8 @@ INSPECTED_FILES = rf"""
 """
 
 FILE_RECORDS = f"""
-    SELECT file_path, feed, stop_id, landed_at, unnest(records) AS record, generate_subscripts(records, 1)::INT AS record_no
+    SELECT file_path, feed, stop_id, landed_at, unnest(records) AS record,
+           generate_subscripts(records, 1)::INT AS record_no
     FROM ({INSPECTED_FILES}) WHERE state = 'ok'
 """
 

@@ -10,10 +10,13 @@ RESPONSE_SCHEMA = (
     "response_id bigint, feed string, stop_id string, polled_at timestamp_ntz, http_status int, payload string"
 )
 
-# A stream works through a backlog in micro-batches of about this many bytes of input.
-BATCH_BYTES = 64 << 30
-# By default a stream would skip a file that is moved in more than a week after it was written.
-ANY_FILE_AGE = "36500d"
+STREAM_OPTIONS = {
+    # A backlog is worked through in micro-batches of about this many bytes of input.
+    "maxBytesPerTrigger": 64 << 30,
+    # By default a stream would skip a file that is moved in more than a week after it was written.
+    "maxFileAge": "36500d",
+    "recursiveFileLookup": True,
+}
 
 
 def record_schema(feed: Feed) -> StructType:
@@ -37,9 +40,8 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
-    # A stream refuses the path of a single file, but takes a glob that matches it.
-    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge=ANY_FILE_AGE)
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    # A stream refuses the path of a single file or a missing folder, but takes a glob that matches it.
+    return spark.readStream.schema(schema).options(**STREAM_OPTIONS).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def stream_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

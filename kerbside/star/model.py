@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from kerbside.functions.hashing import SEPARATOR, content_hash, joined_text
 from kerbside.sources.feeds import Feed
 
-RowHash = Callable[..., Column]
-
 _HOUR_KEY_OR_OTHER_TEXT = r"(?s)^(?:(\d{4})(\d\d)(\d\d)\d\d|.*)\z"
 
 
@@ -40,9 +38,9 @@ class StarTable:
     def ddl(self) -> str:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
-    def identified(self, rows: DataFrame, row_hash: RowHash = content_hash) -> DataFrame:
+    def identified(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, and their ``id``."""
-        return rows.select(*self.columns, row_hash(*self.columns).alias("id"))
+        return rows.select(*self.columns, content_hash(*self.columns).alias("id"))
 
     def build(self, clean: DataFrame) -> DataFrame:
         return self.identified(self.select(clean))

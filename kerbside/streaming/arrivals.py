@@ -1,15 +1,15 @@
 """Live tables from the stream of arrival predictions."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside import scratch
 from kerbside.cleaning.arrivals import predictions
+from kerbside.frames import as_struct
 from kerbside.functions.hashing import strict_hash
-from kerbside.functions.times import HOUR, QUARTER_HOUR, date_of, from_seconds, parse_instant, period_no, to_seconds
+from kerbside.functions.times import HOUR, QUARTER_HOUR, parse_instant, period_start
 from kerbside.operators.matching import having_keys
 from kerbside.operators.ranking import top_per_group
-from kerbside.sinks import parquet
 from kerbside.sinks.append_table import AppendTable
 from kerbside.sinks.keyed_table import KeyedTable
 from kerbside.sinks.upsert_table import UpsertTable, greatest_by
@@ -23,6 +23,11 @@ BOARD_LENGTH = 3
 SLOTS_PER_WINDOW = HOUR // QUARTER_HOUR
 
 
+def _slots_from(start: str, steps: range) -> Column:
+    """One row for each step, with the instant that lies so many quarter hours after ``start``."""
+    return F.explode(F.array(*(F.timestamp_add("SECOND", F.lit(step * QUARTER_HOUR), start) for step in steps)))
+
+
 class LiveArrivalFacts(StreamJob):
     """The arrival fact table, in which the prediction that landed last wins whenever it is delivered."""
 
@@ -89,56 +94,58 @@ class LineWindows(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        seen = "id string, line_id string, slot_no bigint, lacks_vehicle boolean, wait bigint, date date"
+        seen = as_struct("""
+            row_hash binary, line_id string, slot_start timestamp_ntz,
+            lacks_vehicle boolean, has_wait boolean, wait int, date date
+        """)
+        self.seen = AppendTable(spark, f"{folder}/seen", seen, seen.names[:-1], partition="date", time="slot_start")
         windows = """
             line_id string, window_start timestamp_ntz,
             predictions bigint, without_vehicle bigint, mean_time_to_station double, date date
         """
-        self.seen = AppendTable(spark, f"{folder}/seen", seen, partition="date")
         # A window only ever gains rows, so its newest version is the one with the most predictions.
         fullest = greatest_by("predictions", "without_vehicle", "mean_time_to_station")
         keys = ["line_id", "window_start", "date"]
         self.windows = UpsertTable(spark, f"{folder}/windows", windows, keys, fullest, partition="date")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        wait = F.col("time_to_station")
+        wait = F.when(F.col("time_to_station").between(0, HOUR - 1), F.col("time_to_station"))
         return feed.where(F.col("line_id").isNotNull()).select(
-            strict_hash(*record_schema(ARRIVALS).names).alias("id"),
+            F.unhex(strict_hash(*record_schema(ARRIVALS).names)).alias("row_hash"),
             "line_id",
-            period_no(to_seconds("landed_at"), QUARTER_HOUR).alias("slot_no"),
+            period_start("landed_at", QUARTER_HOUR).alias("slot_start"),
             (F.coalesce("vehicle_id", F.lit("")) == "").alias("lacks_vehicle"),
-            F.when(wait.between(0, HOUR - 1), wait).alias("wait"),
+            wait.isNotNull().alias("has_wait"),
+            F.coalesce(wait, F.lit(0)).cast("int").alias("wait"),
             F.to_date("landed_at").alias("date"),
         )
 
     def absorb(self, batch: DataFrame) -> None:
         self.seen.append_new(batch)
-        slot_no, reach = F.col("slot_no"), SLOTS_PER_WINDOW - 1
-        window_no = F.explode(F.sequence(slot_no - reach, slot_no))
-        new_slots = batch.select("line_id", "slot_no").distinct()
-        dates_in_reach = F.array(*(date_of((slot_no + step) * QUARTER_HOUR) for step in (-reach, reach)))
+        window_start = _slots_from("slot_start", range(1 - SLOTS_PER_WINDOW, 1))
+        touched = batch.select("line_id", "slot_start").distinct().withColumn("window_start", window_start)
+        needed = touched.select(_slots_from("window_start", range(SLOTS_PER_WINDOW)).alias("slot_start"))
         slots = (
-            self.seen.read(parquet.dates_in(new_slots.select(F.explode(dates_in_reach).alias("date")), "date"))
-            .groupBy("line_id", "slot_no")
+            self.seen.read_around(needed.withColumn("date", F.to_date("slot_start")))
+            .groupBy("line_id", "slot_start")
             .agg(
                 F.count("*").alias("predictions"),
                 F.count_if("lacks_vehicle").alias("without_vehicle"),
                 F.sum("wait").alias("total_wait"),
-                F.count("wait").alias("waits"),
+                F.count_if("has_wait").alias("waits"),
             )
         )
         windows = (
-            slots.withColumn("window_no", window_no)
-            .join(new_slots.withColumn("window_no", window_no), ["line_id", "window_no"], "left_semi")
-            .groupBy("line_id", from_seconds(F.col("window_no") * QUARTER_HOUR).alias("window_start"))
+            slots.withColumn("window_start", window_start)
+            .join(touched, ["line_id", "window_start"], "left_semi")
+            .groupBy("line_id", "window_start")
             .agg(
                 F.sum("predictions").alias("predictions"),
                 F.sum("without_vehicle").alias("without_vehicle"),
                 F.try_divide(F.sum("total_wait"), F.sum("waits")).alias("mean_time_to_station"),
             )
-            .withColumn("date", F.to_date("window_start"))
         )
-        self.windows.upsert(windows)
+        self.windows.upsert(windows.withColumn("date", F.to_date("window_start")))
 
     def current(self) -> DataFrame:
         return self.windows.current().drop("date")

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from kerbside import scratch
 from kerbside.cleaning.responses import SOURCE, with_verdict
-from kerbside.functions.times import HOUR, period_no, to_seconds
 from kerbside.operators.matching import join_null_safe
 from kerbside.operators.ranking import top_per_group
 from kerbside.operators.reshape import union_all
-from kerbside.operators.sequences import Timeline
+from kerbside.operators.sequences import balanced_timeline
 from kerbside.sinks.append_table import AppendTable
 from kerbside.sinks.keyed_table import KeyedTable
 from kerbside.sources.tables import stream_responses
@@ -28,12 +27,10 @@ def failure_runs(responses: DataFrame) -> DataFrame:
     """
     fails, place = F.col("fails"), F.struct(*_ORDER)
     success = (~fails).cast("int")
+    sliced, timeline = balanced_timeline(responses.select(*SOURCE, *_ORDER, "fails"), SOURCE, _ORDER)
+    counted = timeline.with_running_sum(sliced, "successes", success)
     # The failures of a run and the success that ends it all come after the same number of successes.
-    numbered = (
-        Timeline(SOURCE, _ORDER, period_no(to_seconds("polled_at"), HOUR))
-        .with_running_sum(responses, "successes", success)
-        .withColumn("run_no", F.col("successes") - success)
-    )
+    numbered = counted.withColumn("run_no", F.col("successes") - success)
     run = [*SOURCE, "run_no"]
     alerts = (
         top_per_group(numbered.where(fails), run, _ORDER, FAILURES_FOR_ALERT)
@@ -65,8 +62,10 @@ class PollAlerts(StreamJob):
         super().__init__(spark, folder)
         seen = "response_id bigint, feed string, stop_id string, polled_at timestamp_ntz, fails boolean, date date"
         place = "struct<polled_at: timestamp_ntz, response_id: bigint>"
-        runs = f"feed string, stop_id string, first {place}, alerted_at timestamp_ntz, failures bigint, recovery {place}"
-        self.seen = AppendTable(spark, f"{folder}/seen", seen, ["response_id"], "date")
+        runs = f"""
+            feed string, stop_id string, first {place}, alerted_at timestamp_ntz, failures bigint, recovery {place}
+        """
+        self.seen = AppendTable(spark, f"{folder}/seen", seen, ["response_id"], partition="date", time="polled_at")
         self.runs = KeyedTable(spark, f"{folder}/failure_runs", runs, [*SOURCE, "first"])
 
     def prepare(self, responses: DataFrame) -> DataFrame:
@@ -80,8 +79,7 @@ class PollAlerts(StreamJob):
         )
         starts = earliest.unionByName(in_doubt.select(*SOURCE, F.col("first").alias("since")))
         with scratch.cached(starts.groupBy(*SOURCE).agg(F.min("since").alias("since"))) as reopened:
-            first_date = reopened.agg(F.to_date(F.min("since.polled_at")).cast("string")).first()[0]
-            recent = self.seen.read().where(F.col("date") >= F.lit(first_date).cast("date"))
+            recent = self.seen.read_since(reopened.agg(F.min("since.polled_at")).first()[0])
             responses = join_null_safe(recent, reopened, SOURCE).where(F.struct(*_ORDER) >= F.col("since"))
             self.runs.revise(in_doubt, failure_runs(responses))
 

@@ -10,7 +10,6 @@ from kerbside.functions.times import QUARTER_HOUR, parse_instant, period_start
 from kerbside.operators.ranking import latest_per_key
 from kerbside.operators.reshape import union_all
 from kerbside.operators.sequences import Timeline
-from kerbside.sinks import parquet
 from kerbside.sinks.append_table import AppendTable
 from kerbside.sinks.keyed_table import KeyedTable
 from kerbside.sources.feeds import ARRIVALS, STATUS
@@ -49,7 +48,8 @@ class StatusChanges(StreamJob):
         super().__init__(spark, folder)
         seen = "line_name string, landed_at timestamp_ntz, status string, date date"
         changes = "line_name string, changed_at timestamp_ntz, old_state string, new_state string"
-        self.seen = AppendTable(spark, f"{folder}/seen", seen, ["line_name", "landed_at", "status"], "date")
+        keys = ["line_name", "landed_at", "status"]
+        self.seen = AppendTable(spark, f"{folder}/seen", seen, keys, partition="date", time="landed_at")
         self.changes = KeyedTable(spark, f"{folder}/changes", changes, ["line_name", "changed_at"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -57,14 +57,12 @@ class StatusChanges(StreamJob):
 
     def absorb(self, batch: DataFrame) -> None:
         self.seen.append_new(batch)
-        first_date = batch.agg(F.min("date").cast("string")).first()[0]
         reopened = batch.groupBy("line_name").agg(F.min("landed_at").alias("since"))
         in_doubt = F.col("changed_at") >= F.col("since")
 
         logged = self.changes.current().join(reopened, "line_name")
         states = (
-            self.seen.read()
-            .where(F.col("date") >= F.lit(first_date).cast("date"))
+            self.seen.read_since(batch.agg(F.min("landed_at")).first()[0])
             .groupBy("line_name", F.col("landed_at").alias("changed_at"))
             .agg(F.array_join(F.sort_array(F.collect_set("status")), "+").alias("new_state"))
             .join(reopened, "line_name")
@@ -86,18 +84,17 @@ class StatusChanges(StreamJob):
 class DisruptedPredictions(StreamJob):
     """The predictions that were made in a quarter hour in which their line was under a notice.
 
-    Both sides are stored by date, and each side of a batch is joined with all that is stored of the other. So
-    a match is found whichever stream delivers first, and however much later the other does.
+    Both sides are stored, and are joined for every line and quarter hour that a batch adds to. So a match is
+    found whichever stream delivers first, and however much later the other does.
     """
 
-    _SLOT = ("line_id", "slot_start", "date")
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
 
         def table(name: str, *texts: str) -> AppendTable:
             schema = ", ".join([*(f"{text} string" for text in texts), "slot_start timestamp_ntz, date date"])
-            return AppendTable(spark, f"{folder}/{name}", schema, [*texts, "slot_start"], "date")
+            keys = [*texts, "slot_start"]
+            return AppendTable(spark, f"{folder}/{name}", schema, keys, partition="date", time="slot_start")
 
         self.calls = table("calls", "fact_arrival_id", "line_id")
         self.notices = table("notices", "line_id", "status")
@@ -116,10 +113,10 @@ class DisruptedPredictions(StreamJob):
     def absorb(self, batch: DataFrame) -> None:
         new = {side: batch.select(*side.schema.names).dropna() for side in (self.calls, self.notices)}
         for_each(self.spark, new, lambda side: side.append_new(new[side]))
-        dates, slot = parquet.dates_in(batch, "date"), list(self._SLOT)
-        of_new_calls = new[self.calls].join(self.notices.read(dates), slot)
-        of_new_notices = self.calls.read(dates).join(new[self.notices].distinct(), slot)
-        self.matches.append_new(of_new_calls.unionByName(of_new_notices))
+        slot = ["line_id", "slot_start", "date"]
+        notices = self.notices.read_around(batch).join(batch.select(*slot).distinct(), slot, "left_semi")
+        # Once its size is known, a short list of notices is joined without shuffling the calls.
+        self.matches.append_new(self.calls.read_around(batch).join(scratch.materialize(notices), slot))
 
     def current(self) -> DataFrame:
         return self.matches.read().select("fact_arrival_id", "line_id", "slot_start", "status")

@@ -11,13 +11,14 @@ from kerbside.cleaning.bikes import ATTRIBUTES, READING_KEY, judge, keep_valid,
 from kerbside.functions.times import parse_instant, to_seconds
 from kerbside.operators.matching import having_keys
 from kerbside.operators.reshape import union_all
+from kerbside.plans.raw_store import PackedRawLayer
 from kerbside.scratch import cached
 from kerbside.sinks import parquet
 from kerbside.sinks.keyed_table import KeyedTable
 from kerbside.sinks.upsert_table import UpsertTable, greatest_by
 from kerbside.sources import raw_layer
 from kerbside.sources.feeds import ARRIVALS, BIKES, STATUS
-from kerbside.sources.tables import read_raw_file_table, stream_raw_file_table
+from kerbside.sources.tables import read_raw_file_table
 from kerbside.star import bikes
 from kerbside.star.model import Star, StarTable
 from kerbside.star.registry import STARS, TABLES
@@ -154,18 +155,22 @@ class LiveWarehouse(StreamJob):
         )
 
 
-def stream_files_to_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Deliver a table of raw files to a lake's inbox in two halves, and run the live warehouse after each.
+def stream_files_to_warehouse(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
+) -> DataFrame:
+    """Feed a table of raw files to the live warehouse, and return the ids of its current rows.
 
-    The second run resumes from the first one's checkpoint. Returns the ids of the current rows.
+    The history is cut into equal spans of landing time. Each span's unseen files are delivered to the lake's
+    raw layer, and the stream is started on them from its checkpoint and stopped again.
     """
     lake = output or scratch.new_folder(spark, "lake")
+    raw, warehouse = PackedRawLayer(spark, lake), LiveWarehouse.of_lake(spark, lake)
+
     files = read_raw_file_table(spark, data_dir).withColumn("landed_at", raw_layer.landing_time())
     second = to_seconds("landed_at")
-    middle = files.agg((F.min(second) + F.max(second)) / 2).first()[0]
-    is_early = F.coalesce(second <= F.lit(middle), F.lit(False))
-    warehouse = LiveWarehouse.of_lake(spark, lake)
-    for in_half in (is_early, ~is_early):
-        parquet.append(files.where(in_half).drop("landed_at"), f"{lake}/inbox/raw_files.parquet")
-        warehouse.start(stream_raw_file_table(spark, f"{lake}/inbox")).awaitTermination()
+    first, last = files.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
+    span_no = F.zeroifnull(F.floor((second - first) * deliveries / (last - first + 1)))
+    for number in range(deliveries):
+        raw.write(files.where(span_no == number))
+        warehouse.start(raw.stream()).awaitTermination()
     return warehouse.current()

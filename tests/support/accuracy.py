@@ -68,7 +68,9 @@ def risk_auc(result: pa.Table, data_dir: str) -> float:
 
 def cluster_spread(result: pa.Table, data_dir: str) -> float:
     """The squared distances of the daily profiles to their cluster's mean, relative to those to the overall mean."""
-    fills = f"SELECT *, bikes / total_docks AS fill, hour(hour_start) AS hour FROM ({HOURLY_COUNTS}) WHERE total_docks > 0"
+    fills = f"""
+        SELECT *, bikes / total_docks AS fill, hour(hour_start) AS hour FROM ({HOURLY_COUNTS}) WHERE total_docks > 0
+    """
     truth = f"SELECT station_id, avg(fill) AS mean_fill FROM ({fills}) GROUP BY ALL"
     rows = _checked(result, truth, data_dir).set_index("station_id")
     assert rows.cluster_no.between(0, 3).all()
@@ -82,7 +84,8 @@ def cluster_spread(result: pa.Table, data_dir: str) -> float:
 
 def drift_error(result: pa.Table, data_dir: str) -> float:
     """The mean absolute error, relative to that of the past median."""
-    rows = _checked(result, f"SELECT * EXCLUDE (first_at, last_at) FROM ({_CALLS}) WHERE first_at >= {_SPLIT}", data_dir)
+    truth = f"SELECT * EXCLUDE (first_at, last_at) FROM ({_CALLS}) WHERE first_at >= {_SPLIT}"
+    rows = _checked(result, truth, data_dir)
     median = _value(f"SELECT median(drift_seconds) FROM ({_CALLS}) WHERE last_at < {_SPLIT}", data_dir)
     return _ratio(rows.drift_seconds - rows.predicted_drift, rows.drift_seconds - median)
 
@@ -90,7 +93,9 @@ def drift_error(result: pa.Table, data_dir: str) -> float:
 def duration_error(result: pa.Table, data_dir: str) -> float:
     """The mean absolute error of the logarithms, relative to that of the past median."""
     ended = f"FROM ({LASTING_INCIDENTS}) WHERE NOT open_ended"
-    rows = _checked(result, f"SELECT line_id, status, starts_at, duration_seconds {ended} AND starts_at >= {_SPLIT}", data_dir)
+    truth = f"SELECT line_id, status, starts_at, duration_seconds {ended} AND starts_at >= {_SPLIT}"
+    rows = _checked(result, truth, data_dir)
     assert (rows.predicted_seconds > 0).all()
-    median = _value(f"SELECT median(duration_seconds) {ended} AND greatest(starts_at, last_seen_at) < {_SPLIT}", data_dir)
+    past = f"{ended} AND greatest(starts_at, last_seen_at) < {_SPLIT}"
+    median = _value(f"SELECT median(duration_seconds) {past}", data_dir)
     return _ratio(np.log(rows.predicted_seconds / rows.duration_seconds), np.log(median / rows.duration_seconds))

@@ -20,7 +20,7 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
 
 def _counted(table: pa.Table) -> Counter:
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
-    return Counter(tuple(float(f"{value:.10g}") if isinstance(value, float) else value for value in row) for row in rows)
+    return Counter(tuple(float(f"{cell:.10g}") if isinstance(cell, float) else cell for cell in row) for row in rows)
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -39,4 +39,9 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def data_files(folder: Path) -> dict[Path, int]:
     """The Parquet and JSON files under a folder, with their modification times."""
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.suffix in (".parquet", ".json")}
+    files = (path for path in folder.rglob("*") if path.is_file() and path.suffix in (".parquet", ".json"))
+    return {path: path.stat().st_mtime_ns for path in files}
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()

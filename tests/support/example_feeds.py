@@ -9,7 +9,10 @@ EARLY, LATE = datetime(2026, 3, 25, 17, 10), datetime(2026, 3, 25, 18, 10)
 
 _REPORTED = "2026-03-25T17:05:12.123Z"
 _IGNORED = [{"key": "Installed", "value": "true", "modified": _REPORTED}]
-_TWO_HALVES = attributes([8, ..., 1, ..., 1, ...], _REPORTED) + attributes([..., 1, ..., 2, ..., 0], "2026-03-25T17:06:00Z")
+_TWO_HALVES = [
+    *attributes([8, ..., 1, ..., 1, ...], _REPORTED),
+    *attributes([..., 1, ..., 2, ..., 0], "2026-03-25T17:06:00Z"),
+]
 
 DOCKS = [
     dock("BP_1", "River Street", attributes(["001023", 10, 5, 15, 7, 3], _REPORTED) + _IGNORED, EARLY),

@@ -16,8 +16,23 @@ _CENTRES = (
     datetime(2026, 3, 31),
     datetime(2026, 3, 31, 8, 15),
 )
-_UNREADABLE_TIMES = (None, "", "soon", "2026-02-30T10:00:00Z", "2026-03-31", "2026-03-31 08:00:00", "2026-03-31T25:00:00Z")
-_FAR_TIMES = ("2001-01-01T00:00:00", "1969-12-31T23:59:59.5Z", "2147-12-31T23:59:59Z", "2148-01-01T00:00:00Z")
+_UNREADABLE_TIMES = (
+    None,
+    "",
+    "soon",
+    "2026-02-30T10:00:00Z",
+    "2026-03-31",
+    "2026-03-31 08:00:00",
+    "2026-03-31T25:00:00Z",
+)
+_FAR_TIMES = (
+    "0001-01-01T00:00:00",
+    "1969-12-31T23:59:59.5Z",
+    "2001-01-01T00:00:00",
+    "2147-12-31T23:59:59Z",
+    "2148-01-01T00:00:00Z",
+    "9999-12-29T00:00:00Z",
+)
 _BAD_COUNTS = (None, ..., "", "n/a", "1.0", "1e1", "-1", "2147483647", "2147483648", "+ 1")
 _STOPS = (HUB, HUB, HUB, "S1", "S2", "s2", "S 3+", "Ś4")
 _STATUSES = ("Minor Delays", "Minor Delays", "Suspended", "Part Closure", "", None)
@@ -107,7 +122,8 @@ class _Inventor(random.Random):
         start = landed_at.replace(minute=0, second=0) + timedelta(minutes=self.choice([-60, -30, 0]))
         end = self.spelling(start + timedelta(minutes=self.choice([-30, 0, 30, 30, 60, 90, self.sometimes(120, 1500)])))
         odd_ends = (*_UNREADABLE_TIMES, "9999-12-31T23:59:59Z", "9999-12-31T23:59:59Z")
-        return self.sometimes((self.sometimes(self.spelling(start), *_UNREADABLE_TIMES), self.sometimes(end, *odd_ends)), None)
+        dates = self.sometimes(self.spelling(start), *_UNREADABLE_TIMES), self.sometimes(end, *odd_ends)
+        return self.sometimes(dates, None)
 
     def line(self, landed_at: datetime) -> dict:
         name = self.choice(["red", "red", "blue", "green"])
@@ -122,12 +138,14 @@ class _Inventor(random.Random):
         ]
         undated = [{**notices[0], "validity_periods": None}]
         shown = self.sometimes(notices, None, [], [None, *notices], undated, [notice(None, "Good Service", None)])
-        return line(self.sometimes(name.title(), None, "Renamed"), shown, landed_at, self.sometimes("tube", None, "TUBE"))
+        title = self.sometimes(name.title(), None, "Renamed")
+        return line(title, shown, landed_at, self.sometimes("tube", None, "TUBE"))
 
     def feed(self, invent, count: int) -> list[dict]:
         rows = [invent(self.poll_time()) for _ in range(count)]
         repeats = self.sample(rows, count // 20)
-        late = [{**row, "landed_at": row["landed_at"] + timedelta(minutes=15.01)} for row in self.sample(rows, count // 10)]
+        delay = timedelta(minutes=15.01)
+        late = [{**row, "landed_at": row["landed_at"] + delay} for row in self.sample(rows, count // 10)]
         return self.sample(rows + repeats + late, len(rows + repeats + late))
 
     def poll(self) -> tuple[str, str | None, datetime, str]:
@@ -158,7 +176,8 @@ class _Inventor(random.Random):
         for number in self.sample(range(3 * count), count):
             feed, stop, polled_at, text = self.poll()
             status = self.choice([200, 200, 200, 200, 429, 503, None])
-            rows.append(response(number, feed, polled_at, self.sometimes(text, None), self.sometimes(stop, None), status))
+            body = self.sometimes(text, None)
+            rows.append(response(number, feed, polled_at, body, self.sometimes(stop, None), status))
         return rows
 
 

@@ -95,7 +95,12 @@ def raw_file(feed: str, landed_at: datetime, content: list | dict | str, stop: s
 
 
 def response(
-    number: int, feed: str, polled_at: datetime, body: list | str | None, stop: str | None = None, status: int | None = 200
+    number: int,
+    feed: str,
+    polled_at: datetime,
+    body: list | str | None,
+    stop: str | None = None,
+    status: int | None = 200,
 ) -> dict:
     text = payload(body, indent=None) if isinstance(body, list) else body
     return dict(zip(SCHEMAS["poll_responses"].names, (number, feed, stop, polled_at, status, text), strict=True))
@@ -103,7 +108,8 @@ def response(
 
 def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     schema = SCHEMAS[table]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, schema), from_arrow_schema(schema, prefer_timestamp_ntz=True))
+    spark_schema = from_arrow_schema(schema, prefer_timestamp_ntz=True)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema), spark_schema)
 
 
 def write_tables(folder: Path, tables: Mapping[str, list[dict]], part: int = 0) -> str:

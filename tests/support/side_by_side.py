@@ -11,7 +11,7 @@ import pytest
 def started_early(request: pytest.FixtureRequest, test: Callable, work: Callable) -> Iterator[dict[str, Future]]:
     """Start ``work`` with the parameters of every selected case of ``test``. Gives the futures by test id."""
     cases = [item for item in request.session.items if item.function is test]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     try:
         yield {case.nodeid: pool.submit(work, **case.callspec.params) for case in cases}
     finally:

@@ -34,12 +34,20 @@ def test_raw_files_are_refined_streamed_and_archived(run, tmp_path):
     lake = write_raw_files(tmp_path, RAW_FILES)
     late_loads = run("refine", "--lake", lake, "--since", "2026-03-25T19:00+01:00", "--run-no", 7)
     assert set(rows_of(late_loads, "run_no", "feed")) == {(7, "arrivals"), (7, "bikepoint")}
-    assert {row[:2]: row[2] for row in run("stream", "--lake", lake, "--files-per-batch", 4).collect()} == STAR_SIZES
+    assert {row[:2]: row[2] for row in run("stream", "--lake", lake).collect()} == STAR_SIZES
     assert run("sql", "--lake", lake, "SELECT * FROM live_arrivals_fact_arrival").count() == 5
     archived = run("archive", "--lake", lake, "--before", "2026-03-25T18:00")
     assert rows_of(archived, "feed", "records") == [("arrivals", 4), ("bikepoint", 8), ("tubestatus", 6)]
 
 
+def test_a_packed_lake_is_landed_streamed_and_audited(run, tmp_path):
+    data_dir, lake = write_tables(tmp_path / "input", {"poll_responses": RESPONSES}), tmp_path / "lake"
+    run("job", "land_poll_responses", "--data", data_dir, "--output", lake, "--packed")
+    assert [path.name for path in lake.iterdir()] == ["raw_files.parquet"]
+    assert {row[:2]: row[2] for row in run("stream", "--lake", lake, "--packed").collect()} == STAR_SIZES
+    assert rows_of(run("job", "raw_file_audit", "--data", lake), "state") == [("ok",)] * len(RESPONSES)
+
+
 def test_the_check_fails_on_facts_without_dimensions(spark, run, tmp_path):
     facts = arrivals.FACT.build(arrivals.STAR.clean(frame(spark, "arrival_feed", PREDICTIONS)))
     facts.write.parquet(f"{tmp_path}/old/arrivals/fact_arrival")

@@ -94,7 +94,8 @@ def test_words_are_runs_of_unicode_letters(assert_maps):
 
 
 def test_content_hash_skips_nulls_and_strict_hash_does_not(spark):
-    rows = local_frame(spark, "a string, b string, c string", [("x", None, "é"), ("x", "é", None), ("x||é", None, None)])
+    twins = [("x", None, "é"), ("x", "é", None), ("x||é", None, None)]
+    rows = local_frame(spark, "a string, b string, c string", twins)
     content, strict = zip(*rows.select(content_hash(*"abc"), strict_hash(*"abc")).collect(), strict=True)
     assert set(content) == {sha256("x||é".encode()).hexdigest()}
     assert len(set(strict)) == 3
@@ -103,7 +104,7 @@ def test_content_hash_skips_nulls_and_strict_hash_does_not(spark):
 def test_a_document_counts_only_as_a_whole(assert_maps):
     whole = {"[]": 0, " { } ": 0, "null\n": 0, '{"a": null}': 1, '[{"a": 1}, {}]': 2, '[1, "x", null, [2]]': 4}
     # Broken documents, made up for the test.
-    broken = [None, "", "7", '"x"', "<html>", '[{"a": 1}', '[{"a": 1}] x', "[1],[2]", '{"a": 1},{"a": 2}', "[NaN]", "[1,]"]
+    broken = [None, "", "7", '"x"', "<html>", "[NaN]", "[1,]", '[{"a": 1}', '[{"a": 1}] x', "[1],[2]", '{"a": 1},{}']
     assert_maps(count_entries(F.col("x")), {**whole, **dict.fromkeys(broken)})
 
 

@@ -26,7 +26,8 @@ def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
     chain = random.Random(1).sample(range(300), 300)
     edges = [*zip(chain, chain[1:], strict=False), *((1000, leaf) for leaf in range(1001, 1200)), (5000, 5000)]
     members = defaultdict(list)
-    for node, label in rows_of(connected_components(local_frame(spark, "source int, target int", edges)), "node", "label"):
+    labels = connected_components(local_frame(spark, "source int, target int", edges))
+    for node, label in rows_of(labels, "node", "label"):
         members[label].append(node)
     assert sorted(members.values()) == [list(range(300)), list(range(1000, 1200)), [5000]]
 
@@ -43,7 +44,8 @@ def test_stop_importance_follows_the_hops(spark, odd_dir):
     hops = Counter((hop["from_station_id"], hop["to_station_id"]) for hop in run_sql(HOPS, odd_dir).to_pylist())
     stops = stop_importance(spark, odd_dir).collect()
     assert {stop.station_id: stop.score for stop in stops} == pytest.approx(exact_pagerank(hops), rel=0.01)
-    assert Counter({stop.station_id: stop.hops_out for stop in stops}) == Counter(origin for origin, _ in hops.elements())
+    leaving = Counter(origin for origin, _ in hops.elements())
+    assert Counter({stop.station_id: stop.hops_out for stop in stops}) == leaving
 
 
 def test_no_hops_give_no_scores(spark, empty_dir):

@@ -12,7 +12,9 @@ ONE_DAY = 24 * 60
 
 def test_an_interrupted_catch_up_continues_without_doubling(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "kerbside")
-    days = [prediction("a", NOON, minutes(day * ONE_DAY), time_to_station=ahead) for day, ahead in enumerate([60, 30, 60])]
+    days = [
+        prediction("a", NOON, minutes(day * ONE_DAY), time_to_station=ahead) for day, ahead in enumerate([60, 30, 60])
+    ]
     table = fact_versions_table(spark, str(tmp_path / "facts"))
     catch_up_daily(table, frame(spark, "arrival_feed", days[:1]))
     caplog.clear()
@@ -28,7 +30,8 @@ def test_an_interrupted_catch_up_continues_without_doubling(spark, tmp_path, cap
 
 def test_a_reason_that_returns_is_current_again(spark, tmp_path):
     polls = [
-        line("Red", [notice("red", "Suspended", reason, (NOON, None))], minutes(15 * n)) for n, reason in enumerate("AABA")
+        line("Red", [notice("red", "Suspended", reason, (NOON, None))], minutes(15 * n))
+        for n, reason in enumerate("AABA")
     ]
     table = status_history.history_table(spark, str(tmp_path / "history"))
     for batch in (polls[2:], polls[:3]):
@@ -42,7 +45,8 @@ def test_a_backfill_makes_the_table_equal_a_rebuild_and_then_changes_nothing(spa
         return dock(station, "Quay", attributes(values, minutes(observed)), minutes(landed))
 
     half_full = [1, 5, 5, 10, 5, 0]
-    old = [report(name, half_full, 0, 1) for name in ("changed", "spoilt", "same")] + [report("far", half_full, -9000, 1)]
+    old = [report(name, half_full, 0, 1) for name in ("changed", "spoilt", "same")]
+    old.append(report("long ago", half_full, -9000, 1))
     late = [
         report("changed", [1, 4, 6, 10, 4, 0], 30, 99),
         report("spoilt", [..., 9, ..., ..., ..., ...], 0, 99),

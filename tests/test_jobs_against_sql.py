@@ -1,5 +1,7 @@
 """Every job with an exact result returns what its plain SQL statement does, on sample, odd and empty tables."""
 
+import re
+
 import pytest
 
 from kerbside.analytics import sql as analytics
@@ -9,7 +11,7 @@ from kerbside.cleaning import sql as cleaning
 from kerbside.plans import sql as plans
 from kerbside.star import sql as star
 from kerbside.streaming import sql as streaming
-from tests.support.compare import assert_same_table, run_sql
+from tests.support.compare import assert_same_table, plan_of, run_sql
 from tests.support.side_by_side import started_early
 
 STATEMENTS = {
@@ -99,8 +101,8 @@ def results(request, spark, samples, odd_dir, empty_dir):
     folders = {"sample": str(samples / "sf0.001"), "odd": odd_dir, "empty": empty_dir}
 
     def run_both(job: str, tables: str):
-        actual = JOBS[job](spark.newSession(), folders[tables]).toArrow()
-        return actual, run_sql(STATEMENTS[job], folders[tables])
+        result = JOBS[job](spark.newSession(), folders[tables])
+        return result.toArrow(), run_sql(STATEMENTS[job], folders[tables]), plan_of(result)
 
     with started_early(request, test_job_equals_its_sql, run_both) as futures:
         yield futures
@@ -109,11 +111,13 @@ def results(request, spark, samples, odd_dir, empty_dir):
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_equals_its_sql(request, results, job, tables):
-    actual, expected = results[request.node.nodeid].result()
+    actual, expected, plan = results[request.node.nodeid].result()
     assert_same_table(actual, expected)
     assert expected.num_rows or tables != "odd", "the odd tables should give every job something to find"
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan), "no job may pair rows or call Python per row"
 
 
 def test_only_estimates_and_models_lack_a_statement():
     models = {job.__name__ for job in JOBS_BY_SUBJECT["Models"]}
-    assert JOBS.keys() - STATEMENTS.keys() == {"approx_distinct_traffic", "approx_wait_quantiles", "stop_importance", *models}
+    estimates = {"approx_distinct_traffic", "approx_wait_quantiles", "stop_importance"}
+    assert JOBS.keys() - STATEMENTS.keys() == estimates | models

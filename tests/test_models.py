@@ -66,7 +66,9 @@ def test_a_model_scores_exactly_its_rows_in_odd_and_empty_tables(request, spark,
     MEASURES[job](job(spark, data_dir).toArrow(), data_dir)
 
 
-@pytest.mark.parametrize("model, estimate, changed_from", [(forecast_bikes, "predicted_bikes", 0), (score_empty_risk, "risk", 9)])
+@pytest.mark.parametrize(
+    "model, estimate, changed_from", [(forecast_bikes, "predicted_bikes", 0), (score_empty_risk, "risk", 9)]
+)
 def test_bike_models_do_not_look_ahead(spark, sample, model, estimate, changed_from):
     hourly = read_hourly_counts(spark, sample)
     other_future = F.when(F.col("hour_start") < instant(hours(changed_from)), F.col("bikes")).otherwise(0)
@@ -93,16 +95,19 @@ def test_drift_is_predicted_from_the_first_sighting_alone(spark):
 def test_duration_is_predicted_from_the_first_reason_alone(spark):
     def incident(name, start, length, *reasons):
         period = (hours(start), hours(start + length))
-        return [line(name, [notice(name, "Delays", text, period)], hours(start + n / 4)) for n, text in enumerate(reasons)]
+        notices = (notice(name, "Delays", text, period) for text in reasons)
+        return [line(name, [shown], hours(start + n / 4)) for n, shown in enumerate(notices)]
 
     past = [row for n in range(40) for row in incident(f"L{n}", -50, *[(1, "a swan"), (8, "flooding")][n % 2])]
-    new = incident("a", 1, 8, "a swan", "flooding") + incident("b", 1, 1, "flooding", "a swan") + incident("c", 1, 1, None)
-    predicted = dict(rows_of(predict_durations(frame(spark, "status_feed", past + new), HOLDOUT_START), "line_id", "predicted_seconds"))
+    new = incident("a", 1, 8, "a swan", "flooding") + incident("b", 1, 1, "flooding", "a swan")
+    feed = frame(spark, "status_feed", past + new + incident("c", 1, 1, None))
+    predicted = dict(rows_of(predict_durations(feed, HOLDOUT_START), "line_id", "predicted_seconds"))
     assert predicted["a"] < 1.5 * 3600 < predicted["c"] < 6 * 3600 < predicted["b"]
 
 
 def test_an_additive_model_recovers_levels_and_slopes_and_falls_back_on_the_intercept(spark):
-    rows = [(group, float(x), level + slope * x) for group, level, slope in (("a", 1.0, 2), ("b", 9.0, -1)) for x in range(4)]
+    trends = [("a", 1.0, 2), ("b", 9.0, -1)]
+    rows = [(group, float(x), level + slope * x) for group, level, slope in trends for x in range(4)]
     schema = "group string, x double, y double"
     model = AdditiveModel.fit(local_frame(spark, schema, rows), "y", [Term(["group"], 0, "x")], intercept=5)
     asked = local_frame(spark, schema, [(group, 10.0, None) for group in "abc"])
@@ -116,7 +121,8 @@ def test_fewer_stations_than_clusters_are_all_assigned(spark):
 
 def test_planted_faults_are_flagged_and_healthy_days_are_not(spark):
     chance, faulty_day, rows = random.Random(1), 9, []
-    for station, day, hour in product(["healthy", "frozen", "lost_docks", "miscounted", "off_rhythm"], range(21), range(24)):
+    faults = ["frozen", "lost_docks", "miscounted", "off_rhythm"]
+    for station, day, hour in product(["healthy", *faults], range(21), range(24)):
         fault = station if day == faulty_day else None
         swing = 12 * math.sin(hour / 24 * math.tau) * (-1 if fault == "off_rhythm" else 1)
         bikes = 20 if fault == "frozen" else round(20 + (0 if station == "frozen" else swing) + chance.uniform(-3, 3))
@@ -126,7 +132,7 @@ def test_planted_faults_are_flagged_and_healthy_days_are_not(spark):
 
     flagged = score_days(local_frame(spark, HOURLY, rows)).where("is_flagged")
     assert rows_of(flagged, "station_id", "date", "symptom") == [
-        (fault, hours(24 * faulty_day).date(), fault) for fault in ("frozen", "lost_docks", "miscounted", "off_rhythm")
+        (fault, hours(24 * faulty_day).date(), fault) for fault in faults
     ]
 
 
@@ -137,9 +143,11 @@ def test_causes_are_found_across_wordings_and_overlaps_count_once(spark):
         "Trains skip {place} following {cause} earlier today.",
     ]
     causes = ["a signal failure", "flooding", "a faulty train", "strike action"]
-    reasons = [text.format(cause=cause, place=place) for text, cause, place in product(wordings, causes, ["Elm Row", "Ødal"])]
+    places = ["Elm Row", "Ødal"]
+    reasons = [text.format(cause=cause, place=place) for text, cause, place in product(wordings, causes, places)]
     polls = [
-        line("Red", [notice("red", f"Status {n}", reason, (hours(0), hours(1)))]) for n, reason in enumerate([*reasons, None])
+        line("Red", [notice("red", f"Status {n}", reason, (hours(0), hours(1)))])
+        for n, reason in enumerate([*reasons, None])
     ]
     groups = time_by_cause(with_causes(lasting_incidents(frame(spark, "status_feed", polls))))
     assert rows_of(groups, "cause", "incidents", "disrupted_seconds") == sorted(

@@ -85,7 +85,7 @@ def test_spells_and_switches_match_the_covered_hours(spark, chance):
     frame = local_frame(spark, "key string, start bigint, end bigint", spans)
 
     spells = []
-    for (key, _, _), run in groupby(enumerate(sorted(covered)), lambda at: (at[1][0], at[1][1] // 24, at[1][1] - at[0])):
+    for (key, *_), run in groupby(enumerate(sorted(covered)), lambda at: (at[1][0], at[1][1] // 24, at[1][1] - at[0])):
         hours = [hour for _, (_, hour) in run]
         spells.append((key, hours[0] * HOUR, (hours[-1] + 1) * HOUR))
     assert rows_of(daily_spells(frame, ["key"]), "key", "start", "end") == spells
@@ -110,7 +110,8 @@ def test_a_long_range_is_complete(spark):
 
 def test_the_median_of_counts_is_exact(spark, chance):
     values = [(chance.choice(KEYS), chance.choice([0, 1, 5, 2**20, 2**21 + 1, -(2**40)])) for _ in range(40)]
-    histogram = local_frame(spark, "key string, value bigint, count bigint", [(*v, n) for v, n in Counter(values).items()])
+    counts = [(*value, count) for value, count in Counter(values).items()]
+    histogram = local_frame(spark, "key string, value bigint, count bigint", counts)
     expected = {key: median(value for (value,) in group) for key, group in by_key(values).items()}
     assert dict(median_of_counts(histogram, ["key"]).collect()) == expected
 
@@ -130,7 +131,9 @@ def test_top_rows_are_numbered_within_each_group(spark):
 def test_pivot_equals_grouping_the_exploded_attributes(spark, chance):
     def attribute():
         key, value, part = (chance.choice(options) for options in (["a", "b", "A", None], "19x", ["p", "p", "q", None]))
-        return None if chance.random() < 0.1 else {"key": key, "value": chance.choice([value, value, None]), "part": part}
+        if chance.random() < 0.1:
+            return None
+        return {"key": key, "value": chance.choice([value, value, None]), "part": part}
 
     lists = [None, *([attribute() for _ in range(chance.randrange(5))] for _ in range(400))]
     expected = {}
@@ -156,7 +159,8 @@ def test_null_is_a_key_like_any_other_when_tables_are_compared(spark):
 def test_versions_cover_a_history_without_gaps_and_repeat_returning_values(spark):
     values = [None, None, "A", "A", "B", "A"]
     sightings = [("k", minutes(1000 * n), value) for n, value in enumerate(values)] + [("k", minutes(4000), "A")]
-    history = versions(local_frame(spark, "key string, at timestamp_ntz, value string", sightings), ["key"], "at", ["value"])
+    frame = local_frame(spark, "key string, at timestamp_ntz, value string", sightings)
+    history = versions(frame, ["key"], "at", ["value"])
     spans = pairwise([minutes(0), minutes(2000), minutes(4000), minutes(5000), None])
     assert rows_of(history) == [
         ("k", number, value, start, end, end is None)

@@ -8,6 +8,7 @@ import pytest
 from kerbside.audits.raw_files import audit_files, quarantine_table
 from kerbside.plans.archive import archive_files, archive_table
 from kerbside.plans.landing import land
+from kerbside.plans.raw_store import RawFolder, raw_store
 from kerbside.plans.scans import scan_records, scan_status_periods
 from kerbside.sinks.raw_layer import write_files
 from kerbside.sources import raw_layer
@@ -35,7 +36,7 @@ def test_landing_stores_only_usable_payloads_and_leaves_them_unchanged(spark, tm
         response(6, "arrivals", NOON, "[]", "S4"),
         response(7, "bikepoint", NOON, '{"id": "lone"}'),
     ]
-    outcomes = land(frame(spark, "poll_responses", responses), str(tmp_path))
+    outcomes = land(frame(spark, "poll_responses", responses), RawFolder(spark, str(tmp_path)))
 
     verdicts = [outcome for _, outcome in rows_of(outcomes, "response_id", "outcome")]
     assert verdicts == ["replaced", "landed", "invalid", "failed", "failed", "empty", "landed"]
@@ -46,7 +47,7 @@ def test_landing_stores_only_usable_payloads_and_leaves_them_unchanged(spark, tm
     assert "arrivals: stored 2 records from 1 responses" in caplog.text
 
     before = data_files(tmp_path)
-    land(frame(spark, "poll_responses", responses), str(tmp_path))
+    land(frame(spark, "poll_responses", responses), RawFolder(spark, str(tmp_path)))
     assert data_files(tmp_path) == before
 
 
@@ -60,6 +61,16 @@ def test_odd_stop_ids_stay_inside_the_lake_and_are_read_back(spark, tmp_path):
     assert rows_of(raw_layer.read_files(spark, str(lake))) == sorted(tuple(file.values()) for file in files)
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_both_forms_of_the_raw_layer_give_back_the_files_of_a_feed_and_span(spark, tmp_path, packed):
+    polls = [raw_file("bikepoint", minutes(at), "[{}]") for at in (-1440, -15, 0, 1440, 1455)]
+    files = [*polls, raw_file("tubestatus", NOON, "[{}]"), {"file_path": "raw/bikepoint/notes", "file_text": "to do"}]
+    raw = raw_store(spark, str(tmp_path), packed)
+    assert [raw.write(frame(spark, "raw_files", batch)) for batch in (files[:3], files, files)] == [3, 4, 0]
+    assert rows_of(raw.read()) == sorted(tuple(file.values()) for file in files)
+    assert rows_of(raw.read(BIKES, NOON, minutes(1455))) == [tuple(file.values()) for file in polls[2:4]]
+
+
 def test_bad_files_are_counted_and_give_no_records(spark, tmp_path, caplog):
     files = [
         raw_file("arrivals", minutes(0), [prediction("a", NOON), prediction("a", NOON)], "S1"),

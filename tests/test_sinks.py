@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, datetime
 from itertools import permutations
 
 import pyarrow.parquet as pq
@@ -77,6 +77,16 @@ def test_a_batch_opens_only_the_partitions_of_its_own_dates(spark, rows, folder)
     assert AppendTable(spark, str(folder), DATED, partition="date").append_new(rows(("c", 1, TUESDAY))) == (1, 1)
 
 
+def test_reads_can_be_narrowed_to_a_span_of_time(spark, rows, folder):
+    schema = "id int, at timestamp_ntz, date date"
+    stored = [(n, datetime(2026, 3, 28 + n // 3, 1 + n % 3, 30), date(2026, 3, 28 + n // 3)) for n in range(9)]
+    table = AppendTable(spark, str(folder), schema, partition="date", time="at")
+    assert table.append_new(rows(*stored[:5], schema=schema)) == (5, 5)
+    assert table.append_new(rows(*stored[4:], schema=schema)) == (5, 4)
+    assert rows_of(table.read_around(rows(stored[2], stored[4], schema=schema))) == stored[2:5]
+    assert rows_of(table.read_since(stored[4][1])) == stored[4:]
+
+
 def test_tasks_left_by_a_dead_writer_are_never_read_or_adopted(appended, rows, folder):
     leftover = str(folder / "_temporary" / "0" / "task_0_0000_m_000000")
     rows(("a", 1, MONDAY)).write.parquet(leftover, partitionBy=appended.partition)

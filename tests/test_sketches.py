@@ -36,7 +36,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 def test_days_can_be_summarised_one_by_one_and_again(spark, tmp_path):
     table = summary_table(spark, str(tmp_path / "summaries"))
     for day, calls in ((0, ["a"]), (6, ["", "b"]), (7, ["b"]), (0, ["a", ""])):
-        store_daily_summaries(table, frame(spark, "arrival_feed", [prediction(c, NOON, minutes(1440 * day)) for c in calls]))
+        feed = [prediction(call, NOON, minutes(1440 * day)) for call in calls]
+        store_daily_summaries(table, frame(spark, "arrival_feed", feed))
     weeks = rows_of(rolling_distinct_counts(table.current()), "landing_date", "feed_rows", "calls", "calls_7d")
     assert [week[1:] for week in weeks] == [(2, 2, 2), (2, 2, 3), (1, 1, 2)]
 

@@ -159,7 +159,8 @@ def test_a_file_is_taken_however_old_it_is(spark, tmp_path):
 
 def test_a_file_that_spoils_a_reading_brings_back_the_one_before(spark, tmp_path):
     def deliver(at, name, values, observed):
-        write_raw_files(tmp_path, [raw_file("bikepoint", minutes(at), [dock("D1", name, attributes(values, observed))])])
+        records = [dock("D1", name, attributes(values, observed))]
+        write_raw_files(tmp_path, [raw_file("bikepoint", minutes(at), records)])
 
     def catch_up():
         live.catch_up(raw_layer.stream_files(spark, str(tmp_path)))

@@ -22,8 +22,10 @@ def load_arrivals(warehouse, rows, run_no) -> dict[str, int]:
     return {load.table_name: load.new_rows for load in loads}
 
 
-def test_a_run_fills_the_lake_and_a_rerun_touches_no_file(spark, warehouse, tmp_path, caplog):
+@pytest.mark.parametrize("packed", [False, True])
+def test_a_run_fills_the_lake_and_a_rerun_touches_no_file(spark, tmp_path, caplog, packed):
     caplog.set_level(logging.INFO, "kerbside")
+    warehouse = Warehouse(spark, str(tmp_path), packed=packed)
     responses = frame(spark, "poll_responses", RESPONSES)
     assert warehouse.run(responses, 1) == [(1, *table, size, size) for table, size in STAR_SIZES.items()]
     assert "refined/bikepoint/fact_bike: 3 rows in the batch, 3 new" in caplog.text
@@ -69,7 +71,8 @@ def test_changed_keys_keep_their_history_and_sql_sees_the_newest(spark, warehous
     load_arrivals(warehouse, [prediction("a", minutes(800), minutes(15), station_name="Renamed")], 2)
     warehouse.register_views()
 
-    assert rows_of(spark.table("arrivals_fact_arrival"), "run_no", "date") == [(1, date(2026, 3, 25)), (2, date(2026, 3, 26))]
+    versions = rows_of(spark.table("arrivals_fact_arrival"), "run_no", "date")
+    assert versions == [(1, date(2026, 3, 25)), (2, date(2026, 3, 26))]
     newest = "arrivals_fact_arrival_newest JOIN arrivals_dim_station_newest USING (station_id)"
     assert rows_of(spark.sql(f"SELECT time_id, station_name FROM {newest}")) == [(2026032601, "Renamed")]
     findings = check_references(warehouse.read).where("ambiguous_rows > 0")
