@@ -24,6 +24,11 @@ def _utc(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land logged responses in the lake, then transform and load its raw layer."""
     warehouse = Warehouse(spark, args.lake, packed=args.packed)
@@ -37,7 +42,7 @@ def _refine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Take over star tables that another loader wrote as unpartitioned Parquet."""
+    """Take over the star tables of another loader, or compact those of another lake."""
     return load_report(spark, Warehouse(spark, args.lake).adopt(args.source))
 
 
@@ -95,6 +100,7 @@ def _catalog_text() -> str:
 def _parser() -> argparse.ArgumentParser:
     options = {
         "--master": {"help": "Spark master, such as 'local[*]'; leave it out under spark-submit"},
+        "--conf": {"action": "append", "default": [], "type": _setting, "help": "a Spark setting, as KEY=VALUE"},
         "--save": {"help": "write the result as Parquet to this new folder instead of showing it"},
         "--show": {"type": int, "default": 50, "help": "how many rows of the result to show"},
         "--lake": {"required": True, "help": "the folder that holds raw/, refined/, live/ and archive/"},
@@ -119,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def equip(command: argparse.ArgumentParser, handler: Callable, *names: str) -> None:
         command.set_defaults(handler=handler)
-        for name in (*names, "--master", "--save", "--show"):
+        for name in (*names, "--master", "--conf", "--save", "--show"):
             command.add_argument(name, **options[name])
 
     parser = argparse.ArgumentParser(prog="kerbside", description="A Spark warehouse for public-transport feeds.")
@@ -145,7 +151,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)
-    result = args.handler(SparkSession.getActiveSession() or build_session(args.master), args)
+    spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
+    result = args.handler(spark, args)
     if args.save:
         result.write.parquet(args.save)
     else:

@@ -12,7 +12,7 @@ from contextlib import nullcontext
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside import folders
@@ -23,7 +23,7 @@ from kerbside.operators.reshape import union_all, with_costly_columns
 from kerbside.plans.landing import land
 from kerbside.plans.raw_store import raw_store
 from kerbside.scratch import cached
-from kerbside.sinks.append_table import AppendTable
+from kerbside.sinks.append_table import AppendCounts, AppendTable
 from kerbside.sources import raw_layer
 from kerbside.star.model import Star, StarTable
 from kerbside.star.registry import STARS, TABLES
@@ -113,17 +113,19 @@ class Warehouse:
         with stage("transform and load"):
             return [load for loads in for_each(self.spark, records, load_feed) for load in loads]
 
-    def adopt(self, source: str, run_no: int = 0) -> list[TableLoad]:
-        """Copy in the tables that another loader left as plain Parquet under ``<source>/<feed>/<table>``.
+    def adopt(self, source: str) -> list[TableLoad]:
+        """Copy in the star tables that lie as Parquet under ``<source>/<feed>/<table>``, in few large files.
 
-        Rows that the lake already holds are skipped, and later runs do not append the adopted ones again.
+        They may come from another loader, whose rows count as run 0, or from a lake whose many small files need
+        compacting. Rows that this lake already holds are skipped.
         """
 
         def adopt_table(entry: tuple[str, StarTable]) -> TableLoad:
             feed, table = entry
             stored = self.spark.read.parquet(f"{source}/{feed}/{table.name}")
-            typed = stored.select(*(F.col(name).cast(data_type) for name, data_type in table.columns.items()))
-            return self._append(feed, table, typed, run_no)
+            run_no = F.col("run_no") if "run_no" in stored.columns else F.lit(0)
+            typed = stored.withColumns({name: F.col(name).cast(kind) for name, kind in table.columns.items()})
+            return TableLoad(0, feed, table.name, *self._append(feed, table, typed, run_no))
 
         present = [
             (feed, table) for feed, table in TABLES if folders.exists(self.spark, f"{source}/{feed}/{table.name}")
@@ -138,17 +140,20 @@ class Warehouse:
         if records is None:
             log.warning("Feed %s has no records and is skipped", feed)
             return []
-        with (cached if star.cache_clean else nullcontext)(star.clean(records)) as clean:
-            return for_each(
-                self.spark, star.tables, lambda table: self._append(feed, table, table.select(clean), run_no)
-            )
-
-    def _append(self, feed: str, table: StarTable, rows: DataFrame, run_no: int) -> TableLoad:
-        identified = with_costly_columns(rows.select(*table.columns), {"id": self.row_hash(*table.columns)})
-        batch = identified.withColumn("run_no", F.lit(run_no).cast("int"))
+
+        def load_table(table: StarTable) -> TableLoad:
+            return TableLoad(run_no, feed, table.name, *self._append(feed, table, table.select(clean), F.lit(run_no)))
+
+        clean = star.clean(records)
+        with cached(clean) if star.cache_clean else nullcontext():
+            return for_each(self.spark, star.tables, load_table)
+
+    def _append(self, feed: str, table: StarTable, rows: DataFrame, run_no: Column) -> AppendCounts:
+        numbered = rows.select(*table.columns, run_no.cast("int").alias("run_no"))
+        batch = with_costly_columns(numbered, {"id": self.row_hash(*table.columns)})
         if table.is_fact:
             batch = batch.withColumn("date", table.storage_date())
-        return TableLoad(run_no, feed, table.name, *self.storage(feed, table).append_new(batch))
+        return self.storage(feed, table).append_new(batch)
 
     def stored_ids(self) -> DataFrame:
         """``feed``, ``table_name``, ``id`` and ``run_no`` of every stored row."""

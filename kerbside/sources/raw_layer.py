@@ -26,7 +26,7 @@ from kerbside.functions.times import instant
 from kerbside.operators.quality import first_that_applies
 from kerbside.operators.reshape import with_costly_columns
 from kerbside.sources.feeds import ARRIVALS, FEEDS, Feed, json_name
-from kerbside.sources.tables import RAW_FILE_SCHEMA, STREAM_OPTIONS
+from kerbside.sources.tables import EVERY_FILE, RAW_FILE_SCHEMA
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +37,8 @@ _PATH = rf"(?s)^{RAW}/({'|'.join(feed.name for feed in FEEDS)})/(.*/)?\1_(\d{{8}
 _STAMP = r"(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)"
 _SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# A stream works through a backlog in micro-batches of this many files.
+_BATCH_FILES = 500_000
 
 
 def landing_key(feed: Column, stop_id: Column, polled_at: Column) -> Column:
@@ -71,9 +73,9 @@ def read_files(spark: SparkSession, lake: str, feed: Feed | None = None) -> Data
 
 def stream_files(spark: SparkSession, lake: str) -> DataFrame:
     """The files of the raw layer as a stream, which delivers each path once."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**STREAM_OPTIONS)
+    reader = spark.readStream.schema(_BINARY_FILE).options(maxFilesPerTrigger=_BATCH_FILES, **EVERY_FILE)
     # As a glob, the folder may still be missing when the stream starts.
-    return _as_file_rows(reader.load(f"{lake}/{{{RAW}}}"), lake)
+    return _as_file_rows(reader.load(f"{lake}/{{{RAW}}}", "binaryFile"), lake)
 
 
 def landing_time() -> Column:

@@ -10,13 +10,10 @@ RESPONSE_SCHEMA = (
     "response_id bigint, feed string, stop_id string, polled_at timestamp_ntz, http_status int, payload string"
 )
 
-STREAM_OPTIONS = {
-    # A backlog is worked through in micro-batches of about this many bytes of input.
-    "maxBytesPerTrigger": 64 << 30,
-    # By default a stream would skip a file that is moved in more than a week after it was written.
-    "maxFileAge": "36500d",
-    "recursiveFileLookup": True,
-}
+# By default a stream would skip sub-folders, and files that are moved in over a week after they were written.
+EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+# A stream works through a backlog in micro-batches of about this many bytes of input.
+_BATCH_BYTES = 64 << 30
 
 
 def record_schema(feed: Feed) -> StructType:
@@ -40,8 +37,9 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=_BATCH_BYTES, **EVERY_FILE)
     # A stream refuses the path of a single file or a missing folder, but takes a glob that matches it.
-    return spark.readStream.schema(schema).options(**STREAM_OPTIONS).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def stream_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

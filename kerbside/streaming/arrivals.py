@@ -17,7 +17,7 @@ from kerbside.sources.feeds import ARRIVALS
 from kerbside.sources.tables import record_schema, stream_feed
 from kerbside.star.arrivals import FACT, with_time_id
 from kerbside.streaming.job import StreamJob
-from kerbside.streaming.warehouse import newest_wins_table
+from kerbside.streaming.stars import newest_wins_table
 
 BOARD_LENGTH = 3
 SLOTS_PER_WINDOW = HOUR // QUARTER_HOUR

@@ -158,8 +158,8 @@ def test_a_file_is_taken_however_old_it_is(spark, tmp_path):
 
 
 def test_a_file_that_spoils_a_reading_brings_back_the_one_before(spark, tmp_path):
-    def deliver(at, name, values, observed):
-        records = [dock("D1", name, attributes(values, observed))]
+    def deliver(at, name, values, observed, station="D1"):
+        records = [dock(station, name, attributes(values, observed))]
         write_raw_files(tmp_path, [raw_file("bikepoint", minutes(at), records)])
 
     def catch_up():
@@ -174,6 +174,8 @@ def test_a_file_that_spoils_a_reading_brings_back_the_one_before(spark, tmp_path
     assert catch_up() == [["New Quay"], [24, 25], [5, 6]]
     deliver(30, "New Quay", [1, 7, 4, 10, 6, 0], NOON)
     assert catch_up() == [["Old Quay"], [24], [5]]
+    deliver(45, "Pier", [2, 1, 1, 99, 1, 0], minutes(-2000), station="D2")
+    assert catch_up() == [["Old Quay"], [24], [5]], "another station's bad reading leaves the hour standing"
 
     before = data_files(tmp_path)
     live.catch_up(raw_layer.stream_files(spark, str(tmp_path)))

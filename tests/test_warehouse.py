@@ -95,3 +95,12 @@ def test_adopted_rows_are_not_loaded_again(spark, warehouse, tmp_path):
     assert load_arrivals(warehouse, PREDICTIONS, 1)["fact_arrival"] == 3
     with pytest.raises(FileNotFoundError):
         warehouse.adopt(f"{tmp_path}/nowhere")
+
+
+def test_adopting_a_lake_compacts_it_and_keeps_its_history(spark, warehouse, tmp_path):
+    for run_no in (1, 2):
+        load_arrivals(warehouse, [prediction("a", NOON, minutes(run_no), vehicle_id=f"V{run_no}")], run_no)
+    compacted = Warehouse(spark, f"{tmp_path}/compacted")
+    compacted.adopt(f"{tmp_path}/refined")
+    assert rows_of(compacted.stored_ids()) == rows_of(warehouse.stored_ids())
+    assert [len(data_files(tmp_path / folder)) for folder in ("refined", "compacted")] == [7, 5]
