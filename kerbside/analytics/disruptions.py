@@ -68,6 +68,23 @@ def daily_availability(spans: DataFrame) -> DataFrame:
     )
 
 
+def reliability(spans: DataFrame) -> DataFrame:
+    """Each line's outages, which are unbroken stretches under any notice, and the mean time in and between them."""
+    outages = F.count_if(F.col("step") == 1)
+    disrupted = -F.sum(F.col("step") * F.col("second"))
+    in_between = F.max("second") - F.min("second") - disrupted
+    return (
+        coverage_switches(spans, ["line_id"])
+        .groupBy("line_id")
+        .agg(
+            outages.alias("outages"),
+            disrupted.alias("disrupted_seconds"),
+            (disrupted / outages).alias("mean_seconds_to_recover"),
+            F.try_divide(in_between, outages - 1).alias("mean_seconds_between"),
+        )
+    )
+
+
 def disrupted_line_counts(spans: DataFrame) -> DataFrame:
     """The stretches of time in which the number of disrupted lines is constant and above zero.
 
@@ -131,6 +148,11 @@ def line_disruption_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_availability(lasting_incidents(read_feed(spark, data_dir, STATUS)))
 
 
+def line_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each line tends to run between disruptions, and how long it takes to recover."""
+    return reliability(lasting_incidents(read_feed(spark, data_dir, STATUS)))
+
+
 def concurrent_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines were disrupted at the same time, as a timeline."""
     return disrupted_line_counts(lasting_incidents(read_feed(spark, data_dir, STATUS)))

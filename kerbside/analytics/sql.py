@@ -157,6 +157,17 @@ DAILY_AVAILABILITY = f"""
     FROM spells GROUP BY line_id, date
 """
 
+OUTAGE_STATISTICS = f"""
+    SELECT line_id, 1 + count(*) FILTER (gap > 0) AS outages,
+           (date_diff('second', min(starts_at), max(ends_at)) - sum(gap))::BIGINT AS disrupted_seconds,
+           disrupted_seconds / outages AS mean_seconds_to_recover, avg(gap) FILTER (gap > 0) AS mean_seconds_between
+    FROM (
+        SELECT *, greatest(date_diff('second', max(ends_at) OVER earlier, starts_at), 0) AS gap
+        FROM ({LASTING_INCIDENTS})
+        WINDOW earlier AS (PARTITION BY line_id ORDER BY starts_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    ) GROUP BY line_id
+"""
+
 DISRUPTED_LINE_COUNTS = f"""
     WITH spans AS ({LASTING_INCIDENTS}),
     counted AS (
@@ -274,12 +285,21 @@ RUN_TIMES = f"""
     ) GROUP BY line_id, from_station_id, to_station_id, day_part
 """
 
+_CALLS_BY_TRIP = f"""
+    SELECT *, count(*) FILTER (NOT hops_on) OVER (
+        PARTITION BY vehicle_id, line_id, direction ORDER BY arrives_at DESC, fact_arrival_id DESC) AS trip
+    FROM ({VEHICLE_CALLS})
+"""
+
+STOP_TIMES = f"""
+    SELECT vehicle_id, line_id, direction, min(arrives_at) OVER one_trip AS trip_starts_at,
+           row_number() OVER (one_trip ORDER BY arrives_at) AS call_no, station_id, arrives_at
+    FROM ({_CALLS_BY_TRIP}) WINDOW one_trip AS (PARTITION BY vehicle_id, line_id, direction, trip)
+    QUALIFY count(*) OVER one_trip > 1
+"""
+
 STOP_SEQUENCES = f"""
-    WITH numbered AS (
-        SELECT *, count(*) FILTER (NOT hops_on) OVER (
-            PARTITION BY vehicle_id, line_id, direction ORDER BY arrives_at DESC, fact_arrival_id DESC) AS trip
-        FROM ({VEHICLE_CALLS})
-    ),
+    WITH numbered AS ({_CALLS_BY_TRIP}),
     trips AS (
         SELECT line_id, direction, string_agg(station_id, '>' ORDER BY arrives_at) AS stop_sequence,
                count(*)::INT AS stop_count

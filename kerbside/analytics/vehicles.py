@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from kerbside import scratch
 from kerbside.cleaning.arrivals import RUN, final_arrivals, hops, with_trips
 from kerbside.functions.text import all_filled
-from kerbside.functions.times import date_of, from_seconds, is_weekend, period_no
+from kerbside.functions.times import DAY, date_of, from_seconds, is_weekend, period_no
+from kerbside.operators.sequences import Timeline
 from kerbside.sources.feeds import ARRIVALS
 from kerbside.sources.tables import read_feed
 
@@ -84,6 +85,26 @@ def stop_sequences(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def stop_times(arrivals: DataFrame) -> DataFrame:
+    """One row per call of every trip, numbered along the trip. A trip is known by its run and its start."""
+    moves = scratch.checkpoint(with_trips(hops(arrivals)))
+    along_trip = Timeline([*RUN, "trip_start"], ["departs"], period_no("departs", DAY))
+    # Each hop gives the call that it reaches; the first of a trip also gives the one that it leaves.
+    calls = along_trip.with_running_sum(moves, "hop_no", F.lit(1)).selectExpr(
+        *RUN,
+        "trip_start",
+        """stack(2, if(starts_trip, 1L, NULL), from_station_id, departs, hop_no + 1, to_station_id, arrives)
+           AS (call_no, station_id, second)""",
+    )
+    return calls.dropna(subset="call_no").select(
+        *RUN,
+        from_seconds("trip_start").alias("trip_starts_at"),
+        "call_no",
+        "station_id",
+        from_seconds("second").alias("arrives_at"),
+    )
+
+
 def fleet_sizes(arrivals: DataFrame) -> DataFrame:
     """The vehicles that each line used per day, and the most that it used within one clock hour.
 
@@ -125,6 +146,11 @@ def route_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return stop_sequences(_read_arrivals(spark, data_dir))
 
 
+def observed_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timetable as it was really run: every trip with its calls in order, for comparing with the plan."""
+    return stop_times(_read_arrivals(spark, data_dir))
+
+
 def peak_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet that each line needed on each day and in its busiest hour."""
     return fleet_sizes(_read_arrivals(spark, data_dir))

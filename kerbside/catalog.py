@@ -111,6 +111,7 @@ JOBS_BY_SUBJECT = {
         disruptions.disruption_incidents,
         disruptions.disruption_end_revisions,
         disruptions.line_disruption_daily,
+        disruptions.line_reliability,
         disruptions.concurrent_disruptions,
         disruptions.disruption_reason_terms,
         disruptions.arrivals_during_disruptions,
@@ -122,6 +123,7 @@ JOBS_BY_SUBJECT = {
         vehicles.vehicle_duties,
         vehicles.segment_run_times,
         vehicles.route_patterns,
+        vehicles.observed_timetable,
         vehicles.peak_vehicles,
         predictions.prediction_drift,
         predictions.vanished_predictions,

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTERS = set("*?[]{}")
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -19,9 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The qualified paths that match a glob pattern, in text order."""
-    filesystem, location = _resolve(spark, pattern)
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The qualified paths under a folder that match a glob pattern, in text order."""
+    if _GLOB_CHARACTERS & set(folder):
+        raise ValueError(f"Spark would read {folder} as a pattern rather than as a folder")
+    filesystem, location = _resolve(spark, f"{folder}/{pattern}")
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 

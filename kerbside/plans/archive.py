@@ -1,4 +1,7 @@
-"""The archive: the many small files of the raw layer as typed Parquet, by feed and landing date."""
+"""The archive: the many small files of the raw layer as typed Parquet, by feed and landing date.
+
+``<lake>/archive`` is a data folder with the three feed tables, so every report and model can be run on it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +21,10 @@ _ORIGIN = "file_path string, record_no int, stop_id string, landed_at timestamp_
 
 
 def archive_table(spark: SparkSession, lake: str, feed: Feed) -> AppendTable:
-    """A feed's archived records. They can be passed to any function that takes the feed's table."""
+    """A feed's archived records, each with the file and position that it came from."""
+    path, keys = f"{lake}/archive/{feed.table}.parquet", ["file_path", "record_no"]
     schema = StructType([*feed.schema, *as_struct(_ORIGIN)])
-    keys = ["file_path", "record_no"]
-    return AppendTable(spark, f"{lake}/archive/{feed.name}", schema, keys, partition="landing_date", time="landed_at")
+    return AppendTable(spark, path, schema, keys, partition="landing_date", time="landed_at")
 
 
 def archive_files(files: DataFrame, lake: str) -> None:

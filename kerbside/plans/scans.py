@@ -1,16 +1,23 @@
-"""Flat, unvalidated views of the raw layer, for tracing any value back to its place in a file."""
+"""Flat, unvalidated views of the raw layer, for tracing any value back to its place in a file.
+
+The jobs read the ``raw`` folder of their data folder. If that holds a table of raw files instead, the feed's files
+are first unpacked into a scratch folder, unless ``packed`` says to parse them where they are.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside import folders
+from kerbside.plans.raw_store import RawFolder
 from kerbside.plans.replays import restore_raw_layer
 from kerbside.sources import raw_layer
 from kerbside.sources.feeds import ARRIVALS, BIKES, STATUS, Feed
+from kerbside.sources.tables import read_raw_file_table
 
 
-def scan_records(spark: SparkSession, lake: str, feed: Feed) -> DataFrame:
+def scan_records(files: DataFrame, feed: Feed) -> DataFrame:
     """The records of a feed's raw files. The files are read once; corrupt ones are counted and skipped."""
-    return raw_layer.staged_records(raw_layer.locate(raw_layer.read_files(spark, lake, feed)), feed)
+    return raw_layer.staged_records(raw_layer.locate(files), feed)
 
 
 def _unnest(rows: DataFrame, elements: str, name: str) -> DataFrame:
@@ -19,9 +26,9 @@ def _unnest(rows: DataFrame, elements: str, name: str) -> DataFrame:
     return rows.select("*", F.posexplode(elements).alias(number, name)).withColumn(number, F.col(number) + 1)
 
 
-def scan_bike_properties(spark: SparkSession, lake: str) -> DataFrame:
+def scan_bike_properties(files: DataFrame) -> DataFrame:
     """One row per attribute of a docking station."""
-    return _unnest(scan_records(spark, lake, BIKES), "additional_properties", "property").select(
+    return _unnest(scan_records(files, BIKES), "additional_properties", "property").select(
         "file_path",
         "record_no",
         "property_no",
@@ -34,9 +41,9 @@ def scan_bike_properties(spark: SparkSession, lake: str) -> DataFrame:
     )
 
 
-def scan_status_periods(spark: SparkSession, lake: str) -> DataFrame:
+def scan_status_periods(files: DataFrame) -> DataFrame:
     """One row per validity period of a line's status."""
-    statuses = _unnest(scan_records(spark, lake, STATUS), "line_statuses", "status")
+    statuses = _unnest(scan_records(files, STATUS), "line_statuses", "status")
     return _unnest(statuses, "status.validity_periods", "period").select(
         "file_path",
         "record_no",
@@ -53,16 +60,23 @@ def scan_status_periods(spark: SparkSession, lake: str) -> DataFrame:
     )
 
 
-def scan_arrival_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def _files_of(spark: SparkSession, data_dir: str, feed: Feed, packed: bool) -> DataFrame:
+    if packed:
+        return read_raw_file_table(spark, data_dir)
+    has_table = folders.exists(spark, f"{data_dir}/raw_files.parquet")
+    return RawFolder(spark, restore_raw_layer(spark, data_dir, feed=feed) if has_table else data_dir).read(feed)
+
+
+def scan_arrival_files(spark: SparkSession, data_dir: str, packed: bool = False) -> DataFrame:
     """Every prediction in the files of all stop folders, with its file, position, stop and landing time."""
-    return scan_records(spark, restore_raw_layer(spark, data_dir, feed=ARRIVALS), ARRIVALS)
+    return scan_records(_files_of(spark, data_dir, ARRIVALS, packed), ARRIVALS)
 
 
-def scan_bike_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_bike_files(spark: SparkSession, data_dir: str, packed: bool = False) -> DataFrame:
     """Every station attribute in the bike files, with its file, positions and landing time."""
-    return scan_bike_properties(spark, restore_raw_layer(spark, data_dir, feed=BIKES))
+    return scan_bike_properties(_files_of(spark, data_dir, BIKES, packed))
 
 
-def scan_status_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_status_files(spark: SparkSession, data_dir: str, packed: bool = False) -> DataFrame:
     """Every validity period in the status files, with its file, positions and landing time."""
-    return scan_status_periods(spark, restore_raw_layer(spark, data_dir, feed=STATUS))
+    return scan_status_periods(_files_of(spark, data_dir, STATUS, packed))

@@ -115,7 +115,7 @@ class AppendTable:
         return days.withColumn("date", F.col("date").cast("string")).collect()
 
     def _read_days(self, days: Sequence[Row]) -> DataFrame:
-        entries = {path.rpartition("/")[2]: path for path in folders.matching(self.spark, f"{self.path}/[!_.]*")}
+        entries = {path.rpartition("/")[2]: path for path in folders.matching(self.spark, self.path, "[!_.]*")}
         if not all(name.startswith(f"{self.partition}=") for name in entries):
             raise ValueError(f"{self.path} holds files outside its {self.partition} partitions")
         wanted = {f"{self.partition}={day.date or _NO_DATE}" for day in days}

@@ -83,17 +83,17 @@ class SnapshotTable(ABC):
         return counts
 
     def _live_generation(self) -> str | None:
-        snapshots = folders.matching(self.spark, f"{self.path}/generation=*/{WRITE_NO.name}=0/_SUCCESS")
+        snapshots = folders.matching(self.spark, self.path, f"generation=*/{WRITE_NO.name}=0/_SUCCESS")
         return max((_parent(_parent(marker)) for marker in snapshots), key=_number, default=None)
 
     def _live_folders(self) -> list[str]:
         """The finished writes of the newest generation, its snapshot first."""
         generation = self._live_generation()
-        markers = folders.matching(self.spark, f"{generation}/*/_SUCCESS") if generation else []
+        markers = folders.matching(self.spark, generation, "*/_SUCCESS") if generation else []
         return sorted(map(_parent, markers), key=_number)
 
     def _unused_folder(self, parent: str, label: str) -> str:
-        taken = folders.matching(self.spark, f"{parent}/{label}=*")
+        taken = folders.matching(self.spark, parent, f"{label}=*")
         return f"{parent}/{label}={1 + max(map(_number, taken), default=0)}"
 
     def _read(self, written: Sequence[str], *extra: StructField) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
+from kerbside.frames import as_struct
 from kerbside.sources.feeds import Feed
 
 RAW_FILE_SCHEMA = "file_path string, file_text string"
@@ -21,19 +22,24 @@ def record_schema(feed: Feed) -> StructType:
     return StructType([*feed.schema, StructField("landed_at", TimestampNTZType())])
 
 
+def _read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
+    struct = as_struct(schema)
+    return spark.read.schema(struct).parquet(f"{data_dir}/{name}.parquet").selectExpr(*struct.names)
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """One row per record and poll."""
-    return spark.read.schema(record_schema(feed)).parquet(f"{data_dir}/{feed.table}.parquet")
+    return _read_table(spark, data_dir, feed.table, record_schema(feed))
 
 
 def read_raw_file_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per file of a raw layer, with its path and whole text."""
-    return spark.read.schema(RAW_FILE_SCHEMA).parquet(f"{data_dir}/raw_files.parquet")
+    return _read_table(spark, data_dir, "raw_files", RAW_FILE_SCHEMA)
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per answer of the feed service, as a poller logged it."""
-    return spark.read.schema(RESPONSE_SCHEMA).parquet(f"{data_dir}/poll_responses.parquet")
+    return _read_table(spark, data_dir, "poll_responses", RESPONSE_SCHEMA)
 
 
 def _stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:

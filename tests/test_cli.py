@@ -38,6 +38,7 @@ def test_raw_files_are_refined_streamed_and_archived(run, tmp_path):
     assert run("sql", "--lake", lake, "SELECT * FROM live_arrivals_fact_arrival").count() == 5
     archived = run("archive", "--lake", lake, "--before", "2026-03-25T18:00")
     assert rows_of(archived, "feed", "records") == [("arrivals", 4), ("bikepoint", 8), ("tubestatus", 6)]
+    assert run("job", "status_fact", "--data", f"{lake}/archive").count() == 3
 
 
 def test_a_packed_lake_is_landed_streamed_and_audited(run, tmp_path):

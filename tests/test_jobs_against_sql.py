@@ -76,6 +76,7 @@ STATEMENTS = {
     "disruption_incidents": cleaning.INCIDENTS,
     "disruption_end_revisions": analytics.END_REVISIONS,
     "line_disruption_daily": analytics.DAILY_AVAILABILITY,
+    "line_reliability": analytics.OUTAGE_STATISTICS,
     "concurrent_disruptions": analytics.DISRUPTED_LINE_COUNTS,
     "disruption_reason_terms": analytics.FREQUENT_TERMS,
     "arrivals_during_disruptions": analytics.SERVICE_DURING_INCIDENTS,
@@ -87,6 +88,7 @@ STATEMENTS = {
     "vehicle_duties": analytics.DUTIES,
     "segment_run_times": analytics.RUN_TIMES,
     "route_patterns": analytics.STOP_SEQUENCES,
+    "observed_timetable": analytics.STOP_TIMES,
     "peak_vehicles": analytics.FLEET_SIZES,
     "prediction_drift": analytics.DRIFT_BY_HORIZON,
     "vanished_predictions": analytics.VANISHING_RATES,

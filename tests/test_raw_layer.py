@@ -9,10 +9,10 @@ from kerbside.audits.raw_files import audit_files, quarantine_table
 from kerbside.plans.archive import archive_files, archive_table
 from kerbside.plans.landing import land
 from kerbside.plans.raw_store import RawFolder, raw_store
-from kerbside.plans.scans import scan_records, scan_status_periods
+from kerbside.plans.scans import scan_arrival_files, scan_bike_files, scan_status_files
 from kerbside.sinks.raw_layer import write_files
 from kerbside.sources import raw_layer
-from kerbside.sources.feeds import ARRIVALS, BIKES
+from kerbside.sources.feeds import BIKES
 from tests.support.compare import data_files, rows_of
 from tests.support.example_feeds import DOCKS, RAW_FILES
 from tests.support.rows import NOON, frame, minutes, prediction, raw_file, response, write_raw_files
@@ -80,7 +80,7 @@ def test_bad_files_are_counted_and_give_no_records(spark, tmp_path, caplog):
         raw_file("arrivals", minutes(45), "[]", "S1"),
         {"file_path": "raw/arrivals/S1/arrivals_20260325_130000.json.tmp", "file_text": '[{"id": "draft"}]'},
     ]
-    records = scan_records(spark, write_raw_files(tmp_path, files), ARRIVALS)
+    records = scan_arrival_files(spark, write_raw_files(tmp_path, files))
     assert rows_of(records, "stop_id", "landed_at", "record_no", "id") == [
         ("S1", NOON, 1, "a"),
         ("S1", NOON, 2, "a"),
@@ -92,13 +92,23 @@ def test_bad_files_are_counted_and_give_no_records(spark, tmp_path, caplog):
 @pytest.mark.parametrize("folder", ["raw", "raw/arrivals", "raw/arrivals/S1"])
 def test_a_missing_or_empty_feed_folder_gives_no_rows(spark, tmp_path, folder):
     (tmp_path / folder).mkdir(parents=True)
-    records = scan_records(spark, str(tmp_path), ARRIVALS)
+    records = scan_arrival_files(spark, str(tmp_path))
     assert records.isEmpty() and "expected_arrival" in records.columns
 
 
 def test_fields_that_no_file_has_cause_no_failure(spark, tmp_path):
     calm = raw_file("tubestatus", NOON, '[{"name": "Red", "lineStatuses": [{"validityPeriods": []}]}]')
-    assert scan_status_periods(spark, write_raw_files(tmp_path, [calm])).isEmpty()
+    assert scan_status_files(spark, write_raw_files(tmp_path, [calm])).isEmpty()
+
+
+def test_a_field_of_the_wrong_type_costs_only_its_own_value(spark, tmp_path):
+    odd = raw_file("arrivals", NOON, '[{"id": "a", "timeToStation": "soon", "lineId": "25"}, {"id": "b"}]', "S1")
+    records = scan_arrival_files(spark, write_raw_files(tmp_path, [odd]))
+    assert rows_of(records, "id", "time_to_station", "line_id") == [("a", None, "25"), ("b", None, None)]
+
+
+def test_a_table_of_raw_files_scans_the_same_packed_and_unpacked(spark, odd_dir):
+    assert rows_of(scan_bike_files(spark, odd_dir, packed=True)) == rows_of(scan_bike_files(spark, odd_dir))
 
 
 def test_unusable_files_are_quarantined_once(spark, tmp_path):
@@ -119,5 +129,5 @@ def test_the_archive_keeps_every_record_whole_and_only_once(spark, tmp_path):
 
     archived = archive_table(spark, str(tmp_path), BIKES).read().orderBy("file_path", "record_no").select(*DOCKS[0])
     assert archived.toArrow().to_pylist() == DOCKS + [{**DOCKS[0], "landed_at": minutes(24 * 60)}] * 2
-    folders = sorted(path.parent.name for path in data_files(tmp_path / "archive" / "bikepoint"))
+    folders = sorted(path.parent.name for path in data_files(tmp_path / "archive" / "bike_feed.parquet"))
     assert folders == ["landing_date=2026-03-25", "landing_date=2026-03-26"]

@@ -71,6 +71,11 @@ def test_files_outside_the_partitions_fail_the_load(spark, rows, folder):
         AppendTable(spark, str(folder), DATED, partition="date").append_new(rows(("a", 1, MONDAY)))
 
 
+def test_a_path_that_looks_like_a_pattern_is_refused_rather_than_read_as_empty(spark, tmp_path):
+    with pytest.raises(ValueError, match="as a pattern"):
+        KeyedTable(spark, f"{tmp_path}/table[1]", DATED, ["id"]).current()
+
+
 def test_a_batch_opens_only_the_partitions_of_its_own_dates(spark, rows, folder):
     (folder / f"date={MONDAY}").mkdir(parents=True)
     (folder / f"date={MONDAY}" / "unreadable.parquet").write_text("opening this made-up file would fail")
