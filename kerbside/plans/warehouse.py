@@ -8,7 +8,6 @@ changed keeps its earlier version too.
 import logging
 import time
 from collections.abc import Iterable, Mapping
-from contextlib import nullcontext
 from datetime import datetime
 from typing import NamedTuple
 
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from kerbside import folders
 from kerbside.frames import local_frame
 from kerbside.functions.hashing import RowHash, content_hash
+from kerbside.functions.times import instant
 from kerbside.operators.ranking import latest_per_key
 from kerbside.operators.reshape import union_all, with_costly_columns
 from kerbside.plans.landing import land
@@ -79,7 +79,9 @@ class Warehouse:
         return self.storage(feed, table).read()
 
     def run(self, responses: DataFrame, run_no: int, landed_since: datetime | None = None) -> list[TableLoad]:
-        """The whole job: land the responses, then transform and load the raw layer."""
+        """The whole job: land the responses, then transform and load the raw layer, all or from a given time on."""
+        if landed_since:
+            responses = responses.where(F.col("polled_at") >= instant(landed_since))
         with stage("extract"):
             land(responses, self.raw)
         return self.refine(run_no, landed_since, any_stop_folder=True)
@@ -145,11 +147,17 @@ class Warehouse:
             return TableLoad(run_no, feed, table.name, *self._append(feed, table, table.select(clean), F.lit(run_no)))
 
         clean = star.clean(records)
-        with cached(clean) if star.cache_clean else nullcontext():
+        if not star.cache_clean:
+            return for_each(self.spark, star.tables, load_table)
+        with cached(clean):
+            # Counting fills the cache once, before the tables would each start to.
+            clean_rows = clean.count()
+            log.info("Feed %s has %d clean rows", feed, clean_rows)
             return for_each(self.spark, star.tables, load_table)
 
     def _append(self, feed: str, table: StarTable, rows: DataFrame, run_no: Column) -> AppendCounts:
         numbered = rows.select(*table.columns, run_no.cast("int").alias("run_no"))
+        # As a plain column, the hash would be moved ahead of a dimension's own de-duplication, onto every feed row.
         batch = with_costly_columns(numbered, {"id": self.row_hash(*table.columns)})
         if table.is_fact:
             batch = batch.withColumn("date", table.storage_date())

@@ -116,7 +116,9 @@ class DisruptedPredictions(StreamJob):
         slot = ["line_id", "slot_start", "date"]
         notices = self.notices.read_around(batch).join(batch.select(*slot).distinct(), slot, "left_semi")
         # Once its size is known, a short list of notices is joined without shuffling the calls.
-        self.matches.append_new(self.calls.read_around(batch).join(scratch.materialize(notices), slot))
+        with scratch.cached(notices):
+            if notices.count():
+                self.matches.append_new(self.calls.read_around(batch).join(notices, slot))
 
     def current(self) -> DataFrame:
         return self.matches.read().select("fact_arrival_id", "line_id", "slot_start", "status")

@@ -53,11 +53,11 @@ class LiveWarehouse(StreamJob):
         for_each(self.spark, STARS, absorb_feed)
 
     def current(self) -> DataFrame:
-        """``feed``, ``table_name`` and ``id`` of every current row."""
+        """``feed``, ``table_name`` and ``id`` of the current rows. Rows that share an id are listed once."""
         return union_all(
             self.read(feed, table).selectExpr(f"'{feed}' AS feed", f"'{table.name}' AS table_name", "id")
             for feed, table in TABLES
-        )
+        ).distinct()
 
 
 def stream_files_to_warehouse(

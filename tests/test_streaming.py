@@ -9,7 +9,7 @@ import pytest
 from kerbside.sources import raw_layer
 from kerbside.sources.feeds import ARRIVALS, BIKES, STATUS
 from kerbside.sources.tables import stream_feed, stream_raw_file_table, stream_responses
-from kerbside.star import bikes
+from kerbside.star import bikes, status
 from kerbside.star.sql import ARRIVAL_FACTS
 from kerbside.streaming import sql
 from kerbside.streaming.arrivals import DepartureBoards, LineWindows, LiveArrivalFacts, stream_arrival_fact
@@ -125,7 +125,7 @@ def test_a_late_success_cuts_an_alert_short(spark, tmp_path):
 
 def test_a_late_poll_moves_a_logged_change(spark, tmp_path):
     def poll(at, *statuses):
-        return line("Red", [notice(None, status, None) for status in statuses], minutes(at))
+        return line("Red", [notice(None, shown, None) for shown in statuses], minutes(at))
 
     job = StatusChanges(spark, str(tmp_path))
     absorb(job, "status_feed", [poll(0, "Good"), poll(30, "Slow", "Closed")])
@@ -180,3 +180,11 @@ def test_a_file_that_spoils_a_reading_brings_back_the_one_before(spark, tmp_path
     before = data_files(tmp_path)
     live.catch_up(raw_layer.stream_files(spark, str(tmp_path)))
     assert data_files(tmp_path) == before
+
+
+def test_current_rows_that_share_an_id_are_listed_once(spark, tmp_path):
+    open_ends = line("Red", [notice("red", "Suspended", "works", (NOON, None), (None, NOON))])
+    live = LiveWarehouse(spark, str(tmp_path))
+    ids = absorb(live, "raw_files", [raw_file("tubestatus", NOON, [open_ends])])
+    assert live.read("tubestatus", status.FACT).count() == 2
+    assert rows_of(ids, "table_name") == [("dim_line",), ("dim_time",), ("fact_status",)]

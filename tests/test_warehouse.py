@@ -8,7 +8,7 @@ from kerbside.functions.hashing import strict_hash
 from kerbside.plans.warehouse import Warehouse
 from kerbside.star import arrivals
 from tests.support.compare import data_files, rows_of
-from tests.support.example_feeds import DOCKS, LATE, PREDICTIONS, RAW_FILES, RESPONSES, STAR_SIZES
+from tests.support.example_feeds import DOCKS, LATE, PREDICTIONS, RESPONSES, STAR_SIZES
 from tests.support.rows import NOON, frame, minutes, prediction, raw_file, write_raw_files
 
 
@@ -45,9 +45,10 @@ def test_feeds_without_records_are_skipped_with_a_warning(warehouse, tmp_path, c
     assert "Feed arrivals has no records" in caplog.text and "Feed tubestatus has no records" in caplog.text
 
 
-def test_a_span_limits_the_files_that_are_refined(warehouse, tmp_path):
-    write_raw_files(tmp_path, RAW_FILES)
-    warehouse.refine(1, landed_since=LATE)
+def test_a_start_time_limits_what_is_landed_and_refined(spark, warehouse, tmp_path):
+    write_raw_files(tmp_path, [raw_file("arrivals", NOON, [prediction("landed earlier", NOON)], "S1")])
+    warehouse.run(frame(spark, "poll_responses", RESPONSES), 1, landed_since=LATE)
+    assert len(data_files(tmp_path / "raw")) == 3
     assert rows_of(warehouse.read("arrivals", arrivals.FACT), "fact_arrival_id") == [("a1",), ("a4",)]
 
 
