@@ -1,17 +1,20 @@
 """Audits of the arrivals feed, which enters the star without validation."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside import scratch
 from kerbside.cleaning.arrivals import plausible_predictions, predictions
 from kerbside.functions.hashing import content_hash, joined_text
-from kerbside.functions.times import DAY, HOUR, QUARTER_HOUR, parse_seconds, to_seconds
+from kerbside.functions.times import DAY, HOUR, QUARTER_HOUR, hour_key, parse_seconds, to_seconds
+from kerbside.operators.quality import any_null
 from kerbside.operators.ranking import group_for_sorting
-from kerbside.operators.reshape import union_all
+from kerbside.operators.reshape import union_all, with_costly_columns
 from kerbside.sources.feeds import ARRIVALS
 from kerbside.sources.tables import read_feed
-from kerbside.star.arrivals import DIM_LINE, DIM_STATION, FACT, with_time_id
+from kerbside.star.arrivals import DIM_LINE, DIM_STATION, FACT
 
 
 def field_profile(feed: DataFrame) -> DataFrame:
@@ -62,14 +65,29 @@ def reused_ids(feed: DataFrame) -> DataFrame:
     )
 
 
+def _able_to_collide(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The rows that may share their hashed text with a different row, found without shuffling the others.
+
+    A row without nulls or bars can be read back from its text. So its text can only be imitated by a row that has
+    a bar inside a value, and those are very rare.
+    """
+    has_bar = F.concat_ws("", *(name for name, kind in columns.items() if kind == "string")).contains("|")
+    is_ambiguous = any_null(columns) | has_bar
+    imitations = scratch.materialize(rows.where(has_bar).select(joined_text(*columns).alias("imitated")).distinct())
+    imitated = rows.where(~is_ambiguous).join(imitations, joined_text(*columns) == F.col("imitated"), "left_semi")
+    return rows.where(is_ambiguous).unionByName(imitated)
+
+
 def hash_collisions(feed: DataFrame) -> DataFrame:
     """The content hashes that several different candidate rows of a star table share."""
-    candidates = with_time_id(predictions(feed))
+    rows = predictions(feed)
+    timed = with_costly_columns(rows, {"second": parse_seconds("expected_arrival")})
+    facts = _able_to_collide(timed.withColumn("time_id", hour_key("second")), FACT.columns)
     variants = union_all(
         candidates.groupBy(*table.columns)
         .count()
         .select(F.lit(table.name).alias("table_name"), joined_text(*table.columns).alias("joined_text"), "count")
-        for table in (DIM_LINE, DIM_STATION, FACT)
+        for table, candidates in ((DIM_LINE, rows), (DIM_STATION, rows), (FACT, facts))
     )
     return (
         variants.groupBy("table_name", "joined_text")

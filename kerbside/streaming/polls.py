@@ -19,21 +19,27 @@ FAILURES_FOR_ALERT = 3
 _ORDER = ("polled_at", "response_id")
 
 
-def failure_runs(responses: DataFrame) -> DataFrame:
+def failure_runs(responses: DataFrame, begun: DataFrame) -> DataFrame:
     """Each source's runs of consecutive failures, of any length.
 
-    ``first`` and ``recovery`` are the places in the source's order of the run's first failure and of the
-    success that ended it. ``alerted_at`` is null for a run that is too short for an alert.
+    ``first``, ``last`` and ``recovery`` are the places in the source's order of the run's first and last failure
+    and of the success that ended it. ``alerted_at`` is null for a run that is too short for an alert. ``begun``
+    holds alerted runs that lead up to ``responses``; each takes part as a single row.
     """
     fails, place = F.col("fails"), F.struct(*_ORDER)
-    success = (~fails).cast("int")
-    sliced, timeline = balanced_timeline(responses.select(*SOURCE, *_ORDER, "fails"), SOURCE, _ORDER)
+    single = responses.withColumns({"failures": fails.cast("long"), "last": F.when(fails, place)})
+    shared = [*SOURCE, "failures", "last"]
+    rows = union_all([single.select(*shared, *_ORDER), begun.select(*shared, "first.*", "alerted_at")])
+
+    failed = F.col("failures") > 0
+    success = (~failed).cast("int")
+    sliced, timeline = balanced_timeline(rows, SOURCE, _ORDER)
     counted = timeline.with_running_sum(sliced, "successes", success)
     # The failures of a run and the success that ends it all come after the same number of successes.
     numbered = counted.withColumn("run_no", F.col("successes") - success)
     run = [*SOURCE, "run_no"]
     alerts = (
-        top_per_group(numbered.where(fails), run, _ORDER, FAILURES_FOR_ALERT)
+        top_per_group(numbered.where(failed), run, _ORDER, FAILURES_FOR_ALERT)
         .where(F.col("rank_no") == FAILURES_FOR_ALERT)
         .select(*run, F.col("polled_at").alias("alerted_at"))
     )
@@ -41,12 +47,13 @@ def failure_runs(responses: DataFrame) -> DataFrame:
         union_all([numbered, alerts])
         .groupBy(*run)
         .agg(
-            F.min(F.when(fails, place)).alias("first"),
-            F.max("alerted_at").alias("alerted_at"),
-            F.count_if(fails).alias("failures"),
-            F.max(F.when(~fails, place)).alias("recovery"),
+            F.min(F.when(failed, place)).alias("first"),
+            F.max("last").alias("last"),
+            F.min("alerted_at").alias("alerted_at"),
+            F.sum("failures").alias("failures"),
+            F.max(F.when(~failed, place)).alias("recovery"),
         )
-        .where(F.col("failures") > 0)
+        .where(failed)
         .drop("run_no")
     )
 
@@ -55,7 +62,8 @@ class PollAlerts(StreamJob):
     """An alert for every run of at least three failed requests, closed by the next success.
 
     A late response can lengthen a run or cut it in two. So a source's runs are worked out again from its
-    earliest response in the batch on, or from the start of the stored run that was going on at that point.
+    earliest response in the batch on, or from the start of the stored run that it falls into. An alerted run
+    that the batch merely follows is not read again, however long its source has been down.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -63,7 +71,8 @@ class PollAlerts(StreamJob):
         seen = "response_id bigint, feed string, stop_id string, polled_at timestamp_ntz, fails boolean, date date"
         place = "struct<polled_at: timestamp_ntz, response_id: bigint>"
         runs = f"""
-            feed string, stop_id string, first {place}, alerted_at timestamp_ntz, failures bigint, recovery {place}
+            feed string, stop_id string, first {place}, last {place},
+            alerted_at timestamp_ntz, failures bigint, recovery {place}
         """
         self.seen = AppendTable(spark, f"{folder}/seen", seen, ["response_id"], partition="date", time="polled_at")
         self.runs = KeyedTable(spark, f"{folder}/failure_runs", runs, [*SOURCE, "first"])
@@ -77,11 +86,12 @@ class PollAlerts(StreamJob):
         in_doubt = join_null_safe(self.runs.current(), earliest, SOURCE).where(
             F.col("recovery").isNull() | (F.col("recovery") >= F.col("since"))
         )
-        starts = earliest.unionByName(in_doubt.select(*SOURCE, F.col("first").alias("since")))
+        is_followed = F.col("alerted_at").isNotNull() & (F.col("last") < F.col("since"))
+        starts = earliest.unionByName(in_doubt.where(~is_followed).select(*SOURCE, F.col("first").alias("since")))
         with scratch.cached(starts.groupBy(*SOURCE).agg(F.min("since").alias("since"))) as reopened:
             recent = self.seen.read_since(reopened.agg(F.min("since.polled_at")).first()[0])
             responses = join_null_safe(recent, reopened, SOURCE).where(F.struct(*_ORDER) >= F.col("since"))
-            self.runs.revise(in_doubt, failure_runs(responses))
+            self.runs.revise(in_doubt, failure_runs(responses, in_doubt.where(is_followed)))
 
     def current(self) -> DataFrame:
         alerts = self.runs.current().where(F.col("alerted_at").isNotNull())

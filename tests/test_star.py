@@ -3,13 +3,14 @@
 from datetime import date
 from hashlib import sha256
 
+from kerbside.audits.arrivals import hash_collisions
 from kerbside.audits.bikes import rejected_readings
 from kerbside.cleaning.bikes import valid_readings
 from kerbside.frames import local_frame
 from kerbside.star import arrivals, bikes, status
 from tests.support.compare import rows_of
 from tests.support.example_feeds import DOCKS, LINES, PREDICTIONS
-from tests.support.rows import NOON, attributes, dock, frame, minutes
+from tests.support.rows import NOON, attributes, dock, frame, minutes, prediction
 
 DAY = date(2026, 3, 25)
 
@@ -96,3 +97,9 @@ def test_facts_that_share_an_id_share_their_storage_date(spark):
     twins = [("a", "S1", "V1", 60, None, 2026032517), ("a", "S1", "V1", 60, "2026032517", None)]
     facts = arrivals.FACT.identified(local_frame(spark, arrivals.FACT.ddl, twins))
     assert rows_of(facts.select("id", arrivals.FACT.storage_date())) == [(digest(*twins[0]), DAY)] * 2
+
+
+def test_a_complete_row_can_collide_with_one_that_has_bars_in_a_value(spark):
+    complete, imitation = prediction("a", NOON), prediction("a||S1", NOON, naptan_id=None)
+    collisions = hash_collisions(frame(spark, "arrival_feed", [complete, complete, imitation, prediction("b", NOON)]))
+    assert rows_of(collisions, "joined_text", "variants", "feed_rows") == [("a||S1||V1||600||25||2026032512", 2, 3)]

@@ -123,6 +123,15 @@ def test_a_late_success_cuts_an_alert_short(spark, tmp_path):
     assert absorb(job, "poll_responses", [response(9, "bikepoint", minutes(20), [])]).isEmpty()
 
 
+def test_a_long_outage_is_continued_without_reading_its_past(spark, tmp_path):
+    job, days = PollAlerts(spark, str(tmp_path)), [minutes(1440 * day) for day in range(6)]
+    absorb(job, "poll_responses", [response(n, "bikepoint", days[n], None, status=503) for n in range(3)])
+    (tmp_path / "seen" / "date=2026-03-25" / "unreadable.parquet").write_text("opening this made-up file would fail")
+
+    later = [response(n, "bikepoint", days[n], [], status=503 if n < 5 else 200) for n in range(3, 6)]
+    assert rows_of(absorb(job, "poll_responses", later)) == [(0, "bikepoint", None, days[0], days[2], 5, days[5])]
+
+
 def test_a_late_poll_moves_a_logged_change(spark, tmp_path):
     def poll(at, *statuses):
         return line("Red", [notice(None, shown, None) for shown in statuses], minutes(at))
