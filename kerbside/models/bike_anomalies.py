@@ -7,52 +7,75 @@ windows run over one station's hourly counts, of which there are at most 24 a da
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbside import scratch
 from kerbside.analytics.bikes import fill, hour_no, is_open, read_hourly_counts
-from kerbside.functions.times import is_weekend
+from kerbside.functions.times import HOUR, date_of, is_weekend
 from kerbside.operators.ranking import latest_per_key
 
 # A day is flagged when a symptom lies this many spreads above its usual level.
 FLAG_SCORE = 4.0
+# A symptom is not judged on a day with fewer hours in which it could be measured.
 FEWEST_HOURS_PER_DAY = 8
+# A station that sends nothing new for longer than this is taken to be out of the network rather than stuck.
+LONGEST_SILENCE_HOURS = 7 * 24
 
 # The least spread assumed for each symptom, so that a very steady station isn't flagged for a trifle.
-_LEAST_SPREAD = {"off_rhythm": 0.03, "lost_docks": 0.05, "frozen": 0.12, "miscounted": 0.08}
+_LEAST_SPREAD = {"off_rhythm": 0.03, "lost_docks": 0.05, "frozen": 0.12, "miscounted": 0.08, "silent": 0.08}
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
 
 
-def daily_symptoms(hourly: DataFrame) -> DataFrame:
-    """Four measures per station and day, each a mean over its hours.
+def hourly_symptoms(hourly: DataFrame) -> DataFrame:
+    """Five measures for each hour that a station reported on, or that it should have.
 
     ``off_rhythm`` is how far its fill was from the usual one for the hour and kind of day; ``lost_docks`` the
-    share of its usual docks that were missing; ``frozen`` whether the count was that of the hour before; and
-    ``miscounted`` whether the two kinds of bike failed to add up to the total.
+    share of its usual docks that were missing; ``frozen`` whether the count was that of the hour before;
+    ``miscounted`` whether the two kinds of bike failed to add up to the total; and ``silent`` whether it had sent
+    nothing new for two hours. Only the last can be measured in an hour without a report.
     """
+    numbered = scratch.materialize(hourly.withColumn("hour_no", hour_no()))
     station = Window.partitionBy("station_id")
     slot = Window.partitionBy("station_id", is_weekend("hour_start"), F.hour("hour_start"))
-    before = F.lag(F.struct(hour_no().alias("hour_no"), "bikes")).over(station.orderBy("hour_start"))
-    compared = hourly.withColumns({"usual_docks": F.median("total_docks").over(station), "before": before})
-    follows = is_open() & (F.col("before.hour_no") == hour_no() - 1)
-    symptoms = {
+    in_order = station.orderBy("hour_no")
+    compared = numbered.withColumns(
+        {
+            "usual_docks": F.median("total_docks").over(station),
+            "before": F.lag(F.struct("hour_no", "bikes")).over(in_order),
+            "next_report": F.lead("hour_no").over(in_order),
+        }
+    ).withColumn("usual_fill", F.median(fill()).over(slot))
+
+    now, age = F.col("hour_no"), F.col("age")
+    silence = F.coalesce(F.col("next_report") - 1, numbered.agg(F.max(now)).scalar()) - now
+    bridged = compared.withColumn("silence", F.when(silence <= LONGEST_SILENCE_HOURS, silence).otherwise(0))
+    reported = {
         "off_rhythm": F.abs(fill() - F.col("usual_fill")),
         "lost_docks": F.greatest(1 - F.try_divide("total_docks", "usual_docks"), F.lit(0.0)),
-        "frozen": F.when(follows, F.col("bikes") == F.col("before.bikes")),
+        "frozen": F.when(is_open() & (F.col("before.hour_no") == now - 1), F.col("bikes") == F.col("before.bikes")),
         "miscounted": F.col("standard_bikes").cast("long") + F.col("ebikes") != F.col("bikes"),
     }
-    return (
-        compared.withColumn("usual_fill", F.median(fill()).over(slot))
-        .groupBy("station_id", F.to_date("hour_start").alias("date"))
-        .agg(F.count("*").alias("hours"), *(F.avg(sign.cast("double")).alias(name) for name, sign in symptoms.items()))
+    return bridged.withColumn("age", F.explode(F.sequence(F.lit(0), "silence"))).select(
+        "station_id",
+        date_of((now + age) * HOUR).alias("date"),
+        (age == 0).alias("is_reported"),
+        *(F.when(age == 0, sign.cast("double")).alias(name) for name, sign in reported.items()),
+        (age >= 2).cast("double").alias("silent"),
     )
 
 
+def daily_symptoms(hourly: DataFrame) -> DataFrame:
+    """The mean of each symptom per station and day, and the number of ``hours`` that the station reported on."""
+    means = (F.when(F.count(name) >= FEWEST_HOURS_PER_DAY, F.avg(name)).alias(name) for name in _LEAST_SPREAD)
+    return hourly_symptoms(hourly).groupBy("station_id", "date").agg(F.count_if("is_reported").alias("hours"), *means)
+
+
 def score_days(hourly: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
     """Each station and day with its most unusual ``symptom``, and whether that is worth an inspection.
 
     A day with too few hours to judge is listed without a symptom or score.
     """
     day = ["station_id", "date", "hours"]
-    by_symptom = daily_symptoms(hourly).unpivot(day, list(_LEAST_SPREAD), "symptom", "level")
-    observed = F.when(F.col("hours") >= FEWEST_HOURS_PER_DAY, F.col("level"))
+    by_symptom = daily_symptoms(hourly).unpivot(day, list(_LEAST_SPREAD), "symptom", "observed")
+    observed = F.col("observed")
     quartiles = F.percentile(observed, [0.25, 0.5, 0.75]).over(Window.partitionBy("station_id", "symptom"))
     lower, usual, upper = (F.col("quartiles")[index] for index in range(3))
     least_spread = F.coalesce(*(F.when(F.col("symptom") == name, least) for name, least in _LEAST_SPREAD.items()))
@@ -61,7 +84,7 @@ def score_days(hourly: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
         "finding",
         F.when(
             observed.isNotNull(),
-            F.struct(score.alias("score"), "symptom", observed.alias("observed"), usual.alias("usual")),
+            F.struct(score.alias("score"), "symptom", observed, usual.alias("usual")),
         ),
     )
     return latest_per_key(scored, day, ["finding"]).select(

@@ -20,7 +20,7 @@ from kerbside.models.holdout import HOLDOUT_START
 from kerbside.models.incident_causes import UNEXPLAINED, disruption_cause_groups, time_by_cause, with_causes
 from kerbside.models.incident_duration import disruption_duration_model, predict_durations
 from tests.support import accuracy
-from tests.support.compare import rows_of, run_sql
+from tests.support.compare import assert_same_table, rows_of, run_sql
 from tests.support.rows import frame, line, notice, prediction
 
 MEASURES = {
@@ -121,14 +121,15 @@ def test_fewer_stations_than_clusters_are_all_assigned(spark):
 
 def test_planted_faults_are_flagged_and_healthy_days_are_not(spark):
     chance, faulty_day, rows = random.Random(1), 9, []
-    faults = ["frozen", "lost_docks", "miscounted", "off_rhythm"]
+    faults = ["frozen", "lost_docks", "miscounted", "off_rhythm", "silent"]
     for station, day, hour in product(["healthy", *faults], range(21), range(24)):
         fault = station if day == faulty_day else None
         swing = 12 * math.sin(hour / 24 * math.tau) * (-1 if fault == "off_rhythm" else 1)
         bikes = 20 if fault == "frozen" else round(20 + (0 if station == "frozen" else swing) + chance.uniform(-3, 3))
         docks = 36 if fault == "lost_docks" else 60
         standard = 0 if fault == "miscounted" else bikes
-        rows.append((station, hours(24 * day + hour), bikes, docks - bikes, docks, standard, 0))
+        if fault != "silent":
+            rows.append((station, hours(24 * day + hour), bikes, docks - bikes, docks, standard, 0))
 
     flagged = score_days(local_frame(spark, HOURLY, rows)).where("is_flagged")
     assert rows_of(flagged, "station_id", "date", "symptom") == [
@@ -160,5 +161,6 @@ def test_groupings_leave_no_incident_or_station_day_out(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
     grouped = sum(count for (count,) in rows_of(disruption_cause_groups(spark, data_dir), "incidents"))
     assert grouped == run_sql(LASTING_INCIDENTS, data_dir).num_rows
-    station_days = run_sql(f"SELECT DISTINCT station_id, hour_start::DATE FROM ({HOURLY_COUNTS})", data_dir)
-    assert bike_dock_anomalies(spark, data_dir).count() == station_days.num_rows
+    days = f"SELECT station_id, hour_start::DATE AS date, count(*) AS hours FROM ({HOURLY_COUNTS}) GROUP BY ALL"
+    reported_days = bike_dock_anomalies(spark, data_dir).where("hours > 0").select("station_id", "date", "hours")
+    assert_same_table(reported_days.toArrow(), run_sql(days, data_dir))
