@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Raw files are a few kilobytes each. The default of 4 MB would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
+    # A packed poll can take hundreds of kilobytes, and the reader holds a whole batch of rows in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down planning of micro-batches.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
