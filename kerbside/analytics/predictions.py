@@ -49,22 +49,18 @@ def vanishing_rates(feed: DataFrame, margin: int = VANISHED_BEFORE_SECONDS) -> D
     """Per line and day, the calls that were missing from a poll made at least ``margin`` seconds before them.
 
     If any later poll of the stop came that early, the very next one did. So each arrival is joined with one
-    poll rather than with all of them.
+    poll rather than with all of them, and those of a crowded poll are first counted per line and second.
     """
     poll = ["station_id", "landed_at"]
     polls = predictions(feed).where(F.col("station_id").isNotNull()).select(*poll).distinct()
     next_polls = Timeline(["station_id"], ["landed_at"], F.to_date("landed_at")).with_next(polls)
-    vanished = F.count_if(F.col("next.landed_at") <= from_seconds(F.col("second") - margin))
+    calls = final_arrivals(feed).where(F.col("line_id").isNotNull()).groupBy(*poll, "line_id", "second").count()
+    has_vanished = F.col("next.landed_at") <= from_seconds(F.col("second") - margin)
+    arrivals, vanished = F.sum("count"), F.sum(F.when(has_vanished, F.col("count")).otherwise(0))
     return (
-        final_arrivals(feed)
-        .where(F.col("line_id").isNotNull())
-        .join(next_polls, poll)
+        calls.join(next_polls, poll)
         .groupBy("line_id", date_of("second").alias("date"))
-        .agg(
-            F.count("*").alias("arrivals"),
-            vanished.alias("vanished"),
-            (vanished / F.count("*")).alias("vanished_share"),
-        )
+        .agg(arrivals.alias("arrivals"), vanished.alias("vanished"), (vanished / arrivals).alias("vanished_share"))
     )
 
 

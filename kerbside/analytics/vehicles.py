@@ -22,8 +22,12 @@ def duties(arrivals: DataFrame, longest_gap: int = DUTY_BREAK_SECONDS) -> DataFr
     Arrivals in the same clock period of that length always share a duty. So it is the periods that are put in
     order, 48 a day at the default, and a vehicle's arrivals never meet in one task.
     """
-    calls = arrivals.where(all_filled("vehicle_id")).withColumn("period", period_no("second", longest_gap))
-    periods = calls.groupBy("vehicle_id", "period").agg(F.min("second").alias("first"), F.max("second").alias("last"))
+    calls = (
+        arrivals.where(all_filled("vehicle_id"))
+        .groupBy("vehicle_id", period_no("second", longest_gap).alias("period"), "station_id", "line_id")
+        .agg(F.min("second").alias("first"), F.max("second").alias("last"), F.count("*").alias("arrivals"))
+    )
+    periods = calls.groupBy("vehicle_id", "period").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     in_order = Window.partitionBy("vehicle_id").orderBy("period")
     continues = F.col("first") - F.lag("last").over(in_order) <= longest_gap
     numbered = periods.withColumn("starts_duty", ~F.coalesce(continues, F.lit(False))).select(
@@ -33,9 +37,9 @@ def duties(arrivals: DataFrame, longest_gap: int = DUTY_BREAK_SECONDS) -> DataFr
         calls.join(numbered, ["vehicle_id", "period"])
         .groupBy("vehicle_id", "duty_no")
         .agg(
-            from_seconds(F.min("second")).alias("starts_at"),
-            from_seconds(F.max("second")).alias("ends_at"),
-            F.count("*").alias("arrivals"),
+            from_seconds(F.min("first")).alias("starts_at"),
+            from_seconds(F.max("last")).alias("ends_at"),
+            F.sum("arrivals").alias("arrivals"),
             F.count_distinct("station_id").alias("stop_count"),
             F.count_distinct("line_id").alias("line_count"),
         )

@@ -10,7 +10,6 @@ from kerbside.cleaning.arrivals import plausible_predictions, predictions
 from kerbside.functions.hashing import content_hash, joined_text
 from kerbside.functions.times import DAY, HOUR, QUARTER_HOUR, hour_key, parse_seconds, to_seconds
 from kerbside.operators.quality import any_null
-from kerbside.operators.ranking import group_for_sorting
 from kerbside.operators.reshape import union_all, with_costly_columns
 from kerbside.sources.feeds import ARRIVALS
 from kerbside.sources.tables import read_feed
@@ -46,22 +45,22 @@ def field_profile(feed: DataFrame) -> DataFrame:
 def reused_ids(feed: DataFrame) -> DataFrame:
     """The prediction ids seen with more than one stop, line or vehicle.
 
-    Four distinct counts make five copies of every row. So the few reused ids are found first, as those whose least
-    and greatest value differ, and only their rows are counted.
+    Grouping sets list each id's distinct values of each column, so a hot id is spread by its values.
     """
     counted = {"stop_count": "station_id", "line_count": "line_id", "vehicle_count": "vehicle_id"}
+    columns = [*counted.values(), "landed_at"]
     rows = predictions(feed).dropna(subset="fact_arrival_id").replace("", None, list(counted.values()))
-    varies = F.greatest(*(F.min(column) < F.max(column) for column in counted.values()))
-    reused = group_for_sorting(rows, ["fact_arrival_id"]).agg(varies.alias("varies")).where("varies")
     return (
-        rows.join(scratch.materialize(reused.select("fact_arrival_id")), "fact_arrival_id", "left_semi")
+        rows.groupingSets([["fact_arrival_id", column] for column in columns], "fact_arrival_id", *columns)
+        .count()
         .groupBy("fact_arrival_id")
         .agg(
-            *(F.count_distinct(column).alias(name) for name, column in counted.items()),
-            F.count_distinct("landed_at").alias("landings"),
+            *(F.count(column).alias(name) for name, column in counted.items()),
+            F.count("landed_at").alias("landings"),
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("last_landed_at"),
         )
+        .where(F.greatest(*counted) > 1)
     )
 
 

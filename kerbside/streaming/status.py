@@ -88,6 +88,9 @@ class DisruptedPredictions(StreamJob):
     found whichever stream delivers first, and however much later the other does.
     """
 
+    # The calls of one line and quarter hour are joined in this many parts, in case it is crowded.
+    _SALTS = 16
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
 
@@ -114,11 +117,13 @@ class DisruptedPredictions(StreamJob):
         new = {side: batch.select(*side.schema.names).dropna() for side in (self.calls, self.notices)}
         for_each(self.spark, new, lambda side: side.append_new(new[side]))
         slot = ["line_id", "slot_start", "date"]
-        notices = self.notices.read_around(batch).join(batch.select(*slot).distinct(), slot, "left_semi")
+        touched = self.notices.read_around(batch).join(batch.select(*slot).distinct(), slot, "left_semi")
+        calls = self.calls.read_around(batch).withColumn("salt", F.pmod(F.hash("fact_arrival_id"), F.lit(self._SALTS)))
+        notices = touched.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._SALTS - 1))))
         # Once its size is known, a short list of notices is joined without shuffling the calls.
         with scratch.cached(notices):
             if notices.count():
-                self.matches.append_new(self.calls.read_around(batch).join(notices, slot))
+                self.matches.append_new(calls.join(notices, [*slot, "salt"]))
 
     def current(self) -> DataFrame:
         return self.matches.read().select("fact_arrival_id", "line_id", "slot_start", "status")

@@ -75,6 +75,12 @@ def test_the_hops_of_one_vehicle_are_found_in_many_tasks(one_hot_key):
     assert largest_task_share(moves, "arrives") < 0.3
 
 
+@pytest.mark.parametrize("job", ["vehicle_duties", "vanished_predictions"])
+def test_arrivals_are_counted_before_they_are_joined(spark, odd_dir, job):
+    below_the_join = plan_of(JOBS[job](spark, odd_dir)).rpartition("Join")[2]
+    assert "partial_count" in below_the_join
+
+
 def test_a_crowded_date_is_written_by_many_tasks(one_hot_key, tmp_path):
     assert parquet.append(one_hot_key.withColumn("date", F.expr("DATE '2026-03-25'")), str(tmp_path), "date") == ROWS
     assert len(data_files(tmp_path)) >= 4
