@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from kerbside import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Spark reads this at the moment at which a DataFrame is marked for caching.
+_MERGE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 _setup = threading.Lock()
+_caching = threading.Lock()
 
 
 def _single_machine_folder(master: str) -> str:
@@ -80,9 +83,20 @@ def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataF
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block. Lost partitions are recomputed."""
-    rows.persist()
+def cached(rows: DataFrame, keep_partitioning: bool = False) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. Lost partitions are recomputed.
+
+    Small partitions are merged, so that a small batch does not run as thousands of empty tasks. A large batch
+    whose partitioning a later join can use should keep it instead.
+    """
+    settings = rows.sparkSession.conf
+    with _caching:
+        usual = settings.get(_MERGE_CACHED_SETTING)
+        settings.set(_MERGE_CACHED_SETTING, not keep_partitioning)
+        try:
+            rows.persist()
+        finally:
+            settings.set(_MERGE_CACHED_SETTING, usual)
     try:
         yield rows
     finally:

@@ -73,7 +73,7 @@ class AppendTable:
         """
         distinct = self._one_per_key(batch)
         if folders.exists(self.spark, self.path):
-            with cached(distinct):
+            with cached(distinct, keep_partitioning=bool(self.partition)):
                 counts = self._add_to_partitions(distinct) if self.partition else self._add_to_folder(distinct)
         else:
             written = parquet.append(distinct, self.path, self.partition)

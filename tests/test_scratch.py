@@ -16,6 +16,16 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert configured in spark.sparkContext.getCheckpointDir()
 
 
+@pytest.mark.parametrize("keep_partitioning, partitions", [(False, 1), (True, 8)])
+def test_a_small_cache_is_merged_and_the_session_is_left_as_it_was(spark, keep_partitioning, partitions):
+    setting = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = spark.conf.get(setting)
+    with scratch.cached(spark.range(1000).selectExpr("id DIV 2").distinct(), keep_partitioning) as rows:
+        assert rows.selectExpr("spark_partition_id()").distinct().count() == partitions
+        assert spark.conf.get(setting) == before
+    assert not rows.is_cached
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "k8s://https://head"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
