@@ -20,7 +20,7 @@ from kerbside.llm.text import utf8
 from kerbside.llm.workers import batch_udf, map_batches, shard_count, sliced
 from kerbside.scratch import cached
 
-NGRAM_LENGTHS = range(3, 8)
+NGRAM_LENGTHS = range(3, 9)
 FEATURE_BITS = 22
 
 _N_FEATURES = 1 << FEATURE_BITS
@@ -31,16 +31,15 @@ _TRAINING_BYTES_PER_TASK = 12 << 20
 class Training:
     """``max_examples`` bounds the sample of labelled rows from which the classifier learns.
 
-    A log-count ratio within ``least_evidence`` standard errors of zero is taken to be zero. ``penalty`` is that of
-    an elastic net on the summed loss, of which ``lasso_share`` is L1.
+    A log-count ratio within ``least_evidence`` standard errors of zero is taken to be zero. ``penalty`` is the L2
+    penalty on the summed loss, in which both classes weigh as much as the larger one.
     """
 
     max_examples: int = 20_000
-    smoothing: float = 1.0
-    least_evidence: float = 2.0
+    smoothing: float = 0.25
+    least_evidence: float = 3.0
     penalty: float = 10.0
-    lasso_share: float = 0.3
-    iterations: int = 40
+    iterations: int = 50
     seed: int = 0
 
 
@@ -58,7 +57,8 @@ class ToxicityModel:
         margins = np.full(len(texts), self.intercept)
         for row, text in enumerate(texts.to_pylist()):
             features = ngram_features(text)
-            margins[row] += self.weights[np.searchsorted(self.features, _distinct(features[matters.take(features)]))].sum()
+            held = _distinct(features[matters.take(features)])
+            margins[row] += self.weights[np.searchsorted(self.features, held)].sum()
         return pa.array(0.5 + 0.5 * np.tanh(margins / 2))
 
 
@@ -68,22 +68,24 @@ def _distinct(features: np.ndarray) -> np.ndarray:
 
 
 def ngram_features(text: bytes) -> np.ndarray:
-    """The hashed character n-grams of a whole text, in lower case and with one space around each word."""
+    """The hashed character n-grams within the words of a whole text, in lower case and with a space around each."""
     spaced = b" ".join([b"", *text.split(), b""]).decode(errors="replace").lower()
     characters = np.frombuffer(spaced.encode("utf-32-le"), np.uint32)
+    word_no = np.cumsum(characters == ord(" "), dtype=np.uint8)
     hashes, features = np.zeros(len(characters) + 1, np.uint32), []
     for length in range(1, NGRAM_LENGTHS.stop):
         hashes = ((hashes ^ hashes >> 15)[:-1] + characters[length - 1 :]) * np.uint32(0x9E3779B1)
         if length in NGRAM_LENGTHS:
-            features.append(hashes >> 32 - FEATURE_BITS)
-    return np.concatenate(features).view(np.int32)
+            features.append(hashes[word_no[: len(hashes)] == word_no[length - 2 : -1]])
+    return (np.concatenate(features) >> 32 - FEATURE_BITS).view(np.int32)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """The distinct texts of the sample, so that a much-copied document does not pass for many witnesses."""
     judged = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("label"))
     sample = judged.orderBy(F.xxhash64(F.lit(training.seed), "doc_id"), "label").limit(training.max_examples)
-    return settle(docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(sample), "doc_id").drop("doc_id").distinct())
+    texts = docs.select("doc_id", utf8("text").alias("text"))
+    return settle(texts.join(F.broadcast(sample), "doc_id").select("text", "label").distinct())
 
 
 def _count_texts_per_feature(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -131,13 +133,16 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
         held = _distinct(held[ratios.take(held) != 0])
         return SparseVector(len(features), np.searchsorted(features, held), ratios[held])
 
+    larger_class = max(n_toxic, n_all - n_toxic)
+    weight = larger_class / F.when(F.col("label") == 1, n_toxic).otherwise(n_all - n_toxic)
+    # Standardising the features would undo their scaling.
     regression = LogisticRegression(
-        regParam=training.penalty / n_all,
-        elasticNetParam=training.lasso_share,
+        regParam=training.penalty / (2 * larger_class),
         maxIter=training.iterations,
+        weightCol="weight",
         standardization=False,
     )
-    with cached(examples.select("label", scaled("text").alias("features"))) as vectors:
+    with cached(examples.select("label", weight.alias("weight"), scaled("text").alias("features"))) as vectors:
         fitted = regression.fit(vectors)
     weights = fitted.coefficients.toArray() * ratios[features]
     return ToxicityModel(features[weights != 0], weights[weights != 0], fitted.intercept)
