@@ -14,7 +14,7 @@ are complete. The words and bigrams that would overload a shard are few, so thei
 Words are lower-cased in A to Z and identified by a 64-bit hash.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm import ragged
+from kerbside.llm.parcels import PARCEL_SCHEMA, pack, unpack
 from kerbside.llm.phases import settle
 from kerbside.llm.text import chained, utf8, word_hashes
 from kerbside.llm.workers import map_batches, map_shards, shard_count, sliced
@@ -35,7 +36,7 @@ _NO_ID = -(1 << 63)
 _SLICE_BYTES = 4 << 20
 _NOMINATING_COUNT = 4
 _COUNT_SCHEMA = "is_word boolean, key long, n_target long, n_all long"
-_PARCEL_SCHEMA = "shard long, scored boolean, columns binary"
+_SUM_SCHEMA = "doc_id long, n_tokens long, target long, background long"
 
 
 @dataclass(frozen=True)
@@ -120,7 +121,7 @@ def _tally(keys: np.ndarray, in_target: np.ndarray) -> tuple[np.ndarray, np.ndar
     return distinct, np.stack(counts), places
 
 
-def _summed(texts: DataFrame, count) -> DataFrame:
+def _summed(texts: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]]) -> DataFrame:
     partial = map_batches(texts, count, _COUNT_SCHEMA)
     return partial.groupBy("is_word", "key").agg(F.sum("n_target").alias("n_target"), F.sum("n_all").alias("n_all"))
 
@@ -138,7 +139,8 @@ def _fit(texts: DataFrame, settings: Settings) -> _Models:
     vocabulary = counted.where("is_word")
     size, *tokens = (number or 0 for number in vocabulary.agg(F.count("*"), F.sum("n_target"), F.sum("n_all")).first())
     common = F.col("n_all") > tokens[1] // settings.broadcast_keys
-    nominees = texts.sparkSession.sparkContext.broadcast(_Counts.collect(counted.where(common & ~F.col("is_word"))).keys)
+    nominated = _Counts.collect(counted.where(common & ~F.col("is_word")))
+    nominees = texts.sparkSession.sparkContext.broadcast(nominated.keys)
 
     def count_nominees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         counts = np.zeros((2, len(nominees.value) + 1), np.int64)
@@ -153,23 +155,8 @@ def _fit(texts: DataFrame, settings: Settings) -> _Models:
     return _Models(settings, size, tuple(tokens), _Counts.collect(vocabulary.where(common)), common_bigrams)
 
 
-def _parcels(columns: np.ndarray, keys: np.ndarray, shards: int, scored: bool) -> tuple:
-    """Deal the entries of four integer columns to shards by key. A row per entry would cost several times more."""
-    targets = (chained(keys, np.int64(0)) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(targets, kind="stable")
-    offsets = ragged.run_offsets(targets[order])
-    packed = [columns.take(order[start:stop], axis=1).tobytes() for start, stop in zip(offsets, offsets[1:])]
-    return targets[order[offsets[:-1]]].astype(np.int64), np.full(len(packed), scored), packed
-
-
-def _unpacked(parcels: pa.Table, scored: bool) -> np.ndarray:
-    packed = (columns for columns, kind in zip(parcels["columns"], parcels["scored"].to_pylist()) if kind == scored)
-    parts = (np.frombuffer(columns.as_buffer(), np.int64).reshape(4, -1) for columns in packed)
-    return np.hstack([np.zeros((4, 0), np.int64), *parts])
-
-
 def _sum_by_document(parcels: pa.Table) -> np.ndarray:
-    sums = _unpacked(parcels, scored=True)
+    sums = unpack(parcels, "sums", 4)
     sums = sums.take(np.argsort(sums[0]), axis=1)
     firsts = ragged.run_offsets(sums[0])[:-1]
     return np.vstack([sums[0, firsts], np.add.reduceat(sums[1:], firsts, axis=1)])
@@ -201,23 +188,23 @@ def cross_entropy_difference(docs: DataFrame, in_target: Column, settings: Setti
             bigram_counts = models.common_bigrams.counts.take(bigram[known], axis=1)
             losses = models.losses(_Tokens(*columns.compress(known, axis=1)), word_counts, bigram_counts)
             sums = np.hstack([losses, np.stack([doc_ids, lengths, 0 * lengths, 0 * lengths])])
-            yield _parcels(sums, sums[0], shards, scored=True)
+            yield pack("sums", sums, sums[0], shards)
             # The count of a common word is known everywhere, so its tokens can spread out by bigram.
             homes = np.where(word >= 0, tokens.bigram, tokens.word)
-            yield _parcels(columns.compress(~known, axis=1), homes[~known], shards, scored=False)
+            yield pack("tokens", columns.compress(~known, axis=1), homes[~known], shards)
 
     def score_shard(parcels: pa.Table) -> tuple:
-        models, tokens = shared.value, _Tokens(*_unpacked(parcels, scored=False))
+        models, tokens = shared.value, _Tokens(*unpack(parcels, "tokens", 4))
         words, word_counts, word_places = _tally(tokens.word, tokens.in_target)
         common = models.common_words.keys.get_indexer(words)
         word_counts[:, common >= 0] = models.common_words.counts[:, common[common >= 0]]
         _, bigram_counts, bigram_places = _tally(tokens.bigram, tokens.in_target)
         losses = models.losses(tokens, word_counts.take(word_places, axis=1), bigram_counts.take(bigram_places, axis=1))
-        sums = np.hstack([losses, _unpacked(parcels, scored=True)])
-        return _parcels(sums, sums[0], shards, scored=True)
+        sums = np.hstack([losses, unpack(parcels, "sums", 4)])
+        return pack("sums", sums, sums[0], shards)
 
-    partial_sums = map_shards(map_batches(texts, deal, _PARCEL_SCHEMA), shards, score_shard, _PARCEL_SCHEMA)
-    sums = map_shards(partial_sums, shards, _sum_by_document, "doc_id long, n_tokens long, target long, background long")
+    partial_sums = map_shards(map_batches(texts, deal, PARCEL_SCHEMA), shards, score_shard, PARCEL_SCHEMA)
+    sums = map_shards(partial_sums, shards, _sum_by_document, _SUM_SCHEMA)
     units = F.col("n_tokens") * float(_UNITS_PER_BIT)
     return sums.select(
         F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),

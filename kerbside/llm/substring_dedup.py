@@ -4,30 +4,35 @@ Streaming every document past every shard would take quadratic time, so text is
 
 1. Each window of words has an anchor, the least hash among its shorter runs of words (Roberts et al., 2004).
    Neighbouring windows mostly have the same anchor, and form a passage. Equal windows always have equal anchors.
-2. An anchor that only one document has cannot be part of a repeat. The other passages go to their anchor's shard.
+2. An anchor that the corpus has only once cannot be part of a repeat. The other passages go to their anchor's shard.
 3. Each shard indexes its distinct passages and streams them through the index on behalf of their documents.
    Where the matching statistics against earlier documents reach a window's length, the interval is reported.
 
-Hashes only choose the shard. The index compares the words themselves.
+Hashes choose the shard, and let verbatim copies of a passage travel as one. The index compares the words themselves.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm import ragged
 from kerbside.llm.fm_index import FMIndex
+from kerbside.llm.parcels import PARCEL_SCHEMA, pack, unpack
 from kerbside.llm.phases import settle, total
 from kerbside.llm.text import IS_BLANK, chained, utf8, word_hashes
 from kerbside.llm.workers import batch_udf, map_batches, map_shards, shard_count, ship_library, sliced
 
-_PASSAGE_SCHEMA = "doc_id long, text_hash long, start int, anchor long, passage binary"
-_MATCH_SCHEMA = "anchor long, digest long, first_reader long, last_reader long, match_start int, match_stop int"
+# A passage is known by its anchor and its digest. A use is a place at which a document has it.
+_USE_COLUMNS = ("anchor", "digest", "doc_id", "text_hash", "start", "length")
+_PASSAGE_SCHEMA = "anchor long, digest long, first_doc long, last_doc long, passage binary"
+_MATCH_SCHEMA = "anchor long, digest long, first_reader long, last_reader long, match_start long, match_stop long"
+_TEXT_BYTES_PER_ANCHOR_SHARD = 24 << 20
 _STREAMED_TOGETHER = 8192
 
 
@@ -44,82 +49,103 @@ class Search:
         """Long enough to be rarely shared by chance, and short enough that many windows have the same."""
         return self.window_words // 3 + 1
 
+    @property
+    def windows_per_passage(self) -> int:
+        return self.window_words - self.anchor_words + 1
+
 
-def _passages(words: list[bytes], search: Search) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of each passage of a text, and the offsets of the passages among the text's windows."""
-    n_windows, choices = len(words) - search.window_words + 1, search.window_words - search.anchor_words + 1
-    if n_windows <= 0:
-        return np.zeros(0, np.int64), np.zeros(1, np.int64)
-    runs = hashes = word_hashes(words)
+def _uses(docs: pa.RecordBatch, search: Search) -> np.ndarray:
+    """The ``_USE_COLUMNS`` of every passage of some documents."""
+    per_text = [word_hashes(text.split()) for text in docs["text"].to_pylist()]
+    word_offsets = ragged.offsets_of(list(map(len, per_text)))
+    # Runs are hashed straight across the ends of texts, but no window looks at those.
+    runs = hashes = np.concatenate([*per_text, np.zeros(search.window_words, np.int64)])
     for skip in range(1, search.anchor_words):
         runs = chained(runs[:-1], hashes[skip:])
-    anchors = runs[:n_windows].copy()
-    for skip in range(1, choices):
-        np.minimum(anchors, runs[skip : skip + n_windows], out=anchors)
-    offsets = ragged.run_offsets(anchors)
+    least = runs[: word_offsets[-1]].copy()
+    for skip in range(1, search.windows_per_passage):
+        np.minimum(least, runs[skip : skip + len(least)], out=least)
+
+    windows = ragged.ranges(word_offsets[:-1], np.maximum(np.diff(word_offsets) - search.window_words + 1, 0))
+    anchors = least[windows]
+    stretches = np.flatnonzero((np.diff(windows, prepend=-2) > 1) | (anchors != np.roll(anchors, 1)))
     # Periodic text can keep one anchor for ever. Cutting it keeps every passage shorter than two windows.
-    since_change = np.arange(n_windows) - np.repeat(offsets[:-1], np.diff(offsets))
-    starts = np.flatnonzero(since_change % choices == 0)
-    return anchors[starts], np.append(starts, n_windows)
+    counts = -(-np.diff(stretches, append=len(windows)) // search.windows_per_passage)
+    firsts = np.repeat(stretches, counts) + ragged.ranges(0 * counts, counts) * search.windows_per_passage
+    starts, lengths = windows[firsts], np.diff(firsts, append=len(windows)) + search.window_words - 1
+
+    digests = lengths
+    for skip in range(0, search.window_words + search.windows_per_passage - 1, search.anchor_words):
+        digests = chained(digests, runs[starts + np.minimum(skip, lengths - search.anchor_words)])
+    doc = np.searchsorted(word_offsets, starts, side="right") - 1
+    owners = (docs[name].to_numpy()[doc] for name in ("doc_id", "text_hash"))
+    return np.stack([anchors[firsts], digests, *owners, starts - word_offsets[doc], lengths])
 
 
-def _shared_passage_numbers(texts: DataFrame, search: Search) -> DataFrame:
-    """For each ``doc_id``, the ``numbers`` of its passages whose anchor another document has too."""
+def _repeated(values: np.ndarray) -> np.ndarray:
+    return pd.Index(values).duplicated(keep=False)
+
+
+def _uses_of_repeated_anchors(texts: DataFrame, search: Search) -> DataFrame:
+    """An anchor that repeats within one batch is only mentioned to its shard, so a common one crowds no shard."""
+    shards = shard_count(total(texts, F.length("text")), _TEXT_BYTES_PER_ANCHOR_SHARD)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in sliced(batches, "text"):
+            uses = _uses(batch, search)
+            anchors, _, doc_ids = uses[:3]
+            repeats = _repeated(anchors)
+            yield pack("single", uses.compress(~repeats, axis=1), anchors[~repeats], shards)
+            yield pack("repeated", uses.compress(repeats, axis=1), doc_ids[repeats], shards)
+            mentioned = pd.unique(anchors[repeats])
+            yield pack("mention", mentioned[None], mentioned, shards)
 
-    def anchors_of(batch: pa.Array) -> pa.Array:
-        return pa.array([_passages(text.split(), search)[0] for text in batch.to_pylist()], pa.list_(pa.int64()))
+    def keep_repeated(parcels: pa.Table) -> np.ndarray:
+        singles, repeated = (unpack(parcels, kind, len(_USE_COLUMNS)) for kind in ("single", "repeated"))
+        repeats = _repeated(np.append(singles[0], unpack(parcels, "mention", 1)))[: singles.shape[1]]
+        return np.hstack([singles.compress(repeats, axis=1), repeated])
 
-    anchored = batch_udf(texts.sparkSession, anchors_of, "array<long>")("text")
-    uses = settle(texts.select("doc_id", anchored.alias("anchors")))
-    uses = uses.select("doc_id", F.posexplode("anchors").alias("number", "anchor"))
-    shared = uses.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("shared")).where("shared")
-    shared_uses = uses.join(shared, "anchor", "left_semi")
-    return settle(shared_uses.groupBy("doc_id").agg(F.collect_set("number").alias("numbers")))
+    schema = ", ".join(f"{name} long" for name in _USE_COLUMNS)
+    return settle(map_shards(map_batches(texts, deal, PARCEL_SCHEMA), shards, keep_repeated, schema))
 
 
-def _shared_passages(texts: DataFrame, search: Search) -> DataFrame:
+def _with_words(distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """Cut each distinct passage out of the first document that has it."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in sliced(batches, "text"):
-            starts, anchors, passages = [], [], []
-            for text, numbers in zip(batch["text"].to_pylist(), batch["numbers"].to_numpy(zero_copy_only=False)):
+            wanted, offsets = batch["wanted"].flatten(), ragged.offsets_of(ragged.row_lengths(batch["wanted"]))
+            places = list(zip(*(wanted.field(name).to_numpy().tolist() for name in ("start", "length"))))
+            passages = []
+            for text, first, stop in zip(batch["text"].to_pylist(), offsets, offsets[1:]):
                 words = text.split()
-                all_anchors, offsets = _passages(words, search)
-                # Numbers beyond the text come from a longer text under the same id.
-                numbers = np.sort(numbers[numbers < len(all_anchors)])
-                starts.append(offsets[numbers])
-                anchors.append(all_anchors[numbers])
-                stops = offsets[numbers + 1] + search.window_words - 1
-                passages += (b" ".join(words[start:stop]) for start, stop in zip(starts[-1].tolist(), stops.tolist()))
-            rows = np.repeat(np.arange(len(batch)), list(map(len, starts)))
-            owners = batch["doc_id"].take(rows), batch["text_hash"].take(rows)
-            yield *owners, np.concatenate(starts), np.concatenate(anchors), passages
-
-    passages = map_batches(texts.join(_shared_passage_numbers(texts, search), "doc_id"), cut, _PASSAGE_SCHEMA)
-    return settle(passages.withColumn("digest", F.xxhash64("passage")))
-
-
-def _without_crowded_anchors(passages: DataFrame, search: Search) -> tuple[DataFrame, int]:
-    """Spread out the anchors with too many distinct passages for one shard, such as that of a stock phrase.
-
-    Their passages are replaced by single windows, anchored by all their words. Also returns a bound on the number
-    of distinct passages.
+                passages += [b" ".join(words[start : start + length]) for start, length in places[first:stop]]
+            yield *(wanted.field(name) for name in ("anchor", "digest", "first_doc", "last_doc")), passages
+
+    places = F.collect_list(F.struct(*distinct.drop("text_hash").columns)).alias("wanted")
+    wanted = distinct.groupBy(F.col("first_doc").alias("doc_id"), "text_hash").agg(places)
+    once = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy("doc_id")) == 1
+    sources = texts.join(wanted, ["doc_id", "text_hash"]).withColumn("once", once).where("once")
+    return map_batches(sources.select("text", "wanted"), cut, _PASSAGE_SCHEMA)
+
+
+def _dealt(passages: DataFrame, crowded: DataFrame, shards: int, search: Search) -> DataFrame:
+    """Give each passage its anchor's ``shard``.
+
+    A crowded anchor, such as that of a stock phrase, has too many distinct passages for one shard. These are dealt
+    as single windows, each to the shard of all its words, with the number of words that it lacks in ``skipped``.
     """
-    variety = settle(passages.groupBy("anchor").agg(F.count_distinct("digest").alias("variants")))
-    crowded = variety.where(F.col("variants") > search.passages_per_anchor)
-    n_passages, n_crowded = total(variety, "variants"), total(crowded, "variants")
-    if not n_crowded:
-        return passages, n_passages
-    window = F.array_join(F.slice("words", F.col("skip") + 1, search.window_words), " ").cast("binary")
-    windows = (
-        passages.join(crowded, "anchor", "left_semi")
-        .withColumn("words", F.split(F.col("passage").cast("string"), " "))
-        .withColumn("skip", F.explode(F.sequence(F.lit(0), F.size("words") - search.window_words)))
-        .withColumns({"start": F.col("start") + F.col("skip"), "passage": window})
-        .withColumns({"anchor": F.xxhash64("anchor", "passage"), "digest": F.xxhash64("passage")})
-        .select(passages.columns)
+    words, size = F.split(F.col("passage").cast("string"), " "), search.window_words
+    is_crowded = F.col("count").isNotNull()
+    skipped = F.explode(F.sequence(F.lit(0), F.when(is_crowded, F.size(words) - size).otherwise(0)))
+    window = F.array_join(F.slice(words, F.col("skipped") + 1, size), " ").cast("binary")
+    return (
+        passages.join(crowded, "anchor", "left")
+        .withColumn("skipped", skipped)
+        .withColumn("passage", F.when(is_crowded, window).otherwise(F.col("passage")))
+        .withColumn("shard", F.pmod(F.xxhash64("anchor", F.when(is_crowded, F.col("passage"))), F.lit(shards)))
+        .drop("count")
     )
-    spread = settle(passages.join(crowded, "anchor", "left_anti").unionByName(windows))
-    return spread, n_passages + n_crowded * (search.window_words - search.anchor_words)
 
 
 def _match_shard(passages: pa.Table, window_words: int) -> tuple:
@@ -140,19 +166,21 @@ def _match_shard(passages: pa.Table, window_words: int) -> tuple:
     starts, stops = offsets[streamed], offsets[streamed + 1]
     covered_from, covered_to = stops.copy(), starts.copy()
     for part in ragged.slices(np.ones_like(streamed), _STREAMED_TOGETHER):
-        for texts, begin, end in index.long_matches(symbols, starts[part], stops[part], first_reader[part], window_words):
+        matches = index.long_matches(symbols, starts[part], stops[part], first_reader[part], window_words)
+        for texts, begin, end in matches:
             np.minimum.at(covered_from[part], texts, begin)
             np.maximum.at(covered_to[part], texts, end)
     hit = covered_from < covered_to
     keys = (passages[name].take(streamed[hit]) for name in ("anchor", "digest"))
-    return *keys, first_reader[hit], last_reader[hit], (covered_from - starts)[hit], (covered_to - starts)[hit]
+    origins = starts - passages["skipped"].to_numpy()[streamed]
+    return *keys, first_reader[hit], last_reader[hit], (covered_from - origins)[hit], (covered_to - origins)[hit]
 
 
 def _merged(intervals: pa.Array) -> pa.Array:
-    """Each list of intervals as a sorted list of intervals that neither overlap nor touch."""
-    flat = intervals.flatten()
-    row = np.repeat(np.arange(len(intervals)), ragged.row_lengths(intervals)) << 32
-    starts, stops = (np.sort(row | flat.field(name).to_numpy()) for name in ("start", "stop"))
+    """Lists of intervals, each packed as start * 2 ** 32 + stop, as sorted lists in which none overlap or touch."""
+    packed, offsets = ragged.from_lists(intervals)
+    row = np.repeat(np.arange(len(intervals)), np.diff(offsets)) << 32
+    starts, stops = (np.sort(row | ends) for ends in np.divmod(packed, 1 << 32))
     gap = starts[1:] > stops[:-1]
     starts, stops = starts[np.append(True, gap)], stops[np.append(gap, True)]
     spans = pa.StructArray.from_arrays([starts.astype(np.int32), stops.astype(np.int32)], ["start", "stop"])
@@ -171,21 +199,24 @@ def find_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
     with the same id are not earlier than each other, and rows without an id take no part.
     """
     texts = docs.select(*_keys(), utf8("text").alias("text")).where(F.col("doc_id").isNotNull())
-    passages, n_distinct = _without_crowded_anchors(_shared_passages(texts, search), search)
-    shards = shard_count(n_distinct, search.passages_per_shard)
-    distinct = (
-        passages.groupBy("anchor", "passage")
-        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        .withColumns({"digest": F.xxhash64("passage"), "shard": F.pmod(F.xxhash64("anchor"), F.lit(shards))})
-    )
-    matches = map_shards(distinct, shards, lambda shard: _match_shard(shard, search.window_words), _MATCH_SCHEMA)
-    intervals = F.collect_set(F.expr("struct(start + match_start AS start, start + match_stop AS stop)"))
+    uses = _uses_of_repeated_anchors(texts, search)
+    # Taken one by one, these stay in a hash aggregate, and they all settle a tie on the same row.
+    first_use = (F.min_by(name, "doc_id").alias(name) for name in ("text_hash", "start", "length"))
+    holders = F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
+    distinct = settle(uses.groupBy("anchor", "digest").agg(*holders, *first_use))
+    crowded = settle(distinct.groupBy("anchor").count().where(F.col("count") > search.passages_per_anchor))
+
+    n_passages = distinct.count() + total(crowded, "count") * (search.windows_per_passage - 1)
+    shards = shard_count(n_passages, search.passages_per_shard)
+    dealt = _dealt(_with_words(distinct, texts), crowded, shards, search)
+    matches = settle(map_shards(dealt, shards, lambda shard: _match_shard(shard, search.window_words), _MATCH_SCHEMA))
+
     merged = batch_udf(docs.sparkSession, _merged, "array<struct<start: int, stop: int>>")
     return settle(
-        passages.join(matches, ["anchor", "digest"])
+        uses.join(matches, ["anchor", "digest"])
         .where("doc_id BETWEEN first_reader AND last_reader")
         .groupBy("doc_id", "text_hash")
-        .agg(intervals.alias("intervals"))
+        .agg(F.expr("collect_set(shiftleft(start + match_start, 32) + start + match_stop) AS intervals"))
         .select("doc_id", "text_hash", merged("intervals").alias("spans"))
     )
 
