@@ -17,13 +17,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside import folders
+from kerbside.session import temporary_setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Spark reads this at the moment at which a DataFrame is marked for caching.
 _MERGE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 _setup = threading.Lock()
-_caching = threading.Lock()
 
 
 def _single_machine_folder(master: str) -> str:
@@ -89,14 +89,8 @@ def cached(rows: DataFrame, keep_partitioning: bool = False) -> Iterator[DataFra
     Small partitions are merged, so that a small batch does not run as thousands of empty tasks. A large batch
     whose partitioning a later join can use should keep it instead.
     """
-    settings = rows.sparkSession.conf
-    with _caching:
-        usual = settings.get(_MERGE_CACHED_SETTING)
-        settings.set(_MERGE_CACHED_SETTING, not keep_partitioning)
-        try:
-            rows.persist()
-        finally:
-            settings.set(_MERGE_CACHED_SETTING, usual)
+    with temporary_setting(rows.sparkSession, _MERGE_CACHED_SETTING, not keep_partitioning):
+        rows.persist()
     try:
         yield rows
     finally:

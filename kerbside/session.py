@@ -4,7 +4,10 @@ No result depends on these settings, so the library also works in a session buil
 """
 
 import os
-from collections.abc import Mapping
+import threading
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +31,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_setting_locks: dict[str, threading.RLock] = defaultdict(threading.RLock)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Leave ``master`` unset under ``spark-submit``; ``settings`` override the defaults."""
@@ -37,3 +42,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master and master.startswith("local"):
         builder = builder.config("spark.sql.shuffle.partitions", os.cpu_count() or 1)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
+    """Change a session setting for the length of a block. Threads that change the same setting take turns."""
+    with _setting_locks[key]:
+        usual = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, usual)
