@@ -9,8 +9,8 @@ Time is linear in the length of the text, however long its pieces are.
 
 import json
 import unicodedata
-from array import array
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from kerbside.llm import ragged
-from kerbside.llm.chunks import ChunkedEncoder, read_tokenizer
+from kerbside.llm.chunks import BYTE_ALPHABET, ChunkedEncoder, is_plain_word, read_tokenizer
 from kerbside.llm.text import utf8
 from kerbside.llm.workers import batch_udf
 
@@ -28,12 +28,7 @@ from kerbside.llm.workers import batch_udf
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _NEVER = 1 << 62
 _REMEMBERED_PAIRS = 1 << 18
-
-
-def _byte_of_character() -> dict[int, int]:
-    """Vocabulary files write printable bytes as themselves, and the others as the characters from 256 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    return {256 + place: byte for place, byte in enumerate(sorted(set(range(256)) - set(printable)))}
+_LATIN_1 = {ord(character): byte for byte, character in enumerate(BYTE_ALPHABET)}
 
 
 def _pieces(text: str) -> list[str]:
@@ -105,31 +100,31 @@ class Codec:
         self._added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._around_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        alphabet = _byte_of_character()
-        content = {id_: token.translate(alphabet).encode("latin-1") for token, id_ in parsed["model"]["vocab"].items()}
+        content = {id_: token.translate(_LATIN_1).encode("latin-1") for token, id_ in parsed["model"]["vocab"].items()}
         content |= {id_: token.encode() for token, id_ in self._added.items()}
         # The last entry stands for every id that the vocabulary lacks.
         self._content = pa.array([content.get(id_, b"") for id_ in range(max(content) + 2)], pa.large_binary())
-        self._encoder = ChunkedEncoder(lambda chunks: list(map(self._encode_chunk, chunks)))
+        self._encoder = ChunkedEncoder(self._encode_chunk)
 
     @cached_property
     def _merges(self) -> MergeTable:
-        model, alphabet = json.loads(self._definition)["model"], _byte_of_character()
+        model = json.loads(self._definition)["model"]
         merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         return MergeTable(
-            {token.translate(alphabet): token_id for token, token_id in model["vocab"].items()},
-            [(left.translate(alphabet), right.translate(alphabet)) for left, right in merges],
+            {token.translate(_LATIN_1): token_id for token, token_id in model["vocab"].items()},
+            [(left.translate(_LATIN_1), right.translate(_LATIN_1)) for left, right in merges],
         )
 
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        ids = array("i")
-        for part in self._around_added.split(chunk.decode(errors="replace")):
-            if part in self._added:
-                ids.append(self._added[part])
-            else:
-                for piece in _pieces(part):
-                    ids.extend(self._merges.encode(piece.encode().decode("latin-1")))
-        return ids.tobytes()
+    def _encode_piece(self, piece: str) -> list[int]:
+        return self._merges.encode(piece.encode().decode("latin-1"))
+
+    def _encode_chunk(self, chunk: str) -> list[int]:
+        if is_plain_word(chunk):
+            return self._encode_piece(chunk)
+        ids = []
+        for part in self._around_added.split(chunk):
+            ids += [self._added[part]] if part in self._added else chain(*map(self._encode_piece, _pieces(part)))
+        return ids
 
     def encode(self, texts: pa.Array) -> pa.Array:
         return ragged.to_lists(*self._encoder.encode(texts))

@@ -6,7 +6,8 @@ long, whose edges can be found with array operations. Most chunks have been met
 
 import json
 import os
-from collections.abc import Callable, Sequence
+from array import array
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -19,12 +20,15 @@ DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 _REMEMBERED_CHUNKS = 600_000
 _LONGEST_REMEMBERED_CHUNK = 48
-_CHUNKS_PER_CALL = 8192
 
 # White space beyond ASCII, which the split pattern joins with neighbouring blanks.
 _WIDE_BLANKS = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _STOPS = b".,;:!?"
 
+# Vocabularies write printable bytes as themselves, and the others as the characters from 256 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_ALPHABET = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The JSON text of a byte-level BPE tokenizer, by default from the folder that ``TOKENIZER_DIR`` names."""
@@ -39,8 +43,8 @@ def read_tokenizer(path: str | None = None) -> str:
         raise ValueError(f"The tokenizer may use none of {', '.join(model_options)}")
     for token in parsed["added_tokens"]:
         has_edge_inside = set(token["content"].encode()) & set(BLANKS + _STOPS)
-        if has_edge_inside or token["single_word"] or token["lstrip"] or token["rstrip"]:
-            raise ValueError(f"The added token {token['content']!r} could span the edge of a chunk")
+        if has_edge_inside or token["content"].isalpha() or token["single_word"] or token["lstrip"] or token["rstrip"]:
+            raise ValueError(f"The added token {token['content']!r} could span chunks or hide in a word")
     return definition
 
 
@@ -65,22 +69,26 @@ def chunk_edges(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def is_plain_word(chunk: str) -> bool:
+    """Whether a chunk is letters after an optional space, as most are, and so is a single piece."""
+    return chunk.removeprefix(" ").isalpha()
+
+
 class ChunkedEncoder:
-    """Encodes texts with ``encode_chunks``, which gives the ids of each chunk as packed 32-bit integers."""
+    """Encodes texts with ``encode_chunk``, which gives the ids of one chunk."""
 
-    def __init__(self, encode_chunks: Callable[[list[bytes]], list[bytes]]) -> None:
-        self._encode_chunks = encode_chunks
+    def __init__(self, encode_chunk: Callable[[str], Iterable[int]]) -> None:
+        self._encode_chunk = encode_chunk
         self._known: dict[bytes, bytes] = {}
 
+    def _learn(self, chunk: bytes) -> bytes:
+        packed = array("i", self._encode_chunk(chunk.decode(errors="replace"))).tobytes()
+        if len(chunk) <= _LONGEST_REMEMBERED_CHUNK:
+            self._known[chunk] = packed
+        return packed
+
     def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, chunks))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(unknown), _CHUNKS_PER_CALL):
-            places = unknown[start : start + _CHUNKS_PER_CALL]
-            for place, ids in zip(places, self._encode_chunks([chunks[place] for place in places]), strict=True):
-                packed[place] = ids
-                if len(chunks[place]) <= _LONGEST_REMEMBERED_CHUNK:
-                    self._known[chunks[place]] = ids
+        packed = [ids or self._learn(chunk) for chunk, ids in zip(chunks, map(self._known.get, chunks))]
         if len(self._known) > _REMEMBERED_CHUNKS:
             # Common chunks are met early, so the newest entries are the ones to forget.
             for _ in range(len(self._known) - _REMEMBERED_CHUNKS * 3 // 4):

@@ -6,20 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.scratch import materialize
+from kerbside.session import temporary_setting
 
 # Without this, shuffle files stay on the executors until the plan happens to be garbage collected.
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CODEC = "spark.sql.parquet.compression.codec"
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into a table that outlives any executor, and free the disk that computing them took."""
-    settings = rows.sparkSession.conf
-    usual = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, True)
-    try:
+    spark = rows.sparkSession
+    with temporary_setting(spark, _RELEASE_SHUFFLES, True), temporary_setting(spark, _CODEC, "zstd"):
         return materialize(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, usual)
 
 
 def total(rows: DataFrame, value: Column | str) -> Any:

@@ -1,13 +1,9 @@
 """The corpus operators as jobs on a folder of tables. Long outputs are reported as digests."""
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import bpe, ragged, token_store
+from kerbside.llm import bpe, token_store
 from kerbside.llm.cross_entropy import cross_entropy_difference
 from kerbside.llm.language_id import fit_language_model, identify_languages
 from kerbside.llm.mixing import plan_mix
@@ -18,7 +14,6 @@ from kerbside.llm.substring_dedup import repeat_report
 from kerbside.llm.tables import held_out, read_documents, read_embeddings, read_labels, with_membership
 from kerbside.llm.text import words
 from kerbside.llm.toxicity import fit_toxicity_model, score_toxicity
-from kerbside.llm.workers import batch_udf
 from kerbside.scratch import new_folder
 
 TOXIC_FROM_SCORE = 0.7
@@ -42,19 +37,12 @@ def likeness_to_good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_entropy_difference(docs, F.col("good")).withColumn("held_out", held_out())
 
 
-def _checksums(id_lists: pa.Array) -> pa.Array:
-    ids, offsets = ragged.from_lists(id_lists)
-    return pa.array(map(zlib.crc32, np.split(ids.astype("<u4"), offsets[1:-1])), pa.int64())
-
-
 def stored_token_checksums(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as a Huffman-coded token store at `output`, and sum up what reading it back gives."""
     path = output or new_folder(spark, "tokens")
-    token_store.write_store(token_store.tokenize(read_documents(spark, data_dir)), path)
-    checksum = batch_udf(spark, _checksums, "long")
-    return token_store.read_store(spark, path).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32")
-    )
+    token_store.write_documents(read_documents(spark, data_dir), path)
+    n_tokens = f"length(ids) DIV {token_store.ID_TYPE.itemsize} AS n_tokens"
+    return token_store.read_store(spark, path).selectExpr("doc_id", "start", n_tokens, "crc32(ids) AS ids_crc32")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from kerbside.llm.fm_index import FMIndex
 from kerbside.llm.parcels import PARCEL_SCHEMA, pack, unpack
 from kerbside.llm.phases import settle, total
 from kerbside.llm.text import IS_BLANK, chained, utf8, word_hashes
-from kerbside.llm.workers import batch_udf, map_batches, map_shards, shard_count, ship_library, sliced
+from kerbside.llm.workers import batch_udf, map_batches, map_shards, prepare_session, shard_count, sliced
 
 # A passage is known by its anchor and its digest. A use is a place at which a document has it.
 _USE_COLUMNS = ("anchor", "digest", "doc_id", "text_hash", "start", "length")
@@ -237,7 +237,7 @@ def _cut_batch(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
 
 def _trimmed(docs: DataFrame, search: Search) -> DataFrame:
     """Each ``row`` with its ``spans`` and its ``kept_text``, which are null where nothing is removed."""
-    ship_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     rows = docs.select(*_keys(), F.struct("*").alias("row"))
     to_cut = F.when(F.col("spans").isNotNull(), utf8("row.text"))
     kept_text = F.arrow_udf(_cut_batch, "binary")(to_cut, "spans").cast("string")

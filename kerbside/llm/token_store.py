@@ -9,7 +9,9 @@ and every file system of the cluster works:
 ``manifest``        per shard ``shard_start`` (ids before it) and ``shard_tokens``; written last
 """
 
+import codecs
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -20,17 +22,30 @@ from tokenizers import Tokenizer
 
 from kerbside.frames import local_frame
 from kerbside.llm import ragged
-from kerbside.llm.chunks import ChunkedEncoder, read_tokenizer
+from kerbside.llm.chunks import BYTE_ALPHABET, ChunkedEncoder, is_plain_word, read_tokenizer
 from kerbside.llm.huffman import Coded, HuffmanCode, code_lengths
 from kerbside.llm.phases import settle
 from kerbside.llm.text import utf8
 from kerbside.llm.workers import batch_udf, map_batches, sliced
 
+# Ids travel packed, as a trainer takes them. A list would cost Spark more per id than coding it does.
+ID_TYPE = np.dtype("<u4")
+
 _SHARD_SCHEMA = "doc_id long, offset long, n_tokens long, bits binary, checkpoints array<long>, shard int"
 _MANIFEST_SCHEMA = "shard int, shard_start long, shard_tokens long"
 _MARKS_PER_SHARD = 16
-_CHUNKS_PER_SEQUENCE = 128
-_CODED_BYTES_PER_SLICE = 1 << 20
+# Small enough that the arrays of the coder stay in the processor's cache.
+_ID_BYTES_PER_SLICE = 1 << 16
+_CODED_BYTES_PER_SLICE = 1 << 18
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The longest code, which sizes the decoding table, and the ids per block and roughly per shard."""
+
+    max_code_bits: int = 18
+    block_tokens: int = 128
+    shard_tokens: int = 1 << 23
 
 
 @lru_cache(maxsize=1)
@@ -38,42 +53,33 @@ def _library_encoder(definition: str) -> ChunkedEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    model = tokenizer.model
 
-    def encode_chunks(chunks: list[bytes]) -> list[bytes]:
-        packed = []
-        for start in range(0, len(chunks), _CHUNKS_PER_SEQUENCE):
-            texts = [chunk.decode(errors="replace") for chunk in chunks[start : start + _CHUNKS_PER_SEQUENCE]]
-            encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.int32).tobytes()
-            edges = (4 * np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))).tolist()
-            packed += (ids[begin:end] for begin, end in zip(edges, edges[1:]))
-        return packed
+    def encode_chunk(chunk: str) -> list[int]:
+        if is_plain_word(chunk):
+            spelling, _ = codecs.charmap_decode(chunk.encode(), "strict", BYTE_ALPHABET)
+            return [token.id for token in model.tokenize(spelling)]
+        return tokenizer.encode(chunk, add_special_tokens=False).ids
 
-    return ChunkedEncoder(encode_chunks)
+    return ChunkedEncoder(encode_chunk)
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = 0) -> DataFrame:
-    """Each row's ``doc_id`` and ``ids``: those that the tokenizers library gives its text, and then ``end_id``.
+def _ids_of(packed: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = ragged.from_binary(packed)
+    return data.view(id_type).astype(np.int64), offsets // id_type.itemsize
 
-    A null or empty text has only the end id.
-    """
-    spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
-
-    def with_end_ids(texts: pa.Array) -> pa.Array:
-        ids, offsets = _library_encoder(definition.value).encode(texts)
-        return ragged.to_lists(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
-    return docs.select("doc_id", batch_udf(spark, with_end_ids, "array<int>")(utf8("text")).alias("ids"))
+def _packed(ids: np.ndarray, offsets: np.ndarray, id_type: np.dtype) -> pa.Array:
+    return ragged.to_binary(ids.astype(id_type), offsets * id_type.itemsize)
 
 
-def _id_counts(sequences: DataFrame) -> np.ndarray:
+def _id_counts(sequences: DataFrame, id_type: np.dtype) -> np.ndarray:
     """How often each id occurs. Each task sends, and the result holds, at most one count per id."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         counts = np.zeros(0, np.int64)
         for batch in sliced(batches, "ids"):
-            found = np.bincount(ragged.from_lists(batch["ids"])[0], minlength=len(counts))
+            found = np.bincount(_ids_of(batch["ids"], id_type)[0], minlength=len(counts))
             counts = found + np.pad(counts, (0, len(found) - len(counts)))
         yield np.flatnonzero(counts), counts[counts > 0]
 
@@ -92,28 +98,42 @@ def _shard_ends(sequences: DataFrame, shard_tokens: int) -> np.ndarray:
     return np.sort(marks)[_MARKS_PER_SHARD - 1 :: _MARKS_PER_SHARD]
 
 
-def write_store(
-    sequences: DataFrame, path: str, max_code_bits: int = 18, block_tokens: int = 256, shard_tokens: int = 1 << 23
+def write_documents(
+    docs: DataFrame, path: str, tokenizer_path: str | None = None, end_id: int = 0, layout: Layout = Layout()
 ) -> None:
-    """Write rows of ``doc_id`` and non-negative ``ids`` as a store in a new folder.
+    """Store the ids that the tokenizers library gives each text, followed by ``end_id``, in a new folder.
 
-    The code is built from the counts of all ids. Every row is stored: null ids of documents come first, equal ones
-    are ordered by their coded bits, and a null list is stored as an empty one.
+    A null or empty text has only the end id.
+    """
+    spark, definition = docs.sparkSession, read_tokenizer(tokenizer_path)
+    id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
+    shared = spark.sparkContext.broadcast(definition)
+
+    def with_end_ids(texts: pa.Array) -> pa.Array:
+        ids, offsets = _library_encoder(shared.value).encode(texts)
+        return _packed(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)), id_type)
+
+    ids = batch_udf(spark, with_end_ids, "binary")(utf8("text"))
+    write_ids(docs.select("doc_id", ids.alias("ids")), path, id_type, layout)
+
+
+def write_ids(sequences: DataFrame, path: str, id_type: np.dtype = ID_TYPE, layout: Layout = Layout()) -> None:
+    """Store rows of ``doc_id`` and ``ids``, which are packed integers of ``id_type``, in a new folder.
+
+    The code is built from the counts of all ids. Every row is stored: those without a ``doc_id`` come first, those
+    with the same one are ordered by their coded bits, and null ``ids`` are stored as none.
     """
     spark = sequences.sparkSession
-    sequences = settle(
-        sequences.select(
-            F.col("doc_id").cast("long"), "ids", F.coalesce(F.array_size("ids"), F.lit(0)).alias("n_tokens")
-        ).withColumn("n_tokens", F.col("n_tokens").cast("long"))
-    )
-    code = HuffmanCode(code_lengths(_id_counts(sequences), max_code_bits), block_tokens)
-    shard_ends = _shard_ends(sequences, shard_tokens)
+    n_tokens = f"coalesce(length(ids), 0) DIV {id_type.itemsize} AS n_tokens"
+    sequences = settle(sequences.selectExpr("bigint(doc_id) AS doc_id", "ids", n_tokens))
+    code = HuffmanCode(code_lengths(_id_counts(sequences, id_type), layout.max_code_bits), layout.block_tokens)
+    shard_ends = _shard_ends(sequences, layout.shard_tokens)
     shared = spark.sparkContext.broadcast((code, shard_ends))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         code, shard_ends = shared.value
-        for batch in sliced(batches, "ids", 1 << 18):
-            coded = code.encode(*ragged.from_lists(batch["ids"]))
+        for batch in sliced(batches, "ids", _ID_BYTES_PER_SLICE):
+            coded = code.encode(*_ids_of(batch["ids"], id_type))
             yield (
                 batch["doc_id"],
                 batch["n_tokens"],
@@ -132,7 +152,7 @@ def write_store(
         .write.partitionBy("shard")
         .parquet(f"{path}/shards")
     )
-    description = [(code.lengths.tolist(), block_tokens)]
+    description = [(code.lengths.tolist(), code.block_tokens)]
     local_frame(spark, "lengths array<tinyint>, block_tokens int", description).write.parquet(f"{path}/code")
     sizes = _shards(spark, path).groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"))
     shard_start = F.sum("shard_tokens").over(Window.orderBy("shard")) - F.col("shard_tokens")
@@ -144,7 +164,7 @@ def _shards(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_store(spark: SparkSession, path: str, span: range | None = None) -> DataFrame:
-    """Each stored document's ``doc_id``, ``ids``, and ``start``: the number of ids in the store before these.
+    """Each stored document's ``doc_id``, its ``ids`` packed as ``ID_TYPE``, and ``start``: how many precede them.
 
     With ``span``, only the ids at those positions of the store are returned, under the documents that hold them.
     Only their shards are opened, and only their blocks decoded.
@@ -170,8 +190,8 @@ def read_store(spark: SparkSession, path: str, span: range | None = None) -> Dat
         for batch in sliced(batches, "bits", _CODED_BYTES_PER_SLICE):
             coded = Coded(*ragged.from_binary(batch["bits"]), *ragged.from_lists(batch["checkpoints"]))
             start, first, stop = (batch[name].to_numpy().astype(np.int64) for name in ("start", "first", "stop"))
-            ids = ragged.to_lists(code.value.decode(coded, first, stop), ragged.offsets_of(stop - first))
+            ids = _packed(code.value.decode(coded, first, stop), ragged.offsets_of(stop - first), ID_TYPE)
             yield batch["doc_id"], start + first, ids
 
     needed = stored.select("doc_id", "start", "first", "stop", "bits", "checkpoints")
-    return map_batches(needed, expand, "doc_id long, start long, ids array<int>")
+    return map_batches(needed, expand, "doc_id long, start long, ids binary")

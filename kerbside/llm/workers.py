@@ -16,14 +16,15 @@ from kerbside.frames import as_struct
 from kerbside.llm import ragged
 from kerbside.scratch import new_folder
 
-# Spark cuts batches by rows. Working arrays take many times the bytes of their texts, so tasks cut them again.
+# Working arrays take many times the bytes of their texts, so tasks work on about this many at a time.
 SLICE_SIZE = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors. If it runs from an archive, Spark has shipped that already."""
     context = spark.sparkContext
     if context in _shipped or not _PACKAGE.is_dir():
@@ -42,9 +43,16 @@ def ship_library(spark: SparkSession) -> None:
     _shipped.add(context)
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the library, and have Spark hand Python small batches, each of which is held several times over."""
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_SIZE)
+
+
 def batch_udf(spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A function of one text or list column, which ``function`` computes for a slice of rows at a time."""
-    ship_library(spark)
+    prepare_session(spark)
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -65,7 +73,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Iterable]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields the columns of each batch in the order of ``schema``."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(as_struct(schema))
 
     def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +87,7 @@ def map_shards(rows: DataFrame, shards: int, function: Callable[[pa.Table], Iter
 
     A shard is held in memory, so callers choose the number of ``shards`` from the size of their data.
     """
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(as_struct(schema))
 
     def as_table(shard: pa.Table) -> pa.Table:
