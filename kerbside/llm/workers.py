@@ -20,6 +20,14 @@ from kerbside.scratch import new_folder
 SLICE_SIZE = 2 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Tasks make and drop arrays of a few megabytes all the time. By default each is handed back to the system and
+# faulted in again, which on virtual machines can take longer than the work on it.
+_REUSE_MEMORY = {
+    "MALLOC_MMAP_THRESHOLD_": str(32 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(96 << 20),
+    "NUMPY_MADVISE_HUGEPAGE": "0",
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+}
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped: WeakSet[SparkContext] = WeakSet()
 
@@ -44,8 +52,10 @@ def _ship_library(spark: SparkSession) -> None:
 
 
 def prepare_session(spark: SparkSession) -> None:
-    """Ship the library, and have Spark hand Python small batches, each of which is held several times over."""
+    """Ship the library and keep the Python workers lean. What the session has set itself is left alone."""
     _ship_library(spark)
+    for name, value in _REUSE_MEMORY.items():
+        spark.sparkContext.environment.setdefault(name, value)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_SIZE)
 
