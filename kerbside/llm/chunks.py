@@ -8,18 +8,25 @@ import json
 import os
 from array import array
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
 from kerbside.llm import ragged
-from kerbside.llm.text import BLANKS
+from kerbside.llm.text import BLANKS, chained
 
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 
-_REMEMBERED_CHUNKS = 600_000
-_LONGEST_REMEMBERED_CHUNK = 48
+# The memory of an encoder: 64 MB of slots, and 32 MB of ids.
+_SLOT_BITS = 21
+_REMEMBERED_IDS = 1 << 23
+# Few enough that the arrays of a lookup stay in the processor's cache.
+_BYTES_PER_LOOKUP = 1 << 17
+# A key is three 64-bit words: the bytes of a chunk, and its length in the last byte.
+_KEY_BYTES = 23
+_KEY_MASKS = np.where(np.arange(24) < np.arange(24)[:, None], 255, 0).astype(np.uint8).view("<i8")
 
 # White space beyond ASCII, which the split pattern joins with neighbouring blanks.
 _WIDE_BLANKS = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -61,7 +68,7 @@ _ENDS_BLANK[tuple(zip(*(chr(code).encode()[-2:] for code in _WIDE_BLANKS)))] = T
 
 def chunk_edges(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Offsets at which a piece must end: text edges, blanks after anything else, and stops after ASCII letters."""
-    places = np.flatnonzero(_MAY_OPEN_CHUNK[data[2:]]) + 2
+    places = np.flatnonzero(_MAY_OPEN_CHUNK.take(data[2:])) + 2
     before = data[places - 1]
     certain = np.where(_IS_BLANK[data[places]], ~_ENDS_BLANK[data[places - 2], before], _IS_LETTER[before])
     edges = np.zeros(len(data) + 1, bool)
@@ -74,33 +81,63 @@ def is_plain_word(chunk: str) -> bool:
     return chunk.removeprefix(" ").isalpha()
 
 
+def _keys(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """One row per word of the chunks' keys. Chunks that are too long for a key share one that is never stored."""
+    padded = np.concatenate([data, np.zeros(_KEY_BYTES, np.uint8)])
+    word_at = np.ndarray(len(padded) - 7, "<i8", padded, strides=(1,))
+    lengths = np.minimum(np.diff(edges), _KEY_BYTES + 1)
+    keys = np.stack([word_at[edges[:-1] + 8 * n] & _KEY_MASKS[:, n].take(lengths, mode="clip") for n in range(3)])
+    keys[2] |= lengths << 56
+    return keys
+
+
 class ChunkedEncoder:
-    """Encodes texts with ``encode_chunk``, which gives the ids of one chunk."""
+    """Encodes texts with ``encode_chunk``, which gives the ids of one chunk, and remembers what that gave.
+
+    The memory is a hash table in an array, so that a whole batch is looked up at once. A slot has a key and the
+    place of its ids in a pool, as start * 2 ** 32 + count. A chunk may lie in either slot of a pair.
+    """
 
     def __init__(self, encode_chunk: Callable[[str], Iterable[int]]) -> None:
         self._encode_chunk = encode_chunk
-        self._known: dict[bytes, bytes] = {}
-
-    def _learn(self, chunk: bytes) -> bytes:
-        packed = array("i", self._encode_chunk(chunk.decode(errors="replace"))).tobytes()
-        if len(chunk) <= _LONGEST_REMEMBERED_CHUNK:
-            self._known[chunk] = packed
-        return packed
-
-    def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
-        packed = [ids or self._learn(chunk) for chunk, ids in zip(chunks, map(self._known.get, chunks))]
-        if len(self._known) > _REMEMBERED_CHUNKS:
-            # Common chunks are met early, so the newest entries are the ones to forget.
-            for _ in range(len(self._known) - _REMEMBERED_CHUNKS * 3 // 4):
-                self._known.popitem()
-        return packed
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a batch of UTF-8 texts, and the offsets between the texts."""
+        self._slots = np.zeros((1 << _SLOT_BITS, 4), np.int64)
+        self._pool = array("i")
+
+    def _places(self, keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """What each slot holds for its key, or 0."""
+        held = self._slots.take(slots, axis=0).T
+        return held[3] * ((held[0] ^ keys[0] | held[1] ^ keys[1] | held[2] ^ keys[2]) == 0)
+
+    def _learn(self, chunks: pa.Array, keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        distinct, ends = chunks.dictionary_encode(), [len(self._pool)]
+        for chunk in distinct.dictionary.to_numpy(zero_copy_only=False):
+            self._pool.extend(self._encode_chunk(chunk.decode(errors="replace")))
+            ends.append(len(self._pool))
+        places = (np.array(ends[:-1], np.int64) << 32 | np.diff(ends))[distinct.indices.to_numpy()]
+        # Common chunks are met early, so whatever has the first slot of a pair keeps it.
+        fits = keys[2] >> 56 <= _KEY_BYTES
+        self._slots[(slots + (self._slots[slots, 3] != 0))[fits]] = np.vstack([keys, places]).T[fits]
+        return places
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if len(self._pool) > _REMEMBERED_IDS:
+            self._slots[:], self._pool = 0, array("i")
         data, text_offsets = ragged.from_binary(texts)
         edges = chunk_edges(data, text_offsets)
-        chunks = ragged.to_binary(data, edges).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = pa.array(self._packed_ids(distinct), pa.large_binary()).take(chunks.indices)
-        ids, chunk_offsets = ragged.from_binary(packed)
-        return ids.view(np.int32), chunk_offsets[np.searchsorted(edges, text_offsets)] // 4
+        keys = _keys(data, edges)
+        slots = reduce(chained, [*keys, 0]) >> 32 & len(self._slots) - 2
+        places = self._places(keys, slots)
+        missing = np.flatnonzero(places == 0)
+        places[missing] = self._places(keys[:, missing], slots[missing] + 1)
+        missing = missing[places[missing] == 0]
+        places[missing] = self._learn(ragged.to_binary(data, edges).take(missing), keys[:, missing], slots[missing])
+
+        counts = places & 0xFFFFFFFF
+        ids = np.frombuffer(self._pool, np.int32).take(ragged.ranges(places >> 32, counts))
+        return ids, np.diff(ragged.offsets_of(counts)[np.searchsorted(edges, text_offsets)])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of at least one UTF-8 text, and the offsets between the texts."""
+        parts = ragged.slices(ragged.row_lengths(texts), _BYTES_PER_LOOKUP)
+        ids, counts = map(np.concatenate, zip(*(self._encode(texts[part]) for part in parts)))
+        return ids, ragged.offsets_of(counts)

@@ -49,9 +49,12 @@ def test_any_ids_are_decoded_as_the_library_does(codec, tokenizer, ids):
     assert codec.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [tokenizer.decode(ids, False)]
 
 
-def test_forgetting_chunks_changes_no_id(codec, library_ids, monkeypatch):
-    monkeypatch.setattr(chunks, "_REMEMBERED_CHUNKS", 20)
-    for text in map(prose, [1, 2, 1]):
+def test_forgetting_chunks_changes_no_id(library_ids, monkeypatch):
+    monkeypatch.setattr(chunks, "_SLOT_BITS", 4)
+    monkeypatch.setattr(chunks, "_REMEMBERED_IDS", 500)
+    codec = bpe.Codec(chunks.read_tokenizer())
+    alike = [" " + "a" * length + end for length in (6, 14, 20, 21, 22, 23, 40) for end in ("", "b", "\0")]
+    for text in [*map(prose, [1, 2, 1, 3, 4, 1]), *alike, *alike[::-1]]:
         assert codec.encode(pa.array([text.encode()])).to_pylist() == [library_ids(text)]
 
 
