@@ -78,7 +78,9 @@ class ByteNetwork(NamedTuple):
         return ByteNetwork(embeddings, filters, pooled_errors.sum(axis=0), pooled.T @ errors, errors.sum(axis=0))
 
 
-def train(network: ByteNetwork, batches: Iterable[tuple[np.ndarray, np.ndarray]], steps: int, rate: float = 0.02) -> None:
+def train(
+    network: ByteNetwork, batches: Iterable[tuple[np.ndarray, np.ndarray]], steps: int, rate: float = 0.02
+) -> None:
     """Improve a network in place with Adam, on batches of windows and classes, at a rate that falls to zero."""
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     for step, (windows, classes) in zip(range(1, steps + 1), batches):

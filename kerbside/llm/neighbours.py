@@ -9,6 +9,7 @@ shard of the index finds out by measuring its recall against brute force on some
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -160,21 +161,20 @@ def nearest_neighbours(
         F.ceil(F.count_if(~is_query) / settings.rows_per_shard).alias("shards"),
         F.ceil(F.count_if(is_query) / settings.queries_per_block).alias("blocks"),
     )
-    layout = settle(layout.where("shards > 0 AND blocks > 0"))
+    # Every shard of vectors meets every block of queries in a task. The layout has one row per vector length.
+    meetings = F.col("shards") * F.col("blocks")
+    earlier_meetings = F.sum(meetings).over(Window.orderBy("dimensions")) - meetings
+    layout = settle(layout.where(meetings > 0).withColumn("earlier", earlier_meetings))
     own = F.pmod(F.xxhash64("id"), F.when(is_query, F.col("blocks")).otherwise(F.col("shards")))
     visits = F.sequence(F.lit(0), F.when(is_query, F.col("shards")).otherwise(F.col("blocks")) - 1)
-    meeting = F.when(is_query, F.array("visited", own)).otherwise(F.array(own, "visited"))
+    shard, block = (F.when(travels, F.col("visited")).otherwise(own) for travels in (is_query, ~is_query))
     dealt = (
         rows.join(layout, "dimensions")
         .withColumn("visited", F.explode(visits))
-        .select("id", "vector", "is_query", F.xxhash64("dimensions", meeting).alias("shard"))
-    )
-    found = map_shards(
-        dealt,
-        max(1, 2 * total(layout, F.expr("shards * blocks"))),
-        lambda shard: _search_shard(shard, k, settings),
-        "query_id long, vec_id long, score double",
+        .select("id", "vector", "is_query", (F.col("earlier") + shard * F.col("blocks") + block).alias("shard"))
     )
+    search = partial(_search_shard, k=k, settings=settings)
+    found = map_shards(dealt, max(1, total(layout, meetings)), search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -95,7 +95,7 @@ def map_batches(
 def map_shards(rows: DataFrame, shards: int, function: Callable[[pa.Table], Iterable], schema: str) -> DataFrame:
     """Call ``function`` with the rows of each ``shard``; it returns columns in the order of ``schema``.
 
-    A shard is held in memory, so callers choose the number of ``shards`` from the size of their data.
+    Shards are numbered from 0. Each is held in memory, so callers choose their number from the size of the data.
     """
     prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(as_struct(schema))
@@ -103,8 +103,9 @@ def map_shards(rows: DataFrame, shards: int, function: Callable[[pa.Table], Iter
     def as_table(shard: pa.Table) -> pa.Table:
         return pa.table(list(function(shard)), schema=arrow_schema)
 
-    # Shards cost far more time than their bytes suggest, so adaptive execution must not merge their partitions.
-    return rows.repartition(shards, "shard").groupBy("shard").applyInArrow(as_table, schema)
+    # Shards cost far more time than their bytes suggest, so each gets a task of its own.
+    dealt = rows.withColumn("shard", F.col("shard").cast("int")).repartitionById(shards, "shard")
+    return dealt.groupBy("shard").applyInArrow(as_table, schema)
 
 
 def shard_count(total: int, per_shard: int) -> int:

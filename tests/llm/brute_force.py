@@ -66,7 +66,8 @@ def words_without_repeats(docs, size=13):
     kept = []
     for doc_id, text in docs:
         found = words(text)
-        starts = [start for start, window in enumerate(windows(found, size)) if doc_id is not None and first[window] < doc_id]
+        own_windows = windows(found, size) if doc_id is not None else ()
+        starts = [start for start, window in enumerate(own_windows) if first[window] < doc_id]
         removed = {start + k for start in starts for k in range(size)}
         kept.append([word for place, word in enumerate(found) if place not in removed])
     return kept

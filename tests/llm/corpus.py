@@ -13,10 +13,10 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "it's   we'll\n\n\nI'M done.  ",
-    "naïve ÉCOLE Straße 東京 🙂‍🙂   x  \ny\x85 z\x1c \x00 w",
+    "naïve ÉCOLE Straße 東京 🙂\u200d🙂 \u00a0 x\u2003 \ny\x85 z\x1c \x00 w",
     "a <|endoftext|>b\n\n<|endoftext|> <|endoftext|>.<|endo",
     "line\nline\n \n \nline \r\nline",
-    "1234567 ... ,,, #1 $2 a.b, c!? ՘࢏ a౜1",
+    "1234567 ... ,,, #1 $2 a.b, c!? \u0558\u088f a\u0c5c1",
     "x" * 5000,
     "again " * 3000,
 ]

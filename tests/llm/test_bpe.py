@@ -13,7 +13,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import prose
 from tests.support.compare import rows_of
 
-AWKWARD = [*" \n\t\r.,!'a1é…\x1c\x85\xa0 　᠎", "s", "ll", "the", "  ", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r.,!'a1é…\x1c\x85\xa0\u2003\u3000\u180e", "s", "ll", "the", "  ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +80,7 @@ def test_missing_rows_and_ids_give_no_text(spark, no_docs):
 def test_digests_of_the_sample_equal_those_of_the_library(spark, sample_dir, sample_docs, library_ids):
     def digests(doc):
         ids = library_ids(doc["text"])
-        return doc["doc_id"], len(ids), *(sha256(s.encode()).hexdigest() for s in (",".join(map(str, ids)), doc["text"]))
+        texts = ",".join(map(str, ids)), doc["text"]
+        return doc["doc_id"], len(ids), *(sha256(text.encode()).hexdigest() for text in texts)
 
     assert rows_of(bpe_round_trips(spark, sample_dir)) == list(map(digests, sample_docs))

@@ -14,7 +14,8 @@ from tests.support.compare import rows_of
 def test_losses_equal_those_of_plain_models_whatever_is_broadcast(spark, broadcast_keys):
     texts = [*(prose(n, 150, vocabulary=(8, 40, 400)[n % 3]) for n in range(30)), *ODD_TEXTS]
     settings = Settings(context_prior=5, broadcast_keys=broadcast_keys, tokens_per_shard=2000)
-    scores = cross_entropy_difference(documents(spark, enumerate(texts)).coalesce(3), F.col("doc_id") % 2 == 0, settings)
+    docs = documents(spark, enumerate(texts)).coalesce(3)
+    scores = cross_entropy_difference(docs, F.col("doc_id") % 2 == 0, settings)
 
     expected = brute_force.bigram_losses([(n, text, n % 2 == 0) for n, text in enumerate(texts)], 5, 0.1)
     found = rows_of(scores)
@@ -49,6 +50,6 @@ def test_membership_does_not_depend_on_the_join(spark, broadcast_rows):
 def test_held_out_junk_scores_worse_than_held_out_good_text(spark, sample_dir, sample_docs, sample_labels):
     scores = likeness_to_good_documents(spark, sample_dir).collect()
     assert len(scores) == len(sample_docs)
-    judged = [(sample_labels[row.doc_id]["quality"], row.score) for row in scores if row.held_out and row.doc_id in sample_labels]
+    judged = [(sample_labels.get(row.doc_id, {}).get("quality"), row.score) for row in scores if row.held_out]
     junk, good = (np.array([score for label, score in judged if label == wanted]) for wanted in (0, 1))
     assert (junk[:, None] > good).mean() > 0.9

@@ -63,5 +63,6 @@ def test_a_model_without_examples_determines_nothing(odd_docs, no_docs):
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir, sample_docs):
     found = rows_of(predicted_languages(spark, sample_dir))
-    assert [row[:2] for row in found] == [(doc["doc_id"], zlib.crc32(b"%d" % doc["doc_id"]) % 3 == 1) for doc in sample_docs]
+    ids = [doc["doc_id"] for doc in sample_docs]
+    assert [row[:2] for row in found] == [(doc_id, zlib.crc32(b"%d" % doc_id) % 3 == 1) for doc_id in ids]
     assert np.mean([row[2] == doc["lang"] for row, doc in zip(found, sample_docs) if row[1]]) >= 0.98

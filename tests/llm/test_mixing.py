@@ -17,7 +17,8 @@ def assert_follows(mixture, plan):
     for row in rows:
         sizes[row.source] += row.size
     in_order = sorted(sizes, key=lambda source: (source is None, source))
-    weights = Counter(mixture.weights if isinstance(mixture.weights, dict) else dict(zip(in_order, cycle(mixture.weights))))
+    are_named = isinstance(mixture.weights, dict)
+    weights = Counter(mixture.weights if are_named else dict(zip(in_order, cycle(mixture.weights))))
     targets = brute_force.mixing_targets(sizes, weights, mixture.share * sizes.total(), mixture.max_epochs)
     for source, target in targets.items():
         own = [row for row in rows if row.source == source]
@@ -73,5 +74,6 @@ def test_the_mixed_corpus_repeats_whole_rows_as_planned(odd_docs, no_docs):
 
 def test_the_sample_is_mixed_to_its_targets(spark, sample_dir, sample_docs):
     plan = source_mix(spark, sample_dir)
-    assert rows_of(plan, "doc_id", "size") == [(doc["doc_id"], len(brute_force.words(doc["text"]))) for doc in sample_docs]
+    sizes = [(doc["doc_id"], len(brute_force.words(doc["text"]))) for doc in sample_docs]
+    assert rows_of(plan, "doc_id", "size") == sizes
     assert_follows(Mixture(), plan)

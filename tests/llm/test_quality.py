@@ -26,7 +26,7 @@ SPOILT = {
 
 
 @settings(deadline=None)
-@given(st.text("ab é|\n\r\t\x1c ", max_size=60))
+@given(st.text("ab é|\n\r\t\x1c\u00a0", max_size=60))
 def test_measurements_equal_their_definition(text):
     assert quality.measure(text.encode())[:5] == brute_force.base_measurements(text)
 
@@ -53,7 +53,7 @@ def test_policies_and_ablations_need_only_the_stored_ledger(spark, tmp_path):
         ("too_short", 2, 1, 49, 0),
     ]
     changes = quality.compare_policies(ledger, quality.BASE_POLICY, quality.CURRENT_POLICY)
-    assert rows_of(changes, "kept_before", "kept_after", "docs") == [(False, False, 3), (True, False, 4), (True, True, 2)]
+    assert [row[:3] for row in rows_of(changes)] == [(False, False, 3), (True, False, 4), (True, True, 2)]
 
 
 def test_filtering_keeps_whole_rows_and_measures_each_text_once(odd_docs):

@@ -26,7 +26,8 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, block_rows)
     signed = {value - 2**63: value - 2**63 for value in prints}
 
     edges = rows_of(link_fingerprints(local_frame(spark, "fingerprint long", zip(signed)), distance, block_rows))
-    assert brute_force.components(signed, edges) == brute_force.components(signed, brute_force.close_pairs(signed, distance))
+    close_pairs = brute_force.close_pairs(signed, distance)
+    assert brute_force.components(signed, edges) == brute_force.components(signed, close_pairs)
 
 
 def test_copies_and_near_copies_form_one_group(spark):
@@ -40,7 +41,8 @@ def test_one_whole_row_of_each_group_stays(odd_docs):
     kept = drop_near_duplicates(odd_docs)
     assert set(rows_of(kept)) < set(rows_of(odd_docs))
     wordless_copies = {1, 2}
-    assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == sorted(dict(odd_rows()).keys() - {None} - wordless_copies)
+    expected = dict(odd_rows()).keys() - {None} - wordless_copies
+    assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == sorted(expected)
 
 
 def test_an_empty_table_has_no_groups(no_docs):

@@ -20,7 +20,8 @@ def assert_equals_brute_force(spark, rows, search):
     report = repeat_report(with_clashing_columns(documents(spark, rows)).coalesce(2), search).collect()
     kept = brute_force.words_without_repeats(rows, search.window_words)
     expected = [(doc_id, len(brute_force.words(text)) - len(left), *left) for (doc_id, text), left in zip(rows, kept)]
-    assert Counter((row.doc_id, row.n_removed, *brute_force.words(row.kept_text)) for row in report) == Counter(expected)
+    found = [(row.doc_id, row.n_removed, *brute_force.words(row.kept_text)) for row in report]
+    assert Counter(found) == Counter(expected)
     assert any(row.n_removed for row in report)
 
 
@@ -62,7 +63,8 @@ def test_odd_rows_and_their_copies(spark):
 
 def test_cutting_keeps_the_layout_and_the_other_columns(spark):
     passage, almost = prose("passage", 13), prose("passage", 12)
-    texts = [f"{passage} {passage}", f" Title\n\n{passage.replace(' ', '\t')} end\n", f"é  {passage}\n", passage, almost, None]
+    with_tabs = passage.replace(" ", "\t")
+    texts = [f"{passage} {passage}", f" Title\n\n{with_tabs} end\n", f"é  {passage}\n", passage, almost, None]
     docs = with_clashing_columns(documents(spark, enumerate(texts))).coalesce(1)
     trimmed = remove_repeats(docs)
     assert trimmed.dtypes == docs.dtypes

@@ -48,7 +48,9 @@ def test_codes_are_canonical():
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.integers(0, 39), max_size=30), min_size=1), st.integers(1, 9), st.integers(6, 25), st.data())
+@given(
+    st.lists(st.lists(st.integers(0, 39), max_size=30), min_size=1), st.integers(1, 9), st.integers(6, 25), st.data()
+)
 def test_any_part_of_any_sequence_is_decoded(sequences, block_tokens, limit, data):
     code = HuffmanCode(code_lengths(2 ** np.arange(40), limit), block_tokens)
     coded = code.encode(np.array(sum(sequences, []), int), ragged.offsets_of(list(map(len, sequences))))
@@ -59,7 +61,8 @@ def test_any_part_of_any_sequence_is_decoded(sequences, block_tokens, limit, dat
 
 def test_shards_are_in_id_order_and_any_span_can_be_read(spark, tmp_path):
     random = np.random.default_rng(0)
-    sequences = {int(n): random.zipf(1.5, random.integers(60)).clip(0, 70_000).tolist() for n in random.permutation(300)}
+    shuffled = random.permutation(300).tolist()
+    sequences = {doc_id: random.zipf(1.5, random.integers(60)).clip(0, 70_000).tolist() for doc_id in shuffled}
     rows = id_table(spark, [*sequences.items(), (300, None)])
     write_ids(rows, str(tmp_path), layout=Layout(block_tokens=16, shard_tokens=2000))
 
