@@ -4,98 +4,116 @@ A station is compared only with itself, and by medians, so that a few faulty day
 windows run over one station's hourly counts, of which there are at most 24 a day.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside import scratch
 from kerbside.analytics.bikes import fill, hour_no, is_open, read_hourly_counts
-from kerbside.functions.times import HOUR, date_of, is_weekend
+from kerbside.functions.times import HOUR, is_weekend
+from kerbside.operators.intervals import split_by_day
 from kerbside.operators.ranking import latest_per_key
+from kerbside.operators.reshape import union_all
+from kerbside.sources.feeds import BIKES
+from kerbside.sources.tables import read_feed
 
 # A day is flagged when a symptom lies this many spreads above its usual level.
 FLAG_SCORE = 4.0
-# A symptom is not judged on a day with fewer hours in which it could be measured.
-FEWEST_HOURS_PER_DAY = 8
-# A station that sends nothing new for longer than this is taken to be out of the network rather than stuck.
-LONGEST_SILENCE_HOURS = 7 * 24
 
 # The least spread assumed for each symptom, so that a very steady station isn't flagged for a trifle.
 _LEAST_SPREAD = {"off_rhythm": 0.03, "lost_docks": 0.05, "frozen": 0.12, "miscounted": 0.08, "silent": 0.08}
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
+_SILENT_AFTER = 2 * HOUR
+
+# The first and last time at which the feed was polled.
+Watched = tuple[datetime, datetime]
 
 
-def hourly_symptoms(hourly: DataFrame) -> DataFrame:
-    """Five measures for each hour that a station reported on, or that it should have.
+def _reported_symptoms(numbered: DataFrame) -> DataFrame:
+    """Four measures for each hour that a station reported on.
 
     ``off_rhythm`` is how far its fill was from the usual one for the hour and kind of day; ``lost_docks`` the
-    share of its usual docks that were missing; ``frozen`` whether the count was that of the hour before;
-    ``miscounted`` whether the two kinds of bike failed to add up to the total; and ``silent`` whether it had sent
-    nothing new for two hours. Only the last can be measured in an hour without a report.
+    share of its usual docks that were missing; ``frozen`` whether the count was that of the hour before; and
+    ``miscounted`` whether the two kinds of bike failed to add up to the total.
     """
-    numbered = scratch.materialize(hourly.withColumn("hour_no", hour_no()))
     station = Window.partitionBy("station_id")
     slot = Window.partitionBy("station_id", is_weekend("hour_start"), F.hour("hour_start"))
-    in_order = station.orderBy("hour_no")
-    compared = numbered.withColumns(
-        {
-            "usual_docks": F.median("total_docks").over(station),
-            "before": F.lag(F.struct("hour_no", "bikes")).over(in_order),
-            "next_report": F.lead("hour_no").over(in_order),
-        }
-    ).withColumn("usual_fill", F.median(fill()).over(slot))
-
-    now, age = F.col("hour_no"), F.col("age")
-    silence = F.coalesce(F.col("next_report") - 1, numbered.agg(F.max(now)).scalar()) - now
-    bridged = compared.withColumn("silence", F.when(silence <= LONGEST_SILENCE_HOURS, silence).otherwise(0))
-    reported = {
-        "off_rhythm": F.abs(fill() - F.col("usual_fill")),
-        "lost_docks": F.greatest(1 - F.try_divide("total_docks", "usual_docks"), F.lit(0.0)),
-        "frozen": F.when(is_open() & (F.col("before.hour_no") == now - 1), F.col("bikes") == F.col("before.bikes")),
+    before = F.lag(F.struct("hour_no", "bikes")).over(station.orderBy("hour_no"))
+    signs = {
+        "off_rhythm": F.abs(fill() - F.median(fill()).over(slot)),
+        "lost_docks": F.greatest(1 - F.try_divide("total_docks", F.median("total_docks").over(station)), F.lit(0.0)),
+        "frozen": F.when(is_open() & (before["hour_no"] == F.col("hour_no") - 1), F.col("bikes") == before["bikes"]),
         "miscounted": F.col("standard_bikes").cast("long") + F.col("ebikes") != F.col("bikes"),
     }
-    return bridged.withColumn("age", F.explode(F.sequence(F.lit(0), "silence"))).select(
+    measures = (sign.cast("double").alias(name) for name, sign in signs.items())
+    return (
+        numbered.select("station_id", F.to_date("hour_start").alias("date"), *measures)
+        .unpivot(["station_id", "date"], list(signs), "symptom", "amount")
+        .dropna(subset="amount")
+        .withColumn("measured_hours", F.lit(1.0))
+    )
+
+
+def _silences(numbered: DataFrame, watched: Watched | None) -> DataFrame:
+    """For each report and each day until the next one, the hours that passed and those in which it was stale.
+
+    Only watched time counts, so a report with a wrong clock does not make its station silent for decades.
+    """
+    reported = F.col("hour_no") * HOUR
+    if watched:
+        first, last = (F.lit(int((moment - datetime(1970, 1, 1)).total_seconds()) // HOUR * HOUR) for moment in watched)
+    else:
+        first, last = reported, numbered.agg(F.max(reported)).scalar()
+    next_report = F.lead(reported).over(Window.partitionBy("station_id").orderBy("hour_no"))
+    waits = numbered.withColumns({"start": F.greatest(reported, first), "end": F.least(next_report, last + HOUR)})
+    stale_from = F.least(F.greatest("start", reported + _SILENT_AFTER), "end")
+    return split_by_day(waits.where(F.col("start") < F.col("end"))).select(
         "station_id",
-        date_of((now + age) * HOUR).alias("date"),
-        (age == 0).alias("is_reported"),
-        *(F.when(age == 0, sign.cast("double")).alias(name) for name, sign in reported.items()),
-        (age >= 2).cast("double").alias("silent"),
+        F.date_from_unix_date(F.col("day_no").cast("int")).alias("date"),
+        F.lit("silent").alias("symptom"),
+        ((F.col("end") - stale_from) / HOUR).alias("amount"),
+        ((F.col("end") - F.col("start")) / HOUR).alias("measured_hours"),
     )
 
 
-def daily_symptoms(hourly: DataFrame) -> DataFrame:
-    """The mean of each symptom per station and day, and the number of ``hours`` that the station reported on."""
-    means = (F.when(F.count(name) >= FEWEST_HOURS_PER_DAY, F.avg(name)).alias(name) for name in _LEAST_SPREAD)
-    return hourly_symptoms(hourly).groupBy("station_id", "date").agg(F.count_if("is_reported").alias("hours"), *means)
+def daily_symptoms(hourly: DataFrame, watched: Watched | None = None) -> DataFrame:
+    """Each symptom's ``observed`` mean per station and day, with the ``hours`` that the station reported on."""
+    numbered = scratch.materialize(hourly.withColumn("hour_no", hour_no()))
+    # Every report can be checked for miscounting, so that symptom's hours are the reported ones.
+    reported_hours = F.when(F.col("symptom") == "miscounted", F.col("measured_hours")).otherwise(0).cast("long")
+    return (
+        union_all([_reported_symptoms(numbered), _silences(numbered, watched)])
+        .groupBy("station_id", "date", "symptom")
+        .agg(F.sum("amount").alias("amount"), F.sum("measured_hours").alias("measured_hours"))
+        .withColumn("observed", F.col("amount") / F.col("measured_hours"))
+        .withColumn("hours", F.max(reported_hours).over(Window.partitionBy("station_id", "date")))
+    )
 
 
-def score_days(hourly: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
+def score_days(hourly: DataFrame, flag_score: float = FLAG_SCORE, watched: Watched | None = None) -> DataFrame:
     """Each station and day with its most unusual ``symptom``, and whether that is worth an inspection.
 
-    A day with too few hours to judge is listed without a symptom or score.
+    A mean of few hours is less certain, so its spread is widened. Days count towards the usual level by their
+    reported hours, so that no silence becomes normal by lasting long. Without ``watched``, a station is expected
+    to report from its first report until the network's last.
     """
-    day = ["station_id", "date", "hours"]
-    by_symptom = daily_symptoms(hourly).unpivot(day, list(_LEAST_SPREAD), "symptom", "observed")
     observed = F.col("observed")
-    quartiles = F.percentile(observed, [0.25, 0.5, 0.75]).over(Window.partitionBy("station_id", "symptom"))
-    lower, usual, upper = (F.col("quartiles")[index] for index in range(3))
+    quartiles = F.percentile(observed, [0.25, 0.5, 0.75], F.col("hours"))
+    lower, usual, upper = (F.zeroifnull(F.col("quartiles")[index]) for index in range(3))
     least_spread = F.coalesce(*(F.when(F.col("symptom") == name, least) for name, least in _LEAST_SPREAD.items()))
-    score = (observed - usual) / F.greatest((upper - lower) / _QUARTILE_RANGE_IN_SIGMAS, least_spread)
-    scored = by_symptom.withColumn("quartiles", quartiles).withColumn(
-        "finding",
-        F.when(
-            observed.isNotNull(),
-            F.struct(score.alias("score"), "symptom", observed, usual.alias("usual")),
-        ),
-    )
-    return latest_per_key(scored, day, ["finding"]).select(
-        "station_id",
-        "date",
-        "hours",
-        "finding.*",
-        F.coalesce(F.col("finding.score") >= flag_score, F.lit(False)).alias("is_flagged"),
+    spread = F.greatest((upper - lower) / _QUARTILE_RANGE_IN_SIGMAS, least_spread)
+    score = (observed - usual) / (spread * F.sqrt(24 / F.col("measured_hours")))
+    scored = (
+        daily_symptoms(hourly, watched)
+        .withColumn("quartiles", quartiles.over(Window.partitionBy("station_id", "symptom")))
+        .withColumns({"score": score, "usual": usual})
     )
+    worst = latest_per_key(scored, ["station_id", "date", "hours"], ["score", "symptom", "observed", "usual"])
+    return worst.withColumn("is_flagged", F.col("score") >= flag_score)
 
 
 def bike_dock_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each docking station was on each day, flagging the likely faults."""
-    return score_days(read_hourly_counts(spark, data_dir))
+    first, last = read_feed(spark, data_dir, BIKES).agg(F.min("landed_at"), F.max("landed_at")).first()
+    return score_days(read_hourly_counts(spark, data_dir), watched=first and (first, last))

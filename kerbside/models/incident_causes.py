@@ -1,12 +1,13 @@
 """Finding the causes of incidents in their free-text reasons, without a list of known causes.
 
 A reason is stock wording around place names and a cause. Clustering whole texts would group them by wording.
-What sets a cause apart is that it moves between wordings as a unit: the words before and after it vary, while
-a piece of stock wording, or a part of a cause, nearly always has the same neighbour on one side. This is the
-idea of accessor variety (Feng, Chen, Deng and Zheng, 2004).
+Two things set a cause apart. It fills a slot, between two tokens, that other reasons fill with quite different words.
+And it moves between wordings as a unit, while a piece of stock wording, or a part of a cause, nearly always has the
+same neighbour on one side; this is the idea of accessor variety (Feng, Chen, Deng and Zheng, 2004). Both are judged by
+the tokens at a phrase's edges, so a cause may have any length.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside import scratch
@@ -17,49 +18,87 @@ from kerbside.sources.tables import read_feed
 
 UNEXPLAINED = "(unexplained)"
 
-LONGEST_PHRASE_WORDS = 8
-SHORTEST_PHRASE_LETTERS = 6
 # A phrase is bound to its context if one neighbour accounts for more than this share of its uses.
 BOUND_SHARE = 0.85
 
-# A token is a word, a number or a mark. Capitalised words and numbers all count as one and the same token.
-_NAME_OR_NUMBER = r"(?<![\p{L}\p{N}])[\p{Lu}\p{N}][\p{L}\p{N}'’]*"
-_TOKEN = r"\p{L}[\p{L}'’-]*|[^\s\p{L}]"
+# A token is a word, a number, a mark or a line break.
+_TOKEN = r"[\p{L}\p{N}][\p{L}\p{N}'’-]*|[^\s\p{L}\p{N}]|\n"
+_OPENS_SENTENCE = r"^[.!?:|–—\n-]"
+# A run of plain words, with the token before it and the one after.
+_CLAUSE = r"(?<!\S)(?=([^\s\p{L}](?: \p{L}\S*+)++ \S))"
+_SLOT = ["before", "after"]
 
 
-def _phrases(reasons: DataFrame) -> DataFrame:
-    """Every run of plain words in each reason, with the tokens ``before`` and ``after`` it."""
-    marked = F.concat(F.lit("^ "), F.regexp_replace("reason", _NAME_OR_NUMBER, "#"), F.lit(" $"))
-    tokens = reasons.select("reason_id", F.regexp_extract_all(marked, F.lit(_TOKEN), 0).alias("tokens"))
-    starts = tokens.select("reason_id", "tokens", F.posexplode("tokens").alias("position", "token")).where(
-        F.col("token").rlike(r"^\p{L}")
-    )
-    contexts = starts.select("reason_id", F.slice("tokens", "position", LONGEST_PHRASE_WORDS + 2).alias("context"))
-    return (
-        contexts.withColumn("words", F.explode(F.sequence(F.lit(1), F.size("context") - 2)))
+def _wordings(reasons: DataFrame) -> DataFrame:
+    """Each reason's tokens in lower case, with # for names and numbers.
+
+    A capitalised word is a name in mid-sentence. At the start of a sentence it is one only if the reasons have it
+    more often as a name than in lower case.
+    """
+    token = F.col("token")
+    tokens = scratch.materialize(
+        reasons.withColumn("tokens", F.regexp_extract_all("reason", F.lit(_TOKEN), 0))
+        .select("reason_id", "tokens", F.posexplode("tokens").alias("position", "token"))
         .select(
             "reason_id",
-            F.array_join(F.slice("context", 2, "words"), " ").alias("phrase"),
-            F.get("context", 0).alias("before"),
-            F.get("context", F.col("words") + 1).alias("after"),
+            "position",
+            F.when(token.rlike(r"^\p{N}"), "#").when(token == "\n", ".").otherwise(F.lower(token)).alias("word"),
+            token.rlike(r"^\p{Lu}").alias("is_capital"),
+            F.coalesce(F.get("tokens", F.col("position") - 1), F.lit(".")).rlike(_OPENS_SENTENCE).alias("is_first"),
         )
-        .where(~F.col("phrase").rlike(r" \P{L}") & (F.length("phrase") >= SHORTEST_PHRASE_LETTERS))
+    )
+    is_name = F.expr("count_if(is_capital AND NOT is_first) > count_if(NOT is_capital)")
+    names = tokens.groupBy("word").agg(is_name.alias("is_name"))
+    masked = F.expr("if(is_capital AND (is_name OR NOT is_first), '#', word) AS word")
+    in_order = F.sort_array(F.collect_list(F.struct("position", masked)))["word"]
+    wording = F.concat_ws(" ", F.lit("^"), in_order, F.lit("$"))
+    return tokens.join(scratch.materialize(names), "word").groupBy("reason_id").agg(wording.alias("wording"))
+
+
+def _words_of_phrase() -> Column:
+    return F.slice("tokens", F.col("first") + 1, F.col("last") - F.col("first") + 1)
+
+
+def _phrases(clauses: DataFrame) -> DataFrame:
+    """Every run of words within each distinct clause, known by its hash and the tokens at its edges."""
+    last_word = F.size("tokens") - 2
+    edges = {"before": "first - 1", "opening": "first", "closing": "last", "after": "last + 1"}
+    return (
+        clauses.withColumn("first", F.explode(F.sequence(F.lit(1), last_word)))
+        .withColumn("last", F.explode(F.sequence("first", last_word)))
+        .withColumns({name: F.get("tokens", F.expr(place)) for name, place in edges.items()})
+        .withColumn("phrase", F.xxhash64(_words_of_phrase()))
+        .drop("tokens")
     )
 
 
 def find_causes(reasons: DataFrame) -> DataFrame:
-    """The ``cause`` of each distinct ``reason``, by its ``reason_id``: its longest phrase that is not bound."""
-    phrases = scratch.materialize(_phrases(reasons))
-    free = (
-        phrases.unpivot("phrase", ["before", "after"], "side", "neighbour")
+    """The ``cause`` of each distinct ``reason``, by its ``reason_id``: the phrase that best shows both signs."""
+    text = F.explode(F.array_distinct(F.regexp_extract_all("wording", F.lit(_CLAUSE)))).alias("text")
+    held = scratch.materialize(_wordings(reasons).select("reason_id", text).withColumn("clause", F.xxhash64("text")))
+    clauses = held.groupBy("clause", F.split("text", " ").alias("tokens")).agg(F.count("*").alias("uses"))
+    phrases = scratch.materialize(_phrases(clauses))
+
+    freedom = (
+        phrases.unpivot(["phrase", "uses"], _SLOT, "side", "neighbour")
         .groupBy("phrase", "side", "neighbour")
-        .count()
+        .agg(F.sum("uses").alias("uses"))
         .groupBy("phrase")
-        .agg((2 * F.max("count") / F.sum("count")).alias("top_share"))
-        .where(F.col("top_share") <= BOUND_SHARE)
+        .agg((2 * F.max("uses") / F.sum("uses") <= BOUND_SHARE).alias("is_free"))
+    )
+    variety = F.least(F.count_distinct("opening"), F.count_distinct("closing"))
+    slots = phrases.groupBy(_SLOT).agg(variety.alias("variety"))
+    is_varied, length = F.col("variety") > 1, F.col("last") - F.col("first")
+    best = (
+        phrases.join(scratch.materialize(freedom), "phrase")
+        .join(scratch.materialize(slots), _SLOT)
+        .where(is_varied | F.col("is_free"))
+        .groupBy("clause")
+        .agg(F.max(F.struct(is_varied, "is_free", "variety", length, "phrase", "first", "last")).alias("merit"))
     )
-    longest = F.max(F.struct(F.length("phrase"), "phrase"))["phrase"]
-    return phrases.join(scratch.materialize(free), "phrase").groupBy("reason_id").agg(longest.alias("cause"))
+    named = best.join(clauses, "clause").withColumns({"first": F.col("merit.first"), "last": F.col("merit.last")})
+    causes = scratch.materialize(named.select("clause", "merit", F.array_join(_words_of_phrase(), " ").alias("cause")))
+    return held.join(causes, "clause").groupBy("reason_id").agg(F.max_by("cause", "merit").alias("cause"))
 
 
 def with_causes(incidents: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +17,12 @@ from kerbside.models.holdout import HOLDOUT_START
 from kerbside.sources.feeds import STATUS
 from kerbside.sources.tables import read_feed
 
-# The model has a weight for this many of the commonest words, few enough to be solved in one pass.
-VOCABULARY_SIZE = 1000
-# With fewer past incidents than this, their geometric mean is predicted instead.
-FEWEST_EXAMPLES = 10
+# Every word and status is hashed to a feature. Statuses have their own, so that none shares a weight with a word.
+_FEATURES = {"words": 1 << 15, "statuses": 1 << 10}
 
 
 def _examples(feed: DataFrame) -> DataFrame:
     duration = F.col("end") - F.col("start")
-    status_token = F.concat_ws("=", F.lit("STATUS"), "status")
     ended = lasting_incidents(feed).where(~F.col("open_ended")).fillna({"first_reason": ""})
     return ended.select(
         "line_id",
@@ -33,7 +30,8 @@ def _examples(feed: DataFrame) -> DataFrame:
         from_seconds("start").alias("starts_at"),
         duration.alias("duration_seconds"),
         "last_seen_at",
-        F.array_append(F.array_distinct(words("first_reason")), status_token).alias("tokens"),
+        words("first_reason").alias("words"),
+        F.array("status").alias("statuses"),
         F.log(duration).alias("label"),
     )
 
@@ -44,9 +42,13 @@ def _fit(examples: DataFrame, count: int) -> PipelineModel:
     Most words name places and explain nothing. The penalty is about the noise in one weight, which sets theirs
     to zero and leaves the status and the words of the cause.
     """
-    words_present = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, vocabSize=VOCABULARY_SIZE)
-    regression = LinearRegression(regParam=0.4 / math.sqrt(count), elasticNetParam=0.8, solver="normal")
-    return Pipeline(stages=[words_present, regression]).fit(examples)
+    hashed = [
+        HashingTF(inputCol=name, outputCol=f"hashed_{name}", numFeatures=size, binary=True)
+        for name, size in _FEATURES.items()
+    ]
+    features = VectorAssembler(inputCols=[stage.getOutputCol() for stage in hashed], outputCol="features")
+    regression = LinearRegression(regParam=0.4 / math.sqrt(count), elasticNetParam=0.8, solver="l-bfgs", tol=1e-4)
+    return Pipeline(stages=[*hashed, features, regression]).fit(examples)
 
 
 def predict_durations(feed: DataFrame, holdout_start: datetime) -> DataFrame:
@@ -56,10 +58,11 @@ def predict_durations(feed: DataFrame, holdout_start: datetime) -> DataFrame:
     new = examples.where(F.col("starts_at") >= instant(holdout_start))
 
     count, shortest, typical, longest = past.agg(F.count("*"), F.min("label"), F.avg("label"), F.max("label")).first()
-    if count >= FEWEST_EXAMPLES and shortest < longest:
+    if count and shortest < longest:
         new = _fit(past, count).transform(new)
         log_seconds = F.greatest(F.least("prediction", F.lit(longest)), F.lit(shortest))
     else:
+        # There is nothing to fit without past incidents, or if all took equally long.
         log_seconds = F.lit(typical if count else math.log(HOUR))
     predicted = F.exp(log_seconds).alias("predicted_seconds")
     return new.select("line_id", "status", "starts_at", "duration_seconds", predicted)

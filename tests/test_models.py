@@ -17,7 +17,13 @@ from kerbside.models.bike_anomalies import bike_dock_anomalies, score_days
 from kerbside.models.bike_clusters import bike_station_clusters, cluster_stations
 from kerbside.models.bike_supply import bike_empty_risk, bike_forecast, forecast_bikes, score_empty_risk
 from kerbside.models.holdout import HOLDOUT_START
-from kerbside.models.incident_causes import UNEXPLAINED, disruption_cause_groups, time_by_cause, with_causes
+from kerbside.models.incident_causes import (
+    UNEXPLAINED,
+    disruption_cause_groups,
+    find_causes,
+    time_by_cause,
+    with_causes,
+)
 from kerbside.models.incident_duration import disruption_duration_model, predict_durations
 from tests.support import accuracy
 from tests.support.compare import assert_same_table, rows_of, run_sql
@@ -105,6 +111,30 @@ def test_duration_is_predicted_from_the_first_reason_alone(spark):
     assert predicted["a"] < 1.5 * 3600 < predicted["c"] < 6 * 3600 < predicted["b"]
 
 
+def predicted_hours(spark, past, reasons):
+    """Learn from pairs of length and reason, and predict a new incident for each of the reasons."""
+    incidents = [(-50, *incident) for incident in past] + [(1, 1, reason) for reason in reasons]
+    polls = [
+        line("L", [notice(f"{n:05}", "Delays", reason, (hours(start), hours(start + length)))], hours(start))
+        for n, (start, length, reason) in enumerate(incidents)
+    ]
+    predicted = predict_durations(frame(spark, "status_feed", polls), HOLDOUT_START)
+    return [seconds / 3600 for _, seconds in rows_of(predicted, "line_id", "predicted_seconds")]
+
+
+@pytest.mark.parametrize("examples", [9, 10])
+def test_few_incidents_are_learned_from_like_many(spark, examples):
+    short, long = predicted_hours(spark, ([(1, "a swan"), (8, "flooding")] * 5)[:examples], ["a swan", "flooding"])
+    assert short < 1.5 and long > 6
+
+
+def test_a_rare_cause_among_a_thousand_commoner_words_moves_the_prediction(spark):
+    places = ["".join(letters) for letters in product("abcdefghijk", repeat=3)]
+    usual = [(1 + n % 2, " ".join(places[n // 4 :: 40])) for n in range(160)]
+    ordinary, rare = predicted_hours(spark, usual + [(30, "landslide")] * 3, ["", "landslide"])
+    assert rare > 5 * ordinary
+
+
 def test_an_additive_model_recovers_levels_and_slopes_and_falls_back_on_the_intercept(spark):
     trends = [("a", 1.0, 2), ("b", 9.0, -1)]
     rows = [(group, float(x), level + slope * x) for group, level, slope in trends for x in range(4)]
@@ -137,6 +167,39 @@ def test_planted_faults_are_flagged_and_healthy_days_are_not(spark):
     ]
 
 
+def test_every_day_of_a_long_silence_is_flagged_and_a_short_day_is_scored(spark):
+    def reports(station, days, day_hours=range(24)):
+        return [(station, hours(24 * day + n), n, 30 - n, 30, n, 0) for day in days for n in day_hours]
+
+    rows = reports("eight", [*range(5), *range(13, 40)]) + reports("thirty", range(10)) + reports("clock", [-9000], [0])
+    rows += reports("clock", range(40)) + reports("new", [39], range(19, 24))
+    days = score_days(local_frame(spark, HOURLY, rows), watched=(hours(0), hours(40 * 24 - 1)))
+    silent = [*product(["eight"], range(5, 13)), *product(["thirty"], range(10, 40))]
+    assert rows_of(days.where("is_flagged"), "station_id", "date", "symptom") == [
+        (station, hours(24 * day).date(), "silent") for station, day in silent
+    ]
+    assert rows_of(days.where("station_id = 'new'"), "hours", "score") == [(5, 0)]
+
+
+@pytest.mark.parametrize(
+    "wordings",
+    [
+        ["Delays due to {cause} at {place}.", "No trains to {place} because of {cause}; sorry.", "Cause: {cause}."],
+        ["{Cause} at {place}."],
+        ["{Cause} near {place}.", "{Cause} is holding trains at {place}.", "{place} is shut after {cause}."],
+    ],
+)
+def test_causes_of_any_length_are_found_anywhere_in_a_sentence(spark, wordings):
+    ten_words = "an object which somebody left lying across both running rails"
+    causes = ["snow", "fog", "signal failure", "power failure", ten_words]
+    reasons = [
+        text.format(cause=cause, Cause=cause.capitalize(), place=place)
+        for text, cause, place in product(wordings, causes, ["Oak Hill", "Ødal"])
+    ]
+    found = find_causes(local_frame(spark, "reason_id int, reason string", enumerate(reasons)))
+    assert [cause for _, cause in rows_of(found)] == [cause for _, cause, _ in product(wordings, causes, range(2))]
+
+
 def test_causes_are_found_across_wordings_and_overlaps_count_once(spark):
     wordings = [
         "Minor delays due to {cause} at {place}.",
