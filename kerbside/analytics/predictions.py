@@ -52,7 +52,7 @@ def vanishing_rates(feed: DataFrame, margin: int = VANISHED_BEFORE_SECONDS) -> D
     poll rather than with all of them, and those of a crowded poll are first counted per line and second.
     """
     poll = ["station_id", "landed_at"]
-    polls = predictions(feed).where(F.col("station_id").isNotNull()).select(*poll).distinct()
+    polls = scratch.materialize(predictions(feed).where(F.col("station_id").isNotNull()).select(*poll).distinct())
     next_polls = Timeline(["station_id"], ["landed_at"], F.to_date("landed_at")).with_next(polls)
     calls = final_arrivals(feed).where(F.col("line_id").isNotNull()).groupBy(*poll, "line_id", "second").count()
     has_vanished = F.col("next.landed_at") <= from_seconds(F.col("second") - margin)

@@ -2,11 +2,11 @@
 
 from pyspark.sql import SparkSession
 
-_GLOB_CHARACTERS = set("*?[]{}")
+_GLOB_CHARACTERS = set("*?[]{}\\")
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return filesystem, filesystem.makeQualified(location)
 
@@ -21,12 +21,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The qualified paths under a folder that match a glob pattern, in text order."""
-    if _GLOB_CHARACTERS & set(folder):
-        raise ValueError(f"Spark would read {folder} as a pattern rather than as a folder")
-    filesystem, location = _resolve(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The entries of a folder that Spark would read, in text order. A file or a missing folder has none."""
+    filesystem, location = _resolve(spark, folder)
+    if not filesystem.isDirectory(location):
+        return []
+    # One text for all entries, since every call into the JVM takes far longer than listing an entry does.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(location))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    entries = f",{listing[1:-1]}".split(f",{location.toString()}/")[1:]
+    if len(entries) != len(paths):
+        entries = [path.getName() for path in paths]
+    return sorted(name for name in entries if not name.startswith(("_", ".")))
+
+
+def literal(path: str) -> str:
+    """A pattern that matches only this path, for Spark's readers."""
+    return "".join(f"\\{character}" if character in _GLOB_CHARACTERS else character for character in path)
+
+
+def require_plain(path: str) -> str:
+    """``path``, which must not look like a pattern."""
+    if literal(path) != path:
+        raise ValueError(f"Spark would read {path} as a pattern rather than as a folder")
+    return path
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

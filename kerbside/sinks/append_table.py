@@ -47,7 +47,7 @@ class AppendTable:
         time: str | None = None,
     ):
         self.spark = spark
-        self.path = path
+        self.path = folders.require_plain(path)
         self.schema = as_struct(schema)
         self.keys = list(keys)
         self.partition = partition
@@ -73,8 +73,7 @@ class AppendTable:
         """
         distinct = self._one_per_key(batch)
         if folders.exists(self.spark, self.path):
-            with cached(distinct, keep_partitioning=bool(self.partition)):
-                counts = self._add_to_partitions(distinct) if self.partition else self._add_to_folder(distinct)
+            counts = self._add_to_partitions(distinct) if self.partition else self._add_to_folder(distinct)
         else:
             written = parquet.append(distinct, self.path, self.partition)
             counts = AppendCounts(written, written)
@@ -89,24 +88,25 @@ class AppendTable:
         return greatest.select(*self.keys, "_values.*").selectExpr(*self.schema.names)
 
     def _add_to_partitions(self, batch: DataFrame) -> AppendCounts:
-        days = self._days_of(batch)
-        new = self._not_among(batch, self._read_days(days))
-        return AppendCounts(sum(day.rows for day in days), parquet.append(new, self.path, self.partition))
+        with cached(batch, keep_partitioning=True):
+            days = self._days_of(batch)
+            new = batch.join(self._keys_of(self._read_days(days)), self.keys, "left_anti")
+            written = parquet.append(new.selectExpr(*self.schema.names), self.path, self.partition)
+        return AppendCounts(sum(day.rows for day in days), written)
 
     def _add_to_folder(self, batch: DataFrame) -> AppendCounts:
         # Without partitions Spark writes a file even for no rows, so the new ones are counted beforehand.
-        new = self._not_among(batch, self.read())
-        both = batch.selectExpr("false AS is_new").union(new.selectExpr("true AS is_new"))
-        counts = AppendCounts(*both.selectExpr("count_if(NOT is_new)", "count_if(is_new)").first())
-        if counts.new_rows:
-            parquet.append(new, self.path)
+        stored = self._keys_of(self.read()).withColumn("_is_stored", F.lit(True))
+        with cached(batch.join(stored, self.keys, "left")) as marked:
+            counts = AppendCounts(*marked.selectExpr("count(*)", "count_if(_is_stored IS NULL)").first())
+            if counts.new_rows:
+                parquet.append(marked.where("_is_stored IS NULL").selectExpr(*self.schema.names), self.path)
         return counts
 
-    def _not_among(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
+    def _keys_of(self, stored: DataFrame) -> DataFrame:
         # A stored file without the key columns would silently match nothing, so it fails the load.
         missing = F.raise_error(f"{self.path} has stored rows without {', '.join(self.keys)}")
-        keys = stored.select(*(F.coalesce(key, missing).alias(key) for key in self.keys))
-        return batch.join(keys, self.keys, "left_anti").selectExpr(*self.schema.names)
+        return stored.select(*(F.coalesce(key, missing).alias(key) for key in self.keys))
 
     def _days_of(self, rows: DataFrame) -> list[Row]:
         """One small row per date, so the calendar bounds their number."""
@@ -115,11 +115,11 @@ class AppendTable:
         return days.withColumn("date", F.col("date").cast("string")).collect()
 
     def _read_days(self, days: Sequence[Row]) -> DataFrame:
-        entries = {path.rpartition("/")[2]: path for path in folders.matching(self.spark, self.path, "[!_.]*")}
+        entries = folders.names(self.spark, self.path)
         if not all(name.startswith(f"{self.partition}=") for name in entries):
             raise ValueError(f"{self.path} holds files outside its {self.partition} partitions")
         wanted = {f"{self.partition}={day.date or _NO_DATE}" for day in days}
-        stored = self._read([path for name, path in entries.items() if name in wanted])
+        stored = self._read([f"{self.path}/{name}" for name in entries if name in wanted])
         if self.time and days:
             first, last = min(day.first for day in days), max(day.last for day in days)
             stored = stored.where(F.col(self.time).between(instant(first), instant(last)))

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField
 
 from kerbside.operators.matching import change_type, differences, join_null_safe
 from kerbside.operators.ranking import latest_per_key
+from kerbside.operators.reshape import union_all
 from kerbside.sinks.snapshots import WRITE_NO, SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -49,13 +50,15 @@ class KeyedTable(SnapshotTable):
         log.info("%s: %d inserted, %d updated, %d deleted", self.path, *counts)
         return counts
 
+    def _folded(self, changes: Sequence[str]) -> DataFrame:
+        order = [WRITE_NO.name, CHANGE.name, *self.values]
+        return latest_per_key(self._read(changes, CHANGE), self.keys, order).drop(WRITE_NO.name)
+
     def _with_changes(self, snapshot: str, changes: Sequence[str]) -> DataFrame:
         # Only the changes are ranked. The snapshot is merely checked against their keys, so filters reach its
         # scan, and it is not shuffled while the changes are small.
-        changed = self._read(changes, CHANGE)
-        newest = latest_per_key(changed, self.keys, [WRITE_NO.name, CHANGE.name, *self.values])
-        unchanged = join_null_safe(self._read([snapshot], CHANGE), changed, self.keys, "left_anti")
-        return unchanged.unionByName(newest.where(F.col(CHANGE.name) != "delete"))
+        unchanged = join_null_safe(self._read([snapshot]), self._read(changes), self.keys, "left_anti")
+        return union_all([unchanged, self._folded(changes).where(F.col(CHANGE.name) != "delete")])
 
 
 def publish(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:

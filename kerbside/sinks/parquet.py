@@ -6,10 +6,21 @@ Dates are handled as yyyy-MM-dd text, as in folder names; ``None`` stands for th
 import secrets
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds files to a folder, whatever an earlier writer that died has left there."""
+    options = {
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+        # Hadoop's committer publishes every finished task it finds under _temporary/<attempt>. An attempt
+        # number of its own keeps a write from adopting those of another.
+        "mapreduce.job.application.attempt.id": 1 + secrets.randbits(30),
+    }
+    return rows.write.mode("append").options(**options)
+
+
 def append(rows: DataFrame, path: str, partition: str | None = None) -> int:
     """Add ``rows`` to a folder as snappy Parquet, and return their number.
 
@@ -21,16 +32,9 @@ def append(rows: DataFrame, path: str, partition: str | None = None) -> int:
 def append_tallied(rows: DataFrame, path: str, partition: str | None, *tallies: Column) -> dict[str, int]:
     """``append``, returning named counts. They are taken in the stage that writes, where no task counts twice."""
     columns = [partition] if partition else []
-    options = {
-        "compression": "snappy",
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
-        # Hadoop's committer publishes every finished task it finds under _temporary/<attempt>, including
-        # those left by a writer that died. An attempt number of its own keeps a write from adopting them.
-        "mapreduce.job.application.attempt.id": 1 + secrets.randbits(30),
-    }
     written = Observation()
     sized = rows.hint("rebalance", *columns).observe(written, *tallies)
-    sized.write.mode("append").options(**options).partitionBy(*columns).parquet(path)
+    appender(sized).partitionBy(*columns).parquet(path, compression="snappy")
     return written.get
 
 

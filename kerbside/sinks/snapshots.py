@@ -4,8 +4,12 @@ Parquet files cannot be changed in place, so every write adds a numbered folder:
 
     <table>/generation=1/write_no=0/    a snapshot of all rows
     <table>/generation=1/write_no=1/    the changes that one batch brought
+    <table>/generation=1/write_no=8/    the changes of writes 1 to 7, folded together
     <table>/generation=2/write_no=0/    the next snapshot
 
+Every 8th number folds the 8 before it, every 64th the 64 before it, and so on. So a reader opens a few dozen folders
+at most, and a change is copied only a few times before the next snapshot takes it in.
+
 A folder counts once Spark has put ``_SUCCESS`` into it, which makes each write all-or-nothing. Only the newest
 generation is read; older ones are left for the storage's retention rules. A table takes one writer at a time.
 """
@@ -24,18 +28,28 @@ WRITE_NO = StructField("write_no", IntegerType())
 
 # Changes are folded into a new snapshot once they reach this share of the size of the last one.
 _COMPACT_AT_SHARE = 0.25
+# Part of the stored format: readers tell a fold by its number.
+_FOLD_EVERY = 8
 
 
 def _number(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+def _covered_from(write_no: int) -> int:
+    """The number of the first write that this one stands for."""
+    reach = 1
+    while write_no and write_no % (reach * _FOLD_EVERY) == 0:
+        reach *= _FOLD_EVERY
+    return write_no - reach + 1
+
+
 def _parent(path: str) -> str:
     return path.rpartition("/")[0]
 
 
 class SnapshotTable(ABC):
-    """A table whose ``keys``, null included, identify a row. ``partition`` may name a date among the keys.
+    """A table whose ``keys``, null included, identify a row. ``partition`` may name a date column.
 
     After every ``compact_every`` batches, the changes are weighed against the snapshot. So the work of
     rewriting stays in proportion to the rows that changed, however large the table is.
@@ -51,7 +65,7 @@ class SnapshotTable(ABC):
         compact_every: int = 16,
     ):
         self.spark = spark
-        self.path = path
+        self.path = folders.require_plain(path)
         self.schema = as_struct(schema)
         self.keys = list(keys)
         self.values = [name for name in self.schema.names if name not in keys]
@@ -62,6 +76,13 @@ class SnapshotTable(ABC):
     def _with_changes(self, snapshot: str, changes: Sequence[str]) -> DataFrame:
         """The current rows, from the folder of a snapshot and those of the changes after it."""
 
+    @abstractmethod
+    def _folded(self, changes: Sequence[str]) -> DataFrame:
+        """One change per key that has the effect of all those in these folders."""
+
+    def exists(self) -> bool:
+        return self._live_generation() is not None
+
     def current(self) -> DataFrame:
         """The rows as they are now; later writes do not change this DataFrame."""
         live = self._live_folders()
@@ -70,31 +91,46 @@ class SnapshotTable(ABC):
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, and return their number."""
-        folder = f"{self._unused_folder(self.path, 'generation')}/{WRITE_NO.name}=0"
+        folder = f"{self.path}/generation={self._unused_number(self.path, 'generation')}/{WRITE_NO.name}=0"
         return parquet.append(rows.selectExpr(*self.schema.names), folder, self.partition)
 
     def _add_changes(self, generation: str, rows: DataFrame, *tallies: Column) -> dict[str, int]:
-        folder = self._unused_folder(generation, WRITE_NO.name)
-        counts = parquet.append_tallied(rows, folder, self.partition, *tallies)
-        if _number(folder) % self.compact_every == 0:
-            snapshot_size = folders.size_in_bytes(self.spark, f"{generation}/{WRITE_NO.name}=0")
-            if folders.size_in_bytes(self.spark, generation) >= (1 + _COMPACT_AT_SHARE) * snapshot_size:
-                self.replace(self.current())
+        write_no = self._unused_number(generation, WRITE_NO.name)
+        write_no += write_no % _FOLD_EVERY == 0
+        counts = parquet.append_tallied(rows, f"{generation}/{WRITE_NO.name}={write_no}", self.partition, *tallies)
+        batches = write_no - write_no // _FOLD_EVERY
+        if batches % self.compact_every == 0 and self._has_outgrown_snapshot(generation):
+            self.replace(self.current())
+        elif (fold_no := write_no + 1) % _FOLD_EVERY == 0:
+            covered = [folder for folder in self._live_folders() if _number(folder) >= _covered_from(fold_no)]
+            parquet.append(self._folded(covered), f"{generation}/{WRITE_NO.name}={fold_no}", self.partition)
         return counts
 
+    def _has_outgrown_snapshot(self, generation: str) -> bool:
+        snapshot_size = folders.size_in_bytes(self.spark, f"{generation}/{WRITE_NO.name}=0")
+        return folders.size_in_bytes(self.spark, generation) >= (1 + _COMPACT_AT_SHARE) * snapshot_size
+
+    def _is_finished(self, folder: str) -> bool:
+        return folders.exists(self.spark, f"{folder}/_SUCCESS")
+
     def _live_generation(self) -> str | None:
-        snapshots = folders.matching(self.spark, self.path, f"generation=*/{WRITE_NO.name}=0/_SUCCESS")
-        return max((_parent(_parent(marker)) for marker in snapshots), key=_number, default=None)
+        generations = self._newest_first(self.path, "generation")
+        return next((folder for folder in generations if self._is_finished(f"{folder}/{WRITE_NO.name}=0")), None)
 
     def _live_folders(self) -> list[str]:
-        """The finished writes of the newest generation, its snapshot first."""
-        generation = self._live_generation()
-        markers = folders.matching(self.spark, generation, "*/_SUCCESS") if generation else []
-        return sorted(map(_parent, markers), key=_number)
-
-    def _unused_folder(self, parent: str, label: str) -> str:
-        taken = folders.matching(self.spark, parent, f"{label}=*")
-        return f"{parent}/{label}={1 + max(map(_number, taken), default=0)}"
+        """The finished writes of the newest generation that no fold stands for, its snapshot first."""
+        generation, live = self._live_generation(), []
+        for folder in self._newest_first(generation, WRITE_NO.name) if generation else ():
+            if (not live or _number(folder) < _covered_from(_number(live[-1]))) and self._is_finished(folder):
+                live.append(folder)
+        return live[::-1]
+
+    def _newest_first(self, parent: str, label: str) -> list[str]:
+        numbered = (f"{parent}/{name}" for name in folders.names(self.spark, parent) if name.startswith(f"{label}="))
+        return sorted(numbered, key=_number, reverse=True)
+
+    def _unused_number(self, parent: str, label: str) -> int:
+        return 1 + next(map(_number, self._newest_first(parent, label)), 0)
 
     def _read(self, written: Sequence[str], *extra: StructField) -> DataFrame:
         schema = StructType([*self.schema, WRITE_NO, *extra])

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.operators.matching import change_type, having_keys
+from kerbside.operators.matching import change_type, having_keys, join_null_safe
 from kerbside.operators.ranking import group_for_sorting
 from kerbside.sinks.keyed_table import CHANGE, ChangeCounts
-from kerbside.sinks.snapshots import SnapshotTable
+from kerbside.sinks.snapshots import WRITE_NO, SnapshotTable
 
 log = logging.getLogger(__name__)
 
@@ -84,5 +84,11 @@ class UpsertTable(SnapshotTable):
             return rows.select(*self.keys).distinct()
         return group_for_sorting(rows, self.keys).agg(*self._merged_values).selectExpr(*self.schema.names)
 
+    def _folded(self, changes: Sequence[str]) -> DataFrame:
+        return self._merge(self._read(changes))
+
     def _with_changes(self, snapshot: str, changes: Sequence[str]) -> DataFrame:
-        return self._merge(self._read([snapshot, *changes]))
+        # Only the keys that changed are merged, so the snapshot is not shuffled while the changes are small.
+        stored, changed = self._read([snapshot]), self._read(changes)
+        touched, untouched = (join_null_safe(stored, changed, self.keys, how) for how in ("left_semi", "left_anti"))
+        return untouched.drop(WRITE_NO.name).unionByName(self._merge(touched.unionByName(changed)))

@@ -52,8 +52,8 @@ class BikeAvailability(StreamJob):
 
     def absorb(self, batch: DataFrame) -> None:
         self.stations.upsert(batch)
-        accepted, rejected = self.stations.current().agg(*map(F.sum, _TOTALS)).first()
-        log.info("Bike readings so far: %d accepted, %d rejected", accepted, rejected)
+        accepted, rejected = batch.agg(*map(F.sum, _TOTALS)).first()
+        log.info("Readings so far of the stations in this batch: %d accepted, %d rejected", accepted, rejected)
 
     def current(self) -> DataFrame:
         known = self.stations.current().where(F.col("observed_at").isNotNull())

@@ -37,6 +37,16 @@ class StatusVersions(StreamJob):
         return self.versions.read().drop("date")
 
 
+def states_since(seen: DataFrame, reopened: DataFrame) -> DataFrame:
+    """The state of each reopened line at every poll from its own ``since`` on. No other poll is grouped."""
+    return (
+        seen.join(reopened, "line_name")
+        .where(F.col("landed_at") >= F.col("since"))
+        .groupBy("line_name", "since", F.col("landed_at").alias("changed_at"))
+        .agg(F.array_join(F.sort_array(F.collect_set("status")), "+").alias("new_state"))
+    )
+
+
 class StatusChanges(StreamJob):
     """A log of the moments at which a line's set of statuses changed.
 
@@ -61,13 +71,7 @@ class StatusChanges(StreamJob):
         in_doubt = F.col("changed_at") >= F.col("since")
 
         logged = self.changes.current().join(reopened, "line_name")
-        states = (
-            self.seen.read_since(batch.agg(F.min("landed_at")).first()[0])
-            .groupBy("line_name", F.col("landed_at").alias("changed_at"))
-            .agg(F.array_join(F.sort_array(F.collect_set("status")), "+").alias("new_state"))
-            .join(reopened, "line_name")
-            .where(in_doubt)
-        )
+        states = states_since(self.seen.read_since(batch.agg(F.min("landed_at")).first()[0]), reopened)
         last_settled = latest_per_key(logged.where(~in_doubt), ["line_name", "since"], ["changed_at", "new_state"])
         changes = (
             Timeline(["line_name"], ["changed_at"], F.to_date("changed_at"))

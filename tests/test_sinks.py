@@ -1,3 +1,4 @@
+import re
 from datetime import date, datetime
 from itertools import permutations
 
@@ -9,7 +10,7 @@ from kerbside.frames import local_frame
 from kerbside.sinks.append_table import AppendTable
 from kerbside.sinks.keyed_table import KeyedTable
 from kerbside.sinks.upsert_table import UpsertTable, greatest_by
-from tests.support.compare import data_files, rows_of
+from tests.support.compare import data_files, plan_of, rows_of
 
 DATED = "id string, value int, date date"
 MONDAY, TUESDAY = date(2026, 3, 23), date(2026, 3, 24)
@@ -157,6 +158,30 @@ def test_an_upsert_reads_no_stored_row(spark, rows, folder):
     assert table.upsert(rows(*BATCHES[1], schema=TIMED)) == 1
 
 
+def test_many_small_upserts_leave_few_folders_and_never_shuffle_the_snapshot(spark, rows, folder):
+    table = UpsertTable(spark, str(folder), TIMED, ["id"], greatest_by("time", "value"), compact_every=1000)
+    table.upsert(spark.range(1000).selectExpr("string(id) AS id", "0 AS time", "'old' AS value"))
+    for time in range(1, 61):
+        table.upsert(rows((str(time % 50), time, "new"), schema=TIMED))
+
+    current = table.current()
+    assert {path.split("/")[-2] for path in current.inputFiles()} == {f"write_no={n}" for n in (0, 64, 65, 66, 67, 68)}
+    assert re.findall(r"(\w+Join).*(Left\w+)", plan_of(current)) == [
+        ("BroadcastHashJoin", "LeftAnti"),
+        ("BroadcastHashJoin", "LeftSemi"),
+    ]
+    assert [time for (time,) in rows_of(current, "time")] == [0] * 950 + list(range(11, 61))
+
+
+def test_a_fold_keeps_withdrawals_and_one_that_failed_is_passed_over(spark, rows, folder):
+    table = KeyedTable(spark, str(folder), DATED, ["id"], partition="date")
+    for value in range(9):
+        table.revise(table.current(), rows((f"key {value // 2}", value, (MONDAY, TUESDAY)[value % 2])))
+    assert rows_of(table.current()) == [("key 4", 8, MONDAY)]
+    (folder / "generation=1/write_no=8/_SUCCESS").unlink()
+    assert rows_of(table.current()) == [("key 4", 8, MONDAY)]
+
+
 def test_a_counted_upsert_tells_inserts_from_updates_and_stale_rows(spark, rows, folder):
     table = UpsertTable(spark, str(folder), TIMED, ["id"], greatest_by("time", "value"))
     counts = [table.upsert_changed(rows(*batch, schema=TIMED))[:2] for batch in (*BATCHES, BATCHES[0])]

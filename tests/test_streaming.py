@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from kerbside.frames import local_frame
 from kerbside.sources import raw_layer
 from kerbside.sources.feeds import ARRIVALS, BIKES, STATUS
 from kerbside.sources.tables import stream_feed, stream_raw_file_table, stream_responses
@@ -15,9 +16,9 @@ from kerbside.streaming import sql
 from kerbside.streaming.arrivals import DepartureBoards, LineWindows, LiveArrivalFacts, stream_arrival_fact
 from kerbside.streaming.bikes import BikeAvailability, stream_bike_availability
 from kerbside.streaming.polls import PollAlerts
-from kerbside.streaming.status import DisruptedPredictions, StatusChanges, StatusVersions
+from kerbside.streaming.status import DisruptedPredictions, StatusChanges, StatusVersions, states_since
 from kerbside.streaming.warehouse import LiveWarehouse
-from tests.support.compare import assert_same_table, data_files, rows_of, run_sql
+from tests.support.compare import assert_same_table, data_files, plan_of, rows_of, run_sql
 from tests.support.example_feeds import DOCKS
 from tests.support.odd_tables import odd_tables
 from tests.support.rows import (
@@ -152,6 +153,15 @@ def test_an_older_poll_never_fills_a_board(spark, tmp_path):
     assert rows_of(board, "rank_no", "expected_at") == [(1, minutes(25))]
 
 
+def test_a_late_poll_regroups_only_its_own_line(spark):
+    polls = [(name, minutes(at), "Good Service") for name in ("Late", "Timely") for at in (0, 15, 30)]
+    seen = local_frame(spark, "line_name string, landed_at timestamp_ntz, status string", polls)
+    reopened = local_frame(spark, "line_name string, since timestamp_ntz", [("Late", NOON), ("Timely", minutes(30))])
+    states = states_since(seen, reopened)
+    assert "Aggregate" not in plan_of(states).partition("Join")[2]
+    assert rows_of(states, "line_name") == [("Late",)] * 3 + [("Timely",)]
+
+
 def test_rejected_bike_readings_are_counted(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "kerbside")
     stream_bike_availability(spark, write_tables(tmp_path, {"bike_feed": DOCKS}))
