@@ -1,21 +1,22 @@
 """Audits of the raw layer: which files cannot be used, and how the feeds' JSON changes over time."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
+from itertools import chain
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside import scratch
 from kerbside.functions.hashing import strict_hash
+from kerbside.functions.json_text import is_object, parse_document
+from kerbside.operators.reshape import union_all, with_costly_columns
+from kerbside.session import temporary_setting
 from kerbside.sinks.append_table import AppendTable
 from kerbside.sources import raw_layer
 from kerbside.sources.tables import read_raw_file_table
 
-# The JSON type of each Python type that the parser gives. Objects are read as tuples of members.
-_JSON_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null", list: "array", tuple: "object"}
+_FILE = ("feed", "file_path", "landed_at")
+# The type of a JSON value by its first character. Anything else starts a number.
+_JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
 
 
 def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
@@ -41,56 +42,62 @@ def audit_files(files: DataFrame, quarantine: AppendTable) -> DataFrame:
     return audit.drop("file_text")
 
 
-def _members_per_file(files: DataFrame) -> DataFrame:
-    """How often each field path occurs with each JSON type in each file.
+def _children(containers: DataFrame) -> DataFrame:
+    """The members of objects and the elements of arrays, one level down. Only members extend the ``field_path``."""
+    children = containers.sparkSession.tvf.variant_explode(F.col("container").outer())
+    first_character = F.left(F.to_json("value"), F.lit(1))
+    types = F.create_map(*map(F.lit, chain(*_JSON_TYPES.items())))
+    typed = with_costly_columns(
+        containers.select(*_FILE, "field_path", "container").lateralJoin(children),
+        {"json_type": F.coalesce(F.try_element_at(types, first_character), F.lit("number"))},
+    )
+    is_member = F.col("key").isNotNull()
+    return typed.select(
+        *_FILE,
+        F.when(is_member, F.concat_ws(".", "field_path", "key")).otherwise(F.col("field_path")).alias("field_path"),
+        is_member.alias("is_member"),
+        "json_type",
+        F.when(F.col("json_type").isin("array", "object"), F.col("value")).alias("container"),
+    )
 
-    Built-in functions descend one level per pass, and the depth of unknown fields is unknown, so this walk is
-    done in Python. The helpers are local so that they are sent along with the task.
-    """
-    names = ["feed", "landed_at", "field_path", "json_type", "occurrences"]
-    schema = "feed string, landed_at timestamp_ntz, field_path string, json_type string, occurrences bigint"
-
-    def count_members(text: str) -> Counter[tuple[str, str]]:
-        counts = Counter()
-        pending = [("", json.loads(text, object_pairs_hook=tuple, parse_int=float))]
-        while pending:
-            prefix, container = pending.pop()
-            if isinstance(container, list):
-                pending += [(prefix, item) for item in container if isinstance(item, (list, tuple))]
-                continue
-            for name, value in container:
-                counts[prefix + name, _JSON_TYPES[type(value)]] += 1
-                if isinstance(value, (list, tuple)):
-                    pending.append((f"{prefix}{name}.", value))
-        return counts
-
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [
-                (index, path, json_type, occurrences)
-                for index, text in enumerate(batch["file_text"])
-                for (path, json_type), occurrences in count_members(text.as_py()).items()
-            ]
-            if found:
-                indexes, *columns = map(pa.array, zip(*found, strict=True))
-                origin = [batch[name].take(indexes) for name in ("feed", "landed_at")]
-                yield pa.record_batch([*origin, *columns], names)
-
-    return files.select("feed", "landed_at", "file_text").mapInArrow(count_batches, schema)
+
+def _records(files: DataFrame) -> DataFrame:
+    """Each record of the readable files, as a variant."""
+    located = raw_layer.locate(files).where(F.col("feed").isNotNull())
+    parsed = with_costly_columns(located, {"document": parse_document(F.col("file_text"))})
+    records = F.coalesce(F.col("document").try_cast("array<variant>"), F.array("document"))
+    all_objects = F.forall("records", lambda record: F.coalesce(is_object(record), F.lit(False)))
+    return (
+        with_costly_columns(parsed, {"records": records})
+        .where(all_objects)
+        .select(*_FILE, F.lit(None).cast("string").alias("field_path"), F.explode("records").alias("container"))
+    )
+
+
+def _stored(containers: DataFrame) -> tuple[DataFrame, int]:
+    # The next level reads whole values, so splitting them into Parquet columns would only cost time.
+    with temporary_setting(containers.sparkSession, "spark.sql.variant.writeShredding.enabled", False):
+        return scratch.materialize_counted(containers)
 
 
 def field_history(files: DataFrame) -> DataFrame:
-    """Every field of every feed at any depth, per JSON type, with the span of the files that held it."""
-    readable = raw_layer.inspect(raw_layer.locate(files)).where(F.col("state") == "ok")
-    return (
-        _members_per_file(readable)
-        .groupBy("feed", "field_path", "json_type")
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.count("*").alias("files"),
-            F.min("landed_at").alias("first_landed_at"),
-            F.max("landed_at").alias("last_landed_at"),
-        )
+    """Every field of every feed at any depth, per JSON type, with the span of the files that held it.
+
+    Each file is parsed once, and taken apart one level at a time until no container is left. A name that one object
+    has twice counts once, with its last value.
+    """
+    with temporary_setting(files.sparkSession, "spark.sql.variant.allowDuplicateKeys", True):
+        containers, count = _stored(_records(files))
+    levels = []
+    while count or not levels:
+        levels.append(_children(containers))
+        containers, count = _stored(levels[-1].where("container IS NOT NULL"))
+    per_file = union_all(levels).where("is_member").groupBy(*_FILE, "field_path", "json_type").count()
+    return per_file.groupBy("feed", "field_path", "json_type").agg(
+        F.sum("count").alias("occurrences"),
+        F.count("*").alias("files"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
     )
 
 

@@ -25,14 +25,14 @@ def _members(
     text: Column, member_type: DataType, seal_template: str, read_seal: Callable[[Column], Column]
 ) -> Column:
     """The members of a JSON array, a lone object counting as an array of one; null for any other text."""
-    is_object = text.rlike(rf"^{_SPACE}\{{")
-    as_array = F.when(is_object, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    is_lone = text.rlike(rf"^{_SPACE}\{{")
+    as_array = F.when(is_lone, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), as_array, F.format_string(f",[{seal_template}]]", seal))
 
     def is_whole(parsed: Column) -> Column:
         seal_in_place = (F.size(parsed) == 2) & (read_seal(F.get(F.get(parsed, 1), 0)) == seal)
-        return seal_in_place & (~is_object | (F.size(F.get(parsed, 0)) == 1))
+        return seal_in_place & (~is_lone | (F.size(F.get(parsed, 0)) == 1))
 
     parsed = F.from_json(sealed, ArrayType(ArrayType(member_type)), _STANDARD_JSON_ONLY)
     return F.get(_value_if(parsed, is_whole), 0)
@@ -49,6 +49,23 @@ def parse_records(text: Column, schema: StructType | None = None) -> Column:
     return _value_if(records, lambda found: F.forall(found, lambda member: member.isNotNull()))
 
 
+def is_object(value: Column) -> Column:
+    """Whether a variant is a JSON object."""
+    return F.to_json(value).startswith("{")
+
+
+def only_objects(text: Column) -> Column:
+    """The text of a JSON array without the members that are no objects."""
+    return F.to_json(F.filter(F.try_parse_json(text).try_cast("array<variant>"), is_object))
+
+
+def parse_document(text: Column) -> Column:
+    """A text that is, as a whole, one JSON value, as a variant; otherwise null."""
+    seal = F.xxhash64(text).cast("string")
+    parts = F.try_parse_json(F.format_string('[%s,"%s"]', text, seal)).try_cast("array<variant>")
+    return F.get(_value_if(parts, lambda found: (F.size(found) == 2) & (F.get(found, 1).cast("string") == seal)), 0)
+
+
 def count_entries(text: Column) -> Column:
     """How much a JSON document holds: an array's length, 1 for an object, and 0 for ``{}`` and ``null``.
 
