@@ -46,10 +46,10 @@ def merge_rule() -> dict[str, Column]:
     return {**values, "first_landed_at": F.min("first_landed_at"), "last_landed_at": F.max("last_landed_at")}
 
 
-def merge_parts(parts: DataFrame) -> DataFrame:
-    """One row per reading."""
+def merge_parts(parts: DataFrame, *per: str) -> DataFrame:
+    """One row per reading, and per value of the columns ``per``."""
     values = (merged.alias(name) for name, merged in merge_rule().items())
-    return group_for_sorting(parts, READING_KEY).agg(*values).drop("_hash")
+    return group_for_sorting(parts, [*READING_KEY, *per]).agg(*values).drop("_hash")
 
 
 def judge(readings: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside import scratch
@@ -29,3 +29,44 @@ def versions(sightings: DataFrame, keys: Sequence[str], seen_at: str, values: Se
         F.col("next.valid_from").alias("valid_to"),
         F.col("next").isNull().alias("is_current"),
     )
+
+
+def greatest_by_day(candidates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Spans of days, each with the ``order`` columns of the key's greatest candidate on those days.
+
+    Candidates and spans hold from the date ``valid_from`` up to ``valid_to``, or for good if that is null. Those
+    that hold for good are a running maximum, and only the others are listed day by day. Everything is folded to one
+    row per key and day before it is ordered.
+    """
+    starts, ends = F.unix_date("valid_from"), F.unix_date("valid_to")
+    # The constant makes a candidate without columns differ from no candidate.
+    candidate = F.struct(F.lit(True).alias("_present"), *order)
+    so_far = Window.partitionBy(*keys).orderBy("valid_from")
+    return (
+        candidates.withColumn("_day", F.explode(F.sequence(starts, F.coalesce(ends, starts))))
+        .groupBy(*keys, "_day")
+        .agg(
+            F.max(F.when(ends.isNull(), candidate)).alias("_lasting"),
+            F.max(F.when(F.col("_day") < ends, candidate)).alias("_passing"),
+        )
+        .withColumn("valid_from", F.date_from_unix_date("_day"))
+        .withColumn("_best", F.greatest(F.max("_lasting").over(so_far), "_passing"))
+        .withColumn("valid_to", F.lead("valid_from").over(so_far))
+        .where(F.col("_best").isNotNull())
+        .select(*keys, *(f"_best.{name}" for name in order), "valid_from", "valid_to")
+    )
+
+
+def joined_spans(spans: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Join each key's spans of days where they overlap or touch. The earliest of them gives the ``values``."""
+    never = F.expr("DATE '9999-12-31'")
+    ends = F.coalesce("valid_to", never)
+    in_order = Window.partitionBy(*keys).orderBy("valid_from")
+    covered_until = F.max(ends).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("_after_gap", F.col("valid_from") > covered_until)
+        .withColumn("_stretch", F.count_if("_after_gap").over(in_order))
+        .groupBy(*keys, "_stretch")
+        .agg(F.min(F.struct("valid_from", *values)).alias("_first"), F.max(ends).alias("_ends"))
+        .select(*keys, "_first.*", F.nullif("_ends", never).alias("valid_to"))
+    )

@@ -44,11 +44,10 @@ def catch_up_daily(table: AppendTable, feed: DataFrame) -> AppendCounts:
     by_id = daily.groupBy(content_hash(*FACT.columns).alias("id")).agg(
         F.min(F.struct("load_date", *FACT.columns)).alias("first"), F.collect_set("load_date").alias("batches")
     )
-    with scratch.cached(by_id.select("id", "first.*", "batches")) as versions:
+    with scratch.cached(FACT.dated(by_id.select("id", "first.*", "batches"))) as versions:
         in_batch = _count_by_date(versions.select(F.explode("batches").alias("load_date")))
-        before = _count_by_date(table.read())
-        counts = table.append_new(versions.withColumn("date", FACT.storage_date()))
-    appended = _count_by_date(table.read()) - before
+        appended = _count_by_date(versions.join(table.read_around(versions), "id", "left_anti"))
+        counts = table.append_new(versions)
     for day, rows in sorted(in_batch.items()):
         log.info("Load of %s: %d rows in the batch, %d new", day, rows, appended[day])
     return counts

@@ -1,8 +1,12 @@
 """What the batch jobs store and report, in plain SQL (DuckDB)."""
 
+from collections.abc import Callable, Iterable
+
 from kerbside.cleaning.sql import CHECKED_RESPONSES, HOURLY_COUNTS, VALID_READINGS
-from kerbside.functions.sql import content_hash, instant
+from kerbside.functions.sql import content_hash, instant, quarter_hour
 from kerbside.sources.sql import FILE_RECORDS, elements, over_records
+from kerbside.star import registry
+from kerbside.star.model import StarTable
 from kerbside.star.sql import (
     ARRIVAL_FACT_COLUMNS,
     KEYED_PERIODS,
@@ -10,18 +14,25 @@ from kerbside.star.sql import (
     LATEST_PREDICTION_FIRST,
     STAR_IDS,
     TABLE_NAMES,
+    TABLES,
+    as_stored,
 )
 
 _FEED_TABLES = ("arrival_feed", "bike_feed", "status_feed")
 
 
-def _at_first_cutoff(query: str) -> str:
-    is_early = "landed_at < '2026-03-31 08:20:00'"
+def landed_before(moment: str, query: str) -> str:
+    """Run a query on the feed rows that landed before a moment."""
+    is_early = f"landed_at < '{moment}'"
     early = ", ".join(f"early_{table} AS (FROM {table} WHERE {is_early})" for table in _FEED_TABLES)
     renamed = ", ".join(f"{table} AS (FROM early_{table})" for table in _FEED_TABLES)
     return f"WITH {early} FROM (WITH {renamed} FROM ({query}))"
 
 
+def _at_first_cutoff(query: str) -> str:
+    return landed_before("2026-03-31 08:20:00", query)
+
+
 def _three_loads(feed: str) -> str:
     return f"""
         WITH batches AS (
@@ -59,8 +70,10 @@ LANDING_OUTCOMES = f"""
 """
 
 _LANDED_RECORDS = f"""
-    SELECT feed, polled_at AS landed_at, unnest({elements("payload")}) AS record
-    FROM poll_responses WHERE response_id IN (SELECT response_id FROM ({LANDING_OUTCOMES}) WHERE outcome = 'landed')
+    FROM (
+        SELECT feed, polled_at AS landed_at, unnest({elements("payload")}) AS record
+        FROM poll_responses WHERE response_id IN (SELECT response_id FROM ({LANDING_OUTCOMES}) WHERE outcome = 'landed')
+    ) WHERE json_type(record) = 'OBJECT'
 """
 
 TWO_FULL_RUNS = over_records(
@@ -204,3 +217,84 @@ BACKFILLED_BIKE_FACTS = f"""
     WHERE [o.bikes, o.empty_docks, o.total_docks, o.standard_bikes, o.ebikes]
           IS DISTINCT FROM [n.bikes, n.empty_docks, n.total_docks, n.standard_bikes, n.ebikes]
 """
+
+SCHEDULED_RUNS = f"""
+    WITH polls AS (
+        SELECT {quarter_hour("polled_at")} AS run_start, o.*,
+               list_position(['bikepoint', 'tubestatus', 'arrivals'], o.feed) AS turn,
+               min(turn) FILTER (outcome IN ('failed', 'invalid') AND turn < 3) OVER (PARTITION BY run_start) AS failed
+        FROM ({LANDING_OUTCOMES}) AS o JOIN poll_responses USING (response_id)
+    ),
+    runs AS (
+        SELECT run_start, min(feed) FILTER (turn = failed) AS failed_feed, count(*) FILTER (lands) AS landed_files,
+               sum(if(lands, record_count, 0))::BIGINT AS landed_records
+        FROM (SELECT *, outcome = 'landed' AND turn < coalesce(failed, 4) AS lands FROM polls) GROUP BY ALL
+    ),
+    loaded AS (
+        SELECT *, (SELECT min(run_start) FROM runs WHERE run_start >= r.run_start AND failed_feed IS NULL) AS loaded_by
+        FROM runs AS r
+    )
+    SELECT * EXCLUDE (loaded_by),
+           (SELECT coalesce(sum(landed_records), 0)::BIGINT FROM loaded WHERE loaded_by = r.run_start)
+               AS loaded_records,
+           loaded_by
+    FROM loaded AS r
+"""
+
+
+def _for_each_table(statement: Callable[[str, str, str, StarTable], str]) -> str:
+    """The union of a statement of each table's name, its labels, the SQL of its rows and its declaration."""
+    parts = (
+        statement(
+            f"{feed}_{table.name}", f"'{feed}' AS feed, '{table.name}' AS table_name", TABLES[feed, table.name], table
+        )
+        for feed, table in registry.TABLES
+    )
+    return " UNION ALL ".join(f"({part})" for part in parts)
+
+
+def _published(name: str, labels: str, rows: str, table: StarTable) -> str:
+    hour = next((column for column in ("time_id", "start_time_id") if column in table.columns), "NULL::INT")
+    batch = as_stored(rows, ", ".join(table.columns))
+    return f"""
+        WITH stored AS (
+            FROM (SELECT *, 1 AS since FROM ({_at_first_cutoff(batch)}) UNION ALL SELECT *, 2 FROM ({batch}))
+            QUALIFY since = min(since) OVER (PARTITION BY id)
+        )
+        SELECT run_no, '{name}' AS published_name, count(id) AS stored_rows, min(id) AS min_id, max(id) AS max_id,
+               min({hour}) AS first_time_id, max({hour}) AS last_time_id
+        FROM (VALUES (1), (2)) AS runs (run_no) LEFT JOIN stored ON since <= run_no GROUP BY run_no
+    """
+
+
+def _adopted(name: str, labels: str, rows: str, table: StarTable) -> str:
+    content = f"concat_ws('||', {', '.join(table.columns)})"
+    return f"""
+        SELECT {labels}, id, coalesce(max({content}) FILTER (is_old), max({content})) AS content,
+               count(is_old) AS old_rows
+        FROM (SELECT *, true AS is_old FROM old_{name} UNION ALL BY NAME FROM ({rows})) GROUP BY id
+    """
+
+
+def _reconciled(name: str, labels: str, rows: str, table: StarTable) -> str:
+    def equal(columns: Iterable[str]) -> str:
+        return " AND ".join(f"o.{column} IS NOT DISTINCT FROM n.{column}" for column in columns)
+
+    return f"""
+        SELECT {labels}, verdict, count(*) AS key_count, sum(versions)::BIGINT AS old_versions,
+               coalesce(sum(repeats), 0)::BIGINT AS old_rows
+        FROM (
+            SELECT count(o.times) AS versions, sum(o.times) AS repeats,
+                   CASE WHEN versions = 0 THEN 'only_new' WHEN count(n.id) = 0 THEN 'only_old'
+                        WHEN NOT bool_or({equal(table.columns)}) THEN 'differs'
+                        WHEN versions = 1 THEN 'same' ELSE 'among_versions' END AS verdict
+            FROM (SELECT * EXCLUDE (id), count(*) AS times FROM old_{name} GROUP BY ALL) AS o
+            FULL JOIN ({rows}) AS n ON {equal(table.keys)}
+            GROUP BY {", ".join(f"coalesce(o.{key}, n.{key})" for key in table.keys)}
+        ) GROUP BY verdict
+    """
+
+
+PUBLISHED_TABLES = _for_each_table(_published)
+ADOPTED_ROWS = _for_each_table(_adopted)
+KEY_VERDICTS = _for_each_table(_reconciled)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from kerbside.frames import as_struct
-from kerbside.sources.feeds import Feed
+from kerbside.sources.feeds import FEEDS, Feed
 
 RAW_FILE_SCHEMA = "file_path string, file_text string"
 RESPONSE_SCHEMA = (
@@ -32,6 +32,11 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return _read_table(spark, data_dir, feed.table, record_schema(feed))
 
 
+def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The records of all three feeds, by the name of the feed."""
+    return {feed.name: read_feed(spark, data_dir, feed) for feed in FEEDS}
+
+
 def read_raw_file_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per file of a raw layer, with its path and whole text."""
     return _read_table(spark, data_dir, "raw_files", RAW_FILE_SCHEMA)

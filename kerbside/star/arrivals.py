@@ -19,18 +19,22 @@ def with_time_id(clean: DataFrame) -> DataFrame:
     return clean.withColumn("second", parse_seconds("expected_arrival")).withColumn("time_id", hour_key("second"))
 
 
+def _facts(clean: DataFrame, *per: str) -> DataFrame:
+    return latest_per_key(with_time_id(clean), ["fact_arrival_id", *per], ["landed_at", *FACT_VALUES])
+
+
 DIM_VEHICLE = StarTable(
     name="dim_vehicle",
     columns={"vehicle_id": "string"},
     keys=("vehicle_id",),
-    select=lambda clean: clean.where(F.col("vehicle_id").isNotNull()).select("vehicle_id").distinct(),
+    select=lambda clean, *per: clean.where(F.col("vehicle_id").isNotNull()).select("vehicle_id", *per).distinct(),
 )
 
 DIM_LINE = StarTable(
     name="dim_line",
     columns={"line_id": "string", "line_name": "string", "mode": "string"},
     keys=("line_id",),
-    select=lambda clean: latest_landed(clean, ["line_id"], ["line_name", "mode"]),
+    select=lambda clean, *per: latest_landed(clean, ["line_id", *per], ["line_name", "mode"]),
     recency=("landed_at",),
 )
 
@@ -38,7 +42,7 @@ DIM_STATION = StarTable(
     name="dim_station",
     columns={"station_id": "string", "station_name": "string"},
     keys=("station_id",),
-    select=lambda clean: latest_landed(clean, ["station_id"], ["station_name"]),
+    select=lambda clean, *per: latest_landed(clean, ["station_id", *per], ["station_name"]),
     recency=("landed_at",),
 )
 
@@ -46,7 +50,7 @@ DIM_TIME = StarTable(
     name="dim_time",
     columns=hours.COLUMNS,
     keys=("time_id",),
-    select=lambda clean: hours.time_dimension(clean, parse_seconds("expected_arrival")),
+    select=lambda clean, *per: hours.time_dimension(clean, parse_seconds("expected_arrival"), *per),
 )
 
 FACT = StarTable(
@@ -60,7 +64,7 @@ FACT = StarTable(
         "time_id": "int",
     },
     keys=("fact_arrival_id",),
-    select=lambda clean: latest_per_key(with_time_id(clean), ["fact_arrival_id"], ["landed_at", *FACT_VALUES]),
+    select=_facts,
     recency=("landed_at",),
     references={"station_id": DIM_STATION, "vehicle_id": DIM_VEHICLE, "line_id": DIM_LINE, "time_id": DIM_TIME},
     hour_at=-1,

@@ -16,15 +16,19 @@ def with_time_id(readings: DataFrame) -> DataFrame:
     return readings.withColumn("second", to_seconds("observed_at")).withColumn("time_id", hour_key("second"))
 
 
-def _hourly_facts(valid: DataFrame) -> DataFrame:
-    return latest_per_key(with_time_id(valid), ["station_id", "time_id"], ["observed_at", *COUNTS])
+def _hourly_facts(valid: DataFrame, *per: str) -> DataFrame:
+    return latest_per_key(with_time_id(valid), ["station_id", "time_id", *per], ["observed_at", *COUNTS])
+
+
+def _stations(valid: DataFrame, *per: str) -> DataFrame:
+    return latest_per_key(valid, ["station_id", *per], ["observed_at", "last_landed_at", "station_name"])
 
 
 DIM_STATION = StarTable(
     name="dim_station",
     columns={"station_id": "string", "station_name": "string"},
     keys=("station_id",),
-    select=lambda valid: latest_per_key(valid, ["station_id"], ["observed_at", "last_landed_at", "station_name"]),
+    select=_stations,
     recency=("observed_at", "last_landed_at"),
 )
 
@@ -33,7 +37,7 @@ DIM_TIME = StarTable(
     name="dim_time",
     columns={"date": "date", **hours.COLUMNS},
     keys=("time_id",),
-    select=lambda valid: hours.time_dimension(valid, to_seconds("observed_at")),
+    select=lambda valid, *per: hours.time_dimension(valid, to_seconds("observed_at"), *per),
 )
 
 FACT = StarTable(

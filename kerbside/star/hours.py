@@ -16,8 +16,8 @@ def with_calendar(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"time_id": hour_key("second"), **{name: part(moment) for name, part in parts.items()}})
 
 
-def time_dimension(rows: DataFrame, second: Column) -> DataFrame:
-    """Every hour that holds some row's ``second`` and has an hour key."""
-    hours = rows.select(period_no(second, HOUR).alias("hour_no")).distinct()
+def time_dimension(rows: DataFrame, second: Column, *per: str) -> DataFrame:
+    """Every hour that holds some row's ``second`` and has an hour key, per value of the columns ``per``."""
+    hours = rows.select(period_no(second, HOUR).alias("hour_no"), *per).distinct()
     starts = with_costly_columns(hours, {"second": F.col("hour_no") * HOUR})
-    return with_calendar(starts).dropna(subset="time_id").selectExpr(*COLUMNS)
+    return with_calendar(starts).dropna(subset="time_id").selectExpr(*COLUMNS, *per)

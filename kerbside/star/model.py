@@ -18,14 +18,15 @@ class StarTable:
 
     ``columns`` maps names to types, in the order in which they are hashed into ``id``. ``select`` turns the
     feed's clean rows into one row per ``keys``, keeping the ``recency`` timestamps by which it chose among a
-    key's versions. A fact also has ``references``, the dimension that each of its key columns points to, and
-    ``hour_at``, the position of its last hour key counted from the end of ``columns``.
+    key's versions. Given the names of further columns, it chooses separately for each of their values. A fact
+    also has ``references``, the dimension that each of its key columns points to, and ``hour_at``, the position
+    of its last hour key counted from the end of ``columns``.
     """
 
     name: str
     columns: dict[str, str]
     keys: tuple[str, ...]
-    select: Callable[[DataFrame], DataFrame]
+    select: Callable[..., DataFrame]
     recency: tuple[str, ...] = ()
     references: Mapping[str, "StarTable"] = field(default_factory=dict)
     hour_at: int | None = None
@@ -38,6 +39,20 @@ class StarTable:
     def ddl(self) -> str:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
+    @property
+    def ranking(self) -> list[str]:
+        """The columns by which the greatest version of a key is its newest."""
+        return [*self.recency, *(name for name in self.columns if name not in self.keys)]
+
+    @property
+    def ranked_ddl(self) -> str:
+        """The table's columns, and the timestamps by which its versions are ranked."""
+        return ", ".join([self.ddl, *(f"{name} timestamp_ntz" for name in self.recency)])
+
+    def dated(self, rows: DataFrame) -> DataFrame:
+        """For a fact, add the ``date`` under which each row is stored."""
+        return rows.withColumn("date", self.storage_date()) if self.is_fact else rows
+
     def identified(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, and their ``id``."""
         return rows.select(*self.columns, content_hash(*self.columns).alias("id"))

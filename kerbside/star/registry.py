@@ -1,8 +1,26 @@
 """The three stars, by the name of their feed."""
 
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from kerbside.operators.reshape import union_all
 from kerbside.star import arrivals, bikes, status
+from kerbside.star.model import StarTable
 
 STARS = {star.feed.name: star for star in (arrivals.STAR, bikes.STAR, status.STAR)}
 
 # Each of the eleven tables with the name of its feed.
 TABLES = tuple((feed, table) for feed, star in STARS.items() for table in star.tables)
+
+# The rows of some star tables, by the names of feed and table.
+StarRows = Mapping[tuple[str, str], DataFrame]
+
+
+def labelled(tables: StarRows, columns: Callable[[StarTable], Sequence[Column | str]]) -> DataFrame:
+    """The chosen ``columns`` of all tables in one, after the ``feed`` and ``table_name`` that each row is from."""
+    return union_all(
+        rows.select(F.lit(feed).alias("feed"), F.lit(name).alias("table_name"), *columns(STARS[feed].table(name)))
+        for (feed, name), rows in tables.items()
+    )

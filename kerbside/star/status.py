@@ -33,20 +33,20 @@ def with_business_key(facts: DataFrame) -> DataFrame:
     return facts.withColumn("fact_tube_status_id", content_hash(*FACT_KEY))
 
 
-def _facts(notices: DataFrame) -> DataFrame:
-    return with_business_key(latest_per_key(with_time_ids(notices), FACT_KEY, ["landed_at", "reason"]))
+def _facts(notices: DataFrame, *per: str) -> DataFrame:
+    return with_business_key(latest_per_key(with_time_ids(notices), [*FACT_KEY, *per], ["landed_at", "reason"]))
 
 
-def _boundary_hours(notices: DataFrame) -> DataFrame:
-    boundaries = notices.select(F.explode(F.array("from_date", "to_date")).alias("boundary"))
-    return hours.time_dimension(boundaries, parse_seconds("boundary"))
+def _boundary_hours(notices: DataFrame, *per: str) -> DataFrame:
+    boundaries = notices.select(F.explode(F.array("from_date", "to_date")).alias("boundary"), *per)
+    return hours.time_dimension(boundaries, parse_seconds("boundary"), *per)
 
 
 DIM_LINE = StarTable(
     name="dim_line",
     columns={"line_id": "string", "line_name": "string", "mode": "string"},
     keys=("line_id",),
-    select=lambda notices: latest_per_key(notices, ["line_id"], ["landed_at", "line_name", "mode"]),
+    select=lambda notices, *per: latest_per_key(notices, ["line_id", *per], ["landed_at", "line_name", "mode"]),
     recency=("landed_at",),
 )
 

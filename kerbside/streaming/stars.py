@@ -16,15 +16,9 @@ from kerbside.star.model import Star, StarTable
 from kerbside.steps import for_each
 
 
-def _ranked_schema(table: StarTable) -> str:
-    """A star table's columns, and the timestamps by which its versions are ranked."""
-    return ", ".join([table.ddl, *(f"{name} timestamp_ntz" for name in table.recency)])
-
-
 def newest_wins_table(spark: SparkSession, path: str, table: StarTable) -> UpsertTable:
     """Storage that picks among the versions of a star table's key by the same rule as the batch build."""
-    ties = [name for name in table.columns if name not in table.keys]
-    return UpsertTable(spark, path, _ranked_schema(table), table.keys, greatest_by(*table.recency, *ties))
+    return UpsertTable(spark, path, table.ranked_ddl, table.keys, greatest_by(*table.ranking))
 
 
 class LiveStar:
@@ -59,10 +53,10 @@ class LiveBikeStar:
         keys = [*READING_KEY, "time_id", "date"]
         self.readings = UpsertTable(spark, f"{folder}/readings", schema, keys, merge_rule(), partition="date")
         self.stations, self.hours = (
-            KeyedTable(spark, f"{folder}/{table.name}", _ranked_schema(table), table.keys)
+            KeyedTable(spark, f"{folder}/{table.name}", table.ranked_ddl, table.keys)
             for table in (bikes.DIM_STATION, bikes.DIM_TIME)
         )
-        dated = f"{_ranked_schema(bikes.FACT)}, date date"
+        dated = f"{bikes.FACT.ranked_ddl}, date date"
         self.facts = KeyedTable(spark, f"{folder}/{bikes.FACT.name}", dated, [*bikes.FACT.keys, "date"], "date")
         self.tables = {
             bikes.DIM_STATION.name: self.stations,
