@@ -45,8 +45,9 @@ def backfill(table: KeyedTable, feed: DataFrame, landed_since: datetime) -> Data
     touched = parquet.on_dates("date", dates - {None})
 
     corrected = _facts(reading_parts(feed).withColumn("date", reported).where(touched))
-    changes = scratch.materialize(differences(table.current().where(touched), corrected, table.keys))
-    table.apply(changes)
+    changes, count = scratch.materialize_counted(differences(table.current().where(touched), corrected, table.keys))
+    if count:
+        table.apply(changes)
     return changes.select(
         "station_id",
         "hour_start",
@@ -62,5 +63,6 @@ def bike_fact_backfill(
     """Store the hourly counts as they stood at ``cutoff``, backfill them, and list what was corrected."""
     feed = read_feed(spark, data_dir, BIKES)
     table = hourly_table(spark, output or scratch.new_folder(spark, "bike_hours"))
-    rebuild(table, feed.where(F.col("landed_at") < instant(cutoff)))
+    if not table.exists():
+        rebuild(table, feed.where(F.col("landed_at") < instant(cutoff)))
     return backfill(table, feed, cutoff)
