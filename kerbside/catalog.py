@@ -22,9 +22,13 @@ from kerbside.plans import (
     bike_backfill,
     dimension_history,
     landing,
+    publishing,
     replays,
     scans,
+    schedule,
+    star_history,
     status_history,
+    takeover,
 )
 from kerbside.star import arrivals as arrival_star
 from kerbside.star import bikes as bike_star
@@ -66,8 +70,13 @@ JOBS_BY_SUBJECT = {
         replays.arrival_star_load,
         replays.bike_star_load,
         replays.status_star_load,
+        schedule.scheduled_runs_fail_fast,
+        publishing.publish_star_catalog,
+        takeover.reconcile_refined_tables,
+        takeover.adopt_refined_tables,
     ),
     "History": (
+        star_history.warehouse_version_history,
         arrival_history.arrival_fact_daily_appends,
         arrival_history.arrival_upsert,
         status_history.status_fact_current_view,

@@ -12,7 +12,9 @@ from kerbside import scratch
 from kerbside.audits.star import check_references
 from kerbside.catalog import JOBS, JOBS_BY_SUBJECT
 from kerbside.plans.archive import archive_files, archive_summary
-from kerbside.plans.raw_store import raw_store
+from kerbside.plans.raw_store import RawStore
+from kerbside.plans.schedule import RunsFailed, run_on_schedule
+from kerbside.plans.star_history import StarHistory
 from kerbside.plans.warehouse import Warehouse, load_report, run_no_from_clock
 from kerbside.session import build_session
 from kerbside.sources.tables import read_responses
@@ -31,31 +33,37 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land logged responses in the lake, then transform and load its raw layer."""
-    warehouse = Warehouse(spark, args.lake, packed=args.packed)
-    return load_report(spark, warehouse.run(read_responses(spark, args.data), args.run_no, args.since))
+    warehouse = Warehouse(spark, args.lake, pool_stops=args.pool_stops, database=args.database)
+    responses = read_responses(spark, args.data)
+    if not args.fail_fast:
+        return load_report(spark, warehouse.run(responses, args.run_no, args.since))
+    try:
+        return run_on_schedule(warehouse, responses, args.run_no, args.since)
+    except RunsFailed as error:
+        raise SystemExit(str(error)) from error
 
 
 def _refine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Transform and load the raw files that are already in the lake."""
-    warehouse = Warehouse(spark, args.lake, packed=args.packed)
+    warehouse = Warehouse(spark, args.lake, database=args.database)
     return load_report(spark, warehouse.refine(args.run_no, args.since, args.before))
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take over the star tables of another loader, or compact those of another lake."""
-    return load_report(spark, Warehouse(spark, args.lake).adopt(args.source))
+    return load_report(spark, Warehouse(spark, args.lake, database=args.database).adopt(args.source))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep the live star tables current, reading each raw file once."""
     live = LiveWarehouse.of_lake(spark, args.lake)
-    live.start(raw_store(spark, args.lake, args.packed).stream(), every=args.every).awaitTermination()
+    live.start(RawStore(spark, args.lake).stream(), every=args.every).awaitTermination()
     return live.current().groupBy("feed", "table_name").count()
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy the records of the raw files into typed Parquet, by feed and landing date."""
-    archive_files(raw_store(spark, args.lake, args.packed).read(since=args.since, before=args.before), args.lake)
+    archive_files(RawStore(spark, args.lake).read(since=args.since, before=args.before), args.lake)
     return archive_summary(spark, args.lake)
 
 
@@ -72,6 +80,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a SQL statement on the lake's tables."""
     Warehouse(spark, args.lake).register_views()
     LiveWarehouse.of_lake(spark, args.lake).register_views()
+    StarHistory(spark, args.lake).register_views(args.as_of)
     return spark.sql(args.statement)
 
 
@@ -103,24 +112,27 @@ def _parser() -> argparse.ArgumentParser:
         "--conf": {"action": "append", "default": [], "type": _setting, "help": "a Spark setting, as KEY=VALUE"},
         "--save": {"help": "write the result as Parquet to this new folder instead of showing it"},
         "--show": {"type": int, "default": 50, "help": "how many rows of the result to show"},
-        "--lake": {"required": True, "help": "the folder that holds raw/, refined/, live/ and archive/"},
+        "--lake": {"required": True, "help": "the folder that holds the raw layer and the stored tables"},
         "--data": {"required": True, "help": "the folder of the input tables"},
         "--source": {"required": True, "help": "the folder that holds the tables as <feed>/<table>"},
         "--run-no": {"type": int, "default": run_no_from_clock(), "help": "by default, the minutes since 1970"},
         "--since": {"type": _utc, "help": "skip raw files that landed before this time (ISO 8601, UTC)"},
         "--before": {"type": _utc, "help": "skip raw files that landed at or after this time"},
         "--every": {"help": "keep running at this interval, such as '15 minutes'; by default, catch up and stop"},
-        "--packed": {"action": "store_true", "help": "the raw layer is a Parquet table, not one file per poll"},
-        "statement": {"help": "SQL on the views <feed>_<table>, <feed>_<table>_newest and live_<feed>_<table>"},
+        "--pool-stops": {"action": "store_true", "help": "land all stops in shared files, not in a folder each"},
+        "--fail-fast": {"action": "store_true", "help": "a failed bike or status request fails its quarter hour's run"},
+        "--database": {"help": "publish the tables in this database of the catalog after the load"},
+        "--as-of": {"type": date.fromisoformat, "help": "the day that the star_ views show; by default, the last"},
+        "statement": {"help": "SQL on <feed>_<table>, also with the suffix _newest or prefix live_, star_ or history_"},
     }
     lake_commands = {
-        "run": (_run, "--packed", "--data", "--run-no", "--since"),
-        "refine": (_refine, "--packed", "--run-no", "--since", "--before"),
-        "stream": (_stream, "--packed", "--every"),
-        "archive": (_archive, "--packed", "--since", "--before"),
-        "adopt": (_adopt, "--source"),
+        "run": (_run, "--data", "--run-no", "--since", "--pool-stops", "--fail-fast", "--database"),
+        "refine": (_refine, "--run-no", "--since", "--before", "--database"),
+        "stream": (_stream, "--every"),
+        "archive": (_archive, "--since", "--before"),
+        "adopt": (_adopt, "--source", "--database"),
         "check": (_check,),
-        "sql": (_sql, "statement"),
+        "sql": (_sql, "statement", "--as-of"),
     }
 
     def equip(command: argparse.ArgumentParser, handler: Callable, *names: str) -> None:

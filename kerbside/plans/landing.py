@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from kerbside import scratch
 from kerbside.cleaning.responses import with_verdict
-from kerbside.plans.raw_store import RawStore, raw_store
+from kerbside.operators.reshape import union_all
+from kerbside.sinks.landed_polls import LandedPolls
 from kerbside.sources.feeds import FEEDS
 from kerbside.sources.raw_layer import landing_key
 from kerbside.sources.tables import read_responses
@@ -15,23 +16,30 @@ from kerbside.sources.tables import read_responses
 log = logging.getLogger(__name__)
 
 
-def _outcomes(responses: DataFrame) -> DataFrame:
-    """Decide what becomes of each response. Payloads are parsed once and never shuffled for this."""
+def judge_responses(responses: DataFrame, landed: LandedPolls) -> DataFrame:
+    """Decide the ``outcome`` of each response. Payloads are parsed once and never shuffled for this.
+
+    ``stored_ids`` are the responses that the lake already holds under the same ``landing_key``.
+    """
     usable = F.col("verdict") == "usable"
-    checked = scratch.materialize(
-        with_verdict(responses).select(
-            "response_id",
-            "feed",
-            "verdict",
-            F.when(usable, landing_key(F.col("feed"), F.col("stop_id"), F.col("polled_at"))).alias("landing_key"),
-            F.when(usable, F.col("entries")).otherwise(0).alias("record_count"),
-        )
+    checked = with_verdict(responses).select(
+        "response_id",
+        "feed",
+        "polled_at",
+        "verdict",
+        F.when(usable, landing_key(F.col("feed"), F.col("stop_id"), F.col("polled_at"))).alias("landing_key"),
+        F.when(usable, F.col("entries")).otherwise(0).alias("record_count"),
     )
-    newest = checked.where(usable).groupBy("landing_key").agg(F.max("response_id").alias("response_id"))
-    outcome = F.when(~usable, F.col("verdict")).when(F.col("is_newest"), "landed").otherwise("replaced")
-    return checked.join(newest.select("response_id", F.lit(True).alias("is_newest")), "response_id", "left").select(
-        "response_id", "feed", outcome.alias("outcome"), "landing_key", "record_count"
+    checked, seen = scratch.materialize_with(checked, F.expr("collect_set(string(date(polled_at))) AS dates"))
+    stored = landed.keys_on(set(seen["dates"])).withColumn("stored_id", F.col("response_id"))
+    newest = (
+        union_all([checked.where(usable).select("landing_key", "response_id"), stored])
+        .groupBy("landing_key")
+        .agg(F.max("response_id").alias("response_id"), F.collect_set("stored_id").alias("stored_ids"))
+        .drop("landing_key")
     )
+    outcome = F.when(~usable, F.col("verdict")).when(F.col("stored_ids").isNotNull(), "landed").otherwise("replaced")
+    return scratch.materialize(checked.join(newest, "response_id", "left").withColumn("outcome", outcome))
 
 
 def _log_totals(outcomes: DataFrame) -> None:
@@ -44,25 +52,32 @@ def _log_totals(outcomes: DataFrame) -> None:
             log.warning("%s: stored nothing for %d %s responses", name, responses, outcome)
 
 
-def land(responses: DataFrame, raw: RawStore) -> DataFrame:
-    """Write each usable payload unchanged to its landing key, and return every response's outcome.
+def store_landed(responses: DataFrame, outcomes: DataFrame, landed: LandedPolls) -> None:
+    """Write the payloads that ``outcomes`` calls landed and the lake lacks, then retire those they replace."""
+    winners = outcomes.where(F.col("outcome") == "landed")
+    new = winners.where(~F.array_contains("stored_ids", F.col("response_id"))).select("response_id", "landing_key")
+    replaced = winners.select(F.explode(F.array_remove("stored_ids", F.col("response_id"))).alias("response_id"))
+    if not new.isEmpty():
+        landed.append(responses.join(new, "response_id"))
+    if not replaced.isEmpty():
+        landed.replaced.append_new(replaced)
+    _log_totals(outcomes)
+
+
+def land(responses: DataFrame, landed: LandedPolls) -> DataFrame:
+    """Store each usable payload unchanged under its landing key, and return every response's outcome.
 
     The outcome is 'failed', 'invalid' or 'empty' for a response that has nothing to store. Requests repeated
-    within a second share a key: the last is 'landed' and the others are 'replaced'.
+    within a second share a key: the last is 'landed' and the others are 'replaced', whichever run brings them.
     """
-    outcomes = _outcomes(responses)
-    landed = outcomes.where(F.col("outcome") == "landed").select("response_id", "landing_key")
-    files = responses.join(landed, "response_id").select(
-        F.col("landing_key").alias("file_path"), F.col("payload").alias("file_text")
-    )
-    written = raw.write(files)
-    log.info("%s: %d raw files written", raw.lake, written)
-    _log_totals(outcomes)
-    return outcomes
+    outcomes = judge_responses(responses, landed)
+    store_landed(responses, outcomes, landed)
+    return outcomes.select("response_id", "feed", "outcome", "landing_key", "record_count")
 
 
 def land_poll_responses(
-    spark: SparkSession, data_dir: str, output: str | None = None, packed: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, pool_stops: bool = False
 ) -> DataFrame:
     """Land the logged responses in the lake at ``output``, and tell what became of each."""
-    return land(read_responses(spark, data_dir), raw_store(spark, output or scratch.new_folder(spark, "lake"), packed))
+    landed = LandedPolls(spark, output or scratch.new_folder(spark, "lake"), pool_stops)
+    return land(read_responses(spark, data_dir), landed)

@@ -1,7 +1,8 @@
-"""The two forms that a lake's raw layer can take. Both hold the same paths and texts.
+"""A lake's raw layer, in the three forms that polls can reach it in.
 
-A folder with one file per poll is easy to browse and for any poller to write. But every file costs a request to
-write, a request to read and an entry in Spark's listing, so a network of many stops needs the packed form.
+``raw/`` has one file per poll, which is easy to browse and for any poller to write. But every file costs a request
+to write and one to read, so the poller of a large network delivers them as rows of ``raw_files.parquet``. Logged
+responses that the library lands itself go to ``landed/``. A lake may have any mixture of these.
 """
 
 from datetime import datetime
@@ -9,53 +10,48 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside import folders
 from kerbside.functions.times import instant
+from kerbside.operators.reshape import union_all
 from kerbside.sinks.append_table import AppendTable
-from kerbside.sinks.raw_layer import write_files
+from kerbside.sinks.landed_polls import LandedPolls
 from kerbside.sources import raw_layer
 from kerbside.sources.feeds import Feed
 from kerbside.sources.tables import RAW_FILE_SCHEMA, stream_raw_file_table
 
 
-class RawFolder:
-    """One JSON file per poll under ``<lake>/raw``."""
+class RawStore:
+    """Reads all forms as located files: ``file_path``, ``file_text``, ``feed``, ``stop_id`` and ``landed_at``."""
 
-    def __init__(self, spark: SparkSession, lake: str):
+    def __init__(self, spark: SparkSession, lake: str, pool_stops: bool = False):
         self.spark = spark
         self.lake = lake
+        self.landed = LandedPolls(spark, lake, pool_stops)
+        schema = f"{RAW_FILE_SCHEMA}, landing_date date"
+        self.packed = AppendTable(spark, f"{lake}/raw_files.parquet", schema, ["file_path"], partition="landing_date")
 
-    def write(self, files: DataFrame) -> int:
-        """Store files, and return how many were new or changed."""
-        return write_files(files, self.lake)
+    def deliver(self, files: DataFrame) -> int:
+        """Add the files whose path is new to the packed form, and return their number."""
+        return self.packed.append_new(files.withColumn("landing_date", F.to_date(raw_layer.landing_time()))).new_rows
 
     def read(
         self, feed: Feed | None = None, since: datetime | None = None, before: datetime | None = None
     ) -> DataFrame:
-        """The files of one feed or of all that landed within a span. The others are listed, but not opened."""
-        return raw_layer.landed_within(raw_layer.read_files(self.spark, self.lake, feed), since, before)
+        """The polls of one feed or of all that landed within a span. Nothing outside it is opened."""
+        delivered = []
+        if folders.exists(self.spark, f"{self.lake}/{raw_layer.RAW}"):
+            delivered.append(raw_layer.read_files(self.spark, self.lake, feed, since, before))
+        if folders.exists(self.spark, self.packed.path):
+            delivered.append(self._read_packed(feed, since, before))
+        return union_all([*map(raw_layer.locate, delivered), self.landed.read(feed, since, before)])
 
     def stream(self) -> DataFrame:
-        return raw_layer.stream_files(self.spark, self.lake)
-
-
-class PackedRawLayer:
-    """One row per poll in the table ``<lake>/raw_files.parquet``, in few large files for each landing date."""
+        """Every poll once, as it comes."""
+        delivered = raw_layer.stream_files(self.spark, self.lake).union(stream_raw_file_table(self.spark, self.lake))
+        return union_all([raw_layer.locate(delivered), self.landed.stream()])
 
-    def __init__(self, spark: SparkSession, lake: str):
-        self.spark = spark
-        self.lake = lake
-        schema = f"{RAW_FILE_SCHEMA}, landing_date date"
-        self.table = AppendTable(spark, f"{lake}/raw_files.parquet", schema, ["file_path"], partition="landing_date")
-
-    def write(self, files: DataFrame) -> int:
-        """Store the files whose path is new, and return their number. A stored text is never replaced."""
-        return self.table.append_new(files.withColumn("landing_date", F.to_date(raw_layer.landing_time()))).new_rows
-
-    def read(
-        self, feed: Feed | None = None, since: datetime | None = None, before: datetime | None = None
-    ) -> DataFrame:
-        """The files of one feed or of all that landed within a span. Only the partitions of that span are read."""
-        files, day = self.table.read(), F.col("landing_date")
+    def _read_packed(self, feed: Feed | None, since: datetime | None, before: datetime | None) -> DataFrame:
+        files, day = self.packed.read(), F.col("landing_date")
         if feed:
             files = files.where(raw_layer.in_folder_of(feed))
         if since:
@@ -63,13 +59,3 @@ class PackedRawLayer:
         if before:
             files = files.where(day <= F.to_date(instant(before)))
         return raw_layer.landed_within(files, since, before).drop("landing_date")
-
-    def stream(self) -> DataFrame:
-        return stream_raw_file_table(self.spark, self.lake)
-
-
-RawStore = RawFolder | PackedRawLayer
-
-
-def raw_store(spark: SparkSession, lake: str, packed: bool = False) -> RawStore:
-    return PackedRawLayer(spark, lake) if packed else RawFolder(spark, lake)

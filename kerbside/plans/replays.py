@@ -3,13 +3,15 @@
 A replay fills a lake from history, and its last run shows that repeating a load adds nothing.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from datetime import datetime
+from itertools import chain, starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside import scratch
+from kerbside import folders, scratch
 from kerbside.frames import local_frame
 from kerbside.functions.times import instant
 from kerbside.plans.warehouse import LOAD_SCHEMA, TableLoad, Warehouse
@@ -25,29 +27,35 @@ FIRST_CUTOFF = datetime(2026, 3, 31, 8, 20)
 _ACCOUNT = f"{LOAD_SCHEMA}, stored_rows bigint"
 
 
-def _with_stored_rows(warehouse: Warehouse, loads: Sequence[TableLoad]) -> list[tuple]:
-    """Each load, followed by the number of rows that its table holds now."""
-    tables = warehouse.stored_ids().groupBy("feed", "table_name").count().collect()
-    stored = {(feed, table_name): rows for feed, table_name, rows in tables}
-    return [(*load, stored.get((load.feed, load.table_name), 0)) for load in loads]
+def _account(warehouse: Warehouse, runs: Iterable[Sequence[TableLoad]]) -> DataFrame:
+    """Carry out the runs, and list each load with the number of rows that its table then held.
+
+    The tables are counted only once, beforehand. From there on, the writes tell what they add.
+    """
+    stored, account = Counter(), []
+    if folders.exists(warehouse.spark, f"{warehouse.lake}/refined"):
+        sizes = warehouse.stored_ids().groupBy("feed", "table_name").count().collect()
+        stored.update({(feed, table_name): rows for feed, table_name, rows in sizes})
+    for load in chain.from_iterable(runs):
+        stored[load.feed, load.table_name] += load.new_rows
+        account.append((*load, stored[load.feed, load.table_name]))
+    return local_frame(warehouse.spark, _ACCOUNT, account)
 
 
 def replay_runs(warehouse: Warehouse, responses: DataFrame, runs: int) -> DataFrame:
     """Run the whole job several times over the same responses. One row per run and loaded table."""
-    account = []
-    for run_no in range(1, runs + 1):
-        account += _with_stored_rows(warehouse, warehouse.run(responses, run_no))
-    return local_frame(warehouse.spark, _ACCOUNT, account)
+    return _account(warehouse, (warehouse.run(responses, run_no) for run_no in range(1, runs + 1)))
 
 
 def replay_loads(warehouse: Warehouse, feed: Feed, records: DataFrame, cutoffs: Sequence[datetime | None]) -> DataFrame:
     """Load one feed as it stood at each cutoff, or in full for None. One row per run and table, zeros included."""
-    account = []
-    for run_no, cutoff in enumerate(cutoffs, start=1):
+
+    def load(run_no: int, cutoff: datetime | None) -> list[TableLoad]:
         known = records.where(F.col("landed_at") < instant(cutoff)) if cutoff else records
         skipped = [TableLoad(run_no, feed.name, table.name, 0, 0) for table in STARS[feed.name].tables]
-        account += _with_stored_rows(warehouse, warehouse.load({feed.name: known}, run_no) or skipped)
-    return local_frame(warehouse.spark, _ACCOUNT, account).drop("feed")
+        return warehouse.load({feed.name: known}, run_no) or skipped
+
+    return _account(warehouse, starmap(load, enumerate(cutoffs, start=1))).drop("feed")
 
 
 def restore_raw_layer(spark: SparkSession, data_dir: str, lake: str | None = None, feed: Feed | None = None) -> str:
@@ -58,19 +66,16 @@ def restore_raw_layer(spark: SparkSession, data_dir: str, lake: str | None = Non
     return lake
 
 
-def _warehouse(spark: SparkSession, output: str | None, packed: bool = False) -> Warehouse:
-    return Warehouse(spark, output or scratch.new_folder(spark, "lake"), packed=packed)
-
-
 def _three_loads(spark: SparkSession, data_dir: str, output: str | None, feed: Feed, cutoff: datetime) -> DataFrame:
-    return replay_loads(_warehouse(spark, output), feed, read_feed(spark, data_dir, feed), [cutoff, None, None])
+    records = read_feed(spark, data_dir, feed)
+    return replay_loads(Warehouse.for_job(spark, output), feed, records, [cutoff, None, None])
 
 
 def warehouse_full_run(
-    spark: SparkSession, data_dir: str, output: str | None = None, runs: int = 2, packed: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, runs: int = 2, pool_stops: bool = False
 ) -> DataFrame:
     """Extract, transform and load all three feeds, and then again, with the row counts of every table and run."""
-    return replay_runs(_warehouse(spark, output, packed), read_responses(spark, data_dir), runs)
+    return replay_runs(Warehouse.for_job(spark, output, pool_stops=pool_stops), read_responses(spark, data_dir), runs)
 
 
 def refine_raw_files(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside import folders
-from kerbside.plans.raw_store import RawFolder
 from kerbside.plans.replays import restore_raw_layer
 from kerbside.sources import raw_layer
 from kerbside.sources.feeds import ARRIVALS, BIKES, STATUS, Feed
@@ -64,7 +63,7 @@ def _files_of(spark: SparkSession, data_dir: str, feed: Feed, packed: bool) -> D
     if packed:
         return read_raw_file_table(spark, data_dir)
     has_table = folders.exists(spark, f"{data_dir}/raw_files.parquet")
-    return RawFolder(spark, restore_raw_layer(spark, data_dir, feed=feed) if has_table else data_dir).read(feed)
+    return raw_layer.read_files(spark, restore_raw_layer(spark, data_dir, feed=feed) if has_table else data_dir, feed)
 
 
 def scan_arrival_files(spark: SparkSession, data_dir: str, packed: bool = False) -> DataFrame:

@@ -2,31 +2,37 @@
 
 A run builds the tables from its input and appends the rows whose ``id``, a hash of their content, is not
 stored yet. So a rerun adds nothing, an interrupted run is completed by the next, and a key whose content
-changed keeps its earlier version too.
+changed keeps its earlier version too. Content that returns is not appended again, so ``<lake>/newest`` keeps track
+of which version of each key holds.
 """
 
 import logging
 import time
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import nullcontext
+from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside import folders
+from kerbside import folders, scratch
 from kerbside.frames import local_frame
-from kerbside.functions.hashing import RowHash, content_hash
+from kerbside.functions.hashing import RowHash, content_hash, joined_text
 from kerbside.functions.times import instant
+from kerbside.operators.matching import differences, having_keys
 from kerbside.operators.ranking import latest_per_key
 from kerbside.operators.reshape import union_all, with_costly_columns
 from kerbside.plans.landing import land
-from kerbside.plans.raw_store import raw_store
+from kerbside.plans.raw_store import RawStore
 from kerbside.scratch import cached
 from kerbside.sinks.append_table import AppendCounts, AppendTable
+from kerbside.sinks.keyed_table import KeyedTable
+from kerbside.sinks.sql_catalog import publish_table
 from kerbside.sources import raw_layer
 from kerbside.star.model import Star, StarTable
-from kerbside.star.registry import STARS, TABLES
+from kerbside.star.registry import STARS, TABLES, StarRows, labelled
 from kerbside.steps import for_each, stage
 
 log = logging.getLogger(__name__)
@@ -53,19 +59,31 @@ def load_report(spark: SparkSession, loads: Iterable[TableLoad]) -> DataFrame:
     return local_frame(spark, LOAD_SCHEMA, loads)
 
 
+@dataclass
 class Warehouse:
     """The raw and refined layers of one lake.
 
     Besides its columns and ``id``, a stored row has the ``run_no`` that appended it, and a fact has the ``date``
-    by which its table is partitioned. Run numbers should rise. A new lake may choose ``strict_hash`` as its
-    ``row_hash``, and a ``packed`` raw layer; neither choice can be changed afterwards.
+    by which its table is partitioned. A new lake may choose ``strict_hash`` as its ``row_hash``, for good. With a
+    ``database``, every load ends by publishing the tables there. Without ``keep_newest``, loads leave the newest
+    row of each key as it is.
     """
 
-    def __init__(self, spark: SparkSession, lake: str, row_hash: RowHash = content_hash, packed: bool = False):
-        self.spark = spark
-        self.lake = lake
-        self.row_hash = row_hash
-        self.raw = raw_store(spark, lake, packed)
+    spark: SparkSession
+    lake: str
+    row_hash: RowHash = content_hash
+    pool_stops: bool = False
+    database: str | None = None
+    keep_newest: bool = True
+
+    @classmethod
+    def for_job(cls, spark: SparkSession, output: str | None, **options) -> "Warehouse":
+        """The lake at ``output``, or a scratch lake, whose newest rows nobody could ask for."""
+        return cls(spark, output or scratch.new_folder(spark, "lake"), keep_newest=bool(output), **options)
+
+    @property
+    def raw(self) -> RawStore:
+        return RawStore(self.spark, self.lake, self.pool_stops)
 
     def storage(self, feed: str, table: StarTable) -> AppendTable:
         path = f"{self.lake}/refined/{feed}/{table.name}"
@@ -78,33 +96,39 @@ class Warehouse:
         """Every stored version of a table's rows."""
         return self.storage(feed, table).read()
 
+    def read_all(self) -> StarRows:
+        return {(feed, table.name): self.read(feed, table) for feed, table in TABLES}
+
+    def read_newest(self, feed: str, table: StarTable) -> DataFrame:
+        """For each key, the version that landed or was observed last, in whatever order the loads came.
+
+        A bike reading stays even if a later row spoils it. The versioned and the live star withdraw it.
+        """
+        rows = self._newest(feed, table).current()
+        return rows.select(*table.columns, self.row_hash(*table.columns).alias("id"), *["date"] * table.is_fact)
+
     def run(self, responses: DataFrame, run_no: int, landed_since: datetime | None = None) -> list[TableLoad]:
         """The whole job: land the responses, then transform and load the raw layer, all or from a given time on."""
         if landed_since:
             responses = responses.where(F.col("polled_at") >= instant(landed_since))
         with stage("extract"):
-            land(responses, self.raw)
-        return self.refine(run_no, landed_since, any_stop_folder=True)
+            land(responses, self.raw.landed)
+        return self.refine(run_no, landed_since)
 
     def refine(
-        self,
-        run_no: int,
-        landed_since: datetime | None = None,
-        landed_before: datetime | None = None,
-        any_stop_folder: bool = False,
+        self, run_no: int, landed_since: datetime | None = None, landed_before: datetime | None = None
     ) -> list[TableLoad]:
         """Transform and load all raw files, or those that landed within a span.
 
         Each file is parsed once for all tables of its feed, and files outside the span are not opened.
         """
 
-        def refine_feed(star: Star) -> list[TableLoad]:
-            files = self.raw.read(star.feed, landed_since, landed_before)
-            with raw_layer.cached_records(raw_layer.locate(files, any_stop_folder), star.feed) as records:
+        def refine_feed(feed: str) -> list[TableLoad]:
+            star = STARS[feed]
+            with raw_layer.cached_records(self.raw.read(star.feed, landed_since, landed_before), star.feed) as records:
                 return self._load_star(star, records, run_no)
 
-        with stage("transform and load"):
-            return [load for loads in for_each(self.spark, STARS.values(), refine_feed) for load in loads]
+        return self._run_steps("transform and load", STARS, refine_feed)
 
     def load(self, records: Mapping[str, DataFrame], run_no: int) -> list[TableLoad]:
         """Transform and load records that are already parsed, given by feed name."""
@@ -112,30 +136,77 @@ class Warehouse:
         def load_feed(feed: str) -> list[TableLoad]:
             return self._load_star(STARS[feed], None if records[feed].isEmpty() else records[feed], run_no)
 
-        with stage("transform and load"):
-            return [load for loads in for_each(self.spark, records, load_feed) for load in loads]
+        return self._run_steps("transform and load", records, load_feed)
 
     def adopt(self, source: str) -> list[TableLoad]:
-        """Copy in the star tables that lie as Parquet under ``<source>/<feed>/<table>``, in few large files.
+        """``adopt_tables`` for those that lie as Parquet under ``<source>/<feed>/<table>``."""
+        paths = {(feed, table.name): f"{source}/{feed}/{table.name}" for feed, table in TABLES}
+        found = {key: self.spark.read.parquet(path) for key, path in paths.items() if folders.exists(self.spark, path)}
+        if not found:
+            raise FileNotFoundError(f"No star table under {source}")
+        return self.adopt_tables(found)
+
+    def adopt_tables(self, tables: StarRows) -> list[TableLoad]:
+        """Copy in star tables, one row for each ``id`` that this lake lacks, in few large files.
 
         They may come from another loader, whose rows count as run 0, or from a lake whose many small files need
-        compacting. Rows that this lake already holds are skipped.
+        compacting. Ids are trusted, and of rows that share one, that with the greatest hashed text stays. Nothing
+        tells when an adopted row was seen, so any loaded version of its key is newer.
         """
 
-        def adopt_table(entry: tuple[str, StarTable]) -> TableLoad:
+        def adopt_table(names: tuple[str, str]) -> list[TableLoad]:
+            feed, table, old = names[0], STARS[names[0]].table(names[1]), tables[names]
+            typed = old.select(
+                "id",
+                *(F.col(name).cast(kind) for name, kind in table.columns.items()),
+                (F.col("run_no") if "run_no" in old.columns else F.lit(0)).alias("run_no"),
+            ).withColumn("content", joined_text(*table.columns))
+            rows = table.dated(latest_per_key(typed, ["id"], ["content", *table.columns, "run_no"]))
+            if table.is_fact:
+                self._note_foreign_ids(feed, table, rows)
+            counts = self._append(feed, table, rows)
+            undated = typed.withColumns(dict.fromkeys(table.recency, F.lit(None).cast("timestamp_ntz")))
+            self._update_newest(feed, table, latest_per_key(undated, table.keys, ["run_no", *table.ranking]))
+            log.info("%s/%s: %d old rows, %d ids, %d adopted", *names, old.count(), *counts)
+            return [TableLoad(0, *names, *counts)]
+
+        return self._run_steps("adopt", tables, adopt_table)
+
+    def publish(self, database: str) -> None:
+        """Offer the stored tables as ``<feed>_<table>`` in a database, to every session that shares the catalog."""
+
+        def publish_one(entry: tuple[str, StarTable]) -> None:
             feed, table = entry
-            stored = self.spark.read.parquet(f"{source}/{feed}/{table.name}")
-            run_no = F.col("run_no") if "run_no" in stored.columns else F.lit(0)
-            typed = stored.withColumns({name: F.col(name).cast(kind) for name, kind in table.columns.items()})
-            return TableLoad(0, feed, table.name, *self._append(feed, table, typed, run_no))
-
-        present = [
-            (feed, table) for feed, table in TABLES if folders.exists(self.spark, f"{source}/{feed}/{table.name}")
-        ]
-        if not present:
-            raise FileNotFoundError(f"No star table under {source}")
-        with stage("adopt"):
-            return for_each(self.spark, present, adopt_table)
+            publish_table(self.storage(feed, table), database, f"{feed}_{table.name}")
+
+        for_each(self.spark, TABLES, publish_one)
+
+    def register_views(self) -> None:
+        """Offer the tables, as they are now, to this session: ``<feed>_<table>`` and ``<feed>_<table>_newest``."""
+        for feed, table in TABLES:
+            self.read(feed, table).createOrReplaceTempView(f"{feed}_{table.name}")
+            self.read_newest(feed, table).createOrReplaceTempView(f"{feed}_{table.name}_newest")
+
+    def stored_ids(self) -> DataFrame:
+        """``feed``, ``table_name``, ``id`` and ``run_no`` of every stored row."""
+        return labelled(self.read_all(), lambda _: ["id", "run_no"])
+
+    def inventory(self) -> DataFrame:
+        """Each table's number of stored rows and its least and greatest id, for comparing two lakes."""
+        names = [(feed, table.name) for feed, table in TABLES]
+        every_table = local_frame(self.spark, "feed string, table_name string", names)
+        return (
+            union_all([every_table, self.stored_ids()])
+            .groupBy("feed", "table_name")
+            .agg(F.count("id").alias("stored_rows"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
+        )
+
+    def _run_steps(self, name: str, items: Iterable, step: Callable[..., list[TableLoad]]) -> list[TableLoad]:
+        with stage(name):
+            loads = [load for loads in for_each(self.spark, items, step) for load in loads]
+            if self.database:
+                self.publish(self.database)
+        return loads
 
     def _load_star(self, star: Star, records: DataFrame | None, run_no: int) -> list[TableLoad]:
         feed = star.feed.name
@@ -144,7 +215,13 @@ class Warehouse:
             return []
 
         def load_table(table: StarTable) -> TableLoad:
-            return TableLoad(run_no, feed, table.name, *self._append(feed, table, table.select(clean), F.lit(run_no)))
+            with (cached if self.keep_newest else nullcontext)(table.select(clean)) as rows:
+                numbered = rows.select(*table.columns, F.lit(run_no).cast("int").alias("run_no"))
+                # As a plain column, the hash would be moved ahead of a dimension's de-duplication, onto every feed row.
+                batch = with_costly_columns(numbered, {"id": self.row_hash(*table.columns)})
+                counts = self._append(feed, table, table.dated(batch))
+                self._update_newest(feed, table, rows)
+            return TableLoad(run_no, feed, table.name, *counts)
 
         clean = star.clean(records)
         if not star.cache_clean:
@@ -155,41 +232,43 @@ class Warehouse:
             log.info("Feed %s has %d clean rows", feed, clean_rows)
             return for_each(self.spark, star.tables, load_table)
 
-    def _append(self, feed: str, table: StarTable, rows: DataFrame, run_no: Column) -> AppendCounts:
-        numbered = rows.select(*table.columns, run_no.cast("int").alias("run_no"))
-        # As a plain column, the hash would be moved ahead of a dimension's own de-duplication, onto every feed row.
-        batch = with_costly_columns(numbered, {"id": self.row_hash(*table.columns)})
-        if table.is_fact:
-            batch = batch.withColumn("date", table.storage_date())
+    def _append(self, feed: str, table: StarTable, batch: DataFrame) -> AppendCounts:
+        if table.is_fact and folders.exists(self.spark, (foreign := self._foreign_ids(feed, table)).path):
+            noted = foreign.read().selectExpr("id", "struct(date) AS noted")
+            batch = batch.join(noted, "id", "left").withColumn("date", F.expr("nvl2(noted, noted.date, date)"))
         return self.storage(feed, table).append_new(batch)
 
-    def stored_ids(self) -> DataFrame:
-        """``feed``, ``table_name``, ``id`` and ``run_no`` of every stored row."""
-        return union_all(
-            self.read(feed, table).selectExpr(f"'{feed}' AS feed", f"'{table.name}' AS table_name", "id", "run_no")
-            for feed, table in TABLES
-        )
+    def _foreign_ids(self, feed: str, table: StarTable) -> AppendTable:
+        """The ``date`` of each adopted fact whose ``id`` is not the hash of its content.
 
-    def inventory(self) -> DataFrame:
-        """Each table's number of stored rows and its least and greatest id, for comparing two lakes."""
-        names = [(feed, table.name) for feed, table in TABLES]
-        every_table = local_frame(self.spark, "feed string, table_name string", names)
-        return (
-            union_all([every_table, self.stored_ids()])
-            .groupBy("feed", "table_name")
-            .agg(F.count("id").alias("stored_rows"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
-        )
+        A load looks for an id only under the date of the content that gave it, unless this list names another.
+        """
+        return AppendTable(self.spark, f"{self.lake}/foreign_ids/{feed}/{table.name}", "id string, date date")
 
-    def register_views(self) -> None:
-        """Offer the tables, as they are now, to SQL.
+    def _note_foreign_ids(self, feed: str, table: StarTable, adopted: DataFrame) -> None:
+        misfits, count = scratch.materialize_counted(
+            adopted.where(F.col("id") != self.row_hash(*table.columns)).select("id", "date")
+        )
+        if count:
+            stored = self.read(feed, table).select("id", "date").join(misfits, "id", "left_semi")
+            self._foreign_ids(feed, table).append_new(misfits.join(stored, "id", "left_anti").union(stored))
 
-        ``<feed>_<table>`` has every stored version, and ``<feed>_<table>_newest`` the one per key that was
-        appended last. A key that returns to an earlier content is not appended again, so where that matters,
-        use the live warehouse or the status history instead.
-        """
-        for feed, table in TABLES:
-            stored = self.read(feed, table)
-            others = [name for name in stored.columns if name not in (*table.keys, "run_no")]
-            newest = latest_per_key(stored, table.keys, ["run_no", *others]).select(*stored.columns)
-            stored.createOrReplaceTempView(f"{feed}_{table.name}")
-            newest.createOrReplaceTempView(f"{feed}_{table.name}_newest")
+    def _newest(self, feed: str, table: StarTable) -> KeyedTable:
+        path = f"{self.lake}/newest/{feed}/{table.name}"
+        if table.is_fact:
+            return KeyedTable(self.spark, path, f"{table.ranked_ddl}, date date", table.keys, partition="date")
+        return KeyedTable(self.spark, path, table.ranked_ddl, table.keys)
+
+    def _update_newest(self, feed: str, table: StarTable, rows: DataFrame) -> None:
+        """Settle now which version of each key wins, so that readers need not look beyond their own dates."""
+        if not self.keep_newest:
+            return
+        newest = self._newest(feed, table)
+        if not newest.exists():
+            newest.replace(table.dated(rows))
+            return
+        stored = having_keys(newest.current(), rows, table.keys)
+        winners = table.dated(latest_per_key(union_all([stored, rows]), table.keys, table.ranking))
+        with cached(differences(stored, winners, table.keys)) as changed:
+            if changed.count():
+                newest.apply(changed)

@@ -1,7 +1,8 @@
 """Writing documents to exact paths of a lake.
 
-Spark's writers choose their own file names, but in the raw layer the name carries the poll time. So the
-executors write these files through Arrow's file systems (local, HDFS, S3, GCS and Azure).
+This only serves to unpack a table of raw files into the folders of a poller. Spark's writers choose their own file
+names, but there the name carries the poll time. So the executors write through Arrow's file systems (local, HDFS, S3,
+GCS and Azure), which take their endpoints and credentials from the environment rather than from Spark.
 """
 
 import posixpath

@@ -14,31 +14,34 @@ import logging
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside import folders, scratch
 from kerbside.frames import local_frame
-from kerbside.functions.json_text import is_blank, parse_records
+from kerbside.functions.json_text import is_blank, only_objects, parse_records
 from kerbside.functions.times import instant
 from kerbside.operators.quality import first_that_applies
 from kerbside.operators.reshape import with_costly_columns
+from kerbside.session import temporary_setting
 from kerbside.sources.feeds import ARRIVALS, FEEDS, Feed, json_name
 from kerbside.sources.tables import EVERY_FILE, RAW_FILE_SCHEMA
 
 log = logging.getLogger(__name__)
 
 RAW = "raw"
+# A plan or micro-batch holds an entry for each of its files, so a large raw layer is read this many at a time.
+FILES_PER_PLAN = 200_000
 
 # Groups: the feed, the stop folder with its slash, and the landing time.
 _PATH = rf"(?s)^{RAW}/({'|'.join(feed.name for feed in FEEDS)})/(.*/)?\1_(\d{{8}}_\d{{6}})\.json\z"
 _STAMP = r"(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)"
 _SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-# A stream works through a backlog in micro-batches of this many files.
-_BATCH_FILES = 500_000
+_STAMPED_NAME = re.compile(r"_(\d{8}_\d{6})\.json\Z")
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def landing_key(feed: Column, stop_id: Column, polled_at: Column) -> Column:
@@ -59,21 +62,71 @@ def _as_file_rows(texts: DataFrame, lake: str) -> DataFrame:
     return texts.select(relative.alias("file_path"), F.col("content").cast("string").alias("file_text"))
 
 
-def read_files(spark: SparkSession, lake: str, feed: Feed | None = None) -> DataFrame:
-    """Every file of one feed or of the whole raw layer. A missing folder gives no rows.
-
-    Spark does not list files of zero bytes, nor those whose name starts with ``_`` or ``.``.
+def _stamp(moment: datetime) -> str:
+    """The first time that a file name can give at or after a moment."""
+    return f"{moment + timedelta(microseconds=999_999):%Y%m%d_%H%M%S}"
+
+
+def _wanted_paths(
+    spark: SparkSession, folder: str, since: datetime | None, before: datetime | None
+) -> Iterator[tuple[str, int]]:
+    """Paths that hold exactly the wanted files, each with its number of files. One folder is listed at a time."""
+    names = folders.names(spark, folder)
+    stamps = {name: found[1] for name in names if (found := _STAMPED_NAME.search(name))}
+    first, end = _stamp(since) if since else "0", _stamp(before) if before else "A"
+    wanted = [name for name, stamp in stamps.items() if first <= stamp < end]
+    if not names:
+        # A stray file, which no span holds, or an empty folder.
+        yield from [] if since or before else [(folder, 1)]
+    elif len(wanted) == len(names) <= FILES_PER_PLAN:
+        yield folder, len(names)
+    else:
+        yield from ((f"{folder}/{name}", 1) for name in wanted)
+        for name in names:
+            if name not in stamps:
+                yield from _wanted_paths(spark, f"{folder}/{name}", since, before)
+
+
+def _read_paths(spark: SparkSession, lake: str, paths: list[str]) -> DataFrame:
+    if not paths:
+        return local_frame(spark, RAW_FILE_SCHEMA)
+    # Spark would otherwise look at each path in a task of its own.
+    with temporary_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        texts = spark.read.load(list(map(folders.literal, paths)), "binaryFile", recursiveFileLookup=True)
+    return _as_file_rows(texts, lake)
+
+
+def read_files(
+    spark: SparkSession,
+    lake: str,
+    feed: Feed | None = None,
+    since: datetime | None = None,
+    before: datetime | None = None,
+) -> DataFrame:
+    """The files of one feed or of the whole raw layer that landed within a span. A missing folder gives no rows.
+
+    Spark is handed only those files, and at most ``FILES_PER_PLAN`` at a time: full batches are first gathered in
+    a scratch table. Files of zero bytes, and those whose name starts with ``_`` or ``.``, are not read.
     """
     folder = f"{lake}/{RAW}/{feed.name}" if feed else f"{lake}/{RAW}"
     if not folders.exists(spark, folder):
         log.warning("Raw folder %s is missing", folder)
         return local_frame(spark, RAW_FILE_SCHEMA)
-    return _as_file_rows(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), lake)
+    batch, files, gathered = [], 0, None
+    for path, count in _wanted_paths(spark, folder, since, before):
+        if files + count > FILES_PER_PLAN:
+            gathered = gathered or scratch.new_folder(spark, "raw_files")
+            _read_paths(spark, lake, batch).hint("rebalance").write.parquet(gathered, mode="append")
+            batch, files = [], 0
+        batch.append(path)
+        files += count
+    last = _read_paths(spark, lake, batch)
+    return spark.read.schema(RAW_FILE_SCHEMA).parquet(gathered).union(last) if gathered else last
 
 
 def stream_files(spark: SparkSession, lake: str) -> DataFrame:
     """The files of the raw layer as a stream, which delivers each path once."""
-    reader = spark.readStream.schema(_BINARY_FILE).options(maxFilesPerTrigger=_BATCH_FILES, **EVERY_FILE)
+    reader = spark.readStream.schema(_BINARY_FILE).options(maxFilesPerTrigger=FILES_PER_PLAN, **EVERY_FILE)
     # As a glob, the folder may still be missing when the stream starts.
     return _as_file_rows(reader.load(f"{lake}/{{{RAW}}}", "binaryFile"), lake)
 
@@ -91,17 +144,17 @@ def landed_within(files: DataFrame, since: datetime | None, before: datetime | N
     return files.where(landing_time() < instant(before)) if before else files
 
 
-def locate(files: DataFrame, any_stop_folder: bool = False) -> DataFrame:
+def locate(files: DataFrame) -> DataFrame:
     """Add ``feed``, ``stop_id`` and ``landed_at`` from each path; all are null off the layout.
 
-    The layout gives arrivals, and only arrivals, one stop folder. ``any_stop_folder`` lifts that rule, and so
-    admits every key that landing can produce, such as that of an arrivals response logged without its stop.
+    The layout gives arrivals, and only arrivals, one stop folder. Files that are located already stay as they are.
     """
+    if "stop_id" in files.columns:
+        return files
     parts = {name: F.regexp_extract("file_path", _PATH, group) for name, group in (("feed", 1), ("stop_id", 2))}
     feed, folder, landed_at = map(F.col, ("feed", "stop_id", "landed_at"))
-    on_layout = landed_at.isNotNull()
-    if not any_stop_folder:
-        on_layout &= F.when(feed == ARRIVALS.name, folder.rlike(r"^[^/]+/\z")).otherwise(folder == "")
+    has_its_folders = F.when(feed == ARRIVALS.name, folder.rlike(r"^[^/]+/\z")).otherwise(folder == "")
+    on_layout = landed_at.isNotNull() & has_its_folders
     return with_costly_columns(files, {**parts, "landed_at": landing_time()}).withColumns(
         {
             "feed": F.when(on_layout, feed),
@@ -117,9 +170,13 @@ def inspect(located: DataFrame, feed: Feed | None = None) -> DataFrame:
     The state is 'stray' off the layout, 'empty' for white space or ``[]``, 'ok' for a text that is as a whole
     an array of objects or one object, and else 'corrupt'. Only an ok file has records: the leading records
     of a cut-off file are not trusted. They have the fields of ``feed``, if one is given.
+
+    A text that ``is_checked`` was found to be whole when it was landed. It loses only the members that are no objects.
     """
-    text, records = F.col("file_text"), F.col("records")
-    parsed = F.when(F.col("feed").isNotNull(), parse_records(text, feed.json_schema if feed else None))
+    text, records, schema = F.col("file_text"), F.col("records"), feed.json_schema if feed else None
+    parsed = F.when(F.col("feed").isNotNull(), parse_records(text, schema))
+    if "is_checked" in located.columns:
+        parsed = F.coalesce(parsed, F.when(F.col("is_checked"), parse_records(only_objects(text), schema)))
     state = first_that_applies(
         {
             "stray": F.col("feed").isNull(),

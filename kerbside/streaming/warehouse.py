@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from kerbside import scratch
 from kerbside.functions.times import to_seconds
-from kerbside.operators.reshape import union_all
-from kerbside.plans.raw_store import PackedRawLayer
+from kerbside.plans.raw_store import RawStore
 from kerbside.sources import raw_layer
 from kerbside.sources.feeds import ARRIVALS, BIKES, STATUS
 from kerbside.sources.tables import read_raw_file_table
 from kerbside.star.model import StarTable
-from kerbside.star.registry import STARS, TABLES
+from kerbside.star.registry import STARS, TABLES, labelled
 from kerbside.steps import for_each
 from kerbside.streaming.job import StreamJob
 from kerbside.streaming.stars import LiveBikeStar, LiveStar
@@ -54,10 +53,8 @@ class LiveWarehouse(StreamJob):
 
     def current(self) -> DataFrame:
         """``feed``, ``table_name`` and ``id`` of the current rows. Rows that share an id are listed once."""
-        return union_all(
-            self.read(feed, table).selectExpr(f"'{feed}' AS feed", f"'{table.name}' AS table_name", "id")
-            for feed, table in TABLES
-        ).distinct()
+        tables = {(feed, table.name): self.read(feed, table) for feed, table in TABLES}
+        return labelled(tables, lambda _: ["id"]).distinct()
 
 
 def stream_files_to_warehouse(
@@ -69,13 +66,13 @@ def stream_files_to_warehouse(
     raw layer, and the stream is started on them from its checkpoint and stopped again.
     """
     lake = output or scratch.new_folder(spark, "lake")
-    raw, warehouse = PackedRawLayer(spark, lake), LiveWarehouse.of_lake(spark, lake)
+    raw, warehouse = RawStore(spark, lake), LiveWarehouse.of_lake(spark, lake)
 
     files = read_raw_file_table(spark, data_dir).withColumn("landed_at", raw_layer.landing_time())
     second = to_seconds("landed_at")
     first, last = files.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
     span_no = F.zeroifnull(F.floor((second - first) * deliveries / (last - first + 1)))
     for number in range(deliveries):
-        raw.write(files.where(span_no == number))
+        raw.deliver(files.where(span_no == number))
         warehouse.start(raw.stream()).awaitTermination()
     return warehouse.current()

@@ -5,6 +5,7 @@ import pytest
 
 from kerbside.session import build_session
 from tests.support.odd_tables import odd_tables
+from tests.support.old_tables import old_tables
 from tests.support.rows import write_tables
 
 
@@ -32,7 +33,9 @@ def samples() -> Path:
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+    folder = tmp_path_factory.mktemp("odd")
+    feeds = write_tables(folder, odd_tables(seed=1))
+    return write_tables(folder, old_tables(feeds, seed=1), part=1)
 
 
 @pytest.fixture(scope="session")

@@ -13,9 +13,18 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from kerbside.cleaning.bikes import ATTRIBUTES
 from kerbside.sources.feeds import FEEDS, json_name
 from kerbside.sources.tables import record_schema
+from kerbside.star.registry import TABLES
+
+_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "date": pa.date32()}
 
 SCHEMAS = {
     **{feed.table: to_arrow_schema(record_schema(feed)) for feed in FEEDS},
+    **{
+        f"old_{feed}_{table.name}": pa.schema(
+            {"id": pa.string()} | {name: _TYPES[kind] for name, kind in table.columns.items()}
+        )
+        for feed, table in TABLES
+    },
     "raw_files": pa.schema({"file_path": pa.string(), "file_text": pa.string()}),
     "poll_responses": pa.schema(
         {

@@ -6,8 +6,8 @@ from kerbside.catalog import JOBS
 from kerbside.cli import main
 from kerbside.star import arrivals
 from tests.support.compare import rows_of
-from tests.support.example_feeds import PREDICTIONS, RAW_FILES, RESPONSES, STAR_SIZES
-from tests.support.rows import frame, write_raw_files, write_tables
+from tests.support.example_feeds import DOCKS, PREDICTIONS, RAW_FILES, RESPONSES, STAR_SIZES
+from tests.support.rows import NOON, frame, response, write_raw_files, write_tables
 
 
 @pytest.fixture
@@ -41,12 +41,20 @@ def test_raw_files_are_refined_streamed_and_archived(run, tmp_path):
     assert run("job", "status_fact", "--data", f"{lake}/archive").count() == 3
 
 
-def test_a_packed_lake_is_landed_streamed_and_audited(run, tmp_path):
+def test_landed_responses_are_streamed_and_archived(run, tmp_path):
     data_dir, lake = write_tables(tmp_path / "input", {"poll_responses": RESPONSES}), tmp_path / "lake"
-    run("job", "land_poll_responses", "--data", data_dir, "--output", lake, "--packed")
-    assert [path.name for path in lake.iterdir()] == ["raw_files.parquet"]
-    assert {row[:2]: row[2] for row in run("stream", "--lake", lake, "--packed").collect()} == STAR_SIZES
-    assert rows_of(run("job", "raw_file_audit", "--data", lake), "state") == [("ok",)] * len(RESPONSES)
+    run("job", "land_poll_responses", "--data", data_dir, "--output", lake, "--pool-stops")
+    assert [path.name for path in lake.iterdir()] == ["landed"]
+    assert {row[:2]: row[2] for row in run("stream", "--lake", lake).collect()} == STAR_SIZES
+    assert sum(files for (files,) in rows_of(run("archive", "--lake", lake), "source_files")) == len(RESPONSES)
+
+
+def test_a_failed_status_request_can_fail_the_run_before_anything_is_loaded(run, tmp_path):
+    responses = [response(1, "bikepoint", NOON, DOCKS), response(2, "tubestatus", NOON, None, status=503)]
+    data_dir, lake = write_tables(tmp_path / "input", {"poll_responses": responses}), tmp_path / "lake"
+    with pytest.raises(SystemExit, match="2026-03-25 12:00, at tubestatus"):
+        run("run", "--data", data_dir, "--lake", lake, "--fail-fast")
+    assert [path.name for path in lake.iterdir()] == ["landed"]
 
 
 def test_the_check_fails_on_facts_without_dimensions(spark, run, tmp_path):

@@ -39,6 +39,10 @@ STATEMENTS = {
     "arrival_star_load": plans.ARRIVAL_LOADS,
     "bike_star_load": plans.BIKE_LOADS,
     "status_star_load": plans.STATUS_LOADS,
+    "scheduled_runs_fail_fast": plans.SCHEDULED_RUNS,
+    "publish_star_catalog": plans.PUBLISHED_TABLES,
+    "reconcile_refined_tables": plans.KEY_VERDICTS,
+    "adopt_refined_tables": plans.ADOPTED_ROWS,
     "arrival_fact_daily_appends": plans.DAILY_FACT_VERSIONS,
     "arrival_upsert": plans.FIRST_AND_LAST_ESTIMATES,
     "status_fact_current_view": plans.CURRENT_STATUS_VERSIONS,
@@ -122,4 +126,5 @@ def test_job_equals_its_sql(request, results, job, tables):
 def test_only_estimates_and_models_lack_a_statement():
     models = {job.__name__ for job in JOBS_BY_SUBJECT["Models"]}
     estimates = {"approx_distinct_traffic", "approx_wait_quantiles", "stop_importance"}
-    assert JOBS.keys() - STATEMENTS.keys() == estimates | models
+    compared_day_by_day = {"warehouse_version_history"}
+    assert JOBS.keys() - STATEMENTS.keys() == estimates | models | compared_day_by_day

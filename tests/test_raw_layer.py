@@ -1,27 +1,34 @@
 """Landing, reading, auditing and archiving raw files. The broken files are made up for these tests."""
 
+import json
 import logging
+import re
+from functools import partial
+from itertools import product
 from pathlib import Path
 
 import pytest
 
-from kerbside.audits.raw_files import audit_files, quarantine_table
+from kerbside.audits.raw_files import audit_files, field_history, quarantine_table
 from kerbside.plans.archive import archive_files, archive_table
 from kerbside.plans.landing import land
-from kerbside.plans.raw_store import RawFolder, raw_store
+from kerbside.plans.raw_store import RawStore
 from kerbside.plans.scans import scan_arrival_files, scan_bike_files, scan_status_files
+from kerbside.sinks.landed_polls import LandedPolls
 from kerbside.sinks.raw_layer import write_files
 from kerbside.sources import raw_layer
-from kerbside.sources.feeds import BIKES
-from tests.support.compare import data_files, rows_of
+from kerbside.sources.feeds import ARRIVALS, BIKES
+from tests.support.compare import data_files, plan_of, rows_of
 from tests.support.example_feeds import DOCKS, RAW_FILES
 from tests.support.rows import NOON, frame, minutes, prediction, raw_file, response, write_raw_files
 
 CUT_OFF = '[{"id": "whole"}, {"id": "cut'
 
 
-def stored_texts(lake: Path) -> dict[str, str]:
-    return {str(path.relative_to(lake)): path.read_text() for path in lake.rglob("*") if path.is_file()}
+def landing(spark, lake: Path, responses: list[dict], **options) -> list[str]:
+    """Land responses, and give their outcomes in the order of their ids."""
+    outcomes = land(frame(spark, "poll_responses", responses), LandedPolls(spark, str(lake), **options))
+    return [outcome for _, outcome in rows_of(outcomes, "response_id", "outcome")]
 
 
 def test_landing_stores_only_usable_payloads_and_leaves_them_unchanged(spark, tmp_path, caplog):
@@ -36,21 +43,37 @@ def test_landing_stores_only_usable_payloads_and_leaves_them_unchanged(spark, tm
         response(6, "arrivals", NOON, "[]", "S4"),
         response(7, "bikepoint", NOON, '{"id": "lone"}'),
     ]
-    outcomes = land(frame(spark, "poll_responses", responses), RawFolder(spark, str(tmp_path)))
-
-    verdicts = [outcome for _, outcome in rows_of(outcomes, "response_id", "outcome")]
-    assert verdicts == ["replaced", "landed", "invalid", "failed", "failed", "empty", "landed"]
-    assert stored_texts(tmp_path) == {
+    verdicts = ["replaced", "landed", "invalid", "failed", "failed", "empty", "landed"]
+    assert landing(spark, tmp_path, responses) == verdicts
+    assert dict(rows_of(RawStore(spark, str(tmp_path)).read(), "file_path", "file_text")) == {
         "raw/arrivals/S1/arrivals_20260325_120000.json": body,
         "raw/bikepoint/bikepoint_20260325_120000.json": '{"id": "lone"}',
     }
+    (stored,) = data_files(tmp_path / "landed/feed=arrivals/landing_date=2026-03-25/stop=S1")
+    assert json.loads(stored.read_text())["payload"] == body
     assert "arrivals: stored 2 records from 1 responses" in caplog.text
 
     before = data_files(tmp_path)
-    land(frame(spark, "poll_responses", responses), RawFolder(spark, str(tmp_path)))
+    assert landing(spark, tmp_path, responses) == verdicts
     assert data_files(tmp_path) == before
 
 
+def test_a_later_run_replaces_a_response_and_an_earlier_one_cannot_come_back(spark, tmp_path):
+    first, second = (response(n, "bikepoint", NOON, f'[{{"id": "{n}"}}]') for n in (1, 2))
+    outcomes = [landing(spark, tmp_path, run) for run in ([first], [first, second], [first])]
+    assert outcomes == [["landed"], ["replaced", "landed"], ["replaced"]]
+    assert rows_of(RawStore(spark, str(tmp_path)).read(), "file_text") == [(second["payload"],)]
+
+
+@pytest.mark.parametrize("pool_stops, files", [(False, 6), (True, 1)])
+def test_any_stop_lands_and_files_do_not_follow_the_number_of_polls(spark, tmp_path, pool_stops, files):
+    polls = list(product([None, "", "../..", "S1", "_hidden", "x" * 300], map(minutes, range(20))))
+    responses = [response(n, "arrivals", at, '[{"id": "a"}]', stop) for n, (stop, at) in enumerate(polls)]
+    assert set(landing(spark, tmp_path / "lake", responses, pool_stops=pool_stops)) == {"landed"}
+    assert len(data_files(tmp_path)) == len(data_files(tmp_path / "lake/landed")) == files
+    assert rows_of(RawStore(spark, f"{tmp_path}/lake").read(ARRIVALS), "stop_id", "landed_at") == polls
+
+
 def test_odd_stop_ids_stay_inside_the_lake_and_are_read_back(spark, tmp_path):
     lake = tmp_path / "deep" / "a lake"
     stops = ["../../..", "_hidden", "a:b", "50%", "a%20b", "x+y z", "Ś", "k=v", "a*[b]"]
@@ -62,13 +85,43 @@ def test_odd_stop_ids_stay_inside_the_lake_and_are_read_back(spark, tmp_path):
 
 
 @pytest.mark.parametrize("packed", [False, True])
-def test_both_forms_of_the_raw_layer_give_back_the_files_of_a_feed_and_span(spark, tmp_path, packed):
+def test_both_forms_of_delivered_files_give_back_those_of_a_feed_and_span(spark, tmp_path, packed):
     polls = [raw_file("bikepoint", minutes(at), "[{}]") for at in (-1440, -15, 0, 1440, 1455)]
     files = [*polls, raw_file("tubestatus", NOON, "[{}]"), {"file_path": "raw/bikepoint/notes", "file_text": "to do"}]
-    raw = raw_store(spark, str(tmp_path), packed)
-    assert [raw.write(frame(spark, "raw_files", batch)) for batch in (files[:3], files, files)] == [3, 4, 0]
-    assert rows_of(raw.read()) == sorted(tuple(file.values()) for file in files)
-    assert rows_of(raw.read(BIKES, NOON, minutes(1455))) == [tuple(file.values()) for file in polls[2:4]]
+    raw = RawStore(spark, str(tmp_path))
+    write = raw.deliver if packed else partial(write_files, lake=str(tmp_path))
+    assert [write(frame(spark, "raw_files", batch)) for batch in (files[:3], files, files)] == [3, 4, 0]
+    assert rows_of(raw.read(), *files[0]) == sorted(tuple(file.values()) for file in files)
+    assert rows_of(raw.read(BIKES, NOON, minutes(1455)), *files[0]) == [tuple(file.values()) for file in polls[2:4]]
+
+
+def test_spark_is_handed_only_the_files_of_a_span_and_never_too_many(spark, tmp_path, monkeypatch):
+    files = [raw_file("arrivals", minutes(1440 * day), "[{}]", stop) for stop in "ABC" for day in range(4)]
+    lake = write_raw_files(tmp_path, files)
+    recent = raw_layer.read_files(spark, lake, ARRIVALS, since=minutes(2 * 1440 + 0.001))
+    assert [path[-20:-12] for path in recent.inputFiles()] == ["20260328"] * 3
+
+    monkeypatch.setattr(raw_layer, "FILES_PER_PLAN", 5)
+    everything = raw_layer.read_files(spark, lake, ARRIVALS)
+    assert sum(path.endswith(".json") for path in everything.inputFiles()) <= 5
+    assert rows_of(everything) == [tuple(file.values()) for file in files]
+
+
+def test_fields_are_found_at_any_depth_without_python(spark):
+    nested = """[
+        {"a": [[{"b": 1}, {"b": "1"}], [[{"b": null}]], 7], "A": {"x": {"y": {"z": {"deep": [true]}}}}}, {"a": -1}
+    ]"""
+    texts = [nested, '{"a": 2e3}', '[{"ignored": 1}] trailing', '[{"ignored": 1}, null]', "[]"]
+    files = [raw_file("bikepoint", minutes(number), text) for number, text in enumerate(texts)]
+    history = field_history(frame(spark, "raw_files", files))
+    assert rows_of(history, "field_path", "json_type", "occurrences", "files") == [
+        *((path, "object", 1, 1) for path in ("A", "A.x", "A.x.y", "A.x.y.z")),
+        ("A.x.y.z.deep", "array", 1, 1),
+        ("a", "array", 1, 1),
+        ("a", "number", 2, 2),
+        *(("a.b", json_type, 1, 1) for json_type in ("null", "number", "string")),
+    ]
+    assert not re.search("Python|Arrow|Pandas", plan_of(history))
 
 
 def test_bad_files_are_counted_and_give_no_records(spark, tmp_path, caplog):

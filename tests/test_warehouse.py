@@ -1,15 +1,17 @@
 import logging
+import re
 from datetime import date
 
 import pytest
 
+from kerbside.analytics.dashboards import daily_activity
 from kerbside.audits.star import check_references
 from kerbside.functions.hashing import strict_hash
 from kerbside.plans.warehouse import Warehouse
 from kerbside.star import arrivals
-from tests.support.compare import data_files, rows_of
+from tests.support.compare import data_files, plan_of, rows_of
 from tests.support.example_feeds import DOCKS, LATE, PREDICTIONS, RESPONSES, STAR_SIZES
-from tests.support.rows import NOON, frame, minutes, prediction, raw_file, write_raw_files
+from tests.support.rows import NOON, frame, minutes, payload, prediction, raw_file, response, write_raw_files
 
 
 @pytest.fixture
@@ -22,10 +24,10 @@ def load_arrivals(warehouse, rows, run_no) -> dict[str, int]:
     return {load.table_name: load.new_rows for load in loads}
 
 
-@pytest.mark.parametrize("packed", [False, True])
-def test_a_run_fills_the_lake_and_a_rerun_touches_no_file(spark, tmp_path, caplog, packed):
+@pytest.mark.parametrize("pool_stops", [False, True])
+def test_a_run_fills_the_lake_and_a_rerun_touches_no_file(spark, tmp_path, caplog, pool_stops):
     caplog.set_level(logging.INFO, "kerbside")
-    warehouse = Warehouse(spark, str(tmp_path), packed=packed)
+    warehouse = Warehouse(spark, str(tmp_path), pool_stops=pool_stops)
     responses = frame(spark, "poll_responses", RESPONSES)
     assert warehouse.run(responses, 1) == [(1, *table, size, size) for table, size in STAR_SIZES.items()]
     assert "refined/bikepoint/fact_bike: 3 rows in the batch, 3 new" in caplog.text
@@ -48,7 +50,7 @@ def test_feeds_without_records_are_skipped_with_a_warning(warehouse, tmp_path, c
 def test_a_start_time_limits_what_is_landed_and_refined(spark, warehouse, tmp_path):
     write_raw_files(tmp_path, [raw_file("arrivals", NOON, [prediction("landed earlier", NOON)], "S1")])
     warehouse.run(frame(spark, "poll_responses", RESPONSES), 1, landed_since=LATE)
-    assert len(data_files(tmp_path / "raw")) == 3
+    assert len(data_files(tmp_path / "landed")) == 2
     assert rows_of(warehouse.read("arrivals", arrivals.FACT), "fact_arrival_id") == [("a1",), ("a4",)]
 
 
@@ -80,6 +82,46 @@ def test_changed_keys_keep_their_history_and_sql_sees_the_newest(spark, warehous
     assert rows_of(findings, "fact_column", "ambiguous_rows") == [("station_id", 2)]
 
 
+def test_content_that_returns_is_the_newest_again_and_a_late_load_of_older_rows_is_not(spark, warehouse):
+    polls = [(0, "tram", 10), (15, "bus", 800), (30, "tram", 10), (20, "ferry", 900)]
+    for run_no, (at, mode, arrives) in enumerate(polls):
+        load_arrivals(warehouse, [prediction("a", minutes(arrives), minutes(at), mode_name=mode)], 9 - run_no)
+    assert rows_of(daily_activity(warehouse)) == [(date(2026, 3, 25), "tram", 1, 0, 0)]
+
+    moved_away = spark.sql("SELECT * FROM arrivals_fact_arrival_newest WHERE date = '2026-03-26'")
+    assert re.search(r"PartitionFilters: \[[^\]]*date#\d+ = 2026-03-26", plan_of(moved_away))
+    assert moved_away.isEmpty()
+
+
+def test_poll_times_keep_their_fraction_and_a_null_member_costs_no_record(spark, warehouse):
+    def poll(number, stop, fraction, name):
+        record = payload(prediction(name, NOON, line_name=name), indent=None)
+        return response(number, "arrivals", NOON.replace(microsecond=fraction), f'[{record}, null, 7, "x"]', stop)
+
+    warehouse.run(frame(spark, "poll_responses", [poll(1, "S1", 100, "Older"), poll(2, "S2", 900, "Newer")]), 1)
+    assert rows_of(warehouse.read("arrivals", arrivals.DIM_LINE), "line_name") == [("Newer",)]
+    assert rows_of(warehouse.read("arrivals", arrivals.FACT), "fact_arrival_id") == [("Newer",), ("Older",)]
+
+
+def test_another_session_finds_the_published_tables_and_sees_every_later_load(spark, tmp_path):
+    warehouse, reader = Warehouse(spark, f"{tmp_path}/the lake's", database="published"), spark.newSession()
+
+    def seen():
+        return [reader.table(f"published.arrivals_{name}").count() for name in ("dim_vehicle", "fact_arrival")]
+
+    warehouse.publish("published")
+    assert len(reader.sql("SHOW TABLES IN published").collect()) == 11 and seen() == [0, 0]
+    load_arrivals(warehouse, [prediction("a", NOON)], 1)
+    assert seen() == [1, 1]
+    later = [prediction("b", NOON), prediction("c", minutes(2000)), prediction("d", None, vehicle_id="V2")]
+    load_arrivals(warehouse, later, 2)
+    assert seen() == [2, 4]
+
+    registered = rows_of(reader.sql("SHOW TABLES IN published_files"))
+    warehouse.publish("published")
+    assert rows_of(reader.sql("SHOW TABLES IN published_files")) == registered and len(registered) == 11
+
+
 def test_the_strict_hash_keeps_rows_that_the_content_hash_confuses(spark, tmp_path):
     twins = [prediction("a", NOON, line_id="25", line_name=None), prediction("b", NOON, line_id=None, line_name="25")]
     assert load_arrivals(Warehouse(spark, f"{tmp_path}/plain"), twins, 1)["dim_line"] == 1
@@ -104,4 +146,4 @@ def test_adopting_a_lake_compacts_it_and_keeps_its_history(spark, warehouse, tmp
     compacted = Warehouse(spark, f"{tmp_path}/compacted")
     compacted.adopt(f"{tmp_path}/refined")
     assert rows_of(compacted.stored_ids()) == rows_of(warehouse.stored_ids())
-    assert [len(data_files(tmp_path / folder)) for folder in ("refined", "compacted")] == [7, 5]
+    assert [len(data_files(tmp_path / folder)) for folder in ("refined", "compacted/refined")] == [7, 5]
