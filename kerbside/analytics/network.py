@@ -11,6 +11,7 @@ from kerbside.frames import local_frame
 from kerbside.functions.times import from_seconds
 from kerbside.operators.graphs import connected_components, pagerank
 from kerbside.operators.reshape import union_all
+from kerbside.operators.skew import salted_join
 from kerbside.scratch import materialize, materialize_counted
 from kerbside.sources.feeds import ARRIVALS
 from kerbside.sources.tables import read_feed
@@ -41,7 +42,8 @@ def stop_components(served: DataFrame) -> DataFrame:
         F.count("station_id").alias("component_stops"),
         F.count_if(F.col("station_id").isNull()).alias("component_lines"),
     )
-    return members.where(F.col("station_id").isNotNull()).join(materialize(components), "label").drop("label")
+    stops = members.where(F.col("station_id").isNotNull())
+    return salted_join(stops, materialize(components), ["label"]).drop("label")
 
 
 def fewest_rides(served: DataFrame, origin: str) -> DataFrame:
@@ -76,10 +78,12 @@ def earliest_arrivals(arrivals: DataFrame, origin: str, start: datetime) -> Data
     best = local_frame(
         arrivals.sparkSession, "station_id string, reached bigint, improved boolean", [(origin, start_second, True)]
     )
+    departures = materialize(moves.groupBy("from_station_id").count())
     improved = 1
     while improved:
         waiting = best.where("improved").select(F.col("station_id").alias("from_station_id"), "reached")
-        catchable = moves.join(waiting, "from_station_id").where(F.col("departs") >= F.col("reached"))
+        at_those_stops = salted_join(moves, waiting, ["from_station_id"], counts=departures)
+        catchable = at_those_stops.where(F.col("departs") >= F.col("reached"))
         boardings = catchable.groupBy(*trip).agg(F.min("departs").alias("boarded"))
         ridden = moves.join(boardings, trip).where(F.col("departs") >= F.col("boarded"))
         offers = ridden.select(F.col("to_station_id").alias("station_id"), "arrives")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kerbside import scratch
 from kerbside.cleaning.notices import lasting_incidents
 from kerbside.operators.intervals import coverage_switches
+from kerbside.operators.skew import salted_join
 from kerbside.sources.feeds import STATUS
 from kerbside.sources.tables import read_feed
 
@@ -52,7 +53,7 @@ def _wordings(reasons: DataFrame) -> DataFrame:
     masked = F.expr("if(is_capital AND (is_name OR NOT is_first), '#', word) AS word")
     in_order = F.sort_array(F.collect_list(F.struct("position", masked)))["word"]
     wording = F.concat_ws(" ", F.lit("^"), in_order, F.lit("$"))
-    return tokens.join(scratch.materialize(names), "word").groupBy("reason_id").agg(wording.alias("wording"))
+    return salted_join(tokens, scratch.materialize(names), ["word"]).groupBy("reason_id").agg(wording.alias("wording"))
 
 
 def _words_of_phrase() -> Column:
@@ -90,15 +91,14 @@ def find_causes(reasons: DataFrame) -> DataFrame:
     slots = phrases.groupBy(_SLOT).agg(variety.alias("variety"))
     is_varied, length = F.col("variety") > 1, F.col("last") - F.col("first")
     best = (
-        phrases.join(scratch.materialize(freedom), "phrase")
-        .join(scratch.materialize(slots), _SLOT)
+        salted_join(scratch.materialize(salted_join(phrases, freedom, ["phrase"])), slots, _SLOT)
         .where(is_varied | F.col("is_free"))
         .groupBy("clause")
         .agg(F.max(F.struct(is_varied, "is_free", "variety", length, "phrase", "first", "last")).alias("merit"))
     )
     named = best.join(clauses, "clause").withColumns({"first": F.col("merit.first"), "last": F.col("merit.last")})
     causes = scratch.materialize(named.select("clause", "merit", F.array_join(_words_of_phrase(), " ").alias("cause")))
-    return held.join(causes, "clause").groupBy("reason_id").agg(F.max_by("cause", "merit").alias("cause"))
+    return salted_join(held, causes, ["clause"]).groupBy("reason_id").agg(F.max_by("cause", "merit").alias("cause"))
 
 
 def with_causes(incidents: DataFrame) -> DataFrame:

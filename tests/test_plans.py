@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from kerbside.catalog import JOBS
 from kerbside.cleaning.arrivals import hops
 from kerbside.functions.times import DAY, period_no
+from kerbside.operators import skew
 from kerbside.operators.ranking import latest_per_key, top_per_group
 from kerbside.operators.sequences import Timeline, balanced_timeline
 from kerbside.sinks import parquet
-from tests.support.compare import data_files, plan_of
+from tests.support.compare import data_files, plan_of, rows_of
 
 ROWS = 60_000
 
@@ -68,6 +69,19 @@ def test_a_balanced_timeline_spreads_even_one_second(one_hot_key):
     assert largest_task_share(timeline.with_previous(sliced), "previous") < 0.3
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_hot_key_without_help_from_the_planner(one_hot_key, monkeypatch, how):
+    session = one_hot_key.sparkSession
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 1000)
+    rows = one_hot_key.withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0))
+    lookup = session.range(0, ROWS, 20).selectExpr("id AS key", "id + 1 AS value")
+    joined = skew.salted_join(rows, lookup, ["key"], how)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+    assert largest_task_share(joined, "value") < 0.3
+
+
 def test_the_hops_of_one_vehicle_are_found_in_many_tasks(one_hot_key):
     names = ("key AS vehicle_id", "key AS line_id", "key AS direction", "string(id % 7) AS station_id")
     moves = hops(one_hot_key.selectExpr("string(id) AS fact_arrival_id", "second", *names))
