@@ -82,7 +82,8 @@ def refine_raw_files(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = FIRST_CUTOFF
 ) -> DataFrame:
     """Refine the raw layer as it stood at ``cutoff`` and then in full, and list which run stored each row."""
-    warehouse = Warehouse(spark, restore_raw_layer(spark, data_dir, output))
+    warehouse = Warehouse.for_job(spark, output)
+    restore_raw_layer(spark, data_dir, warehouse.lake)
     warehouse.refine(run_no=1, landed_before=cutoff)
     warehouse.refine(run_no=2)
     return warehouse.stored_ids()

@@ -120,7 +120,7 @@ def read_files(
             batch, files = [], 0
         batch.append(path)
         files += count
-    last = _read_paths(spark, lake, batch)
+    last = _read_paths(spark, lake, batch if since or before or gathered else [folder])
     return spark.read.schema(RAW_FILE_SCHEMA).parquet(gathered).union(last) if gathered else last
 
 
