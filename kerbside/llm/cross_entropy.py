@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm import ragged
-from kerbside.llm.parcels import PARCEL_SCHEMA, pack, unpack
+from kerbside.llm.parcels import PARCEL_SCHEMA, Post, unpack
 from kerbside.llm.phases import settle
 from kerbside.llm.text import chained, utf8, word_hashes
-from kerbside.llm.workers import map_batches, map_shards, shard_count, sliced
+from kerbside.llm.workers import map_batches, shard_count, sliced
 
 # Losses are summed as integers, so that scores do not depend on the order in which tasks finish.
 _UNITS_PER_BIT = 1 << 20
@@ -175,7 +175,7 @@ def cross_entropy_difference(docs: DataFrame, in_target: Column, settings: Setti
         utf8("text").alias("text"),
     )
     fitted = _fit(texts, settings)
-    shards = shard_count(fitted.tokens[1], settings.tokens_per_shard)
+    post = Post(shard_count(fitted.tokens[1], settings.tokens_per_shard))
     shared = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -188,10 +188,10 @@ def cross_entropy_difference(docs: DataFrame, in_target: Column, settings: Setti
             bigram_counts = models.common_bigrams.counts.take(bigram[known], axis=1)
             losses = models.losses(_Tokens(*columns.compress(known, axis=1)), word_counts, bigram_counts)
             sums = np.hstack([losses, np.stack([doc_ids, lengths, 0 * lengths, 0 * lengths])])
-            yield pack("sums", sums, sums[0], shards)
+            yield post.pack("sums", sums, sums[0])
             # The count of a common word is known everywhere, so its tokens can spread out by bigram.
             homes = np.where(word >= 0, tokens.bigram, tokens.word)
-            yield pack("tokens", columns.compress(~known, axis=1), homes[~known], shards)
+            yield post.pack("tokens", columns.compress(~known, axis=1), homes[~known])
 
     def score_shard(parcels: pa.Table) -> tuple:
         models, tokens = shared.value, _Tokens(*unpack(parcels, "tokens", 4))
@@ -201,10 +201,10 @@ def cross_entropy_difference(docs: DataFrame, in_target: Column, settings: Setti
         _, bigram_counts, bigram_places = _tally(tokens.bigram, tokens.in_target)
         losses = models.losses(tokens, word_counts.take(word_places, axis=1), bigram_counts.take(bigram_places, axis=1))
         sums = np.hstack([losses, unpack(parcels, "sums", 4)])
-        return pack("sums", sums, sums[0], shards)
+        return post.pack("sums", sums, sums[0])
 
-    partial_sums = map_shards(map_batches(texts, deal, PARCEL_SCHEMA), shards, score_shard, PARCEL_SCHEMA)
-    sums = map_shards(partial_sums, shards, _sum_by_document, _SUM_SCHEMA)
+    partial_sums = post.deliver(map_batches(texts, deal, PARCEL_SCHEMA), score_shard, PARCEL_SCHEMA)
+    sums = post.deliver(partial_sums, _sum_by_document, _SUM_SCHEMA)
     units = F.col("n_tokens") * float(_UNITS_PER_BIT)
     return sums.select(
         F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),

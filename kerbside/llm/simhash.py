@@ -22,12 +22,14 @@ from kerbside.llm.phases import settle, total
 from kerbside.llm.text import utf8
 from kerbside.llm.workers import batch_udf, map_shards, shard_count
 from kerbside.operators.graphs import connected_components
+from kerbside.operators.skew import salted_join
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
 
 _POSITIONS = 8
+_VOTES_PER_COUNT = (1 << 16) - 1
 _ENTRIES_PER_SHARD = 200_000
 _PAIRS_PER_SLICE = 1 << 20
 
@@ -40,7 +42,10 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _VOTES_PER_COUNT):
+        bits = np.unpackbits(hashes[start : start + _VOTES_PER_COUNT].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
 
 
@@ -124,7 +129,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, block
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
     group = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
     dealt = (
-        entries.join(crowded, "cell", "left")
+        salted_join(entries, crowded, ["cell"], "left", counts=crowded)
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("fingerprint", "open_from", group.alias("group"), F.pmod(group, F.lit(shards)).alias("shard"))
     )
@@ -145,12 +150,12 @@ def near_duplicate_groups(
     prints = settle(fingerprints(docs, shingle_words))
     components = connected_components(settle(link_fingerprints(prints, max_distance)))
     labelled = settle(
-        prints.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        salted_join(prints, components.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left").select(
             "doc_id", "fingerprint", F.coalesce("label", "fingerprint").alias("label")
         )
     )
     least_ids = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    return labelled.join(least_ids, "label").select("doc_id", "fingerprint", "component_id")
+    return salted_join(labelled, least_ids, ["label"]).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

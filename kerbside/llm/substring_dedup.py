@@ -23,16 +23,16 @@ from pyspark.sql import functions as F
 
 from kerbside.llm import ragged
 from kerbside.llm.fm_index import FMIndex
-from kerbside.llm.parcels import PARCEL_SCHEMA, pack, unpack
+from kerbside.llm.parcels import PARCEL_SCHEMA, Post, unpack
 from kerbside.llm.phases import settle, total
 from kerbside.llm.text import IS_BLANK, chained, utf8, word_hashes
 from kerbside.llm.workers import batch_udf, map_batches, map_shards, prepare_session, shard_count, sliced
+from kerbside.operators.skew import salted_join
 
 # A passage is known by its anchor and its digest. A use is a place at which a document has it.
 _USE_COLUMNS = ("anchor", "digest", "doc_id", "text_hash", "start", "length")
 _PASSAGE_SCHEMA = "anchor long, digest long, first_doc long, last_doc long, passage binary"
 _MATCH_SCHEMA = "anchor long, digest long, first_reader long, last_reader long, match_start long, match_stop long"
-_TEXT_BYTES_PER_ANCHOR_SHARD = 24 << 20
 _STREAMED_TOGETHER = 8192
 
 
@@ -41,6 +41,7 @@ class Search:
     """``window_words`` is the length of the shortest repeat. The other settings never change a result."""
 
     window_words: int = 13
+    text_bytes_per_shard: int = 12 << 20
     passages_per_shard: int = 25_000
     passages_per_anchor: int = 5_000
 
@@ -88,17 +89,17 @@ def _repeated(values: np.ndarray) -> np.ndarray:
 
 def _uses_of_repeated_anchors(texts: DataFrame, search: Search) -> DataFrame:
     """An anchor that repeats within one batch is only mentioned to its shard, so a common one crowds no shard."""
-    shards = shard_count(total(texts, F.length("text")), _TEXT_BYTES_PER_ANCHOR_SHARD)
+    post = Post(shard_count(total(texts, F.length("text")), search.text_bytes_per_shard))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in sliced(batches, "text"):
             uses = _uses(batch, search)
             anchors, _, doc_ids = uses[:3]
             repeats = _repeated(anchors)
-            yield pack("single", uses.compress(~repeats, axis=1), anchors[~repeats], shards)
-            yield pack("repeated", uses.compress(repeats, axis=1), doc_ids[repeats], shards)
+            yield post.pack("single", uses.compress(~repeats, axis=1), anchors[~repeats])
+            yield post.pack("repeated", uses.compress(repeats, axis=1), doc_ids[repeats])
             mentioned = pd.unique(anchors[repeats])
-            yield pack("mention", mentioned[None], mentioned, shards)
+            yield post.pack("mention", mentioned[None], mentioned)
 
     def keep_repeated(parcels: pa.Table) -> np.ndarray:
         singles, repeated = (unpack(parcels, kind, len(_USE_COLUMNS)) for kind in ("single", "repeated"))
@@ -106,7 +107,7 @@ def _uses_of_repeated_anchors(texts: DataFrame, search: Search) -> DataFrame:
         return np.hstack([singles.compress(repeats, axis=1), repeated])
 
     schema = ", ".join(f"{name} long" for name in _USE_COLUMNS)
-    return settle(map_shards(map_batches(texts, deal, PARCEL_SCHEMA), shards, keep_repeated, schema))
+    return settle(post.deliver(map_batches(texts, deal, PARCEL_SCHEMA), keep_repeated, schema))
 
 
 def _with_words(distinct: DataFrame, texts: DataFrame) -> DataFrame:
@@ -140,7 +141,7 @@ def _dealt(passages: DataFrame, crowded: DataFrame, shards: int, search: Search)
     skipped = F.explode(F.sequence(F.lit(0), F.when(is_crowded, F.size(words) - size).otherwise(0)))
     window = F.array_join(F.slice(words, F.col("skipped") + 1, size), " ").cast("binary")
     return (
-        passages.join(crowded, "anchor", "left")
+        salted_join(passages, crowded, ["anchor"], "left", counts=crowded)
         .withColumn("skipped", skipped)
         .withColumn("passage", F.when(is_crowded, window).otherwise(F.col("passage")))
         .withColumn("shard", F.pmod(F.xxhash64("anchor", F.when(is_crowded, F.col("passage"))), F.lit(shards)))
@@ -202,7 +203,7 @@ def find_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
     uses = _uses_of_repeated_anchors(texts, search)
     # Taken one by one, these stay in a hash aggregate, and they all settle a tie on the same row.
     first_use = (F.min_by(name, "doc_id").alias(name) for name in ("text_hash", "start", "length"))
-    holders = F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
+    holders = F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.count("*").alias("count")
     distinct = settle(uses.groupBy("anchor", "digest").agg(*holders, *first_use))
     crowded = settle(distinct.groupBy("anchor").count().where(F.col("count") > search.passages_per_anchor))
 
@@ -213,7 +214,7 @@ def find_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
 
     merged = batch_udf(docs.sparkSession, _merged, "array<struct<start: int, stop: int>>")
     return settle(
-        uses.join(matches, ["anchor", "digest"])
+        salted_join(uses, matches, ["anchor", "digest"], counts=distinct)
         .where("doc_id BETWEEN first_reader AND last_reader")
         .groupBy("doc_id", "text_hash")
         .agg(F.expr("collect_set(shiftleft(start + match_start, 32) + start + match_stop) AS intervals"))

@@ -7,6 +7,8 @@ and every file system of the cluster works:
                     codes, most significant bit first) and ``checkpoints`` (the bit offset of each block of ids)
 ``code``            one row: ``lengths``, the code length of every id, and ``block_tokens``
 ``manifest``        per shard ``shard_start`` (ids before it) and ``shard_tokens``; written last
+
+However large the corpus, a store has at most about 100,000 shards, so its manifest can be broadcast.
 """
 
 import codecs
@@ -26,7 +28,7 @@ from kerbside.llm.chunks import BYTE_ALPHABET, ChunkedEncoder, is_plain_word, re
 from kerbside.llm.huffman import Coded, HuffmanCode, code_lengths
 from kerbside.llm.phases import settle
 from kerbside.llm.text import utf8
-from kerbside.llm.workers import batch_udf, map_batches, sliced
+from kerbside.llm.workers import MOST_TASKS, batch_udf, map_batches, sliced
 
 # Ids travel packed, as a trainer takes them. A list would cost Spark more per id than coding it does.
 ID_TYPE = np.dtype("<u4")
@@ -41,7 +43,10 @@ _CODED_BYTES_PER_SLICE = 1 << 18
 
 @dataclass(frozen=True)
 class Layout:
-    """The longest code, which sizes the decoding table, and the ids per block and roughly per shard."""
+    """The longest code, which sizes the decoding table, and the ids per block and roughly per shard.
+
+    A very large corpus gets larger shards rather than more, which bounds the manifest and the list of shard ends.
+    """
 
     max_code_bits: int = 18
     block_tokens: int = 128
@@ -126,8 +131,9 @@ def write_ids(sequences: DataFrame, path: str, id_type: np.dtype = ID_TYPE, layo
     spark = sequences.sparkSession
     n_tokens = f"coalesce(length(ids), 0) DIV {id_type.itemsize} AS n_tokens"
     sequences = settle(sequences.selectExpr("bigint(doc_id) AS doc_id", "ids", n_tokens))
-    code = HuffmanCode(code_lengths(_id_counts(sequences, id_type), layout.max_code_bits), layout.block_tokens)
-    shard_ends = _shard_ends(sequences, layout.shard_tokens)
+    counts = _id_counts(sequences, id_type)
+    code = HuffmanCode(code_lengths(counts, layout.max_code_bits), layout.block_tokens)
+    shard_ends = _shard_ends(sequences, max(layout.shard_tokens, int(counts.sum()) // MOST_TASKS))
     shared = spark.sparkContext.broadcast((code, shard_ends))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -174,7 +180,7 @@ def read_store(spark: SparkSession, path: str, span: range | None = None) -> Dat
     manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{path}/manifest")
     stored = (
         _shards(spark, path)
-        .join(manifest, "shard")
+        .join(F.broadcast(manifest), "shard")
         .withColumns({"start": F.col("shard_start") + F.col("offset"), "first": F.lit(0), "stop": F.col("n_tokens")})
     )
     if span is not None:

@@ -18,6 +18,7 @@ from kerbside.scratch import new_folder
 
 # Working arrays take many times the bytes of their texts, so tasks work on about this many at a time.
 SLICE_SIZE = 2 << 20
+MOST_TASKS = 100_000
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Tasks make and drop arrays of a few megabytes all the time. By default each is handed back to the system and
@@ -103,8 +104,8 @@ def map_shards(rows: DataFrame, shards: int, function: Callable[[pa.Table], Iter
     def as_table(shard: pa.Table) -> pa.Table:
         return pa.table(list(function(shard)), schema=arrow_schema)
 
-    # Shards cost far more time than their bytes suggest, so each gets a task of its own.
-    dealt = rows.withColumn("shard", F.col("shard").cast("int")).repartitionById(shards, "shard")
+    # Shards cost far more time than their bytes suggest, so each gets a task of its own while Spark can bear that.
+    dealt = rows.withColumn("shard", F.col("shard").cast("int")).repartitionById(min(shards, MOST_TASKS), "shard")
     return dealt.groupBy("shard").applyInArrow(as_table, schema)
 
 

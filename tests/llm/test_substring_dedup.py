@@ -47,7 +47,7 @@ def test_matching_statistics_equal_their_definition(texts, streamed, reader):
 def test_chance_repeats_are_found_across_many_shards(spark, window_words, vocabulary):
     chance = random.Random(window_words)
     rows = [(n, prose(n, chance.randrange(150), vocabulary)) for n in chance.sample(range(-50, 50), 60)]
-    assert_equals_brute_force(spark, rows, Search(window_words, passages_per_shard=300))
+    assert_equals_brute_force(spark, rows, Search(window_words, text_bytes_per_shard=8000, passages_per_shard=300))
 
 
 def test_a_phrase_that_every_document_has_is_spread_over_the_shards(spark):
