@@ -183,21 +183,25 @@ def cross_entropy_difference(docs: DataFrame, in_target: Column, settings: Setti
         for doc_ids, lengths, tokens in _tokenized(batches):
             word = models.common_words.keys.get_indexer(tokens.word)
             bigram = models.common_bigrams.keys.get_indexer(tokens.bigram)
-            known, columns = bigram >= 0, np.stack(tokens)
+            known = bigram >= 0
             word_counts = models.common_words.counts.take(word[known], axis=1)
             bigram_counts = models.common_bigrams.counts.take(bigram[known], axis=1)
-            losses = models.losses(_Tokens(*columns.compress(known, axis=1)), word_counts, bigram_counts)
+            losses = models.losses(_Tokens(*(column[known] for column in tokens)), word_counts, bigram_counts)
             sums = np.hstack([losses, np.stack([doc_ids, lengths, 0 * lengths, 0 * lengths])])
             yield post.pack("sums", sums, sums[0])
             # The count of a common word is known everywhere, so its tokens can spread out by bigram.
             homes = np.where(word >= 0, tokens.bigram, tokens.word)
+            # Its number among the common words takes half as much room on the way as its hash would.
+            code = np.where(word >= 0, word, tokens.word)
+            columns = np.stack([tokens.doc_id, tokens.in_target, code, np.roll(code, 1)])
             yield post.pack("tokens", columns.compress(~known, axis=1), homes[~known])
 
     def score_shard(parcels: pa.Table) -> tuple:
-        models, tokens = shared.value, _Tokens(*unpack(parcels, "tokens", 4))
+        doc_id, in_target, code, previous_code = unpack(parcels, "tokens", 4)
+        models, tokens = shared.value, _Tokens(doc_id, in_target, code, chained(previous_code, code))
         words, word_counts, word_places = _tally(tokens.word, tokens.in_target)
-        common = models.common_words.keys.get_indexer(words)
-        word_counts[:, common >= 0] = models.common_words.counts[:, common[common >= 0]]
+        common = (words >= 0) & (words < len(models.common_words.keys))
+        word_counts[:, common] = models.common_words.counts[:, words[common]]
         _, bigram_counts, bigram_places = _tally(tokens.bigram, tokens.in_target)
         losses = models.losses(tokens, word_counts.take(word_places, axis=1), bigram_counts.take(bigram_places, axis=1))
         sums = np.hstack([losses, unpack(parcels, "sums", 4)])
