@@ -24,7 +24,8 @@ BOUND_SHARE = 0.85
 
 # A token is a word, a number, a mark or a line break.
 _TOKEN = r"[\p{L}\p{N}][\p{L}\p{N}'’-]*|[^\s\p{L}\p{N}]|\n"
-_OPENS_SENTENCE = r"^[.!?:|–—\n-]"
+_OPENS_SENTENCE = r"^[.!?:^–—\n-]"
+_CAPITAL = r"^\p{Lu}"
 # A run of plain words, with the token before it and the one after.
 _CLAUSE = r"(?<!\S)(?=([^\s\p{L}](?: \p{L}\S*+)++ \S))"
 _SLOT = ["before", "after"]
@@ -33,10 +34,11 @@ _SLOT = ["before", "after"]
 def _wordings(reasons: DataFrame) -> DataFrame:
     """Each reason's tokens in lower case, with # for names and numbers.
 
-    A capitalised word is a name in mid-sentence. At the start of a sentence it is one only if the reasons have it
-    more often as a name than in lower case.
+    A capitalised word is a name in mid-sentence or before another such word. Elsewhere it is one if the reasons have
+    it more often as a name than in lower case. If they have it as neither, it keeps its capital as a mark of doubt.
     """
     token = F.col("token")
+    before, after = (F.coalesce(F.get("tokens", F.col("position") + step), F.lit(".")) for step in (-1, 1))
     tokens = scratch.materialize(
         reasons.withColumn("tokens", F.regexp_extract_all("reason", F.lit(_TOKEN), 0))
         .select("reason_id", "tokens", F.posexplode("tokens").alias("position", "token"))
@@ -44,13 +46,15 @@ def _wordings(reasons: DataFrame) -> DataFrame:
             "reason_id",
             "position",
             F.when(token.rlike(r"^\p{N}"), "#").when(token == "\n", ".").otherwise(F.lower(token)).alias("word"),
-            token.rlike(r"^\p{Lu}").alias("is_capital"),
-            F.coalesce(F.get("tokens", F.col("position") - 1), F.lit(".")).rlike(_OPENS_SENTENCE).alias("is_first"),
+            token.rlike(_CAPITAL).alias("is_capital"),
+            (token.rlike(_CAPITAL) & (after.rlike(_CAPITAL) | ~before.rlike(_OPENS_SENTENCE))).alias("is_name"),
         )
     )
-    is_name = F.expr("count_if(is_capital AND NOT is_first) > count_if(NOT is_capital)")
-    names = tokens.groupBy("word").agg(is_name.alias("is_name"))
-    masked = F.expr("if(is_capital AND (is_name OR NOT is_first), '#', word) AS word")
+    uses = F.count_if("is_name").alias("named"), F.count_if(~F.col("is_capital")).alias("plain")
+    names = tokens.groupBy("word").agg(*uses)
+    masked = F.expr(
+        "CASE WHEN is_name OR is_capital AND named > plain THEN '#' WHEN plain = 0 THEN initcap(word) ELSE word END"
+    ).alias("word")
     in_order = F.sort_array(F.collect_list(F.struct("position", masked)))["word"]
     wording = F.concat_ws(" ", F.lit("^"), in_order, F.lit("$"))
     return salted_join(tokens, scratch.materialize(names), ["word"]).groupBy("reason_id").agg(wording.alias("wording"))
@@ -73,6 +77,11 @@ def _phrases(clauses: DataFrame) -> DataFrame:
     )
 
 
+def _is_spread(uses: Column) -> Column:
+    """Whether none of these neighbours binds a phrase, whose uses are counted once for each side."""
+    return 2 * F.max(uses) <= BOUND_SHARE * F.sum("uses")
+
+
 def find_causes(reasons: DataFrame) -> DataFrame:
     """The ``cause`` of each distinct ``reason``, by its ``reason_id``: the phrase that best shows both signs."""
     text = F.explode(F.array_distinct(F.regexp_extract_all("wording", F.lit(_CLAUSE)))).alias("text")
@@ -80,24 +89,33 @@ def find_causes(reasons: DataFrame) -> DataFrame:
     clauses = held.groupBy("clause", F.split("text", " ").alias("tokens")).agg(F.count("*").alias("uses"))
     phrases = scratch.materialize(_phrases(clauses))
 
+    # A phrase that only ever starts a sentence, or that may be a name, can show no more than half its freedom.
+    starts_sentence = (F.col("side") == "before") & F.col("neighbour").rlike(_OPENS_SENTENCE)
     freedom = (
-        phrases.unpivot(["phrase", "uses"], _SLOT, "side", "neighbour")
-        .groupBy("phrase", "side", "neighbour")
+        phrases.unpivot(["phrase", "opening", "uses"], _SLOT, "side", "neighbour")
+        .groupBy("phrase", "opening", "side", "neighbour")
         .agg(F.sum("uses").alias("uses"))
-        .groupBy("phrase")
-        .agg((2 * F.max("uses") / F.sum("uses") <= BOUND_SHARE).alias("is_free"))
+        .groupBy("phrase", "opening")
+        .agg(
+            F.when(_is_spread(F.col("uses")) & ~F.col("opening").rlike(_CAPITAL), 2)
+            .when(_is_spread(F.when(~starts_sentence, F.col("uses"))), 1)
+            .otherwise(0)
+            .alias("freedom")
+        )
+        .drop("opening")
     )
     variety = F.least(F.count_distinct("opening"), F.count_distinct("closing"))
     slots = phrases.groupBy(_SLOT).agg(variety.alias("variety"))
     is_varied, length = F.col("variety") > 1, F.col("last") - F.col("first")
     best = (
         salted_join(scratch.materialize(salted_join(phrases, freedom, ["phrase"])), slots, _SLOT)
-        .where(is_varied | F.col("is_free"))
+        .where(is_varied | (F.col("freedom") == 2))
         .groupBy("clause")
-        .agg(F.max(F.struct(is_varied, "is_free", "variety", length, "phrase", "first", "last")).alias("merit"))
+        .agg(F.max(F.struct(is_varied, "freedom", "variety", length, "phrase", "first", "last")).alias("merit"))
     )
     named = best.join(clauses, "clause").withColumns({"first": F.col("merit.first"), "last": F.col("merit.last")})
-    causes = scratch.materialize(named.select("clause", "merit", F.array_join(_words_of_phrase(), " ").alias("cause")))
+    cause = F.lower(F.array_join(_words_of_phrase(), " "))
+    causes = scratch.materialize(named.select("clause", "merit", cause.alias("cause")))
     return salted_join(held, causes, ["clause"]).groupBy("reason_id").agg(F.max_by("cause", "merit").alias("cause"))
 
 

@@ -186,6 +186,8 @@ def test_every_day_of_a_long_silence_is_flagged_and_a_short_day_is_scored(spark)
     [
         ["Delays due to {cause} at {place}.", "No trains to {place} because of {cause}; sorry.", "Cause: {cause}."],
         ["{Cause} at {place}."],
+        ["{Cause} at {place}.", "{Cause} near {place}.", "{Cause} between {place} and the depot."],
+        ["{place} line: delays from {cause} today.", "{place} line: shut after {cause}."],
         ["{Cause} near {place}.", "{Cause} is holding trains at {place}.", "{place} is shut after {cause}."],
     ],
 )
