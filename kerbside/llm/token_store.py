@@ -12,9 +12,9 @@ However large the corpus, a store has at most about 100,000 shards, so its manif
 """
 
 import codecs
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +28,12 @@ from kerbside.llm.chunks import BYTE_ALPHABET, ChunkedEncoder, is_plain_word, re
 from kerbside.llm.huffman import Coded, HuffmanCode, code_lengths
 from kerbside.llm.phases import settle
 from kerbside.llm.text import utf8
-from kerbside.llm.workers import MOST_TASKS, batch_udf, map_batches, sliced
+from kerbside.llm.workers import MOST_TASKS, map_batches, sliced
 
 # Ids travel packed, as a trainer takes them. A list would cost Spark more per id than coding it does.
 ID_TYPE = np.dtype("<u4")
+# Gives the ids of a batch of rows, and the offsets between the rows.
+ToIds = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _SHARD_SCHEMA = "doc_id long, offset long, n_tokens long, bits binary, checkpoints array<long>, shard int"
 _MANIFEST_SCHEMA = "shard int, shard_start long, shard_tokens long"
@@ -78,22 +80,24 @@ def _packed(ids: np.ndarray, offsets: np.ndarray, id_type: np.dtype) -> pa.Array
     return ragged.to_binary(ids.astype(id_type), offsets * id_type.itemsize)
 
 
-def _id_counts(sequences: DataFrame, id_type: np.dtype) -> np.ndarray:
-    """How often each id occurs. Each task sends, and the result holds, at most one count per id."""
+def _counted(rows: DataFrame, to_ids: ToIds, id_type: np.dtype) -> tuple[DataFrame, np.ndarray]:
+    """A table of the ids of each row's ``content``, and how often each id occurs in it.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    Every task adds one more row with its own counts, so they cost no second pass and a retry cannot double them.
+    """
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         counts = np.zeros(0, np.int64)
-        for batch in sliced(batches, "ids"):
-            found = np.bincount(_ids_of(batch["ids"], id_type)[0], minlength=len(counts))
+        for batch in sliced(batches, "content"):
+            ids, offsets = to_ids(batch["content"])
+            found = np.bincount(ids, minlength=len(counts))
             counts = found + np.pad(counts, (0, len(found) - len(counts)))
-        yield np.flatnonzero(counts), counts[counts > 0]
+            yield batch["doc_id"], _packed(ids, offsets, id_type), np.diff(offsets), [None] * len(batch)
+        yield [None], [None], [None], [counts]
 
-    partial = map_batches(sequences.select("ids"), count, "id long, n long")
-    totals = partial.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    ids = totals["id"].to_numpy()
-    counts = np.zeros(ids.max(initial=0) + 1, np.int64)
-    counts[ids] = totals["n"].to_numpy()
-    return counts
+    table = settle(map_batches(rows, convert, "doc_id long, ids binary, n_tokens long, counts array<long>"))
+    totals = table.select(F.posexplode("counts")).groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
+    return table.drop("counts").dropna(subset="n_tokens"), totals.sort_by("pos")["total"].to_numpy()
 
 
 def _shard_ends(sequences: DataFrame, shard_tokens: int) -> np.ndarray:
@@ -108,30 +112,28 @@ def write_documents(
 ) -> None:
     """Store the ids that the tokenizers library gives each text, followed by ``end_id``, in a new folder.
 
-    A null or empty text has only the end id.
+    The code is built from the counts of all ids. Every row is stored: those without a ``doc_id`` come first, those
+    with the same one are ordered by their coded bits, and a null or empty text has only the end id.
     """
     spark, definition = docs.sparkSession, read_tokenizer(tokenizer_path)
     id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
     shared = spark.sparkContext.broadcast(definition)
 
-    def with_end_ids(texts: pa.Array) -> pa.Array:
+    def with_end_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, offsets = _library_encoder(shared.value).encode(texts)
-        return _packed(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)), id_type)
+        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    ids = batch_udf(spark, with_end_ids, "binary")(utf8("text"))
-    write_ids(docs.select("doc_id", ids.alias("ids")), path, id_type, layout)
+    _write(docs.select("doc_id", utf8("text").alias("content")), with_end_ids, id_type, path, layout)
 
 
-def write_ids(sequences: DataFrame, path: str, id_type: np.dtype = ID_TYPE, layout: Layout = Layout()) -> None:
-    """Store rows of ``doc_id`` and ``ids``, which are packed integers of ``id_type``, in a new folder.
+def write_ids(sequences: DataFrame, path: str, layout: Layout = Layout()) -> None:
+    """Like ``write_documents``, for rows of ``doc_id`` and ``ids`` packed as ``ID_TYPE``. Null ``ids`` are none."""
+    _write(sequences.selectExpr("doc_id", "ids AS content"), partial(_ids_of, id_type=ID_TYPE), ID_TYPE, path, layout)
 
-    The code is built from the counts of all ids. Every row is stored: those without a ``doc_id`` come first, those
-    with the same one are ordered by their coded bits, and null ``ids`` are stored as none.
-    """
-    spark = sequences.sparkSession
-    n_tokens = f"coalesce(length(ids), 0) DIV {id_type.itemsize} AS n_tokens"
-    sequences = settle(sequences.selectExpr("bigint(doc_id) AS doc_id", "ids", n_tokens))
-    counts = _id_counts(sequences, id_type)
+
+def _write(rows: DataFrame, to_ids: ToIds, id_type: np.dtype, path: str, layout: Layout) -> None:
+    spark = rows.sparkSession
+    sequences, counts = _counted(rows, to_ids, id_type)
     code = HuffmanCode(code_lengths(counts, layout.max_code_bits), layout.block_tokens)
     shard_ends = _shard_ends(sequences, max(layout.shard_tokens, int(counts.sum()) // MOST_TASKS))
     shared = spark.sparkContext.broadcast((code, shard_ends))
@@ -156,7 +158,7 @@ def write_ids(sequences: DataFrame, path: str, id_type: np.dtype = ID_TYPE, layo
         .withColumn("offset", before)
         .sortWithinPartitions("shard", "doc_id", "bits", "n_tokens")
         .write.partitionBy("shard")
-        .parquet(f"{path}/shards")
+        .parquet(f"{path}/shards", compression="none")
     )
     description = [(code.lengths.tolist(), code.block_tokens)]
     local_frame(spark, "lengths array<tinyint>, block_tokens int", description).write.parquet(f"{path}/code")
@@ -176,7 +178,7 @@ def read_store(spark: SparkSession, path: str, span: range | None = None) -> Dat
     Only their shards are opened, and only their blocks decoded.
     """
     lengths, block_tokens = spark.read.parquet(f"{path}/code").select("lengths", "block_tokens").first()
-    code = spark.sparkContext.broadcast(HuffmanCode(np.array(lengths), block_tokens))
+    code = spark.sparkContext.broadcast(HuffmanCode(np.array(lengths, np.int64), block_tokens))
     manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{path}/manifest")
     stored = (
         _shards(spark, path)
