@@ -9,6 +9,7 @@ Time is linear in the length of the text, however long its pieces are.
 
 import json
 import unicodedata
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 from itertools import chain
 
@@ -16,7 +17,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from kerbside.llm import ragged
@@ -137,6 +138,10 @@ class Codec:
         texts = ragged.to_binary(data, token_offsets[ragged.offsets_of(ragged.row_lengths(id_lists))])
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        id_lists = self.encode(texts)
+        return pa.StructArray.from_arrays([id_lists, self.decode(id_lists)], ["ids", "text"])
+
 
 @lru_cache(maxsize=1)
 def _codec(definition: str) -> Codec:
@@ -144,15 +149,19 @@ def _codec(definition: str) -> Codec:
     return Codec(definition)
 
 
+def _with_codec(
+    rows: DataFrame, tokenizer_path: str | None, method: Callable[[Codec, pa.Array], pa.Array], returns: str
+) -> Callable[..., Column]:
+    definition = rows.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    return batch_udf(rows.sparkSession, lambda batch: method(_codec(definition.value), batch), returns)
+
+
 def encode(docs: DataFrame, tokenizer_path: str | None = None, output: str = "ids") -> DataFrame:
     """Put the token ids of each row's ``text`` in the column ``output``, replacing any of that name.
 
     A null text has no ids. The spelling of a special token in a text becomes that token, and none is added.
     """
-    spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
-    encoded = batch_udf(spark, lambda texts: _codec(definition.value).encode(texts), "array<int>")
-    return docs.withColumn(output, encoded(utf8("text")))
+    return docs.withColumn(output, _with_codec(docs, tokenizer_path, Codec.encode, "array<int>")(utf8("text")))
 
 
 def decode(rows: DataFrame, tokenizer_path: str | None = None, ids: str = "ids", output: str = "text") -> DataFrame:
@@ -161,7 +170,13 @@ def decode(rows: DataFrame, tokenizer_path: str | None = None, ids: str = "ids",
     Special tokens are spelled out. Null lists, null ids and unknown ids give no text, and bytes that are not
     UTF-8 become U+FFFD.
     """
-    spark = rows.sparkSession
-    definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
-    decoded = batch_udf(spark, lambda id_lists: _codec(definition.value).decode(id_lists), "string")
-    return rows.withColumn(output, decoded(ids))
+    return rows.withColumn(output, _with_codec(rows, tokenizer_path, Codec.decode, "string")(ids))
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Each row's ``doc_id``, the ``ids`` that ``encode`` gives, and the ``text`` that ``decode`` makes of those.
+
+    For checking a tokenizer against a corpus. Unlike calling the two in turn, it takes one Python worker per task.
+    """
+    both = _with_codec(docs, tokenizer_path, Codec.round_trip, "ids array<int>, text string")
+    return docs.select("doc_id", both(utf8("text")).alias("both")).select("doc_id", "both.*")

@@ -78,9 +78,9 @@ def repeated_passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def round_trip_digests(encoded: DataFrame) -> DataFrame:
-    """For rows of ``doc_id`` and ``ids``: the number of ids, their digest, and that of the text they decode to."""
-    return bpe.decode(encoded.select("doc_id", "ids")).select(
+def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document, giving digests of the ids and of the decoded text."""
+    return bpe.round_trip(read_documents(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -88,11 +88,6 @@ def round_trip_digests(encoded: DataFrame) -> DataFrame:
     )
 
 
-def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode and decode every document, giving digests of the ids and of the decoded text."""
-    return round_trip_digests(bpe.encode(read_documents(spark, data_dir)))
-
-
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and the least id among its near duplicates."""
     groups = near_duplicate_groups(read_documents(spark, data_dir))
