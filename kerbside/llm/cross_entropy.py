@@ -207,7 +207,7 @@ def cross_entropy_difference(docs: DataFrame, in_target: Column, settings: Setti
         sums = np.hstack([losses, unpack(parcels, "sums", 4)])
         return post.pack("sums", sums, sums[0])
 
-    partial_sums = post.deliver(map_batches(texts, deal, PARCEL_SCHEMA), score_shard, PARCEL_SCHEMA)
+    partial_sums = post.deliver(post.send(texts, deal), score_shard, PARCEL_SCHEMA)
     sums = post.deliver(partial_sums, _sum_by_document, _SUM_SCHEMA)
     units = F.col("n_tokens") * float(_UNITS_PER_BIT)
     return sums.select(

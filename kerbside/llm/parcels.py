@@ -7,7 +7,7 @@ With very many shards, parcels would shrink to single entries. A task therefore
 each for a range of shards, and some shard of that range sorts them further. Two such relays serve a billion shards.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from kerbside.llm import ragged
 from kerbside.llm.text import chained
-from kerbside.llm.workers import map_shards
+from kerbside.llm.workers import map_batches, map_shards
 
 FAN_OUT = 1024
 PARCEL_SCHEMA = "shard long, kind string, n_columns int, columns binary"
@@ -43,6 +43,15 @@ class Post:
         """The parcels that bring entries with equal keys together. ``columns`` has a row of int64 per column."""
         return self._parcels(kind, columns, chained(keys, np.int64(0)) % self.shards, self._spans[0])
 
+    @staticmethod
+    def send(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]]) -> DataFrame:
+        """The parcels that ``function`` packs from batches of ``rows``.
+
+        An entry's way can depend on the rest of its batch. The rows are sorted first, so that a task which is run
+        again after the loss of an executor fills the same parcels.
+        """
+        return map_batches(rows.sortWithinPartitions(rows.columns), function, PARCEL_SCHEMA)
+
     def deliver(self, parcels: DataFrame, function: Callable[[pa.Table], Iterable], schema: str) -> DataFrame:
         """Call ``function`` with the parcels of each shard; it returns columns in the order of ``schema``."""
         for span in self._spans[1:]:

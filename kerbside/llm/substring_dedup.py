@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm import ragged
 from kerbside.llm.fm_index import FMIndex
-from kerbside.llm.parcels import PARCEL_SCHEMA, Post, unpack
+from kerbside.llm.parcels import Post, unpack
 from kerbside.llm.phases import settle, total
 from kerbside.llm.text import IS_BLANK, chained, utf8, word_hashes
 from kerbside.llm.workers import batch_udf, map_batches, map_shards, prepare_session, shard_count, sliced
@@ -107,7 +107,7 @@ def _uses_of_repeated_anchors(texts: DataFrame, search: Search) -> DataFrame:
         return np.hstack([singles.compress(repeats, axis=1), repeated])
 
     schema = ", ".join(f"{name} long" for name in _USE_COLUMNS)
-    return settle(post.deliver(map_batches(texts, deal, PARCEL_SCHEMA), keep_repeated, schema))
+    return settle(post.deliver(post.send(texts, deal), keep_repeated, schema))
 
 
 def _with_words(distinct: DataFrame, texts: DataFrame) -> DataFrame:

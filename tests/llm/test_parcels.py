@@ -2,8 +2,7 @@ import numpy as np
 import pytest
 
 from kerbside.llm import parcels
-from kerbside.llm.parcels import PARCEL_SCHEMA, Post, unpack
-from kerbside.llm.workers import map_batches
+from kerbside.llm.parcels import Post, unpack
 from tests.support.compare import rows_of
 
 
@@ -23,7 +22,7 @@ def test_every_entry_reaches_the_one_shard_of_its_key(spark, monkeypatch, fan_ou
         keys, numbers = unpack(shard, "pairs", 2)
         return [np.unique(keys)], [np.unique(unpack(shard, "keys", 1))], [numbers]
 
-    sent = map_batches(spark.range(0, 3000, 1, 2), send, PARCEL_SCHEMA)
+    sent = post.send(spark.range(0, 3000, 1, 2), send)
     assert sent.count() <= 2 * 2 * min(fan_out, post.shards)
     shards = rows_of(post.deliver(sent, receive, "keys array<long>, other_keys array<long>, numbers array<long>"))
     assert len(shards) == post.shards and all(keys == other_keys for keys, other_keys, _ in shards)
