@@ -8,8 +8,10 @@ How many are enough depends on the data: a few where it is clustered, a large sh
 shard of the index finds out by measuring its recall against brute force on some of its own vectors.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from kerbside.llm.phases import settle, total
 from kerbside.llm.workers import map_shards
 
 _HASH_BITS = 32
-_HASHED_TOGETHER = 512
+_VECTORS_PER_BATCH = 512
 _BUDGET_GROWTH = 1.3
 
 
@@ -37,6 +39,10 @@ class ForestSettings:
     seed: int = 0
 
 
+def _batches(count: int) -> Iterator[slice]:
+    return (slice(start, start + _VECTORS_PER_BATCH) for start in range(0, count, _VECTORS_PER_BATCH))
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
@@ -52,54 +58,66 @@ class PrefixForest:
         # One more dimension makes all vectors equally long, so that a smaller angle means a larger inner product.
         scaled = vectors / np.abs(vectors).max()
         squares = (scaled * scaled).sum(axis=1)
-        strings = self._strings(np.column_stack([scaled, np.sqrt(squares.max() - squares)])).T
+        self._rough = (scaled / np.sqrt(squares.max())).astype(np.float32)
+        strings = self._strings(np.column_stack([scaled, np.sqrt(squares.max() - squares)]))
         order = np.argsort(strings, axis=1)
         self._sorted = np.take_along_axis(strings, order, axis=1).ravel()
         self._rows = order.astype(np.int32).ravel()
 
     def _strings(self, vectors: np.ndarray) -> np.ndarray:
-        """Each vector's hash string in each tree, behind the tree's number, so that one array holds the forest."""
-        parts = (vectors[start : start + _HASHED_TOGETHER] for start in range(0, len(vectors), _HASHED_TOGETHER))
+        """For each tree, each vector's hash string behind the tree's number, so that one array holds the forest."""
         planes = self._planes[: vectors.shape[1]]
-        bits = np.vstack([np.packbits(part.astype(np.float32) @ planes > 0, axis=1) for part in parts])
-        return bits.view(">u4") | np.arange(self._settings.trees) << _HASH_BITS
-
-    def _longest_match(self, strings: np.ndarray) -> int:
-        """The most leading bits that any tree shares with the query. A sorted neighbour always has the most."""
-        beside = np.searchsorted(self._sorted, strings) + np.array([[-1], [0]])
-        return _HASH_BITS - int((self._sorted.take(beside, mode="clip") ^ strings).min()).bit_length()
-
-    def candidates(self, strings: np.ndarray, budget: int) -> np.ndarray:
-        """The rows under the longest prefixes of a query's strings that together hold ``budget`` entries."""
-        spans = np.zeros((2, len(strings)), np.int64)
-        for dropped in range(_HASH_BITS - self._longest_match(strings), _HASH_BITS + 1):
-            wider = np.searchsorted(self._sorted, ((strings >> dropped) + np.array([[0], [1]])) << dropped)
-            gains = (wider[1] - wider[0]) - (spans[1] - spans[0])
-            needed = np.cumsum(gains) - gains < budget
-            spans, budget = np.where(needed, wider, spans), budget - gains.sum()
-            if budget <= 0:
-                break
-        offered = np.zeros(len(self._ids), bool)
-        offered[self._rows.take(ragged.ranges(spans[0], spans[1] - spans[0]))] = True
-        return np.flatnonzero(offered)
-
-    def _best(self, rows: np.ndarray, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        rows = rows[self._ids[rows] != query_id]
-        # Unlike a matrix product, this rounds equal vectors alike wherever they stand, so that they tie.
-        scores = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
-        if len(rows) > k:
-            finalists = ~(scores < np.partition(scores, -k)[-k])
-            rows, scores = rows[finalists], scores[finalists]
-        best = np.argsort(-scores, kind="stable")[:k]
-        return self._ids[rows[best]], scores[best]
+        bits = [np.packbits(vectors[part].astype(np.float32) @ planes > 0, axis=1) for part in _batches(len(vectors))]
+        return np.vstack(bits).view(">u4").T.copy() | np.arange(self._settings.trees)[:, None] << _HASH_BITS
+
+    def _ascend(self, strings: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each tree and query, the range of the longest prefix at which the trees hold ``budget`` entries."""
+        starts = np.searchsorted(self._sorted, strings)
+        stops, wanted = starts.copy(), np.full(strings.shape[1], budget)
+        # The descent: no string shares a longer prefix with the query than one of its two sorted neighbours.
+        unshared = np.minimum(*(self._sorted.take(starts + step, mode="clip") ^ strings for step in (-1, 0)))
+        dropped = int(unshared.min()).bit_length()
+        while dropped <= _HASH_BITS and wanted.max() > 0:
+            matched = (unshared >> dropped == 0) & (wanted > 0)
+            prefixes = strings[matched] >> dropped
+            low, high = (np.searchsorted(self._sorted, edge << dropped) for edge in (prefixes, prefixes + 1))
+            gains = np.zeros_like(starts)
+            gains[matched] = high - low - (stops - starts)[matched]
+            needed = matched & (np.cumsum(gains, axis=0) - gains < wanted)
+            starts[needed], stops[needed] = low[needed[matched]], high[needed[matched]]
+            wanted -= gains.sum(axis=0)
+            dropped += 1
+        return starts, stops
+
+    def candidates(self, queries: np.ndarray, budget: int) -> Iterator[np.ndarray]:
+        """For each query, the distinct rows among the first ``budget`` entries that the trees offer."""
+        for part in _batches(len(queries)):
+            starts, stops = self._ascend(self._strings(queries[part]), budget)
+            for first, sizes in zip(starts.T, (stops - starts).T):
+                offered = np.zeros(len(self._ids), bool)
+                offered[self._rows.take(ragged.ranges(first, sizes))] = True
+                yield np.flatnonzero(offered)
+
+    def _finalists(self, rows: np.ndarray, direction: np.ndarray, count: int) -> np.ndarray:
+        """The rows that single precision cannot rule out of the best ``count``, whatever its rounding did."""
+        if len(rows) <= count:
+            return rows
+        scores = self._rough.take(rows, axis=0) @ direction
+        margin = 2 * (len(direction) + 2) * np.finfo(np.float32).eps
+        return rows[scores >= np.partition(scores, -count)[-count] - margin]
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, budget: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """The ids and scores of the ``k`` best candidates of each query, other than its own id."""
-        every_row = np.arange(len(self._ids))
-        return [
-            self._best(self.candidates(strings, budget) if budget < len(self._rows) else every_row, query_id, query, k)
-            for query_id, query, strings in zip(ids, queries, self._strings(_unit(queries)))
-        ]
+        directions, found = _unit(queries).astype(np.float32), []
+        offers = self.candidates(directions, budget) if budget < len(self._rows) else repeat(np.arange(len(self._ids)))
+        for query_id, query, direction, rows in zip(ids, queries, directions, offers):
+            rows = self._finalists(rows, direction, k + 1)
+            rows = rows[self._ids[rows] != query_id]
+            # Unlike a matrix product, a running sum rounds equal vectors alike wherever they stand, so that they tie.
+            scores = np.cumsum(self._vectors[rows] * query, axis=1)[:, -1]
+            best = np.argsort(-scores, kind="stable")[:k]
+            found.append((self._ids[rows[best]], scores[best]))
+        return found
 
     def tuned_budget(self, k: int) -> int:
         """The least of a rising series of budgets that reaches the wanted recall on a sample of the shard."""
@@ -119,30 +137,30 @@ class PrefixForest:
         return budget
 
 
-def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values, _ = ragged.from_lists(rows["vector"].combine_chunks())
-    return rows["id"].to_numpy(), values.reshape(len(rows), -1)
+def _usable(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in ascending order, each with the greatest of its finite non-zero vectors."""
+    values, offsets = ragged.from_lists(rows["vector"].combine_chunks())
+    vectors = values.astype(np.float64).reshape(len(rows), np.diff(offsets).max(initial=0))
+    usable = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
+    ids, vectors = rows["id"].to_numpy()[usable], vectors[usable]
+    order = np.argsort(ids) if len(np.unique(ids)) == len(ids) else np.lexsort([*vectors.T[::-1], ids])
+    greatest = order[ragged.run_offsets(ids[order])[1:] - 1]
+    return ids[greatest], vectors[greatest]
 
 
 def _search_shard(rows: pa.Table, k: int, settings: ForestSettings) -> tuple:
     is_query = rows["is_query"].to_numpy()
-    if is_query.all() or not is_query.any():
+    (indexed_ids, vectors), (query_ids, queries) = (_usable(rows.filter(side)) for side in (~is_query, is_query))
+    if not len(indexed_ids) or not len(query_ids):
         return [], [], []
-    forest = PrefixForest(*_ids_and_vectors(rows.filter(~is_query).sort_by("id")), settings)
-    query_ids, queries = _ids_and_vectors(rows.filter(is_query))
+    forest = PrefixForest(indexed_ids, vectors, settings)
     ids, scores = zip(*forest.search(query_ids, queries, k, forest.tuned_budget(k)))
     return np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)
 
 
-def _usable(rows: DataFrame, is_query: bool) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
-    finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
-    return (
-        rows.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0))
-        .groupBy(F.col("vec_id").cast("long").alias("id"))
-        .agg(F.max(vector).alias("vector"))
-        .withColumns({"dimensions": F.size("vector"), "is_query": F.lit(is_query)})
-    )
+def _labelled(rows: DataFrame, is_query: bool) -> DataFrame:
+    named = rows.selectExpr("bigint(vec_id) AS id", "embedding AS vector", "array_size(embedding) AS dimensions")
+    return named.where("id IS NOT NULL AND dimensions > 0").withColumn("is_query", F.lit(is_query))
 
 
 def nearest_neighbours(
@@ -153,9 +171,9 @@ def nearest_neighbours(
     Both inputs have ``vec_id`` and ``embedding``. Every vector is indexed in one shard, and every block of queries
     visits every shard. A query never finds its own id or a vector of another length, and ties go to the smaller id.
     Rows without an id take no part, nor do vectors that are null or zero or hold a null or non-finite value. Of
-    several vectors under one id, the greatest counts.
+    several equally long vectors under one id, the greatest counts.
     """
-    rows = settle(_usable(vectors, is_query=False).unionByName(_usable(queries, is_query=True)))
+    rows = _labelled(vectors, is_query=False).unionByName(_labelled(queries, is_query=True))
     is_query = F.col("is_query")
     layout = rows.groupBy("dimensions").agg(
         F.ceil(F.count_if(~is_query) / settings.rows_per_shard).alias("shards"),

@@ -25,10 +25,10 @@ def clustered(count):
 def test_the_ascent_offers_the_longest_prefixes_first():
     vectors = clustered(300)
     forest = PrefixForest(np.arange(300), vectors / np.linalg.norm(vectors, axis=1)[:, None], ForestSettings(trees=3))
-    query = forest._strings(np.ones((1, 32)))[0]
-    unshared = np.array([int(bits).bit_length() for bits in forest._sorted ^ np.repeat(query, 300)])
+    query = np.ones((1, 32))
+    unshared = np.array([int(bits).bit_length() for bits in forest._sorted ^ np.repeat(forest._strings(query), 300)])
     for budget in (1, 10, 200, 900):
-        level, offered = np.sort(unshared)[budget - 1], set(forest.candidates(query, budget))
+        level, offered = np.sort(unshared)[budget - 1], set(*forest.candidates(query, budget))
         assert set(forest._rows[unshared < level]) <= offered <= set(forest._rows[unshared <= level])
         assert len(offered) >= budget / 3
 
@@ -37,7 +37,7 @@ def test_clustered_vectors_need_far_fewer_candidates_than_scattered_ones():
     def candidates(vectors):
         forest = PrefixForest(np.arange(len(vectors)), vectors, ForestSettings())
         budget = forest.tuned_budget(10)
-        return np.mean([len(forest.candidates(query, budget)) for query in forest._strings(vectors[:50])])
+        return np.mean(list(map(len, forest.candidates(vectors[:50], budget))))
 
     assert 2 * candidates(clustered(6000)) < candidates(np.random.default_rng(0).standard_normal((6000, 32))) < 3000
 
