@@ -73,7 +73,7 @@ def source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
-def _keyed(docs: DataFrame, carried: Column, quality: Column, seed: int) -> DataFrame:
+def _keyed(docs: DataFrame, carried: Column, quality: Column | None, seed: int) -> DataFrame:
     """Each row with its ``size``, its ``key``, and the ``band`` of keys in which that lies.
 
     Logarithms of exponential keys have a density of at most 1/e. Cut into as many bands per unit as there are
@@ -81,6 +81,7 @@ def _keyed(docs: DataFrame, carried: Column, quality: Column, seed: int) -> Data
     """
     bands_per_unit = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / float(1 << 52)
+    quality = prose_quality() if quality is None else quality
     weight = F.least(F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(LEAST_QUALITY)), F.lit(1e100))
     return docs.select(
         carried.alias("carried"),
@@ -92,8 +93,8 @@ def _keyed(docs: DataFrame, carried: Column, quality: Column, seed: int) -> Data
     ).withColumn("band", F.coalesce(F.floor(F.log("key") * bands_per_unit), F.lit(0)))
 
 
-def _allocated(docs: DataFrame, carried: Column, mixture: Mixture, quality: Column | None) -> DataFrame:
-    keyed = _keyed(docs, carried, prose_quality() if quality is None else quality, mixture.seed)
+def _allocated(keyed: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add each row's ``copies``. Sizes are summed within each band, and the bands before it give the start."""
     bands = settle(keyed.groupBy("source", "source_key", "band").agg(F.sum("size").alias("band_size")))
     sources = bands.groupBy("source", "source_key").agg(F.sum("band_size").alias("source_size"))
     band_start = F.sum("band_size").over(Window.partitionBy("source_key").orderBy("band")) - F.col("band_size")
@@ -118,12 +119,13 @@ def plan_mix(docs: DataFrame, mixture: Mixture = Mixture(), quality: Column | No
     null, NaN or below ``LEAST_QUALITY`` it counts as that. A null source is a source, repeated rows are separate
     documents, ids may be null, and a text without words is never taken.
     """
-    return _allocated(docs, F.col("doc_id"), mixture, quality).selectExpr(
+    keyed = settle(_keyed(docs, F.col("doc_id"), quality, mixture.seed))
+    return _allocated(keyed, mixture).selectExpr(
         "carried AS doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )
 
 
 def mix(docs: DataFrame, mixture: Mixture = Mixture(), quality: Column | None = None) -> DataFrame:
     """The mixed corpus: every row of ``docs``, unchanged, as many times as ``plan_mix`` gives it copies."""
-    allocated = _allocated(docs, F.struct("*"), mixture, quality)
+    allocated = _allocated(_keyed(docs, F.struct("*"), quality, mixture.seed), mixture)
     return allocated.select("carried", F.explode(F.array_repeat(F.lit(0), "copies"))).select("carried.*")
