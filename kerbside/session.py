@@ -48,9 +48,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def temporary_setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
     """Change a session setting for the length of a block. Threads that change the same setting take turns."""
     with _setting_locks[key]:
-        usual = spark.conf.get(key)
+        usual = spark.conf.get(key, None)
         spark.conf.set(key, value)
         try:
             yield
         finally:
-            spark.conf.set(key, usual)
+            if usual is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, usual)
