@@ -10,7 +10,7 @@ Time is linear in the length of the text, however long its pieces are.
 import json
 import unicodedata
 from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from itertools import chain
 
 import ahocorasick
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from kerbside.llm import ragged
-from kerbside.llm.chunks import BYTE_ALPHABET, ChunkedEncoder, is_plain_word, read_tokenizer
+from kerbside.llm.chunks import BYTE_ALPHABET, ChunkedEncoder, one_by_one, read_tokenizer
 from kerbside.llm.text import utf8
 from kerbside.llm.workers import batch_udf
 
@@ -105,7 +105,7 @@ class Codec:
         content |= {id_: token.encode() for token, id_ in self._added.items()}
         # The last entry stands for every id that the vocabulary lacks.
         self._content = pa.array([content.get(id_, b"") for id_ in range(max(content) + 2)], pa.large_binary())
-        self._encoder = ChunkedEncoder(self._encode_chunk)
+        self._encoder = ChunkedEncoder(partial(one_by_one, self._encode_piece), self._encode_chunk)
 
     @cached_property
     def _merges(self) -> MergeTable:
@@ -120,8 +120,6 @@ class Codec:
         return self._merges.encode(piece.encode().decode("latin-1"))
 
     def _encode_chunk(self, chunk: str) -> list[int]:
-        if is_plain_word(chunk):
-            return self._encode_piece(chunk)
         ids = []
         for part in self._around_added.split(chunk):
             ids += [self._added[part]] if part in self._added else chain(*map(self._encode_piece, _pieces(part)))

@@ -9,19 +9,23 @@ import os
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
 from kerbside.llm import ragged
-from kerbside.llm.text import BLANKS, chained
+from kerbside.llm.text import BLANKS, IS_BLANK, chained
 
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
+END_OF_CHUNK = -1
+# UTF-8 never has this byte, so no tokenizer has learned to merge it with another.
+UNMERGED_BYTE = 0xFF
 
-# The memory of an encoder: 64 MB of slots, and 32 MB of ids.
+# The memory of an encoder: 64 MB of slots, and 48 MB of ids.
 _SLOT_BITS = 21
-_REMEMBERED_IDS = 1 << 23
+_REMEMBERED_IDS = 12 << 20
 # Few enough that the arrays of a lookup stay in the processor's cache.
 _BYTES_PER_LOOKUP = 1 << 17
 # A key is three 64-bit words: the bytes of a chunk, and its length in the last byte.
@@ -30,7 +34,7 @@ _KEY_MASKS = np.where(np.arange(24) < np.arange(24)[:, None], 255, 0).astype(np.
 
 # White space beyond ASCII, which the split pattern joins with neighbouring blanks.
 _WIDE_BLANKS = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-_STOPS = b".,;:!?"
+_STOPS = b'.,;:!?"()#$%&*'
 
 # Vocabularies write printable bytes as themselves, and the others as the characters from 256 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -48,6 +52,8 @@ def read_tokenizer(path: str | None = None) -> str:
         raise ValueError("The tokenizer must be byte-level BPE with the usual split pattern and no normalizer")
     if any(map(model.get, model_options)):
         raise ValueError(f"The tokenizer may use none of {', '.join(model_options)}")
+    if sum(BYTE_ALPHABET[UNMERGED_BYTE] in token for token in model["vocab"]) != 1:
+        raise ValueError("The tokenizer must have a token for every byte, and must have been trained on UTF-8")
     for token in parsed["added_tokens"]:
         has_edge_inside = set(token["content"].encode()) & set(BLANKS + _STOPS)
         if has_edge_inside or token["content"].isalpha() or token["single_word"] or token["lstrip"] or token["rstrip"]:
@@ -59,26 +65,39 @@ def _table(members: Sequence[int]) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-_IS_BLANK = _table(BLANKS)
+def _endings(codes: Sequence[int]) -> np.ndarray:
+    """For every two bytes, whether one of these characters could end with them."""
+    table = np.tile(_table([code for code in codes if code < 0x80]), (256, 1))
+    table[tuple(zip(*(chr(code).encode()[-2:] for code in codes if code >= 0x80)))] = True
+    return table.ravel()
+
+
 _MAY_OPEN_CHUNK = _table(BLANKS + _STOPS)
-_IS_LETTER = _table([code for code in range(128) if chr(code).isalpha()])
-_ENDS_BLANK = np.tile(np.arange(256) <= ord(" "), (256, 1))
-_ENDS_BLANK[tuple(zip(*(chr(code).encode()[-2:] for code in _WIDE_BLANKS)))] = True
+_MAY_START_BLANK = _table([*range(ord(" ") + 1), *(chr(code).encode()[0] for code in _WIDE_BLANKS)])
+_ENDS_BLANK = _endings([*range(ord(" ") + 1), *_WIDE_BLANKS])
+# Latin, Greek and Cyrillic letters, which two bytes identify in every version of Unicode.
+_ENDS_LETTER = _endings([code for code in range(0x500) if chr(code).isalpha()])
 
 
 def chunk_edges(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Offsets at which a piece must end: text edges, blanks after anything else, and stops after ASCII letters."""
-    places = np.flatnonzero(_MAY_OPEN_CHUNK.take(data[2:])) + 2
-    before = data[places - 1]
-    certain = np.where(_IS_BLANK[data[places]], ~_ENDS_BLANK[data[places - 2], before], _IS_LETTER[before])
+    """Offsets at which a piece must end.
+
+    These are the edges of texts, the start of a run of blanks, the end of a single blank other than a space, and
+    the place between a letter and a stop.
+    """
+    places = np.flatnonzero(_MAY_OPEN_CHUNK.take(data[2:-1])) + 2
+    before, at = data.take(places - 2).astype(np.intp) << 8 | data.take(places - 1), data.take(places)
+    opens_blanks = IS_BLANK.take(at) & ~_ENDS_BLANK.take(before)
+    after_break = places[opens_blanks & (at != ord(" "))] + 1
     edges = np.zeros(len(data) + 1, bool)
-    edges[places[certain]] = edges[text_offsets] = True
+    edges[places[opens_blanks | _ENDS_LETTER.take(before)]] = edges[text_offsets] = True
+    edges[after_break[~_MAY_START_BLANK[data[after_break]]]] = True
     return np.flatnonzero(edges)
 
 
-def is_plain_word(chunk: str) -> bool:
-    """Whether a chunk is letters after an optional space, as most are, and so is a single piece."""
-    return chunk.removeprefix(" ").isalpha()
+def one_by_one(encode: Callable[[str], Sequence[int]], chunks: Iterable[str]) -> list[int]:
+    """The ids of all chunks, with ``END_OF_CHUNK`` after each."""
+    return [id_ for chunk in chunks for id_ in (*encode(chunk), END_OF_CHUNK)]
 
 
 def _keys(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -92,14 +111,19 @@ def _keys(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 
 class ChunkedEncoder:
-    """Encodes texts with ``encode_chunk``, which gives the ids of one chunk, and remembers what that gave.
+    """Encodes texts chunk by chunk, and remembers the ids of each chunk.
+
+    Most chunks are plain words: letters after an optional space, which are a single piece. ``encode_words`` takes a
+    list of those, and gives all their ids with ``END_OF_CHUNK`` after each word. ``encode_chunk`` takes any other.
 
     The memory is a hash table in an array, so that a whole batch is looked up at once. A slot has a key and the
     place of its ids in a pool, as start * 2 ** 32 + count. A chunk may lie in either slot of a pair.
     """
 
-    def __init__(self, encode_chunk: Callable[[str], Iterable[int]]) -> None:
-        self._encode_chunk = encode_chunk
+    def __init__(
+        self, encode_words: Callable[[list[str]], Sequence[int]], encode_chunk: Callable[[str], Sequence[int]]
+    ) -> None:
+        self._encode_words, self._encode_chunk = encode_words, encode_chunk
         self._slots = np.zeros((1 << _SLOT_BITS, 4), np.int64)
         self._pool = array("i")
 
@@ -108,12 +132,21 @@ class ChunkedEncoder:
         held = self._slots.take(slots, axis=0).T
         return held[3] * ((held[0] ^ keys[0] | held[1] ^ keys[1] | held[2] ^ keys[2]) == 0)
 
+    def _pooled(self, ended_ids: Sequence[int]) -> np.ndarray:
+        """Add the ids of some chunks to the pool, and return their places."""
+        ids, start = np.asarray(ended_ids, np.int32), len(self._pool)
+        self._pool.frombytes(ids[ids != END_OF_CHUNK].tobytes())
+        counts = np.diff(np.flatnonzero(ids == END_OF_CHUNK), prepend=-1) - 1
+        return (start + ragged.offsets_of(counts)[:-1]) << 32 | counts
+
     def _learn(self, chunks: pa.Array, keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        distinct, ends = chunks.dictionary_encode(), [len(self._pool)]
-        for chunk in distinct.dictionary.to_numpy(zero_copy_only=False):
-            self._pool.extend(self._encode_chunk(chunk.decode(errors="replace")))
-            ends.append(len(self._pool))
-        places = (np.array(ends[:-1], np.int64) << 32 | np.diff(ends))[distinct.indices.to_numpy()]
+        distinct = chunks.dictionary_encode()
+        texts = [chunk.decode(errors="replace") for chunk in distinct.dictionary.to_numpy(zero_copy_only=False)]
+        is_word = np.array([text.removeprefix(" ").isalpha() for text in texts], bool)
+        places = np.zeros(len(texts), np.int64)
+        places[is_word] = self._pooled(self._encode_words(list(compress(texts, is_word))))
+        places[~is_word] = self._pooled(one_by_one(self._encode_chunk, compress(texts, ~is_word)))
+        places = places[distinct.indices.to_numpy()]
         # Common chunks are met early, so whatever has the first slot of a pair keeps it.
         fits = keys[2] >> 56 <= _KEY_BYTES
         self._slots[(slots + (self._slots[slots, 3] != 0))[fits]] = np.vstack([keys, places]).T[fits]

@@ -1,5 +1,6 @@
 """The end of one phase of a job: its result goes to the shared folder, and its shuffle files are let go."""
 
+from contextlib import ExitStack
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -8,15 +9,19 @@ from pyspark.sql import functions as F
 from kerbside.scratch import materialize
 from kerbside.session import temporary_setting
 
-# Without this, shuffle files stay on the executors until the plan happens to be garbage collected.
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_CODEC = "spark.sql.parquet.compression.codec"
+_WHILE_WRITING = {
+    # Without this, shuffle files stay on the executors until the plan happens to be garbage collected.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+}
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into a table that outlives any executor, and free the disk that computing them took."""
-    spark = rows.sparkSession
-    with temporary_setting(spark, _RELEASE_SHUFFLES, True), temporary_setting(spark, _CODEC, "zstd"):
+    with ExitStack() as changed:
+        for key, value in _WHILE_WRITING.items():
+            changed.enter_context(temporary_setting(rows.sparkSession, key, value))
         return materialize(rows)
 
 

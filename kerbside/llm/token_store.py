@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from kerbside.frames import local_frame
 from kerbside.llm import ragged
-from kerbside.llm.chunks import BYTE_ALPHABET, ChunkedEncoder, is_plain_word, read_tokenizer
+from kerbside.llm.chunks import BYTE_ALPHABET, END_OF_CHUNK, UNMERGED_BYTE, ChunkedEncoder, read_tokenizer
 from kerbside.llm.huffman import Coded, HuffmanCode, code_lengths
 from kerbside.llm.phases import settle
 from kerbside.llm.text import utf8
@@ -38,6 +38,7 @@ ToIds = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 _SHARD_SCHEMA = "doc_id long, offset long, n_tokens long, bits binary, checkpoints array<long>, shard int"
 _MANIFEST_SCHEMA = "shard int, shard_start long, shard_tokens long"
 _MARKS_PER_SHARD = 16
+_WORDS_PER_CALL = 24
 # Small enough that the arrays of the coder stay in the processor's cache.
 _ID_BYTES_PER_SLICE = 1 << 16
 _CODED_BYTES_PER_SLICE = 1 << 18
@@ -60,15 +61,18 @@ def _library_encoder(definition: str) -> ChunkedEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    model = tokenizer.model
-
-    def encode_chunk(chunk: str) -> list[int]:
-        if is_plain_word(chunk):
-            spelling, _ = codecs.charmap_decode(chunk.encode(), "strict", BYTE_ALPHABET)
-            return [token.id for token in model.tokenize(spelling)]
-        return tokenizer.encode(chunk, add_special_tokens=False).ids
-
-    return ChunkedEncoder(encode_chunk)
+    model, separator = tokenizer.model, bytes([UNMERGED_BYTE])
+
+    def encode_words(words: list[str]) -> np.ndarray:
+        """A call costs as much as a word does, so the model gets many words, kept apart by a byte that never merges."""
+        found = []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            joined = separator.join(map(str.encode, words[start : start + _WORDS_PER_CALL])) + separator
+            found += [token.id for token in model.tokenize(codecs.charmap_decode(joined, "strict", BYTE_ALPHABET)[0])]
+        ids = np.array(found, np.int32)
+        return np.where(ids == model.token_to_id(BYTE_ALPHABET[UNMERGED_BYTE]), END_OF_CHUNK, ids)
+
+    return ChunkedEncoder(encode_words, lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids)
 
 
 def _ids_of(packed: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import prose
 from tests.support.compare import rows_of
 
-AWKWARD = [*" \n\t\r.,!'a1é…\x1c\x85\xa0\u2003\u3000\u180e", "s", "ll", "the", "  ", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r.,!#×'a1éя…\x1c\x85\xa0\u2003\u3000\u180e", "s", "ll", "the", "  ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +21,7 @@ def codec():
     return bpe.Codec(chunks.read_tokenizer())
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, max_examples=1000)
 @given(texts=st.lists(st.text() | st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join), min_size=1, max_size=5))
 def test_any_text_is_encoded_as_the_library_does(codec, library_ids, texts):
     encoded = codec.encode(pa.array([text.encode() for text in texts]))
