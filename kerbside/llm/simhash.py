@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from kerbside.llm import ragged
 from kerbside.llm.phases import settle, total
 from kerbside.llm.text import utf8
-from kerbside.llm.workers import batch_udf, map_shards, shard_count
+from kerbside.llm.workers import MOST_TASKS, batch_udf, map_shards, shard_count
 from kerbside.operators.graphs import connected_components
 from kerbside.operators.skew import salted_join
 
@@ -120,11 +120,13 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, block
     # Any depth finds the same links. A deeper one makes more entries, in smaller cells.
     depth = min(2 if n_prints <= 256**2 * block_rows // 4 else 3, guaranteed - 1)
     choices = list(combinations(range(max_distance + depth), depth))
-    entries = distinct.select("fingerprint", F.inline(F.array(*map(_cell, choices))))
+    n_entries = n_prints * len(choices)
+    spread = distinct.repartition(min(shard_count(n_entries, _ENTRIES_PER_SHARD), MOST_TASKS), "fingerprint")
+    entries = spread.select("fingerprint", F.inline(F.array(*map(_cell, choices))))
 
     crowded = entries.groupBy("cell").count().where(F.col("count") > block_rows)
     crowded = settle(crowded.withColumn("blocks", F.ceil(F.col("count") / block_rows)))
-    shards = shard_count(n_prints * len(choices) + total(crowded, F.expr("count * blocks")), _ENTRIES_PER_SHARD)
+    shards = shard_count(n_entries + total(crowded, F.expr("count * blocks")), _ENTRIES_PER_SHARD)
     blocks = F.coalesce("blocks", F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
     group = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
@@ -154,7 +156,7 @@ def near_duplicate_groups(
             "doc_id", "fingerprint", F.coalesce("label", "fingerprint").alias("label")
         )
     )
-    least_ids = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    least_ids = settle(labelled.groupBy("label").agg(F.min("doc_id").alias("component_id")))
     return salted_join(labelled, least_ids, ["label"]).select("doc_id", "fingerprint", "component_id")
 
 
