@@ -13,8 +13,10 @@ folder, a stream of new files and a table of packed files.
 import logging
 import re
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +43,7 @@ _STAMP = r"(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)"
 _SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _STAMPED_NAME = re.compile(r"_(\d{8}_\d{6})\.json\Z")
+_LISTED_TOGETHER = 16
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -67,11 +70,18 @@ def _stamp(moment: datetime) -> str:
     return f"{moment + timedelta(microseconds=999_999):%Y%m%d_%H%M%S}"
 
 
+def _listings(spark: SparkSession, paths: list[str]) -> Iterator[tuple[str, list[str]]]:
+    """Each path with its entries. Listing is mostly waiting, so a few are under way at a time."""
+    with ThreadPoolExecutor(_LISTED_TOGETHER) as pool:
+        for start in range(0, len(paths), _LISTED_TOGETHER):
+            some = paths[start : start + _LISTED_TOGETHER]
+            yield from zip(some, pool.map(partial(folders.names, spark), some))
+
+
 def _wanted_paths(
-    spark: SparkSession, folder: str, since: datetime | None, before: datetime | None
+    spark: SparkSession, folder: str, names: list[str], since: datetime | None, before: datetime | None
 ) -> Iterator[tuple[str, int]]:
-    """Paths that hold exactly the wanted files, each with its number of files. One folder is listed at a time."""
-    names = folders.names(spark, folder)
+    """Paths that hold exactly the wanted files, each with its number of files."""
     stamps = {name: found[1] for name in names if (found := _STAMPED_NAME.search(name))}
     first, end = _stamp(since) if since else "0", _stamp(before) if before else "A"
     wanted = [name for name, stamp in stamps.items() if first <= stamp < end]
@@ -82,9 +92,8 @@ def _wanted_paths(
         yield folder, len(names)
     else:
         yield from ((f"{folder}/{name}", 1) for name in wanted)
-        for name in names:
-            if name not in stamps:
-                yield from _wanted_paths(spark, f"{folder}/{name}", since, before)
+        for path, entries in _listings(spark, [f"{folder}/{name}" for name in names if name not in stamps]):
+            yield from _wanted_paths(spark, path, entries, since, before)
 
 
 def _read_paths(spark: SparkSession, lake: str, paths: list[str]) -> DataFrame:
@@ -113,7 +122,7 @@ def read_files(
         log.warning("Raw folder %s is missing", folder)
         return local_frame(spark, RAW_FILE_SCHEMA)
     batch, files, gathered = [], 0, None
-    for path, count in _wanted_paths(spark, folder, since, before):
+    for path, count in _wanted_paths(spark, folder, folders.names(spark, folder), since, before):
         if files + count > FILES_PER_PLAN:
             gathered = gathered or scratch.new_folder(spark, "raw_files")
             _read_paths(spark, lake, batch).hint("rebalance").write.parquet(gathered, mode="append")
