@@ -8,6 +8,7 @@ from kerbside.cleaning.arrivals import CALL, final_arrivals, plausible_predictio
 from kerbside.functions.times import date_of, from_seconds
 from kerbside.operators.quantiles import median_of_counts
 from kerbside.operators.sequences import Timeline
+from kerbside.operators.skew import frequent_keys, salted_join
 from kerbside.sources.feeds import ARRIVALS
 from kerbside.sources.tables import read_feed
 
@@ -26,7 +27,7 @@ def drift_by_horizon(feed: DataFrame) -> DataFrame:
 
     group = ["line_id", "horizon_minutes"]
     histogram = scratch.checkpoint(
-        earlier.join(final, list(CALL))
+        salted_join(earlier, final, CALL, counts=frequent_keys(predictions(feed), CALL))
         .where(F.col("landed_at") < F.col("final.landed_at"))
         .groupBy("line_id", horizon.alias("horizon_minutes"), F.abs(drift).alias("value"))
         .agg(F.count("*").alias("count"), F.sum(drift).alias("drift"))

@@ -124,7 +124,7 @@ def with_causes(incidents: DataFrame) -> DataFrame:
     reason = F.coalesce("reason", "first_reason")
     stated = scratch.materialize(incidents.withColumns({"reason": reason, "reason_id": F.sha2(reason, 256)}))
     causes = scratch.materialize(find_causes(stated.select("reason_id", "reason").dropna().distinct()))
-    return stated.join(causes, "reason_id", "left").fillna({"cause": UNEXPLAINED}).drop("reason_id")
+    return salted_join(stated, causes, ["reason_id"], "left").fillna({"cause": UNEXPLAINED}).drop("reason_id")
 
 
 def time_by_cause(explained: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.reshape import union_all
+from kerbside.operators.skew import could_be_hot, salted_join
 from kerbside.scratch import materialize, materialize_counted, materialize_with
 
 _WALK_STEPS_PER_WRITE = 8
@@ -23,10 +24,17 @@ def _priority(node: str, pass_no: int) -> Column:
     return F.struct(F.xxhash64(node, F.lit(pass_no)).alias("hash"), F.col(node).alias("node"))
 
 
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` with their ``label``, where they have one."""
+def _relabelled(rows: DataFrame, column: str, labels: DataFrame, degrees: DataFrame | None) -> DataFrame:
+    """Replace the nodes in ``column`` with their ``label``, where they have one.
+
+    A graph with hubs comes with its ``degrees``, by which the rows of each hub are split over several tasks.
+    """
     lookup = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
-    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+    if degrees is None:
+        joined = rows.join(lookup, column, "left")
+    else:
+        joined = salted_join(rows, lookup, [column], "left", counts=degrees.withColumnRenamed("node", column))
+    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,9 +47,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     moves = []
     for pass_no in count():
         choice = F.min(F.least(_priority("source", pass_no), _priority("target", pass_no)))["node"]
-        move = materialize(_both_ways(edges).groupBy(F.col("source").alias("node")).agg(choice.alias("label")))
-        moves.append(move)
-        moved = _relabelled(_relabelled(edges, "source", move), "target", move)
+        nodes = _both_ways(edges).groupBy(F.col("source").alias("node"))
+        move, greatest = materialize_with(
+            nodes.agg(choice.alias("label"), F.count("*").alias("count")), F.max("count").alias("degree")
+        )
+        degrees = move.drop("label") if could_be_hot(greatest["degree"]) else None
+        moves.append((move.drop("count"), degrees))
+        moved = _relabelled(_relabelled(edges, "source", move, degrees), "target", move, degrees)
         crossing = moved.where(F.col("source") != F.col("target")).select(
             F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
         )
@@ -49,9 +61,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not remaining:
             break
 
-    labels = moves.pop()
-    for earlier in reversed(moves):
-        labels = _relabelled(earlier, "label", labels)
+    labels, _ = moves.pop()
+    for earlier, degrees in reversed(moves):
+        labels = _relabelled(earlier, "label", labels, degrees)
     return labels
 
 

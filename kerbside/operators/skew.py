@@ -5,12 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.scratch import materialize_counted
+from kerbside.scratch import materialize, materialize_counted
 
 ROWS_PER_PART = 1_000_000
 _MOST_HOT_KEYS = 10_000
 
 
+def could_be_hot(count: int | None) -> bool:
+    """Whether a key with this many rows can be worth splitting."""
+    return (count or 0) > ROWS_PER_PART
+
+
+def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``count`` of every key that could be hot, for a join whose own rows are too costly to compute twice."""
+    return materialize(rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_PART))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
 ) -> DataFrame:
@@ -31,11 +41,13 @@ def salted_join(
     if not n_hot:
         return rows.join(lookup, keys, how)
 
-    parts = F.coalesce("_parts", F.lit(1))
+    parts, row_hash = F.coalesce("_parts", F.lit(1)), F.xxhash64(*rows.columns)
+    # A row with a null in its key matches nothing, so it may go to any task.
+    lacks_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
     split, copied = (
         side.join(F.broadcast(hot), keys, "left").withColumn("_part", part_no).drop("_parts")
         for side, part_no in (
-            (rows, F.pmod(F.xxhash64(*rows.columns), parts)),
+            (rows, F.when(lacks_key, row_hash).otherwise(F.pmod(row_hash, parts))),
             (lookup, F.explode(F.sequence(F.lit(0), parts - 1))),
         )
     )
