@@ -11,9 +11,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from kerbside.llm.phases import settle
 from kerbside.llm.text import utf8
@@ -25,6 +27,7 @@ FEATURE_BITS = 22
 
 _N_FEATURES = 1 << FEATURE_BITS
 _TRAINING_BYTES_PER_TASK = 12 << 20
+_VECTORS_SCHEMA = StructType().add("label", "integer").add("features", VectorUDT())
 
 
 @dataclass(frozen=True)
@@ -111,6 +114,21 @@ def log_count_ratios(examples: DataFrame, training: Training = Training()) -> np
     return ratios
 
 
+def scaled_vectors(examples: DataFrame, ratios: np.ndarray) -> DataFrame:
+    """Each example's ``label`` and ``features``: a sparse vector with one place for every ratio that is not zero."""
+    shared = examples.sparkSession.sparkContext.broadcast(ratios)
+
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        ratios = shared.value
+        features = np.flatnonzero(ratios)
+        for batch in sliced(batches, "text"):
+            held = [_distinct(met[ratios.take(met) != 0]) for met in map(ngram_features, batch["text"].to_pylist())]
+            sparse = [(0, len(features), np.searchsorted(features, row), ratios[row].astype(float)) for row in held]
+            yield batch["label"], pa.array(sparse, to_arrow_type(VectorUDT()))
+
+    return map_batches(examples, vectors, _VECTORS_SCHEMA)
+
+
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the texts of the documents to which ``labels`` gives a ``toxic`` of 0 or 1.
 
@@ -124,15 +142,6 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
     if not len(features) or n_toxic in (0, n_all):
         return ToxicityModel(features[:0], np.zeros(0), float(np.log((n_toxic + 1) / (n_all - n_toxic + 1))))
 
-    shared = docs.sparkSession.sparkContext.broadcast((features, ratios))
-
-    @F.udf(returnType=VectorUDT(), useArrow=False)
-    def scaled(text: bytes) -> SparseVector:
-        features, ratios = shared.value
-        held = ngram_features(bytes(text))
-        held = _distinct(held[ratios.take(held) != 0])
-        return SparseVector(len(features), np.searchsorted(features, held), ratios[held])
-
     larger_class = max(n_toxic, n_all - n_toxic)
     weight = larger_class / F.when(F.col("label") == 1, n_toxic).otherwise(n_all - n_toxic)
     # Standardising the features would undo their scaling.
@@ -142,7 +151,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
         weightCol="weight",
         standardization=False,
     )
-    with cached(examples.select("label", weight.alias("weight"), scaled("text").alias("features"))) as vectors:
+    with cached(scaled_vectors(examples, ratios).withColumn("weight", weight)) as vectors:
         fitted = regression.fit(vectors)
     weights = fitted.coefficients.toArray() * ratios[features]
     return ToxicityModel(features[weights != 0], weights[weights != 0], fitted.intercept)

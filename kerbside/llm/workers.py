@@ -11,6 +11,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from kerbside.frames import as_struct
 from kerbside.llm import ragged
@@ -81,7 +82,7 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_SIZ
 
 
 def map_batches(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Iterable]], schema: str
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Iterable]], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields the columns of each batch in the order of ``schema``."""
     prepare_session(rows.sparkSession)

@@ -4,9 +4,17 @@ import pytest
 
 from kerbside.frames import local_frame
 from kerbside.llm.queries import toxicity_scores
-from kerbside.llm.toxicity import Training, fit_toxicity_model, log_count_ratios, ngram_features, score_toxicity
+from kerbside.llm.toxicity import (
+    FEATURE_BITS,
+    Training,
+    fit_toxicity_model,
+    log_count_ratios,
+    ngram_features,
+    scaled_vectors,
+    score_toxicity,
+)
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support.compare import rows_of
+from tests.support.compare import plan_of, rows_of
 
 # Insults that are made up for the test.
 INSULTS = ["grumbwick", "zogbrain"]
@@ -32,6 +40,16 @@ def test_ratios_are_those_of_naive_bayes(spark):
     assert np.exp(ratios[ngram_features(b"a b c d")]) == pytest.approx([3 / 1, 2 / 3, 1 / 2, 1])
 
 
+def test_training_vectors_hold_each_ratio_once_and_are_built_in_batches(spark):
+    ratios = np.zeros(1 << FEATURE_BITS, np.float32)
+    ratios[ngram_features(b"a b")] = 2, -0.5
+    examples = local_frame(spark, "text binary, label int", [(b"a a b c", 1), (b"b", 0), (b"", 0)])
+    vectors = scaled_vectors(examples, ratios)
+    found = sorted((row.label, sorted(row.features.toArray())) for row in vectors.collect())
+    assert found == [(0, [-0.5, 0]), (0, [0, 0]), (1, [-0.5, 2])]
+    assert "BatchEvalPython" not in plan_of(vectors)
+
+
 def test_an_insult_is_found_anywhere_in_a_text_and_in_other_spellings(spark, model):
     long = prose("clean", 20_000)
     texts = [prose("clean"), long, f"{long} zogbrain", "you GRUMBWICKS!"]
