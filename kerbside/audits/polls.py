@@ -41,7 +41,7 @@ def run_outcomes(responses: DataFrame) -> DataFrame:
         )
     )
     span = responses.agg(F.min(_slot_no()).alias("first"), F.max(_slot_no()).alias("last"))
-    schedule = explode_range(span, F.col("first"), F.col("last"), "slot_no")
+    schedule = explode_range(span, F.col("first"), F.col("last"), "slot_no", spread=True)
     outcome = first_that_applies(
         {
             "missed": F.col("responses").isNull(),

@@ -11,9 +11,14 @@ from kerbside.operators.sequences import Timeline
 _RANGE_CHUNK = 4096
 
 
-def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
-    """One row for each integer from ``first`` to ``last``. A long range is made in chunks, never as one array."""
+def explode_range(rows: DataFrame, first: Column, last: Column, name: str, spread: bool = False) -> DataFrame:
+    """One row for each integer from ``first`` to ``last``. A long range is made in chunks, never as one array.
+
+    ``spread`` deals the chunks out to all cores first, which suits few rows with long ranges.
+    """
     chunks = rows.withColumn(name, F.explode(F.sequence(first, last, F.lit(_RANGE_CHUNK))))
+    if spread:
+        chunks = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, name)
     return chunks.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + _RANGE_CHUNK - 1, last))))
 
 

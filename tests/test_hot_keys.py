@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kerbside.analytics import predictions
 from kerbside.frames import local_frame
 from kerbside.operators import graphs, skew
+from kerbside.operators.intervals import explode_range
 from tests.support.compare import rows_of
 from tests.support.rows import frame, minutes, prediction
 
@@ -59,6 +60,12 @@ def test_components_spread_the_edges_of_a_hub(shuffling, monkeypatch):
     assert largest_share(joins[0]) < 1 / 3
 
 
+def test_one_long_range_is_made_on_every_core(spark):
+    numbers = explode_range(spark.range(1), F.lit(1), F.lit(1_000_000), "n", spread=True)
+    assert numbers.agg(F.count("*"), F.sum("n")).first() == (1_000_000, sum(range(1_000_001)))
+    assert largest_share(numbers) < 3 / spark.sparkContext.defaultParallelism
+
+
 def test_drift_spreads_the_predictions_of_a_reused_id(shuffling, monkeypatch):
     joins = watch_joins(monkeypatch, predictions)
     calls = [prediction("P", minutes(n + 2)) | {"landed_at": minutes(n), "time_to_station": 120} for n in range(400)]
