@@ -1,5 +1,8 @@
 """Read-only questions about folders, answered by the file system that Spark itself uses for the path."""
 
+import re
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = set("*?[]{}\\")
@@ -16,6 +19,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return _resolve(spark, path)[1].toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """``qualified``, spelt as Arrow's file systems expect it."""
+    return quote(re.sub(r"^s3[an]:", "s3:", qualified(spark, path)), safe=":/@")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _resolve(spark, path)
     return filesystem.exists(location)

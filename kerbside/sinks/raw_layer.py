@@ -11,7 +11,6 @@ import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -35,8 +34,7 @@ def write_files(files: DataFrame, lake: str) -> int:
     Paths must be distinct. A file appears whole or not at all, and one that already has its text is left
     alone, so tasks and whole jobs can be repeated. Unsafe characters in a path are percent-escaped.
     """
-    spark = files.sparkSession
-    lake_uri = quote(re.sub(r"^s3[an]:", "s3:", folders.qualified(spark, lake)), safe=":/@")
+    lake_uri = folders.arrow_uri(files.sparkSession, lake)
 
     # These helpers are local so that they are sent along with the task: executors need only pyarrow.
     def escape(name: str) -> str:

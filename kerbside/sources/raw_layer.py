@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from kerbside.functions.times import instant
 from kerbside.operators.quality import first_that_applies
 from kerbside.operators.reshape import with_costly_columns
 from kerbside.session import temporary_setting
+from kerbside.sources import many_files
 from kerbside.sources.feeds import ARRIVALS, FEEDS, Feed, json_name
 from kerbside.sources.tables import EVERY_FILE, RAW_FILE_SCHEMA
 
@@ -36,6 +38,8 @@ log = logging.getLogger(__name__)
 RAW = "raw"
 # A plan or micro-batch holds an entry for each of its files, so a large raw layer is read this many at a time.
 FILES_PER_PLAN = 200_000
+# A folder with more files than this is listed by the executors.
+FILES_ON_DRIVER = 2_000
 
 # Groups: the feed, the stop folder with its slash, and the landing time.
 _PATH = rf"(?s)^{RAW}/({'|'.join(feed.name for feed in FEEDS)})/(.*/)?\1_(\d{{8}}_\d{{6}})\.json\z"
@@ -70,6 +74,11 @@ def _stamp(moment: datetime) -> str:
     return f"{moment + timedelta(microseconds=999_999):%Y%m%d_%H%M%S}"
 
 
+def _stamp_range(since: datetime | None, before: datetime | None) -> tuple[str, str]:
+    """Texts from which and up to which the times in file names lie within a span."""
+    return _stamp(since) if since else "0", _stamp(before) if before else "A"
+
+
 def _listings(spark: SparkSession, paths: list[str]) -> Iterator[tuple[str, list[str]]]:
     """Each path with its entries. Listing is mostly waiting, so a few are under way at a time."""
     with ThreadPoolExecutor(_LISTED_TOGETHER) as pool:
@@ -83,7 +92,7 @@ def _wanted_paths(
 ) -> Iterator[tuple[str, int]]:
     """Paths that hold exactly the wanted files, each with its number of files."""
     stamps = {name: found[1] for name in names if (found := _STAMPED_NAME.search(name))}
-    first, end = _stamp(since) if since else "0", _stamp(before) if before else "A"
+    first, end = _stamp_range(since, before)
     wanted = [name for name, stamp in stamps.items() if first <= stamp < end]
     if not names:
         # A stray file, which no span holds, or an empty folder.
@@ -105,6 +114,23 @@ def _read_paths(spark: SparkSession, lake: str, paths: list[str]) -> DataFrame:
     return _as_file_rows(texts, lake)
 
 
+def _is_large(spark: SparkSession, folder: str, names: list[str]) -> bool:
+    """Whether a folder has more than ``FILES_ON_DRIVER`` files. Listing stops as soon as that is clear."""
+    counts = (count for _, count in _wanted_paths(spark, folder, names, None, None))
+    return any(total > FILES_ON_DRIVER for total in accumulate(counts))
+
+
+def _read_in_tasks(
+    spark: SparkSession, lake: str, folder: str, since: datetime | None, before: datetime | None
+) -> DataFrame:
+    listing = many_files.list_files(spark, lake, folder)
+    if since or before:
+        stamp, (first, end) = F.regexp_extract("path", _STAMPED_NAME.pattern, 1), _stamp_range(since, before)
+        listing = listing.where((stamp >= first) & (stamp < end))
+    texts = many_files.read_listed(listing, lake)
+    return texts.select(_unescape(F.col("path")).alias("file_path"), F.col("content").cast("string").alias("file_text"))
+
+
 def read_files(
     spark: SparkSession,
     lake: str,
@@ -114,15 +140,20 @@ def read_files(
 ) -> DataFrame:
     """The files of one feed or of the whole raw layer that landed within a span. A missing folder gives no rows.
 
-    Spark is handed only those files, and at most ``FILES_PER_PLAN`` at a time: full batches are first gathered in
+    A large folder is listed and read by the executors, if they can reach it through Arrow. Otherwise Spark's reader
+    is handed only the wanted files, and at most ``FILES_PER_PLAN`` at a time: full batches are first gathered in
     a scratch table. Files of zero bytes, and those whose name starts with ``_`` or ``.``, are not read.
     """
-    folder = f"{lake}/{RAW}/{feed.name}" if feed else f"{lake}/{RAW}"
+    inside = f"{RAW}/{feed.name}" if feed else RAW
+    folder = f"{lake}/{inside}"
     if not folders.exists(spark, folder):
         log.warning("Raw folder %s is missing", folder)
         return local_frame(spark, RAW_FILE_SCHEMA)
+    names = folders.names(spark, folder)
+    if _is_large(spark, folder, names) and many_files.tasks_can_see(spark, lake, f"{inside}/{names[-1]}"):
+        return _read_in_tasks(spark, lake, inside, since, before)
     batch, files, gathered = [], 0, None
-    for path, count in _wanted_paths(spark, folder, folders.names(spark, folder), since, before):
+    for path, count in _wanted_paths(spark, folder, names, since, before):
         if files + count > FILES_PER_PLAN:
             gathered = gathered or scratch.new_folder(spark, "raw_files")
             _read_paths(spark, lake, batch).hint("rebalance").write.parquet(gathered, mode="append")
