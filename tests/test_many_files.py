@@ -2,6 +2,7 @@
 
 import pytest
 
+from kerbside.plans.scans import scan_arrival_files
 from kerbside.plans.warehouse import Warehouse
 from kerbside.sinks.raw_layer import write_files
 from kerbside.sources import raw_layer
@@ -53,3 +54,9 @@ def test_a_store_that_only_spark_can_open_is_still_read(spark, tmp_path, monkeyp
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.polls.link./lake", tmp_path.as_uri())
     monkeypatch.setattr(raw_layer, "FILES_ON_DRIVER", 0)
     assert rows_of(raw_layer.read_files(spark, "viewfs://polls/lake", ARRIVALS)) == [tuple(file.values())]
+
+
+def test_a_large_layer_is_scanned_without_a_listing_on_the_driver(spark, large_lake, tmp_path, caplog):
+    write_raw_files(tmp_path, [raw_file("arrivals", NOON, '[{"id": "cut', "broken")])
+    assert scan_arrival_files(spark, large_lake).select("id").distinct().count() == STOPS * POLLS
+    assert f"{STOPS * POLLS} ok, 0 empty, 1 corrupt, 0 stray" in caplog.text
