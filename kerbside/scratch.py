@@ -10,7 +10,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,8 +20,9 @@ from kerbside import folders
 from kerbside.session import temporary_setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-# Spark reads this at the moment at which a DataFrame is marked for caching.
+# Spark reads these at the moment at which a DataFrame is marked for caching.
 _MERGE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_PARTITION_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 _setup = threading.Lock()
 
@@ -95,3 +96,12 @@ def cached(rows: DataFrame, keep_partitioning: bool = False) -> Iterator[DataFra
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def cached_evenly(rows: DataFrame, key: str, shuffled_bytes: int) -> Iterator[DataFrame]:
+    """``cached``, dealt out by ``key`` into partitions that each take about ``shuffled_bytes`` when compressed."""
+    with ExitStack() as held:
+        with temporary_setting(rows.sparkSession, _PARTITION_BYTES_SETTING, shuffled_bytes):
+            even = held.enter_context(cached(rows.hint("rebalance", key)))
+        yield even

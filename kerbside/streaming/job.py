@@ -6,6 +6,7 @@ replays a batch that did not finish, so every job absorbs a batch in a way that
 """
 
 from abc import ABC, abstractmethod
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -52,7 +53,11 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.current()
 
+    def _hold(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Keep a micro-batch on the executors while it is absorbed, so that its source is read once."""
+        return cached(batch)
+
     def _absorb_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with stage(f"{type(self).__name__} batch {batch_id}"), cached(batch):
-            if batch.count():
-                self.absorb(batch)
+        with stage(f"{type(self).__name__} batch {batch_id}"), self._hold(batch) as rows:
+            if rows.count():
+                self.absorb(rows)

@@ -3,6 +3,8 @@
 Whatever the order of the files, the current rows equal those of one batch build over all of them.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from kerbside.steps import for_each
 from kerbside.streaming.job import StreamJob
 from kerbside.streaming.stars import LiveBikeStar, LiveStar
 
+# Compressed bytes of raw files for one task. Polls repeat themselves, so their text is many times as long.
+_BYTES_PER_TASK = 4 << 20
+
 
 class LiveWarehouse(StreamJob):
     """Takes a stream of raw files, and keeps the tables under ``<folder>/<feed>/<table>`` current."""
@@ -56,6 +61,10 @@ class LiveWarehouse(StreamJob):
         tables = {(feed, table.name): self.read(feed, table) for feed, table in TABLES}
         return labelled(tables, lambda _: ["id"]).distinct()
 
+    def _hold(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+        # As it is read, a whole packed file, which may hold a day of polls, lies in one task.
+        return scratch.cached_evenly(batch, "file_path", _BYTES_PER_TASK)
+
 
 def stream_files_to_warehouse(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
