@@ -10,9 +10,9 @@ def group_for_sorting(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """``groupBy`` for aggregates of text or structs, which Spark computes by sorting. Adds the key ``_hash``.
 
     The sort is fast only if its first key tells groups apart within eight bytes, which ids with a common
-    prefix and composite keys do not. Their hash does.
+    prefix and composite keys do not. Their hash does. It is shuffled with every row, so a short one is taken.
     """
-    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+    return rows.groupBy(F.hash(*keys).alias("_hash"), *keys)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

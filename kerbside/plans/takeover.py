@@ -94,8 +94,14 @@ def adopt_refined_tables(spark: SparkSession, data_dir: str, output: str | None
     """Take over an earlier loader's tables, load the feeds on top, and list each stored row with its origin."""
     warehouse, old = Warehouse.for_job(spark, output), read_old_tables(spark, data_dir)
     warehouse.adopt_tables(old)
+    last_run = warehouse.stored_ids().agg(F.max("run_no")).first()[0] or 0
     warehouse.load(read_feeds(spark, data_dir), run_no_from_clock())
-    stored = labelled(warehouse.read_all(), lambda table: ["id", joined_text(*table.columns).alias("content")])
+    stored = labelled(
+        warehouse.read_all(), lambda table: ["id", joined_text(*table.columns).alias("content"), "run_no"]
+    )
     row = ["feed", "table_name", "id"]
     old_rows = labelled(old, lambda _: ["id"]).groupBy(row).agg(F.count("*").alias("old_rows"))
-    return stored.join(old_rows, row, "left").fillna({"old_rows": 0})
+    # Every old id was stored before the load, so the rows that it appended have none and need not be looked up.
+    is_appended = F.zeroifnull("run_no") > last_run
+    listed = union_all([stored.where(~is_appended).join(old_rows, row, "left"), stored.where(is_appended)])
+    return listed.drop("run_no").fillna({"old_rows": 0})

@@ -28,6 +28,7 @@ from kerbside.plans.landing import land
 from kerbside.plans.raw_store import RawStore
 from kerbside.scratch import cached
 from kerbside.sinks.append_table import AppendCounts, AppendTable
+from kerbside.sinks.hashed_table import HashedTable
 from kerbside.sinks.keyed_table import KeyedTable
 from kerbside.sinks.sql_catalog import publish_table
 from kerbside.sources import raw_layer
@@ -89,7 +90,7 @@ class Warehouse:
         path = f"{self.lake}/refined/{feed}/{table.name}"
         schema = f"{table.ddl}, id string, run_no int"
         if table.is_fact:
-            return AppendTable(self.spark, path, f"{schema}, date date", partition="date")
+            return HashedTable(self.spark, path, f"{schema}, date date", "date", self.row_hash(*table.columns))
         return AppendTable(self.spark, path, schema)
 
     def read(self, feed: str, table: StarTable) -> DataFrame:
@@ -161,10 +162,11 @@ class Warehouse:
                 *(F.col(name).cast(kind) for name, kind in table.columns.items()),
                 (F.col("run_no") if "run_no" in old.columns else F.lit(0)).alias("run_no"),
             ).withColumn("content", joined_text(*table.columns))
-            rows = table.dated(latest_per_key(typed, ["id"], ["content", *table.columns, "run_no"]))
-            if table.is_fact:
-                self._note_foreign_ids(feed, table, rows)
-            counts = self._append(feed, table, rows)
+            chosen = latest_per_key(typed, ["id"], ["content", *table.columns, "run_no"]).drop("content")
+            with (cached if table.is_fact else nullcontext)(table.dated(chosen)) as rows:
+                if table.is_fact:
+                    self._note_foreign_ids(feed, table, rows)
+                counts = self._append(feed, table, rows)
             undated = typed.withColumns(dict.fromkeys(table.recency, F.lit(None).cast("timestamp_ntz")))
             self._update_newest(feed, table, latest_per_key(undated, table.keys, ["run_no", *table.ranking]))
             log.info("%s/%s: %d old rows, %d ids, %d adopted", *names, old.count(), *counts)

@@ -71,12 +71,10 @@ class AppendTable:
 
         Only a missing folder means a first load. A table that cannot be read fails the load.
         """
-        distinct = self._one_per_key(batch)
         if folders.exists(self.spark, self.path):
-            counts = self._add_to_partitions(distinct) if self.partition else self._add_to_folder(distinct)
+            counts = self._add_to_partitions(batch) if self.partition else self._add_to_folder(batch)
         else:
-            written = parquet.append(distinct, self.path, self.partition)
-            counts = AppendCounts(written, written)
+            counts = self._create(batch)
         log.info("%s: %d rows in the batch, %d new", self.path, *counts)
         return counts
 
@@ -87,26 +85,30 @@ class AppendTable:
         greatest = batch.groupBy(*self.keys).agg(F.max(F.struct(*values)).alias("_values"))
         return greatest.select(*self.keys, "_values.*").selectExpr(*self.schema.names)
 
+    def _create(self, batch: DataFrame) -> AppendCounts:
+        written = parquet.append(self._one_per_key(batch), self.path, self.partition)
+        return AppendCounts(written, written)
+
     def _add_to_partitions(self, batch: DataFrame) -> AppendCounts:
-        with cached(batch, keep_partitioning=True):
-            days = self._days_of(batch)
-            new = batch.join(self._keys_of(self._read_days(days)), self.keys, "left_anti")
+        with cached(self._one_per_key(batch), keep_partitioning=True) as distinct:
+            days = self._days_of(distinct)
+            new = distinct.join(self._keys_of(self._read_days(days)), self.keys, "left_anti")
             written = parquet.append(new.selectExpr(*self.schema.names), self.path, self.partition)
         return AppendCounts(sum(day.rows for day in days), written)
 
     def _add_to_folder(self, batch: DataFrame) -> AppendCounts:
         # Without partitions Spark writes a file even for no rows, so the new ones are counted beforehand.
         stored = self._keys_of(self.read()).withColumn("_is_stored", F.lit(True))
-        with cached(batch.join(stored, self.keys, "left")) as marked:
+        with cached(self._one_per_key(batch).join(stored, self.keys, "left")) as marked:
             counts = AppendCounts(*marked.selectExpr("count(*)", "count_if(_is_stored IS NULL)").first())
             if counts.new_rows:
                 parquet.append(marked.where("_is_stored IS NULL").selectExpr(*self.schema.names), self.path)
         return counts
 
-    def _keys_of(self, stored: DataFrame) -> DataFrame:
+    def _keys_of(self, stored: DataFrame, *others: str) -> DataFrame:
         # A stored file without the key columns would silently match nothing, so it fails the load.
         missing = F.raise_error(f"{self.path} has stored rows without {', '.join(self.keys)}")
-        return stored.select(*(F.coalesce(key, missing).alias(key) for key in self.keys))
+        return stored.select(*(F.coalesce(key, missing).alias(key) for key in self.keys), *others)
 
     def _days_of(self, rows: DataFrame) -> list[Row]:
         """One small row per date, so the calendar bounds their number."""

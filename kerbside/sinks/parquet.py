@@ -21,6 +21,11 @@ def appender(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("append").options(**options)
 
 
+def write(rows: DataFrame, path: str, partition: str | None = None) -> None:
+    """Add ``rows`` to a folder as snappy Parquet, from the tasks in which they lie."""
+    appender(rows).parquet(path, partitionBy=partition, compression="snappy")
+
+
 def append(rows: DataFrame, path: str, partition: str | None = None) -> int:
     """Add ``rows`` to a folder as snappy Parquet, and return their number.
 
@@ -34,7 +39,7 @@ def append_tallied(rows: DataFrame, path: str, partition: str | None, *tallies:
     columns = [partition] if partition else []
     written = Observation()
     sized = rows.hint("rebalance", *columns).observe(written, *tallies)
-    appender(sized).partitionBy(*columns).parquet(path, compression="snappy")
+    write(sized, path, partition)
     return written.get
 
 
