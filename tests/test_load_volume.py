@@ -8,6 +8,7 @@ from tests.support.volumes import HASH_DIGITS, many_calls, shuffled_per_call
 # Each job with the number of times that it loads the facts.
 LOADS = {
     "adopt_refined_tables": 1,
+    "publish_star_catalog": 2,
 }
 
 
