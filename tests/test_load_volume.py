@@ -9,6 +9,7 @@ from tests.support.volumes import HASH_DIGITS, many_calls, shuffled_per_call
 LOADS = {
     "adopt_refined_tables": 1,
     "publish_star_catalog": 2,
+    "arrival_star_load": 3,
 }
 
 
