@@ -113,12 +113,19 @@ class StarHistory:
             self._loads.append_new(local_frame(self.spark, self._loads.schema, [(until,)]))
 
     def _continue(self, feed: str, table: StarTable, clean: DataFrame, reopened: Column) -> None:
-        storage = self.storage(feed, table)
-        winners = greatest_by_day(table.select(clean, *_SPAN), table.keys, table.ranking)
+        storage, row_id = self.storage(feed, table), content_hash(*table.columns)
+        # A key has only one candidate per span of days, so one shuffle by key can serve to fold and to order them.
+        candidates = table.select(clean, *_SPAN).repartition(*table.keys)
+        winners = greatest_by_day(candidates, table.keys, table.ranking)
         in_doubt = storage.current().where(F.coalesce(F.col("valid_to") >= reopened, F.lit(True)))
         settled = in_doubt.where(F.col("valid_from") < reopened).withColumn("valid_to", reopened)
-        pieces = union_all([winners.withColumn("id", content_hash(*table.columns)), settled])
-        storage.revise(in_doubt, table.dated(joined_spans(pieces, ["id"], list(table.columns))))
+        pieces, keys = table.dated(union_all([winners, settled])), ["id"]
+        if table.is_fact:
+            # One shuffle brings the spans of an id together and gives a task few dates to write. The id is longer
+            # than the rest of its row and does not compress, so it is added afterwards.
+            pieces, keys = pieces.repartitionByRange(F.col("date"), row_id), ["id", "date"]
+        spans = joined_spans(pieces.withColumn("id", row_id), keys, list(table.columns))
+        storage.revise(in_doubt, spans, arranged=table.is_fact)
 
 
 def warehouse_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -33,11 +33,11 @@ class ChangeCounts(NamedTuple):
 class KeyedTable(SnapshotTable):
     """A table in which the last write of a key counts. A withdrawn key is written as a 'delete'."""
 
-    def revise(self, old: DataFrame, new: DataFrame) -> ChangeCounts:
+    def revise(self, old: DataFrame, new: DataFrame, arranged: bool = False) -> ChangeCounts:
         """Replace ``old``, a part of the current rows, with ``new``. Only the differences are written."""
         if self._live_generation():
             return self.apply(differences(old.selectExpr(*self.schema.names), new, self.keys))
-        return self._logged(ChangeCounts(self.replace(new)))
+        return self._logged(ChangeCounts(self.replace(new, arranged)))
 
     def apply(self, changed: DataFrame) -> ChangeCounts:
         """Write the ``differences`` between a part of the current rows and what it should be."""

@@ -26,19 +26,22 @@ def write(rows: DataFrame, path: str, partition: str | None = None) -> None:
     appender(rows).parquet(path, partitionBy=partition, compression="snappy")
 
 
-def append(rows: DataFrame, path: str, partition: str | None = None) -> int:
+def append(rows: DataFrame, path: str, partition: str | None = None, arranged: bool = False) -> int:
     """Add ``rows`` to a folder as snappy Parquet, and return their number.
 
-    The files are few and evenly sized, and a crowded date is split over many tasks.
+    The files are few and evenly sized, and a crowded date is split over many tasks. Rows that are ``arranged`` lie in
+    such tasks already, and are not shuffled again.
     """
-    return append_tallied(rows, path, partition, F.count("*").alias("rows"))["rows"]
+    return append_tallied(rows, path, partition, F.count("*").alias("rows"), arranged=arranged)["rows"]
 
 
-def append_tallied(rows: DataFrame, path: str, partition: str | None, *tallies: Column) -> dict[str, int]:
+def append_tallied(
+    rows: DataFrame, path: str, partition: str | None, *tallies: Column, arranged: bool = False
+) -> dict[str, int]:
     """``append``, returning named counts. They are taken in the stage that writes, where no task counts twice."""
     columns = [partition] if partition else []
     written = Observation()
-    sized = rows.hint("rebalance", *columns).observe(written, *tallies)
+    sized = (rows if arranged else rows.hint("rebalance", *columns)).observe(written, *tallies)
     write(sized, path, partition)
     return written.get
 

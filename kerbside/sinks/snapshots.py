@@ -89,10 +89,10 @@ class SnapshotTable(ABC):
         rows = self._with_changes(live[0], live[1:]) if len(live) > 1 else self._read(live)
         return rows.selectExpr(*self.schema.names)
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table, and return their number."""
+    def replace(self, rows: DataFrame, arranged: bool = False) -> int:
+        """Make ``rows`` the whole table, and return their number. ``arranged`` is as in ``parquet.append``."""
         folder = f"{self.path}/generation={self._unused_number(self.path, 'generation')}/{WRITE_NO.name}=0"
-        return parquet.append(rows.selectExpr(*self.schema.names), folder, self.partition)
+        return parquet.append(rows.selectExpr(*self.schema.names), folder, self.partition, arranged)
 
     def _add_changes(self, generation: str, rows: DataFrame, *tallies: Column) -> dict[str, int]:
         write_no = self._unused_number(generation, WRITE_NO.name)

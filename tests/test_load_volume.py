@@ -10,6 +10,7 @@ LOADS = {
     "adopt_refined_tables": 1,
     "publish_star_catalog": 2,
     "arrival_star_load": 3,
+    "warehouse_version_history": 1,
 }
 
 
