@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.text import all_filled
 from kerbside.functions.times import DAY, HOUR, parse_seconds, period_no
-from kerbside.operators.ranking import latest_per_key
+from kerbside.operators.ranking import in_bounded_tasks, latest_per_key
 from kerbside.operators.reshape import with_costly_columns
 from kerbside.operators.sequences import IS_COPY, SLICE, Timeline, with_margins
 
@@ -36,7 +36,7 @@ def final_arrivals(feed: DataFrame) -> DataFrame:
     """The last prediction of each id, where its time is readable. ``second`` is that time, counted from 1970."""
     identified = predictions(feed).where(F.col("fact_arrival_id").isNotNull())
     latest = latest_per_key(
-        identified.withColumn("second", parse_seconds("expected_arrival")),
+        in_bounded_tasks(identified.withColumn("second", parse_seconds("expected_arrival")), ["fact_arrival_id"]),
         ["fact_arrival_id"],
         ["landed_at", "station_id", "vehicle_id", "time_to_station", "line_id", "second", "direction"],
     )

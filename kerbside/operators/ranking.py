@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+_LANES = 1 << 16
+
 
 def group_for_sorting(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """``groupBy`` for aggregates of text or structs, which Spark computes by sorting. Adds the key ``_hash``.
@@ -24,6 +26,16 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return group_for_sorting(rows, keys).agg(F.max(F.struct(*order)).alias("_latest")).select(*keys, "_latest.*")
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows in tasks of a bounded size, ahead of a ``latest_per_key`` with very many keys.
+
+    That sorts all rows of a task before it reduces them, and one split of a well compressed table holds millions.
+    The rows of a key stay together unless they are too many for a task, so a hot key is still reduced in parts.
+    """
+    lane = F.pmod(F.xxhash64(*keys), F.lit(_LANES))
+    return rows.withColumn("_lane", lane).hint("rebalance", "_lane").drop("_lane")
+
+
 def latest_landed(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """``latest_per_key`` by ``landed_at`` and then ``values``, for values that repeat in poll after poll.
 
