@@ -11,6 +11,7 @@ from tests.support.volumes import CALLS, many_calls
 REPORTS = [
     "earliest_arrival_from_hub",
     "line_headways",
+    "observed_timetable",
 ]
 
 
