@@ -12,6 +12,7 @@ REPORTS = [
     "earliest_arrival_from_hub",
     "line_headways",
     "observed_timetable",
+    "peak_vehicles",
 ]
 
 
