@@ -13,6 +13,7 @@ REPORTS = [
     "line_headways",
     "observed_timetable",
     "peak_vehicles",
+    "route_patterns",
 ]
 
 
