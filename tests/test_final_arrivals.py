@@ -14,6 +14,7 @@ REPORTS = [
     "observed_timetable",
     "peak_vehicles",
     "route_patterns",
+    "segment_run_times",
 ]
 
 
