@@ -15,6 +15,7 @@ REPORTS = [
     "peak_vehicles",
     "route_patterns",
     "segment_run_times",
+    "stop_importance",
 ]
 
 
