@@ -16,6 +16,7 @@ REPORTS = [
     "route_patterns",
     "segment_run_times",
     "stop_importance",
+    "vehicle_bunching",
 ]
 
 
