@@ -17,6 +17,7 @@ REPORTS = [
     "segment_run_times",
     "stop_importance",
     "vehicle_bunching",
+    "network_hourly_overview",
 ]
 
 
@@ -38,7 +39,9 @@ def sorted_per_task(monkeypatch) -> list[int]:
     counts = []
 
     def counted(rows, keys, order):
-        counts.extend(count for _, count in rows.groupBy(F.spark_partition_id()).agg(F.count(order[0])).collect())
+        # A bare count would let Spark drop the columns by whose size it splits the rows.
+        tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*keys, *order)))
+        counts.extend(count for _, count, _ in tasks.collect())
         raise Counted
 
     monkeypatch.setattr(arrivals, "latest_per_key", counted)
