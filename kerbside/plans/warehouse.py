@@ -27,6 +27,7 @@ from kerbside.operators.reshape import union_all, with_costly_columns
 from kerbside.plans.landing import land
 from kerbside.plans.raw_store import RawStore
 from kerbside.scratch import cached
+from kerbside.session import splits_of_at_most
 from kerbside.sinks.append_table import AppendCounts, AppendTable
 from kerbside.sinks.hashed_table import HashedTable
 from kerbside.sinks.keyed_table import KeyedTable
@@ -40,6 +41,10 @@ log = logging.getLogger(__name__)
 
 LOAD_SCHEMA = "run_no int, feed string, table_name string, batch_rows bigint, new_rows bigint"
 
+# A task sorts all records of its split, which then take ten to twenty times their stored size. A split of the usual
+# 128 MB would be spilled to disk in every load.
+SPLIT_BYTES = 32 << 20
+
 
 class TableLoad(NamedTuple):
     """What one run did to one table."""
@@ -132,12 +137,13 @@ class Warehouse:
         return self._run_steps("transform and load", STARS, refine_feed)
 
     def load(self, records: Mapping[str, DataFrame], run_no: int) -> list[TableLoad]:
-        """Transform and load records that are already parsed, given by feed name."""
+        """Transform and load records that are already parsed, given by feed name. Concurrent calls take turns."""
 
         def load_feed(feed: str) -> list[TableLoad]:
             return self._load_star(STARS[feed], None if records[feed].isEmpty() else records[feed], run_no)
 
-        return self._run_steps("transform and load", records, load_feed)
+        with splits_of_at_most(self.spark, SPLIT_BYTES):
+            return self._run_steps("transform and load", records, load_feed)
 
     def adopt(self, source: str) -> list[TableLoad]:
         """``adopt_tables`` for those that lie as Parquet under ``<source>/<feed>/<table>``."""
@@ -217,7 +223,7 @@ class Warehouse:
             return []
 
         def load_table(table: StarTable) -> TableLoad:
-            with (cached if self.keep_newest else nullcontext)(table.select(clean)) as rows:
+            with (cached if self.keep_newest else nullcontext)(table.clustered(table.select(clean))) as rows:
                 numbered = rows.select(*table.columns, F.lit(run_no).cast("int").alias("run_no"))
                 # As a plain column, the hash would be moved ahead of a dimension's de-duplication, onto every feed row.
                 batch = with_costly_columns(numbered, {"id": self.row_hash(*table.columns)})

@@ -4,6 +4,7 @@ No result depends on these settings, so the library also works in a session buil
 """
 
 import os
+import re
 import threading
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
@@ -31,6 +32,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SPLIT_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+
 _setting_locks: dict[str, threading.RLock] = defaultdict(threading.RLock)
 
 
@@ -57,3 +60,12 @@ def temporary_setting(spark: SparkSession, key: str, value: str | int | bool) ->
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, usual)
+
+
+@contextmanager
+def splits_of_at_most(spark: SparkSession, size: int) -> Iterator[None]:
+    """Give a task at most ``size`` bytes of files in the jobs that run within a block. A lower setting stays."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(_SPLIT_BYTES_SETTING).lower()).groups()
+    usual = int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    with temporary_setting(spark, _SPLIT_BYTES_SETTING, min(size, usual)):
+        yield

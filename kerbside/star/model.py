@@ -53,6 +53,10 @@ class StarTable:
         """For a fact, add the ``date`` under which each row is stored."""
         return rows.withColumn("date", self.storage_date()) if self.is_fact else rows
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Within each task, put the facts that share dimension keys side by side, so that their shuffles compress."""
+        return rows.sortWithinPartitions(*self.references) if self.is_fact else rows
+
     def identified(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, and their ``id``."""
         return rows.select(*self.columns, content_hash(*self.columns).alias("id"))

@@ -3,9 +3,11 @@
 from collections.abc import Callable
 from contextlib import suppress
 from pathlib import Path
+from unittest.mock import patch
 
 from pyspark.sql import SparkSession
 
+from kerbside.star import arrivals
 from tests.support.rows import NOON, prediction, write_tables
 
 CALLS = 20_000
@@ -31,3 +33,21 @@ def shuffled_per_call(spark: SparkSession, job: Callable[[], object]) -> float:
     before = sizes()
     job()
     return sum(size for path, size in sizes().items() if path not in before) / CALLS
+
+
+def tasks_per_load(spark: SparkSession, folder: Path, job: Callable[[SparkSession, str], object]) -> list[int]:
+    """How many tasks sort the predictions in each load of a job, given files that together weigh one 128 MB split."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "16m")
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    for part in range(8):
+        write_tables(folder, {"arrival_feed": [prediction(str(part), NOON)]}, part)
+    tasks, pick = [], arrivals.latest_per_key
+
+    def counted(rows, keys, order):
+        tasks.append(rows.rdd.getNumPartitions())
+        return pick(rows, keys, order)
+
+    with patch.object(arrivals, "latest_per_key", counted):
+        job(session, str(folder))
+    return tasks

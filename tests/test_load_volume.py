@@ -3,7 +3,10 @@
 import pytest
 
 from kerbside.catalog import JOBS
-from tests.support.volumes import HASH_DIGITS, many_calls, shuffled_per_call
+from kerbside.plans.warehouse import Warehouse
+from kerbside.star.model import StarTable
+from tests.support.rows import NOON, frame, prediction
+from tests.support.volumes import CALLS, HASH_DIGITS, many_calls, shuffled_per_call
 
 # Each job with the number of times that it loads the facts.
 LOADS = {
@@ -18,3 +21,15 @@ LOADS = {
 def test_a_load_shuffles_less_than_two_hashes_per_fact(spark, tmp_path, job):
     data_dir = many_calls(tmp_path)
     assert shuffled_per_call(spark, lambda: JOBS[job](spark, data_dir).toArrow()) < 2 * HASH_DIGITS * LOADS[job]
+
+
+def test_facts_of_one_stop_travel_together_and_so_take_less_room(spark, tmp_path, monkeypatch):
+    calls = [
+        prediction(str(number), NOON, naptan_id=f"S{number % 60}", vehicle_id=f"V{number % 30}")
+        for number in range(CALLS)
+    ]
+    records = {"arrivals": frame(spark, "arrival_feed", calls)}
+    clustered = shuffled_per_call(spark, lambda: Warehouse(spark, f"{tmp_path}/a").load(records, 1))
+    monkeypatch.setattr(StarTable, "clustered", lambda _, rows: rows, raising=False)
+    scattered = shuffled_per_call(spark, lambda: Warehouse(spark, f"{tmp_path}/b").load(records, 1))
+    assert clustered < 0.9 * scattered
