@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.text import parse_int
 from kerbside.functions.times import HOUR, parse_instant, period_start
 from kerbside.operators.quality import any_negative, any_null, first_that_applies, out_of_balance
-from kerbside.operators.ranking import group_for_sorting, latest_per_key
+from kerbside.operators.ranking import group_for_sorting, in_bounded_tasks, latest_per_key
 from kerbside.operators.reshape import pivot_attributes, with_costly_columns
 from kerbside.sources.feeds import BIKES
 from kerbside.sources.tables import read_feed
@@ -79,9 +79,10 @@ def keep_valid(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("broken_rule").isNull()).drop("broken_rule", "raw_values")
 
 
-def valid_readings(feed: DataFrame) -> DataFrame:
-    """The readings of a feed that break no rule."""
-    return keep_valid(judge(merge_parts(reading_parts(feed))))
+def valid_readings(feed: DataFrame, bounded: bool = False) -> DataFrame:
+    """The readings of a feed that break no rule. If ``bounded``, one more shuffle keeps tasks from sorting a split."""
+    parts = reading_parts(feed)
+    return keep_valid(judge(merge_parts(in_bounded_tasks(parts, READING_KEY) if bounded else parts)))
 
 
 def latest_per_hour(valid: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def hourly_counts(feed: DataFrame) -> DataFrame:
     However many feed rows a station has, it has at most 24 of these a day. That is what lets reports order a
     station's hours in one window.
     """
-    return latest_per_hour(valid_readings(feed))
+    return latest_per_hour(valid_readings(feed, bounded=True))
 
 
 def station_reports(feed: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.catalog import JOBS
-from kerbside.cleaning import arrivals
-from tests.support.rows import NOON, frame, prediction
+from kerbside.cleaning import arrivals, bikes
+from tests.support.rows import NOON, attributes, dock, frame, minutes, prediction, write_tables
 from tests.support.volumes import CALLS, many_calls
 
 REPORTS = [
@@ -61,3 +61,16 @@ def test_the_predictions_of_one_id_are_not_gathered_in_one_task(small_tasks, sor
     with pytest.raises(Counted):
         arrivals.final_arrivals(polls.crossJoin(F.broadcast(call)))
     assert max(sorted_per_task) < 0.4 * CALLS
+
+
+def test_no_task_of_the_overview_sorts_a_whole_split_of_the_bike_feed(small_tasks, tmp_path, monkeypatch):
+    def counted(parts):
+        tasks = parts.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*parts.columns)))
+        raise Counted(*(count for _, count, _ in tasks.collect()))
+
+    monkeypatch.setattr(bikes, "merge_parts", counted)
+    reports = [dock("D1", "Quay", attributes([1, 2, 3, 5, 1, 1], minutes(number))) for number in range(CALLS)]
+    with pytest.raises(Counted) as counts:
+        JOBS["network_hourly_overview"](small_tasks, write_tables(tmp_path, {"bike_feed": reports}))
+    assert sum(counts.value.args) == CALLS
+    assert max(counts.value.args) < 0.4 * CALLS
