@@ -27,7 +27,7 @@ from kerbside.operators.reshape import union_all, with_costly_columns
 from kerbside.plans.landing import land
 from kerbside.plans.raw_store import RawStore
 from kerbside.scratch import cached
-from kerbside.session import splits_of_at_most
+from kerbside.session import shuffles_in_parts, splits_of_at_most
 from kerbside.sinks.append_table import AppendCounts, AppendTable
 from kerbside.sinks.hashed_table import HashedTable
 from kerbside.sinks.keyed_table import KeyedTable
@@ -44,6 +44,8 @@ LOAD_SCHEMA = "run_no int, feed string, table_name string, batch_rows bigint, ne
 # A task sorts all records of its split, which then take ten to twenty times their stored size. A split of the usual
 # 128 MB would be spilled to disk in every load.
 SPLIT_BYTES = 32 << 20
+# The records are sorted again after their shuffle, so the number of its partitions has to grow with the feed too.
+PARTITIONS_PER_SPLIT = 2
 
 
 class TableLoad(NamedTuple):
@@ -143,7 +145,9 @@ class Warehouse:
             return self._load_star(STARS[feed], None if records[feed].isEmpty() else records[feed], run_no)
 
         with splits_of_at_most(self.spark, SPLIT_BYTES):
-            return self._run_steps("transform and load", records, load_feed)
+            splits = max((rows.rdd.getNumPartitions() for rows in records.values()), default=0)
+            with shuffles_in_parts(self.spark, PARTITIONS_PER_SPLIT * splits, SPLIT_BYTES):
+                return self._run_steps("transform and load", records, load_feed)
 
     def adopt(self, source: str) -> list[TableLoad]:
         """``adopt_tables`` for those that lie as Parquet under ``<source>/<feed>/<table>``."""

@@ -33,6 +33,8 @@ DEFAULT_SETTINGS = {
 }
 
 _SPLIT_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+_MERGED_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_UNMERGED_COUNT_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 _setting_locks: dict[str, threading.RLock] = defaultdict(threading.RLock)
 
@@ -62,10 +64,27 @@ def temporary_setting(spark: SparkSession, key: str, value: str | int | bool) ->
                 spark.conf.set(key, usual)
 
 
+def _size_setting(spark: SparkSession, key: str) -> int:
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(key).lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 @contextmanager
 def splits_of_at_most(spark: SparkSession, size: int) -> Iterator[None]:
     """Give a task at most ``size`` bytes of files in the jobs that run within a block. A lower setting stays."""
-    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(_SPLIT_BYTES_SETTING).lower()).groups()
-    usual = int(number) * 1024 ** "bkmgtp".index(unit or "b")
-    with temporary_setting(spark, _SPLIT_BYTES_SETTING, min(size, usual)):
+    with temporary_setting(spark, _SPLIT_BYTES_SETTING, min(size, _size_setting(spark, _SPLIT_BYTES_SETTING))):
+        yield
+
+
+@contextmanager
+def shuffles_in_parts(spark: SparkSession, count: int, size: int) -> Iterator[None]:
+    """Within a block, shuffle into at least ``count`` partitions, and merge small ones up to ``size`` bytes at most.
+
+    A session that does not merge partitions keeps its own number of them.
+    """
+    usual_count = int(spark.conf.get(_UNMERGED_COUNT_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    with (
+        temporary_setting(spark, _MERGED_BYTES_SETTING, min(size, _size_setting(spark, _MERGED_BYTES_SETTING))),
+        temporary_setting(spark, _UNMERGED_COUNT_SETTING, max(count, usual_count)),
+    ):
         yield

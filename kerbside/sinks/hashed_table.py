@@ -1,5 +1,7 @@
 """An append-only table by date whose ``id`` is a hash of the row."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +11,9 @@ from kerbside.scratch import cached
 from kerbside.sinks import parquet
 from kerbside.sinks.append_table import AppendCounts, AppendTable
 
+# How many rows of the batch and stored ids one task can sort without spilling them to disk.
+ROWS_PER_TASK = 500_000
+
 
 def _as_bytes(text: Column) -> Column:
     """Half as many bytes as a hash has hex digits. Any other text keeps its own, and no two texts get the same."""
@@ -32,26 +37,35 @@ class HashedTable(AppendTable):
     def _create(self, batch: DataFrame) -> AppendCounts:
         # The bounds of the ranges are sampled, which is a pass of its own.
         with cached(self._without_hashes(batch)) as rows:
-            return self._write_unseen(rows, self._read([]))
+            return self._write_unseen(rows, self._read([]), rows.count())
 
     def _add_to_partitions(self, batch: DataFrame) -> AppendCounts:
         with cached(self._without_hashes(batch)) as rows:
-            return self._write_unseen(rows, self._read_days(self._days_of(rows)))
+            days = self._days_of(rows)
+            stored = self._read_days(days)
+            return self._write_unseen(rows, stored, sum(day.rows for day in days) + stored.count())
 
     def _without_hashes(self, batch: DataFrame) -> DataFrame:
         own_id = F.when(F.col("id") != self.row_id, F.col("id"))
         return batch.select(self.partition, *self._values, own_id.alias("id"), F.lit(False).alias("_is_stored"))
 
-    def _write_unseen(self, rows: DataFrame, stored: DataFrame) -> AppendCounts:
+    def _in_ranges(self, rows: DataFrame, key: Column, row_count: int) -> DataFrame:
+        tasks = ceil(row_count / ROWS_PER_TASK)
+        # Spark spreads a small load over the cores. A large one it would cut by compressed size, if at all.
+        if tasks <= self.spark.sparkContext.defaultParallelism:
+            return rows.repartitionByRange(F.col(self.partition), key)
+        return rows.repartitionByRange(tasks, F.col(self.partition), key)
+
+    def _write_unseen(self, rows: DataFrame, stored: DataFrame, row_count: int) -> AppendCounts:
         seen = self._keys_of(stored, self.partition).select(
             self.partition, _as_bytes(F.col("id")).alias("_stored_key"), F.lit(True).alias("_is_stored")
         )
         key = F.coalesce("_stored_key", _as_bytes(F.col("id")), F.concat(F.unhex(self.row_id), F.lit(b"h")))
         row, counts = F.when(~F.col("_is_stored"), F.struct(*self._values, "id")), Observation()
+        # Grouped by date first, the rows reach the writer in its order and are not sorted again with their hashes.
         unseen = (
-            union_all([rows, seen])
-            .repartitionByRange(F.col(self.partition), key)
-            .groupBy(key.alias("_key"), self.partition)
+            self._in_ranges(union_all([rows, seen]), key, row_count)
+            .groupBy(self.partition, key.alias("_key"))
             .agg(F.max(row).alias("_row"), F.bool_or("_is_stored").alias("_is_stored"))
             .observe(counts, F.count("_row").alias("batch_rows"), F.count_if(~F.col("_is_stored")).alias("new_rows"))
             .where(~F.col("_is_stored"))

@@ -1,6 +1,6 @@
 import pytest
 
-from kerbside.session import splits_of_at_most
+from kerbside.session import shuffles_in_parts, splits_of_at_most
 
 SETTING = "spark.sql.files.maxPartitionBytes"
 
@@ -13,3 +13,16 @@ def test_splits_are_only_made_smaller_and_only_for_the_block(spark, usual, withi
     with splits_of_at_most(session, 2 << 20):
         assert session.conf.get(SETTING) == str(within)
     assert session.conf.get(SETTING, None) == usual
+
+
+@pytest.mark.parametrize("usual, within", [((None, None), (20, 2 << 20)), (("50", "1m"), (50, 1 << 20))])
+def test_shuffle_partitions_are_only_made_smaller_and_only_for_the_block(spark, usual, within):
+    session = spark.newSession()
+    names = ("coalescePartitions.initialPartitionNum", "advisoryPartitionSizeInBytes")
+    settings = [f"spark.sql.adaptive.{name}" for name in names]
+    for setting, value in zip(settings, usual):
+        if value:
+            session.conf.set(setting, value)
+    with shuffles_in_parts(session, 20, 2 << 20):
+        assert tuple(int(session.conf.get(setting)) for setting in settings) == within
+    assert tuple(session.conf.get(setting, None) for setting in settings) == usual
