@@ -17,13 +17,15 @@ def group_for_sorting(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     return rows.groupBy(F.hash(*keys).alias("_hash"), *keys)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], by_hash: bool = True) -> DataFrame:
     """One row per key, with the ``order`` columns of the row that is greatest by them.
 
     Nulls are lowest, and null is a key like any other. Since the order covers every returned column, the
-    result does not depend on the order of the input, as that of ``dropDuplicates`` would.
+    result does not depend on the order of the input, as that of ``dropDuplicates`` would. Without ``by_hash``,
+    keys with a common prefix sort more slowly, but the result can be joined on ``keys`` without another shuffle.
     """
-    return group_for_sorting(rows, keys).agg(F.max(F.struct(*order)).alias("_latest")).select(*keys, "_latest.*")
+    groups = group_for_sorting(rows, keys) if by_hash else rows.groupBy(*keys)
+    return groups.agg(F.max(F.struct(*order)).alias("_latest")).select(*keys, "_latest.*")
 
 
 def in_bounded_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -97,7 +97,8 @@ class Warehouse:
         path = f"{self.lake}/refined/{feed}/{table.name}"
         schema = f"{table.ddl}, id string, run_no int"
         if table.is_fact:
-            return HashedTable(self.spark, path, f"{schema}, date date", "date", self.row_hash(*table.columns))
+            row_id, content = self.row_hash(*table.columns), list(dict.fromkeys([*table.references, *table.columns]))
+            return HashedTable(self.spark, path, f"{schema}, date date", "date", row_id, content, table.keys)
         return AppendTable(self.spark, path, schema)
 
     def read(self, feed: str, table: StarTable) -> DataFrame:
@@ -227,7 +228,9 @@ class Warehouse:
             return []
 
         def load_table(table: StarTable) -> TableLoad:
-            with (cached if self.keep_newest else nullcontext)(table.clustered(table.select(clean))) as rows:
+            built = table.clustered(table.select(clean))
+            meets_stored = table.is_fact and folders.exists(self.spark, self.storage(feed, table).path)
+            with cached(built, keep_partitioning=meets_stored) if self.keep_newest else nullcontext(built) as rows:
                 numbered = rows.select(*table.columns, F.lit(run_no).cast("int").alias("run_no"))
                 # As a plain column, the hash would be moved ahead of a dimension's de-duplication, onto every feed row.
                 batch = with_costly_columns(numbered, {"id": self.row_hash(*table.columns)})

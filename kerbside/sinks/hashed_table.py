@@ -1,12 +1,14 @@
 """An append-only table by date whose ``id`` is a hash of the row."""
 
+from collections import Counter
+from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.operators.reshape import union_all
+from kerbside.operators.reshape import union_all, with_costly_columns
 from kerbside.scratch import cached
 from kerbside.sinks import parquet
 from kerbside.sinks.append_table import AppendCounts, AppendTable
@@ -27,11 +29,26 @@ class HashedTable(AppendTable):
     A hash is longer than a typical row and does not compress, so it is worked out again rather than shuffled. One
     shuffle, by ranges of date and id, serves to drop repeats, to meet the stored ids and to give a task few dates
     to write. Nothing is folded before it, so a batch should hold an id only a few times.
+
+    ``content`` may name all columns that ``row_id`` reads, those that many rows share first, and ``natural_key``
+    those of them that tell the rows of a batch apart. Dates on which a batch only repeats stored rows then stay out
+    of that shuffle. To find them, a batch that is partitioned by ``natural_key`` is not moved at all.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: str, row_id: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition: str,
+        row_id: Column,
+        content: Sequence[str] = (),
+        natural_key: Sequence[str] = (),
+    ):
         super().__init__(spark, path, schema, partition=partition)
         self.row_id = row_id
+        self.content = list(content)
+        self.natural_key = list(natural_key)
         self._values = [name for name in self.schema.names if name not in ("id", partition)]
 
     def _create(self, batch: DataFrame) -> AppendCounts:
@@ -40,10 +57,50 @@ class HashedTable(AppendTable):
             return self._write_unseen(rows, self._read([]), rows.count())
 
     def _add_to_partitions(self, batch: DataFrame) -> AppendCounts:
-        with cached(self._without_hashes(batch)) as rows:
+        with cached(self._without_hashes(batch), keep_partitioning=bool(self.natural_key)) as rows:
             days = self._days_of(rows)
-            stored = self._read_days(days)
-            return self._write_unseen(rows, stored, sum(day.rows for day in days) + stored.count())
+            stored = Counter({day.date: day.rows for day in self._days_of(self._read_days(days))})
+            repeats = self._repeats_per_date(rows, [day for day in days if day.rows <= stored[day.date]])
+            changed = [day for day in days if repeats[day.date] < day.rows]
+            unchanged_rows = sum(day.rows for day in days) - sum(day.rows for day in changed)
+            if not changed:
+                return AppendCounts(unchanged_rows, 0)
+            row_count = sum(day.rows + stored[day.date] for day in changed)
+            counts = self._write_unseen(self._on_days(rows, changed), self._read_days(changed), row_count)
+        return AppendCounts(unchanged_rows + counts.batch_rows, counts.new_rows)
+
+    def _on_days(self, rows: DataFrame, days: Sequence[Row]) -> DataFrame:
+        return rows.where(parquet.on_dates(self.partition, {day.date for day in days}))
+
+    def _repeats_per_date(self, rows: DataFrame, days: Sequence[Row]) -> Counter:
+        """How many rows of each of these dates are known to be stored, value for value and under their hash.
+
+        A key counts once at most and a null key never, which leaves their dates to the comparison of ids.
+        """
+        if not (days and self.natural_key):
+            return Counter()
+        keyed = (
+            self._on_days(rows, days)
+            .where(F.col("id").isNull())
+            .groupBy(*self.natural_key)
+            .agg(F.max(F.struct(self.partition, F.struct(*self.content).alias("_row"))).alias("_dated"))
+            .select(*self.natural_key, "_dated.*")
+        )
+        stored = self._hashed_content(self._read_days(days))
+        repeats = (
+            keyed.join(stored, [keyed[name] == stored[name] for name in self.natural_key])
+            .groupBy(*(keyed[name] for name in self.natural_key), self.partition)
+            .agg(F.bool_or(F.col("_row") == F.struct(*(stored[name] for name in self.content))).alias("_is_stored"))
+            .where("_is_stored")
+        )
+        return Counter({day.date: day.rows for day in self._days_of(repeats)})
+
+    def _hashed_content(self, stored: DataFrame) -> DataFrame:
+        """The ``content`` of each stored row, in an order that compresses. All null if the id is not its hash."""
+        checked = self._keys_of(stored, *self.content).withColumn("_fits", F.col("id") == self.row_id).drop("id")
+        row = F.when(F.col("_fits"), F.struct(*self.content))
+        # With plain columns, a join would drop the sort, and skip the rows without a key before their id is checked.
+        return with_costly_columns(checked.sortWithinPartitions(*self.content), {"_row": row}).select("_row.*")
 
     def _without_hashes(self, batch: DataFrame) -> DataFrame:
         own_id = F.when(F.col("id") != self.row_id, F.col("id"))

@@ -1,11 +1,14 @@
 """The star of the arrivals feed. Where a key has several versions, the one that landed last wins."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.cleaning.arrivals import predictions
 from kerbside.functions.times import hour_key, parse_seconds
-from kerbside.operators.ranking import latest_landed, latest_per_key
+from kerbside.operators import ranking
+from kerbside.operators.ranking import latest_landed
 from kerbside.sources.feeds import ARRIVALS
 from kerbside.sources.tables import read_feed
 from kerbside.star import hours
@@ -13,6 +16,9 @@ from kerbside.star.model import Star, StarTable
 
 FACT_VALUES = ("station_id", "vehicle_id", "time_to_station", "line_id", "time_id")
 
+# The facts stay partitioned by their key, so a load can compare them with the stored ones where they lie.
+latest_per_key = partial(ranking.latest_per_key, by_hash=False)
+
 
 def with_time_id(clean: DataFrame) -> DataFrame:
     """Add the key of the hour for which each arrival is predicted."""
